@@ -54,9 +54,7 @@ def step_counts(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
 
     A null `to_type` counts the events that end a visit.
     """
-    steps = with_next(
-        events.where(has_user()).select("user_id", *EVENT_ORDER, "event_type"), ["user_id"], EVENT_ORDER, ["event_type"]
-    )
+    steps = with_next(events.where(has_user()), ["user_id"], EVENT_ORDER, ["timestamp", "event_type"])
     pause = F.unix_micros("next.timestamp") - F.unix_micros("timestamp")
     to_type = F.when(pause <= micros(gap), F.col("next.event_type"))
     return steps.groupBy(F.col("event_type").alias("from_type"), to_type.alias("to_type")).agg(

@@ -74,10 +74,10 @@ def _features() -> list[Column]:
 
 def _learn(users: DataFrame) -> Column:
     """The fitted probability as an expression over the columns of `_users_as_of`."""
-    examples = users.select(
+    labelled = users.select(
         array_to_vector(F.array(*_features())).alias("features"), F.col("purchased").cast("double").alias("label")
     )
-    with cached(examples):
+    with cached(labelled) as examples:
         if examples.agg(F.avg("label")).first()[0] in (None, 0, 1):
             # There is nothing to tell apart, so purchases are taken to go on at each user's own rate.
             return 1 - F.exp(-_weekly("purchases"))

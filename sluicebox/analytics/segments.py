@@ -1,6 +1,8 @@
 """Groups of users with similar activity."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,25 +10,36 @@ from pyspark.sql import functions as F
 from sluicebox.functions.predicates import TYPE_COUNTS, has_user, type_counts
 from sluicebox.session import cached
 
+# Centres that move less than this have settled; it is a change of about 1% in a count.
+_TOLERANCE = 0.01
+
 
-def segment_users(events: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
+def segment_users(events: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:
     """Each user's views, clicks and purchases, and a `segment` numbered from the least to the most active.
 
-    The segments come from k-means on ln(1 + count), the best of several `starts`. Users with equal counts
-    enter as one weighted point, which gives the same clusters from far fewer rows.
+    The segments come from k-means on ln(1 + count), the best of several `starts` that run side by side.
+    Users with equal counts enter as one weighted point, which is the same problem with far fewer rows.
     """
     users = events.where(has_user()).groupBy("user_id").agg(*type_counts())
     point = [F.log1p(name) for name in TYPE_COUNTS]
-    weighted = users.groupBy(*TYPE_COUNTS).count().select(array_to_vector(F.array(*point)).alias("features"), "count")
-    with cached(weighted):
+    features = array_to_vector(F.array(*point)).alias("features")
+    with cached(users.groupBy(*TYPE_COUNTS).count().select(features, "count")) as weighted:
         if weighted.isEmpty():
             return users.withColumn("segment", F.lit(0))
-        fits = [KMeans(k=segments, weightCol="count", tol=0.01, seed=seed).fit(weighted) for seed in range(starts)]
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
+
+        def fit(seed: int) -> KMeansModel:
+            # The block solver fails when there are fewer distinct points than segments.
+            return KMeans(k=segments, weightCol="count", solver="row", tol=_TOLERANCE, seed=seed).fit(weighted)
+
+        with ThreadPoolExecutor(starts) as pool:
+            best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
     centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
     return users.withColumn("segment", _nearest(point, centres))
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
-    distances = F.array(*[sum((ours - theirs) ** 2 for ours, theirs in zip(point, centre)) for centre in centres])
+    def distance(centre: list[float]) -> Column:
+        return sum((ours - theirs) ** 2 for ours, theirs in zip(point, centre))
+
+    distances = F.array(*map(distance, centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

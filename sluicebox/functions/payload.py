@@ -56,8 +56,8 @@ def encode(schema: StructType) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def scan(data: Column | str, names: list[str] | None) -> Column:
-    """Parse payload bytes. Store the result in a column and hand that to `tokens_of`.
+def scan(text: Column, names: list[str] | None) -> Column:
+    """Parse a payload. Store the result in a column and hand that to `tokens_of`.
 
     `names` are the top-level fields to keep as a struct. With None, all fields are kept as a map, in which
     a repeated name occurs repeatedly. Either way the names carry the string mark.
@@ -66,7 +66,7 @@ def scan(data: Column | str, names: list[str] | None) -> Column:
         members = MapType(StringType(), StringType())
     else:
         members = schema_of(**{STRING_MARK + name: StringType() for name in names}, end=StringType())
-    wrapped = F.concat(F.lit('{"items":['), _mark_strings(utf8_text(data)), F.lit(',{"end":""}]}'))
+    wrapped = F.concat(F.lit('{"items":['), _mark_strings(text), F.lit(',{"end":""}]}'))
     return F.from_json(wrapped, schema_of(items=ArrayType(members), error=StringType()), _STRICT_JSON)
 
 

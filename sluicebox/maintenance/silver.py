@@ -61,19 +61,17 @@ def widen(messages: DataFrame, silver: Table, added_fields: StructType) -> Table
     return wider
 
 
-def first_message_date(messages: DataFrame) -> date | None:
-    """The UTC date of the oldest message, from which bronze can rebuild silver; None without messages."""
-    return messages.agg(utc_date(F.min("timestamp"))).first()[0]
+def backfill(messages: DataFrame, silver: Table, first_date: date | None = None) -> None:
+    """Rebuild silver from `first_date` on, by default the UTC date of the oldest message.
 
-
-def backfill(messages: DataFrame, silver: Table, first_date: date) -> None:
-    """Rebuild silver from `first_date` on. Rows there that the messages do not reproduce disappear.
-
-    The outcome does not depend on what those partitions held, so a failed run is mended by another. A
-    stream that follows silver must be rebuilt afterwards.
+    Rows there that the messages do not reproduce disappear. The outcome does not depend on what those
+    partitions held, so a failed run is mended by another. A stream that follows silver must be rebuilt
+    afterwards.
     """
-    rebuilt = cleanse(messages, payload_schema(silver))
-    replace_within(rebuilt, silver, lambda rows: rows.where(F.col("event_date") >= first_date))
+    first_date = first_date or messages.agg(utc_date(F.min("timestamp"))).first()[0]
+    if first_date is not None:
+        rebuilt = cleanse(messages, payload_schema(silver))
+        replace_within(rebuilt, silver, lambda rows: rows.where(F.col("event_date") >= first_date))
 
 
 def redate(spark: SparkSession, silver: Table) -> None:

@@ -18,7 +18,7 @@ PARTITION = ["topic", "partition"]
 
 def offset_gaps(bronze: DataFrame, topic: DataFrame) -> DataFrame:
     """Each run of offsets missing between two stored ones, and how many of them the topic still holds."""
-    runs = with_next(materialize(consecutive_runs(bronze, PARTITION, "offset")), PARTITION, ["first"])
+    runs = with_next(materialize(consecutive_runs(bronze, PARTITION, "offset")), PARTITION, ["first"], ["first"])
     gaps = materialize(
         runs.where(F.col("next.first") - 1 > F.col("last")).select(
             *PARTITION, (F.col("last") + 1).alias("first_missing"), (F.col("next.first") - 1).alias("last_missing")

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from sluicebox.functions import payload
 from sluicebox.functions.clock import utc_date
 from sluicebox.model import EVENT_SCHEMA, POSITION
+from sluicebox.operators.projection import with_computed_once
 
 TOKENS = "tokens"
 
@@ -28,8 +29,13 @@ def preview(messages: DataFrame, count: int = 20) -> DataFrame:
 
 def with_tokens(messages: DataFrame, names: list[str] | None) -> DataFrame:
     """Add the column `tokens`: the named payload fields, or all as a map. It is null if malformed."""
-    scanned = messages.withColumn(TOKENS, payload.scan("value", names))
-    return scanned.withColumn(TOKENS, payload.tokens_of(F.col(TOKENS)))
+    # Each step reads its input several times, so each input is a column of its own.
+    return (
+        messages.withColumn("_text", payload.utf8_text("value"))
+        .withColumn("_scanned", payload.scan(F.col("_text"), names))
+        .withColumn(TOKENS, payload.tokens_of(F.col("_scanned")))
+        .drop("_text", "_scanned")
+    )
 
 
 def token(name: str) -> Column:
@@ -37,16 +43,6 @@ def token(name: str) -> Column:
     return F.col(TOKENS)[payload.STRING_MARK + name]
 
 
-def with_computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns that later filters will test.
-
-    The optimizer moves a filter below a projection by copying the projected expressions into it, which
-    would parse each payload once per mention. It cannot move a filter below a generator.
-    """
-    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(computed)))
-
-
 def parse(messages: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
     """One row per message with the fields of `schema`; a missing or mistyped field is null.
 

@@ -2,8 +2,8 @@
 
 A window partitioned by the key alone would sort a hot key in a single task. Here a bounded sample of the
 rows serves as *fences*. A key with many rows draws many fences and is cut into as many chunks, wherever in
-the order its rows crowd; other keys stay whole. Windows then run per chunk, and what has to cross a fence is
-handed over through a small broadcast. Any choice of fences gives the same, exact result.
+the order its rows crowd; other keys stay whole. Windows then run per chunk, and the little that has to cross
+a fence is handed over separately. Any choice of fences gives the same, exact result.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from sluicebox.functions.predicates import all_of
 from sluicebox.session import materialize
 
 CHUNK_ROWS = 250_000
-CHUNKS_PER_CORE = 4
+CHUNKS_PER_CORE = 16
 
 # Together these bound the size of the broadcast fences.
 MAX_FENCES = 65_535
@@ -26,13 +26,50 @@ MAX_FENCE_CHARACTERS = 1_000
 _WORD_BITS = 64
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """Add the struct `next`: the `order` and `carry` columns of the same key's following row, if any."""
-    chunked = split_into_chunks(rows.withColumn("_rank", F.struct(*order, *carry)), keys)
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order, *carry)
+class Fences:
+    """Points that cut the large keys of some rows into chunks along their column `_rank`."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        total = rows.count()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        wanted = min(max(total // CHUNK_ROWS, CHUNKS_PER_CORE * cores), (MAX_FENCES + 1) // 2)
+        is_drawn = F.pmod(F.xxhash64(*keys, "_rank"), F.lit(max(total // wanted, 1))) == 0
+        is_short = F.length(F.col("_rank").cast("string")) <= MAX_FENCE_CHARACTERS
+
+        self._keys = list(keys)
+        self._most = 2 * wanted - 1
+        self._per_key = materialize(
+            rows.where(is_drawn & is_short)
+            .select(*keys, "_rank")
+            .distinct()
+            .limit(self._most)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list("_rank")).alias("_fences"))
+            .where(F.size("_fences") > 1)
+        )
+
+    def cut(self, rows: DataFrame, large_keys_only: bool = False) -> DataFrame:
+        """Add `_chunk`, the number of the key's fences up to the row, and `_next_fence`, the one after it."""
+        chunked = rows.join(F.broadcast(self._per_key), self._keys, "inner" if large_keys_only else "left")
+        # A binary search, unrolled so that it stays inside generated code.
+        chunked = chunked.withColumn("_chunk", F.lit(0))
+        for power in reversed(range(self._most.bit_length())):
+            step = 1 << power
+            advance = f"_chunk + IF(get(_fences, _chunk + {step - 1}) <= _rank, {step}, 0)"
+            chunked = chunked.withColumn("_chunk", F.expr(advance))
+        return chunked.withColumn("_next_fence", F.get("_fences", "_chunk")).drop("_fences")
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Add the struct `next`: the `carry` columns of the same key's following row by `order`, if any."""
+    ranking = [*order, *[name for name in carry if name not in order]]
+    ranked = rows.withColumn("_rank", F.struct(*ranking))
+    in_chunk = F.lead(F.struct(*carry)).over(Window.partitionBy(*keys, "_chunk").orderBy(*ranking))
     # A fence is itself the first row of the following chunk.
-    following = F.coalesce(F.lead(F.struct(*order, *carry)).over(in_chunk), F.col("_next_fence"))
-    return chunked.select(*rows.columns, following.alias("next"))
+    fence = F.col("_next_fence")
+    beyond = F.when(fence.isNotNull(), F.struct(*[fence[name].alias(name) for name in carry]))
+    chunked = Fences(ranked, keys).cut(ranked).withColumn("_beyond", beyond)
+    return chunked.select(*rows.columns, F.coalesce(in_chunk, "_beyond").alias("next"))
 
 
 def as_of_join(
@@ -49,25 +86,23 @@ def as_of_join(
     `position`, which both sides must offer. Ties go to the greatest `carry`. Null keys never match. The two
     sides are merged and sorted, so no pairs are formed.
     """
-    matchable = all_of([position.isNotNull(), *[F.col(key).isNotNull() for key in keys]])
+    is_matchable = all_of([position.isNotNull(), *[F.col(key).isNotNull() for key in keys]])
 
-    def side(rows: DataFrame, is_probe: bool, content: Column) -> DataFrame:
+    def side(rows: DataFrame, name: str, content: Column) -> DataFrame:
         # The hash lets fences fall between rows that share a position.
-        rank = F.struct(position.alias("at"), F.lit(is_probe).alias("is_probe"), F.xxhash64(content).alias("tie"))
-        name = "_probe" if is_probe else "_offer"
-        return rows.where(matchable).select(*keys, rank.alias("_rank"), content.alias(name))
+        rank = [position.alias("at"), F.lit(name == "_probe").alias("is_probe"), F.hash(content).alias("tie")]
+        return rows.where(is_matchable).select(*keys, F.struct(*rank).alias("_rank"), content.alias(name))
 
-    offers = side(candidates, False, F.struct(position.alias("at"), F.struct(*carry).alias("match")))
-    merged = side(probes, True, F.struct(*probes.columns)).unionByName(offers, allowMissingColumns=True)
-    chunked = split_into_chunks(merged, keys)
+    offers = side(candidates, "_offer", F.struct(position.alias("at"), F.struct(*carry).alias("match")))
+    merged = side(probes, "_probe", F.struct(*probes.columns)).unionByName(offers, allowMissingColumns=True)
+    fences = Fences(merged, keys)
 
-    # One row per chunk of a key that was cut, so fewer than two per fence.
     earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     handed_over = (
-        chunked.where((F.col("_chunk") > 0) | F.col("_next_fence").isNotNull())
+        fences.cut(merged, large_keys_only=True)
         .groupBy(*keys, "_chunk")
         .agg(F.max("_offer").alias("_offer"))
-        .select(*keys, "_chunk", F.max("_offer").over(earlier_chunks).alias("_offer"))
+        .withColumn("_offer", F.max("_offer").over(earlier_chunks))
     )
 
     # A handed-over row has no rank and so sorts first in its chunk.
@@ -77,13 +112,14 @@ def as_of_join(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answered = (
-        chunked.unionByName(handed_over, allowMissingColumns=True)
+        fences.cut(merged)
+        .unionByName(handed_over, allowMissingColumns=True)
         .withColumn("_best", F.max("_offer").over(so_far))
         .where(F.col("_rank.is_probe"))
     )
     in_reach = F.lit(True) if within is None else F.col("_rank.at") - F.col("_best.at") <= within
     matched = answered.select("_probe.*", F.when(in_reach, F.col("_best.match")).alias("match"))
-    return matched.unionByName(probes.where(~matchable), allowMissingColumns=True)
+    return matched.unionByName(probes.where(~is_matchable), allowMissingColumns=True)
 
 
 def latest_before(
@@ -103,8 +139,8 @@ def earliest_after(
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """Per key, ranges `first` to `last` that cover exactly the values of the integer column `number`.
 
-    The values are packed into 64-bit words before the shuffle, so repeats vanish and 64 times fewer rows
-    travel. A range ends at the edge of its word, so neighbouring ranges can touch.
+    The values are packed into 64-bit words before the shuffle, so repeats vanish and up to 64 times fewer
+    rows travel. A range ends at the edge of its word, so neighbouring ranges can touch.
     """
     bit = F.pmod(F.col(number), F.lit(_WORD_BITS))
     words = rows.groupBy(*keys, (F.col(number) - bit).alias("base")).agg(
@@ -120,36 +156,3 @@ def consecutive_runs(rows: DataFrame, keys: Sequence[str], number: str) -> DataF
     return words.select(*keys, "base", F.inline(F.arrays_zip(starts, ends))).select(
         *keys, (F.col("base") + F.col("start")).alias("first"), (F.col("base") + F.col("end")).alias("last")
     )
-
-
-def split_into_chunks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut each large key along the column `_rank`.
-
-    Adds `_chunk`, the number of the key's fences at or before the row, and `_next_fence`, the rank of the
-    first fence after it.
-    """
-    total = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(total // CHUNK_ROWS, CHUNKS_PER_CORE * cores), MAX_FENCES // 2)
-    most = 2 * wanted - 1
-
-    drawn = F.pmod(F.xxhash64(*keys, "_rank"), F.lit(max(total // wanted, 1))) == 0
-    short = F.length(F.col("_rank").cast("string")) <= MAX_FENCE_CHARACTERS
-    fences = materialize(
-        rows.where(drawn & short)
-        .select(*keys, "_rank")
-        .distinct()
-        .limit(most)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_rank")).alias("_fences"))
-        .where(F.size("_fences") > 1)
-    )
-
-    # A binary search, unrolled so that it stays inside generated code.
-    chunk = F.col("_chunk")
-    chunked = rows.join(F.broadcast(fences), list(keys), "left").withColumn("_chunk", F.lit(0))
-    for power in reversed(range(most.bit_length())):
-        step = 1 << power
-        is_passed = F.get("_fences", chunk + (step - 1)) <= F.col("_rank")
-        chunked = chunked.withColumn("_chunk", F.when(is_passed, chunk + step).otherwise(chunk))
-    return chunked.withColumn("_next_fence", F.get("_fences", chunk)).drop("_fences")

@@ -14,7 +14,7 @@ from sluicebox.model import schema_of
 _SKETCH_ERROR_FACTOR = 3.5
 
 # The sketches of this many tasks are merged first, so that no task has to merge them all.
-_MERGE_FAN_IN = 512
+MERGE_FAN_IN = 512
 
 # Twenty keys in a block of four 64-bit words, at two bits per word, give about 0.5% false positives.
 _KEYS_PER_BLOCK = 20
@@ -36,7 +36,7 @@ def frequent_values(rows: DataFrame, fields: Sequence[str], share: float, error:
     most = math.ceil(1 / share)
     counters = F.lit(max(math.ceil(_SKETCH_ERROR_FACTOR / error), most))
     partial = (
-        values.withColumn("task_group", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
+        values.withColumn("task_group", F.floor(F.spark_partition_id() / MERGE_FAN_IN))
         .groupBy("field_name", "task_group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("text"), counters).alias("sketch"),

@@ -38,6 +38,9 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read(spark).select(GOLD_SCHEMA.names)
 
 
+MEDALLION_END_TO_END_SQL = f"WITH {sql.PARSED_TOPIC} {_CLEANSED_COUNTS}"
+
+
 def medallion_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three layers at once on a topic that fills while a dashboard reads; return its last view.
 
@@ -63,7 +66,7 @@ def medallion_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_counts(lake.gold_changes.read(spark))
 
 
-TOPIC_COUNTS_SQL = f"WITH {sql.PARSED_TOPIC} {_CLEANSED_COUNTS}"
+MEDALLION_LIVE_SQL = MEDALLION_END_TO_END_SQL
 
 
 def _show_dashboard(spark: SparkSession, lake: Lakehouse) -> None:

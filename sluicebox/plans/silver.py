@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType
 
-from sluicebox.maintenance.silver import backfill, first_message_date, redate, widen
+from sluicebox.maintenance.silver import backfill, redate, widen
 from sluicebox.model import ARRIVAL_ORDER, WATERMARK_DELAY, schema_of
 from sluicebox.operators.quality import is_valid
 from sluicebox.plans import sql
@@ -86,9 +86,8 @@ FROM cleansed ANTI JOIN silver USING (event_id, event_date)
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a copy of silver from the date of bronze's oldest message on, and return the whole table."""
     work = Workspace(spark, data_dir)
-    silver, messages = work.silver_copy(), work.read(BRONZE)
-    if (first_date := first_message_date(messages)) is not None:
-        backfill(messages, silver, first_date)
+    silver = work.silver_copy()
+    backfill(work.read(BRONZE), silver)
     return silver.read(spark)
 
 

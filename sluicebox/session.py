@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluicebox.sources.files import Location
 
@@ -43,16 +44,16 @@ def scoped_settings(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` within a block. The lineage stays, so a lost executor only costs a recomputation."""
-    if rows.is_cached:
-        yield rows
-        return
+    """A cached copy of `rows` for one block. It keeps its lineage, so a lost executor loses no rows."""
+    # The extra column makes the copy a plan of its own. That leaves a caller's cache of `rows` alone, and
+    # drops the sort order of a stateful micro-batch, on which Spark's cache lookup can fail.
+    copy = rows.withColumn("_cached", F.lit(True))
     with scoped_settings(rows.sparkSession, preferred=_RESIZABLE_CACHE):
-        rows.persist()
+        copy.persist()
     try:
-        yield rows
+        yield copy.drop("_cached")
     finally:
-        rows.unpersist()
+        copy.unpersist()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,6 @@ def route(rows: DataFrame, passes: Column, passed: Table, failed: Table, batch:
     A null condition counts as failed. If the write breaks off, handing over the batch again completes it.
     """
     passes = passes.eqNullSafe(True)
-    with cached(rows):
-        passed.append_once(rows.where(passes), batch)
-        failed.append_once(rows.where(~passes), batch)
+    with cached(rows) as judged:
+        passed.append_once(judged.where(passes), batch)
+        failed.append_once(judged.where(~passes), batch)

@@ -33,6 +33,11 @@ def gold_table(path: str, format: str = "parquet", schema: StructType = GOLD_SCH
     return open_table(path, schema_of(schema, **{GOLD_PARTITION: DateType()}), [GOLD_PARTITION], format)
 
 
+def count_log_table(path: str, format: str = "parquet") -> Table:
+    """Window counts that are only ever appended to."""
+    return open_table(path, GOLD_SCHEMA, format=format)
+
+
 def with_gold_partition(counts: DataFrame) -> DataFrame:
     """Window counts with the column that `gold_table` is partitioned by."""
     return counts.withColumn(GOLD_PARTITION, F.trunc(utc_date("window_start"), "month"))
@@ -60,7 +65,7 @@ class Lakehouse:
     @property
     def gold_changes(self) -> Table:
         """Every count that gold has held. It is only appended to, so it can be read at any moment."""
-        return open_table(f"{self.root}/gold_changes", GOLD_SCHEMA, format=self.format)
+        return count_log_table(f"{self.root}/gold_changes", self.format)
 
     @property
     def checkpoints(self) -> str:

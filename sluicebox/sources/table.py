@@ -65,6 +65,15 @@ class Table:
         """Make an empty table unless there is one, so that a stream can follow it from the start."""
         Location(spark, self.path).make_folder()
 
+    def with_stored_columns(self, spark: SparkSession) -> "Table":
+        """This table with any further columns that its files have gained, so that a rewrite keeps them."""
+        if self.is_blank(spark):
+            return self
+        reader = spark.read.format(self.format).options(mergeSchema="true", **self._layout_options())
+        known = (*self.schema.names, BATCH_COLUMN)
+        gained = [field for field in reader.load(self.path).schema if field.name not in known]
+        return replace(self, schema=schema_of(self.schema, StructType(gained)))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows stored at this moment. A missing or unreadable table is an error."""
         listing = LOCAL_LISTING if self._checked_location(spark).is_local() else None
@@ -150,11 +159,12 @@ class Table:
         # With every column inside the files, the subfolders can be anything.
         return {} if self.partition_by else {"recursiveFileLookup": "true"}
 
-    def _checked_location(self, spark: SparkSession) -> Location:
-        # Spark would silently overlook such files as soon as a partition folder appears next to them.
+    def _checked_location(self, spark: SparkSession, for_writing: bool = False) -> Location:
+        # Spark silently overlooks files that lie next to partition folders.
         location = Location(spark, self.path)
         if self._data_partitions() and location.exists() and location.has_loose_files():
-            raise ValueError(f"{self.path} holds files outside its {self.partition_by[0]} partitions")
+            if for_writing or location.names("*=*"):
+                raise ValueError(f"{self.path} holds files outside its {self.partition_by[0]} partitions")
         return location
 
     @contextmanager
@@ -164,7 +174,7 @@ class Table:
         given, expected = rows.schema.simpleString(), self.schema.simpleString()
         if given != expected:
             raise TypeError(f"{self.path} stores {expected}, not {given}")
-        self._checked_location(spark)
+        self._checked_location(spark, for_writing=True)
         with scoped_settings(spark, required=ADAPTIVE, preferred=_FILTERABLE_TIMES):
             if self._data_partitions():
                 rows = rows.hint("rebalance", *self._data_partitions())
@@ -209,6 +219,9 @@ class DeltaTable(Table):
             with self._writer(self._no_rows(spark)) as writer:
                 writer.mode("overwrite").option("replaceWhere", f"{column} = DATE '{day}'").save(self.path)
 
+    def _layout_options(self) -> dict[str, str]:
+        return {}
+
 
 def open_table(
     path: str, schema: StructType, partition_by: Sequence[str] = (), format: str = "parquet"

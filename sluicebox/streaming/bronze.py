@@ -1,8 +1,4 @@
-"""Bronze: store every message unchanged, so that any later layer can be rebuilt.
-
-Batches are appended as folders of their own instead of through Spark's file sink. That sink's log ties a
-table to one checkpoint, whereas bronze has to stay open to `start_resume` when its checkpoint is lost.
-"""
+"""Bronze: store every message unchanged, so that any later layer can be rebuilt."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +9,7 @@ from sluicebox.functions.predicates import any_of
 from sluicebox.model import MESSAGE_SCHEMA, POSITION, schema_of
 from sluicebox.operators.joins import narrowed_to, unmatched
 from sluicebox.sources.table import BatchId, Table
-from sluicebox.streaming.runner import Run, start_batches
+from sluicebox.streaming.runner import Run, start_append, start_batches
 
 AUDITED_SCHEMA = schema_of(MESSAGE_SCHEMA, source_position=StringType(), ingested_at=TimestampType())
 
@@ -23,8 +19,7 @@ _MAX_OFFSET_RANGES = 64
 
 def start_ingest(messages: DataFrame, bronze: Table, run: Run) -> StreamingQuery:
     """Append every message to bronze exactly once. Nothing is parsed, filtered or deduplicated."""
-    bronze.create(messages.sparkSession)
-    return start_batches(messages, bronze.append_once, run)
+    return start_append(messages, bronze, run)
 
 
 def with_audit_columns(messages: DataFrame, ingested_at: Column | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from sluicebox.operators.joins import unmatched
 from sluicebox.operators.lateness import is_behind
 from sluicebox.session import cached
 from sluicebox.sources.table import BatchId, Table
-from sluicebox.streaming.runner import BatchWriter, Run, start_batches
+from sluicebox.streaming.runner import BatchWriter, Run, start_append, start_batches
 from sluicebox.streaming.watermarks import CLOCK, drop_late, track_watermark
 
 
@@ -30,8 +30,7 @@ def start_dedup(
     events: DataFrame, table: Table, run: Run, order: Sequence[str] = ARRIVAL_ORDER
 ) -> StreamingQuery:
     """Append each event id once, with the batch that first brings it."""
-    table.create(events.sparkSession)
-    return start_batches(new_ids(events, order).select(table.schema.names), table.append_once, run, "update")
+    return start_append(new_ids(events, order), table, run, "update")
 
 
 def start_bounded_dedup(
@@ -53,8 +52,8 @@ def start_bounded_dedup(
         # Two tables by turns, so that a retried batch still finds what the batch before it left.
         return Table(f"{run.checkpoint}/remembered/{number % 2}", memory_schema)
 
-    def write_new(rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows):
+    def write_new(arrived: DataFrame, batch: BatchId) -> None:
+        with cached(arrived) as rows:
             marks = track_watermark(rows, delay, run, batch)
             remembered = rows.select(memory_schema.names).limit(0)
             if batch.number:

@@ -66,8 +66,7 @@ def start_closed_counts(
 
 def start_change_log(events: DataFrame, log: Table, run: Run, length: timedelta = WINDOW) -> StreamingQuery:
     """Append every count that changes. No file is replaced, so `current_counts` is safe at any moment."""
-    log.create(events.sparkSession)
-    return start_batches(window_counts(events, length), log.append_once, run, "update")
+    return start_append(window_counts(events, length), log, run, "update")
 
 
 def start_snapshot_log(events: DataFrame, log: Table, run: Run, length: timedelta = WINDOW) -> StreamingQuery:
@@ -81,8 +80,8 @@ def start_snapshot_log(events: DataFrame, log: Table, run: Run, length: timedelt
     countable = events.withColumns({name: F.when(is_valid(), events[name]) for name in ("timestamp", "event_type")})
     counts = window_counts(countable, length, **({"batch_no": F.max("batch_no")} if numbered else {}))
 
-    def write(rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows):
+    def write(groups: DataFrame, batch: BatchId) -> None:
+        with cached(groups) as rows:
             number = rows.agg(F.max("batch_no")).first()[0] if numbered else batch.number
             snapshot = rows.where(F.col("window_start").isNotNull())
             log.replace_partitions(snapshot.withColumn("batch_no", F.lit(number).cast("int")))

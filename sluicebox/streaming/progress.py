@@ -41,8 +41,8 @@ def start_batch_report(
     valid_time = F.when(is_valid(), F.col("timestamp")).alias("timestamp")
     received = arrivals.select("batch_no", F.lit(True).alias("is_input"), valid_time)
 
-    def write(rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows):
+    def write(tagged: DataFrame, batch: BatchId) -> None:
+        with cached(tagged) as rows:
             watermark = track_watermark(rows, delay, run, batch).current
             counts = rows.groupBy("batch_no").agg(
                 F.count_if("is_input").alias("input_rows"),

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.functions.clock import interval
 from sluicebox.session import scoped_settings
@@ -69,8 +69,9 @@ Job = Callable[[DataFrame, Run], StreamingQuery]
 
 def start_batches(stream: DataFrame, write: BatchWriter, run: Run, mode: str = "append") -> StreamingQuery:
     """Hand each micro-batch to `write`, which must read all of it and be safe to call again for it."""
+    spark = stream.sparkSession
     # A stateful query turns adaptive execution off and pins the shuffle width; the writer needs neither.
-    batch_settings = {**ADAPTIVE, _SHUFFLE_PARTITIONS: stream.sparkSession.conf.get(_SHUFFLE_PARTITIONS)}
+    batch_settings = {**ADAPTIVE, _SHUFFLE_PARTITIONS: spark.conf.get(_SHUFFLE_PARTITIONS)}
 
     def write_batch(rows: DataFrame, number: int) -> None:
         # The query id belongs to the checkpoint, so a new checkpoint's batches never pass for retries.
@@ -78,13 +79,21 @@ def start_batches(stream: DataFrame, write: BatchWriter, run: Run, mode: str = "
         with scoped_settings(rows.sparkSession, batch_settings):
             write(rows, BatchId(query_id, number))
 
-    return _start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write_batch), run)
+    trigger = {"availableNow": True} if run.poll is None else {"processingTime": interval(run.poll)}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
+    # A query copies the session's settings when it starts, so they need not outlast this call.
+    with scoped_settings(spark, _required_settings(run), _preferred_settings(spark, run)):
+        return writer.option("checkpointLocation", run.checkpoint).start()
 
 
-def start_append(stream: DataFrame, table: Table, run: Run) -> StreamingQuery:
-    """Append through Spark's own exactly-once sink. The table then belongs to this one checkpoint."""
-    writer = stream.select(table.schema.names).writeStream.format(table.format).option("path", table.path)
-    return _start(stream.sparkSession, writer.partitionBy(*table.partition_by), run)
+def start_append(stream: DataFrame, table: Table, run: Run, mode: str = "append") -> StreamingQuery:
+    """Append each micro-batch to a table exactly once, creating the table if it is missing.
+
+    Spark's own file sink is not used. It ties a table to one checkpoint, and it skips a retried batch
+    without running it, which loses that batch's advance of the watermark.
+    """
+    table.create(stream.sparkSession)
+    return start_batches(stream.select(table.schema.names), table.append_once, run, mode)
 
 
 def finish(query: StreamingQuery) -> None:
@@ -142,15 +151,13 @@ def replay(recording: Recording, job: Job, run: Run) -> None:
     finish(job(feed, replace(run, poll=None)))
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
-    required = {**_PROMPT_WATERMARK, "spark.sql.streaming.noDataMicroBatches.enabled": str(run.idle_batches)}
-    if run.state_partitions is not None:
-        required[_SHUFFLE_PARTITIONS] = str(run.state_partitions)
-    preferred = {**_LARGE_STATE, **(_LOCAL_CHECKPOINTS if Location(spark, run.checkpoint).is_local() else {})}
-    trigger = {"availableNow": True} if run.poll is None else {"processingTime": interval(run.poll)}
-    # A query copies the session's settings when it starts, so they need not outlast this call.
-    with scoped_settings(spark, required, preferred):
-        return writer.trigger(**trigger).option("checkpointLocation", run.checkpoint).start()
+def _required_settings(run: Run) -> dict[str, str]:
+    width = {} if run.state_partitions is None else {_SHUFFLE_PARTITIONS: str(run.state_partitions)}
+    return {**_PROMPT_WATERMARK, **width, "spark.sql.streaming.noDataMicroBatches.enabled": str(run.idle_batches)}
+
+
+def _preferred_settings(spark: SparkSession, run: Run) -> dict[str, str]:
+    return {**_LARGE_STATE, **(_LOCAL_CHECKPOINTS if Location(spark, run.checkpoint).is_local() else {})}
 
 
 @contextmanager

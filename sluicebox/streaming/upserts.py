@@ -63,9 +63,9 @@ def _rewrite(
     spark = rows.sparkSession
     draft = Table(f"{run.checkpoint}/draft", table.schema)
     finished = Location(spark, f"{draft.path}/_finished_{batch.number}")
-    with cached(rows):
-        stored = stored_beside(rows, table)
+    with cached(rows) as changed:
+        stored = stored_beside(changed, table)
         if not finished.exists():
-            draft.overwrite(merge(stored, rows))
+            draft.overwrite(merge(stored, changed))
             finished.write_note("")
     table.replace_partitions(draft.read(spark))
