@@ -72,9 +72,9 @@ def busiest_windows(events: DataFrame, places: int = 3, length: timedelta = WIND
 
 
 def hourly_anomalies(events: DataFrame, baseline_days: int = 7, deviations: int = 3) -> DataFrame:
-    """Judge each hour as spike, drop or normal against the same hour of the days before it.
+    """Rate each hour as spike, drop or normal against the same hour of the days before it.
 
-    A day is judged only if it and all its baseline days have events, so that the start of the data or a
+    A day is rated only if it and all its baseline days have events, so that the start of the data or a
     stray date does not pass for a spike.
     """
     counts = events.groupBy(period_number("timestamp", HOUR).alias("period")).agg(F.count("*").alias("event_count"))

@@ -12,9 +12,10 @@ from sluicebox.functions.clock import micros, utc_date
 from sluicebox.model import ARRIVAL_ORDER, EVENT_KEY, EVENT_SCHEMA, MESSAGE_ORDER, SILVER_KEY, schema_of
 from sluicebox.operators.dedup import cleanse, first_per_key, last_per_key
 from sluicebox.operators.parsing import parse, token, with_event_date
+from sluicebox.operators.pruning import Footprint
 from sluicebox.operators.quality import is_valid
 from sluicebox.session import materialize
-from sluicebox.sinks.merge import Reach, insert_if_absent, replace_within, upsert
+from sluicebox.sinks.merge import insert_if_absent, replace_within, upsert
 from sluicebox.sources.layers import payload_schema
 from sluicebox.sources.table import Table
 
@@ -85,7 +86,7 @@ def redate(spark: SparkSession, silver: Table) -> None:
     moving = with_event_date(misdated.withColumn("filed_under", F.col("event_date")))
     rightly_filed = F.col("target.event_date") == utc_date("target.timestamp")
     insert_if_absent(first_per_key(moving, SILVER_KEY, ["filed_under"]), silver, SILVER_KEY, rightly_filed)
-    replace_within(silver.read(spark).where(is_right), silver, Reach.of(misdated, "event_date").restrict)
+    replace_within(silver.read(spark).where(is_right), silver, Footprint.of(misdated, "event_date").restrict)
 
 
 def recoverable_events(messages: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.clock import utc_date
-from sluicebox.model import EVENT_SCHEMA, KNOWN_TYPES, MESSAGE_ORDER, POSITION, SILVER_KEY
+from sluicebox.model import EVENT_SCHEMA, GOLD_KEY, KNOWN_TYPES, MESSAGE_ORDER, POSITION, SILVER_KEY, WINDOW
 from sluicebox.operators.dedup import first_per_key
 from sluicebox.operators.lateness import was_late, with_newest_before
 from sluicebox.operators.parsing import parse
 from sluicebox.operators.quality import is_valid, valid_events
+from sluicebox.operators.windows import window_counts
 
 CANDIDATE_DELAY_MINUTES = (0, 1, 5, 10, 30, 60, 360, 1440)
 
@@ -88,6 +89,24 @@ def doubtful_rows(silver: DataFrame) -> DataFrame:
     return silver.withColumns(doubts).groupBy("event_date").agg(F.count("*").alias("row_count"), *counts)
 
 
+def compare_counts(gold: DataFrame, silver: DataFrame, length: timedelta = WINDOW) -> DataFrame:
+    """Per UTC day, how gold's current counts compare with a recount of silver, window by window and type."""
+    recounted = window_counts(silver, length).withColumnRenamed("event_count", "recounted")
+    stored, actual = F.col("event_count"), F.col("recounted")
+    return (
+        gold.join(recounted, list(GOLD_KEY), "full")
+        .groupBy(utc_date("window_start").alias("window_date"))
+        .agg(
+            F.count_if(stored == actual).alias("equal_counts"),
+            F.count_if(stored != actual).alias("differing_counts"),
+            F.count_if(actual.isNull()).alias("only_in_gold"),
+            F.count_if(stored.isNull()).alias("only_in_silver"),
+            F.zeroifnull(F.sum(stored)).alias("gold_events"),
+            F.zeroifnull(F.sum(actual)).alias("silver_events"),
+        )
+    )
+
+
 def losses_by_delay(arrivals: DataFrame, delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES) -> DataFrame:
     """For each watermark delay, the valid arrivals that it would drop and the events that it would lose.
 

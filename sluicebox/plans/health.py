@@ -7,8 +7,9 @@ from sluicebox.monitoring import audits, ingest
 from sluicebox.operators.parsing import with_event_date
 from sluicebox.operators.quality import is_valid
 from sluicebox.operators.sketches import build_key_filter, probe_key_filter
+from sluicebox.operators.windows import current_counts
 from sluicebox.plans import sql
-from sluicebox.plans.workspace import ARRIVALS, BRONZE, SILVER, TOPIC, Workspace
+from sluicebox.plans.workspace import ARRIVALS, BRONZE, GOLD_LOG, SILVER, TOPIC, Workspace
 
 
 def bronze_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ FROM messages GROUP BY ALL
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each day's bronze rows: replayed, rejected, duplicate, stored in silver or missing."""
-    return audits.reconcile(BRONZE.read(spark, data_dir), SILVER.read(spark, data_dir))
+    return audits.reconcile(BRONZE.read_for_parsing(spark, data_dir), SILVER.read(spark, data_dir))
 
 
 LAYER_RECONCILIATION_SQL = f"""
@@ -98,7 +99,7 @@ FROM classed GROUP BY ALL
 
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event ids sent more than once; more than one version means a conflict, not just a retry."""
-    return audits.repeated_ids(BRONZE.read(spark, data_dir))
+    return audits.repeated_ids(BRONZE.read_for_parsing(spark, data_dir))
 
 
 DUPLICATE_ID_REPORT_SQL = f"""
@@ -127,6 +128,22 @@ FROM silver GROUP BY event_date
 """
 
 
+def gold_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many of gold's logged counts agree with silver, which tells what needs a recount."""
+    return audits.compare_counts(current_counts(GOLD_LOG.read(spark, data_dir)), SILVER.read(spark, data_dir))
+
+
+GOLD_CONSISTENCY_AUDIT_SQL = f"""
+WITH {sql.CURRENT_GOLD}, {sql.SILVER},
+recounts AS (SELECT {sql.WINDOW_COLUMNS}, event_type, count(*) AS actual FROM silver GROUP BY ALL)
+SELECT window_start::DATE AS window_date, count(*) FILTER (event_count = actual) AS equal_counts,
+       count(*) FILTER (event_count <> actual) AS differing_counts,
+       count(*) - count(actual) AS only_in_gold, count(*) - count(event_count) AS only_in_silver,
+       coalesce(sum(event_count), 0)::BIGINT AS gold_events, coalesce(sum(actual), 0)::BIGINT AS silver_events
+FROM current_gold FULL JOIN recounts USING (window_start, window_end, event_type) GROUP BY ALL
+"""
+
+
 def watermark_delay_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows and events each candidate watermark delay would have lost."""
     return audits.losses_by_delay(ARRIVALS.read(spark, data_dir).where(is_valid()))
@@ -148,12 +165,12 @@ FROM delays LEFT JOIN ids USING (delay_minutes) GROUP BY delay_minutes
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's estimated median, 90th and 99th percentile delay between an event and its message."""
-    return ingest.delay_quantiles(BRONZE.read(spark, data_dir))
+    return ingest.delay_quantiles(BRONZE.read_for_parsing(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and event ids that flood the topic, found with bounded memory."""
-    return ingest.hot_keys(BRONZE.read(spark, data_dir))
+    return ingest.hot_keys(BRONZE.read_for_parsing(spark, data_dir))
 
 
 def approx_stored_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:

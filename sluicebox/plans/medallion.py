@@ -24,7 +24,7 @@ _CLEANSED_COUNTS = f"SELECT {sql.WINDOW_COLUMNS}, event_type, count(*) AS event_
 
 def tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, distinct events per 10-minute window and type, straight from bronze with no table between."""
-    return window_counts(cleanse(BRONZE.read(spark, data_dir)))
+    return window_counts(cleanse(BRONZE.read_for_parsing(spark, data_dir)))
 
 
 TUMBLING_COUNTS_SQL = f"WITH {sql.PARSED_BRONZE} {_CLEANSED_COUNTS}"

@@ -11,9 +11,9 @@ from sluicebox.model import ARRIVAL_ORDER, ARRIVAL_SCHEMA, EVENT_KEY, EVENT_SCHE
 from sluicebox.operators.dedup import first_per_key
 from sluicebox.operators.joins import narrowed_to, unmatched, with_change
 from sluicebox.operators.parsing import with_event_date
+from sluicebox.operators.pruning import Footprint
 from sluicebox.plans import sql
 from sluicebox.plans.workspace import ARRIVALS, SILVER, Workspace
-from sluicebox.sinks.merge import Reach
 from sluicebox.sources.table import BatchId
 
 
@@ -33,8 +33,8 @@ FROM arrivals {sql.FIRST_ARRIVAL}
 def new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals whose id silver does not hold under their date."""
     incoming = with_event_date(ARRIVALS.read(spark, data_dir)).select("arrival_id", *SILVER_SCHEMA.names)
-    reach = Reach.of(incoming, "event_date")
-    rivals = narrowed_to(reach.restrict(SILVER.read(spark, data_dir)), incoming, SILVER_KEY, reach.row_count)
+    footprint = Footprint.of(incoming, "event_date")
+    rivals = narrowed_to(footprint.restrict(SILVER.read(spark, data_dir)), incoming, SILVER_KEY, footprint.row_count)
     return unmatched(incoming, rivals, SILVER_KEY)
 
 
@@ -85,9 +85,13 @@ WHERE NOT EXISTS (
 def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the arrivals as corrections to a copy of silver, and return the table with each row's change."""
     work = Workspace(spark, data_dir)
-    silver = work.silver_copy()
-    apply_corrections(work.read(ARRIVALS), silver)
-    return with_change(silver.read(spark), work.read(SILVER), SILVER_KEY)
+    silver, arrivals = work.silver_copy(), work.read(ARRIVALS)
+    apply_corrections(arrivals, silver)
+
+    # Only the dates that the arrivals reach can have changed, so only those are compared.
+    footprint, after = Footprint.of(with_event_date(arrivals), "event_date"), silver.read(spark)
+    compared = with_change(footprint.restrict(after), footprint.restrict(work.read(SILVER)), SILVER_KEY)
+    return compared.unionByName(footprint.exclude(after).withColumn("change", F.lit("unchanged")))
 
 
 UPSERT_LATEST_SQL = f"""

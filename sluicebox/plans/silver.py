@@ -5,7 +5,6 @@ from pyspark.sql.types import DoubleType, StringType
 
 from sluicebox.maintenance.silver import backfill, redate, widen
 from sluicebox.model import ARRIVAL_ORDER, WATERMARK_DELAY, schema_of
-from sluicebox.operators.quality import is_valid
 from sluicebox.plans import sql
 from sluicebox.plans.workspace import BRONZE, TOPIC, Workspace
 from sluicebox.sources.layers import silver_table
@@ -17,7 +16,7 @@ def silver_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a new silver table, and return it: the first valid message of each event id."""
     work = Workspace(spark, data_dir)
     silver = silver_table(work.path("silver"))
-    finish(start_cleanse(work.stream(BRONZE), silver, work.run(BRONZE)))
+    finish(start_cleanse(work.stream_for_parsing(BRONZE), silver, work.run(BRONZE)))
     return silver.read(spark)
 
 
@@ -28,7 +27,7 @@ def silver_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a copy of silver, whose stored rows win, and return the whole table."""
     work = Workspace(spark, data_dir)
     silver = work.silver_copy()
-    finish(start_cleanse(work.stream(BRONZE), silver, work.run(BRONZE)))
+    finish(start_cleanse(work.stream_for_parsing(BRONZE), silver, work.run(BRONZE)))
     return silver.read(spark)
 
 
@@ -44,7 +43,7 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run silver live on the arrivals, dropping late rows and restarting on the way; return the table."""
     work = Workspace(spark, data_dir)
     silver = silver_table(work.path("silver"))
-    work.replay(lambda feed, run: start_merge(feed.where(is_valid()), silver, run, ARRIVAL_ORDER, WATERMARK_DELAY))
+    work.replay_valid(lambda events, run: start_merge(events, silver, run, ARRIVAL_ORDER, WATERMARK_DELAY))
     return silver.read(spark)
 
 
@@ -54,11 +53,28 @@ SELECT {sql.SILVER_COLUMNS} FROM watermarked WHERE NOT is_late {sql.FIRST_ARRIVA
 """
 
 
+def silver_forget_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run silver live with bounded state, so that only the merge stops an old id; return the table."""
+    work = Workspace(spark, data_dir)
+    silver = silver_table(work.path("silver"))
+    work.replay_valid(
+        lambda events, run: start_merge(events, silver, run, ARRIVAL_ORDER, WATERMARK_DELAY, forget_ids=True)
+    )
+    return silver.read(spark)
+
+
+SILVER_FORGET_IDS_SQL = f"""
+WITH RECURSIVE {sql.FORGETFUL_DEDUP}
+SELECT {sql.SILVER_COLUMNS} FROM emitted
+QUALIFY row_number() OVER (PARTITION BY event_id, event_date ORDER BY batch_no) = 1
+"""
+
+
 def single_hop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic straight into one row per event id, without bronze or validation; return the table."""
     work = Workspace(spark, data_dir)
     events = silver_table(work.path("events"))
-    finish(start_single_hop(work.stream(TOPIC), events, work.run(TOPIC)))
+    finish(start_single_hop(work.stream_for_parsing(TOPIC), events, work.run(TOPIC)))
     return events.read(spark)
 
 
@@ -69,7 +85,7 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into a copy of silver with the new fields `device` and `amount`; return the table."""
     work = Workspace(spark, data_dir)
     added_fields = schema_of(device=StringType(), amount=DoubleType())
-    return widen(work.read(TOPIC), work.silver_copy(), added_fields).read(spark)
+    return widen(work.read_for_parsing(TOPIC), work.silver_copy(), added_fields).read(spark)
 
 
 SILVER_SCHEMA_EVOLUTION_SQL = f"""
@@ -87,7 +103,7 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a copy of silver from the date of bronze's oldest message on, and return the whole table."""
     work = Workspace(spark, data_dir)
     silver = work.silver_copy()
-    backfill(work.read(BRONZE), silver)
+    backfill(work.read_for_parsing(BRONZE), silver)
     return silver.read(spark)
 
 

@@ -44,6 +44,17 @@ FINAL_WATERMARK = "(SELECT max(timestamp) - INTERVAL 10 MINUTE FROM valid_arriva
 FIRST_ARRIVAL = "QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY batch_no, arrival_id) = 1"
 FIRST_MESSAGE = 'QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY sent_at, topic, partition, "offset") = 1'
 
+# Defines `emitted`, the rows that pass when ids are forgotten behind the watermark. Needs WITH RECURSIVE.
+FORGETFUL_DEDUP = f"""{WATERMARKED},
+timely AS (FROM watermarked WHERE NOT is_late),
+emitted AS (
+    (FROM timely {FIRST_ARRIVAL})
+    UNION ALL
+    (SELECT timely.* FROM emitted JOIN timely
+         ON timely.event_id = emitted.event_id AND timely.watermark >= emitted.timestamp + INTERVAL 10 MINUTE
+     QUALIFY row_number() OVER (PARTITION BY timely.event_id ORDER BY timely.batch_no, timely.arrival_id) = 1)
+)"""
+
 # Reads `messages`, and defines `documents`, `parsed` and `cleansed`.
 _PARSING = rf"""
 documents AS (

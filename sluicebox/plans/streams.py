@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, TimestampType
 
 from sluicebox.model import ARRIVAL_SCHEMA, EVENT_SCHEMA, GOLD_SCHEMA, WATERMARK_DELAY, schema_of
-from sluicebox.operators.quality import is_valid
 from sluicebox.plans import sql
 from sluicebox.plans.workspace import SILVER, Workspace
 from sluicebox.sources.layers import gold_table
@@ -29,7 +28,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event id once, with the first batch that brought a valid row for it."""
     work = Workspace(spark, data_dir)
     emitted = work.table("emitted", _EMITTED_SCHEMA)
-    work.replay(lambda feed, run: start_dedup(feed.where(is_valid()), emitted, run))
+    work.replay_valid(lambda events, run: start_dedup(events, emitted, run))
     return emitted.read(spark)
 
 
@@ -44,20 +43,12 @@ def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     emitted = work.table("emitted", _EMITTED_SCHEMA)
     emitted.create(spark)
-    work.replay(lambda feed, run: start_bounded_dedup(feed.where(is_valid()), emitted.append_once, run))
+    work.replay_valid(lambda events, run: start_bounded_dedup(events, emitted.append_once, run))
     return emitted.read(spark)
 
 
 STREAM_DEDUP_BOUNDED_SQL = f"""
-WITH RECURSIVE {sql.WATERMARKED},
-timely AS (FROM watermarked WHERE NOT is_late),
-emitted AS (
-    (FROM timely {sql.FIRST_ARRIVAL})
-    UNION ALL
-    (SELECT timely.* FROM emitted JOIN timely
-         ON timely.event_id = emitted.event_id AND timely.watermark >= emitted.timestamp + INTERVAL 10 MINUTE
-     QUALIFY row_number() OVER (PARTITION BY timely.event_id ORDER BY timely.batch_no, timely.arrival_id) = 1)
-)
+WITH RECURSIVE {sql.FORGETFUL_DEDUP}
 SELECT batch_no, user_id, event_type, timestamp, event_id FROM emitted
 """
 
@@ -67,7 +58,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     timely = work.table("timely", ARRIVAL_SCHEMA)
     late = work.table("late", schema_of(ARRIVAL_SCHEMA, watermark=TimestampType()))
-    work.replay(lambda feed, run: start_late_split(feed.where(is_valid()), timely, late, run))
+    work.replay_valid(lambda events, run: start_late_split(events, timely, late, run))
     return late.read(spark).select("arrival_id", "batch_no", "event_id", "timestamp", "watermark")
 
 
@@ -107,7 +98,7 @@ def stream_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window counts that the watermark closed, each published exactly once."""
     work = Workspace(spark, data_dir)
     closed = work.table("closed", GOLD_SCHEMA)
-    work.replay(lambda feed, run: start_closed_counts(feed.where(is_valid()), closed, run))
+    work.replay_valid(lambda events, run: start_closed_counts(events, closed, run))
     return closed.read(spark)
 
 
@@ -123,9 +114,9 @@ def stream_counts_update(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     schema = schema_of(GOLD_SCHEMA, last_batch_no=IntegerType())
     gold = gold_table(work.path("gold"), schema=schema)
-    work.replay(
-        lambda feed, run: start_counts(
-            feed.where(is_valid()), gold, run, delay=WATERMARK_DELAY, last_batch_no=F.max("batch_no")
+    work.replay_valid(
+        lambda events, run: start_counts(
+            events, gold, run, delay=WATERMARK_DELAY, last_batch_no=F.max("batch_no")
         )
     )
     return gold.read(spark).select(schema.names)
@@ -162,7 +153,7 @@ def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user sessions that the watermark showed to have ended."""
     work = Workspace(spark, data_dir)
     sessions = work.table("sessions", users.SESSION_SCHEMA)
-    work.replay(lambda feed, run: users.start_closed_sessions(feed.where(is_valid()), sessions, run))
+    work.replay_valid(lambda events, run: users.start_closed_sessions(events, sessions, run))
     return sessions.read(spark)
 
 

@@ -18,7 +18,7 @@ from sluicebox.streaming.runner import finish
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row as a typed and dated event; whatever cannot be read is null."""
-    return with_event_date(parse(BRONZE.read(spark, data_dir))).select(*POSITION, *SILVER_SCHEMA.names)
+    return with_event_date(parse(BRONZE.read_for_parsing(spark, data_dir))).select(*POSITION, *SILVER_SCHEMA.names)
 
 
 PARSE_EVENTS_SQL = f"""
@@ -29,7 +29,7 @@ SELECT topic, partition, "offset", {sql.SILVER_COLUMNS} FROM parsed
 
 def required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed bronze rows that have an id, a type and a time, before any deduplication."""
-    return valid_events(BRONZE.read(spark, data_dir)).select(*POSITION, *SILVER_SCHEMA.names)
+    return valid_events(BRONZE.read_for_parsing(spark, data_dir)).select(*POSITION, *SILVER_SCHEMA.names)
 
 
 REQUIRED_FIELDS_SQL = f"{PARSE_EVENTS_SQL} WHERE {sql.IS_VALID}"
@@ -37,7 +37,7 @@ REQUIRED_FIELDS_SQL = f"{PARSE_EVENTS_SQL} WHERE {sql.IS_VALID}"
 
 def schema_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sets of payload fields bronze holds, how often, and when each was first and last seen."""
-    return field_sets(BRONZE.read(spark, data_dir))
+    return field_sets(BRONZE.read_for_parsing(spark, data_dir))
 
 
 SCHEMA_CAPTURE_SQL = f"""
@@ -52,7 +52,7 @@ FROM documents GROUP BY ALL
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, which payload fields came with which JSON types, and which of those pairs are new."""
-    return field_types_by_day(BRONZE.read(spark, data_dir))
+    return field_types_by_day(BRONZE.read_for_parsing(spark, data_dir))
 
 
 SCHEMA_DRIFT_SQL = f"""
@@ -78,7 +78,7 @@ FROM days
 
 def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each message of the topic, whether each event field is ok, missing, mistyped or malformed."""
-    return check_schema(TOPIC.read(spark, data_dir))
+    return check_schema(TOPIC.read_for_parsing(spark, data_dir))
 
 
 VALIDATE_SCHEMA_SQL = f"""
@@ -106,7 +106,7 @@ def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split bronze into parsed events and rejected messages, and return the rejected with their reason."""
     work = Workspace(spark, data_dir)
     parsed, rejected = work.table("parsed", PARSED_SCHEMA), work.table("rejected", REJECTED_SCHEMA)
-    finish(start_validation(work.stream(BRONZE), parsed, rejected, work.run(BRONZE)))
+    finish(start_validation(work.stream_for_parsing(BRONZE), parsed, rejected, work.run(BRONZE)))
     return rejected.read(spark).select(*POSITION, "reason", F.hex("value").alias("value_hex"))
 
 
@@ -125,7 +125,7 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the events that bronze holds only with a wrongly encoded time, and return them as stored."""
     work = Workspace(spark, data_dir)
     recovered = silver_table(work.path("recovered"))
-    recover(work.read(BRONZE), recovered)
+    recover(work.read_for_parsing(BRONZE), recovered)
     return recovered.read(spark)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluicebox.model import ARRIVAL_SCHEMA, EVENT_SCHEMA, GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
+from sluicebox.operators.quality import is_valid
 from sluicebox.session import scratch_folder
 from sluicebox.sources.files import Location
 from sluicebox.sources.layers import silver_table
@@ -17,6 +18,9 @@ from sluicebox.streaming.runner import Job, Run, replay
 # Bytes of input per state partition: the least that is worth a core, and the most that one should take.
 _SMALL_PARTITION, _LARGE_PARTITION = 1 << 20, 128 << 20
 
+# By default Spark does not split a file into smaller parts than this.
+_SMALLEST_SPLIT = 4 << 20
+
 
 @dataclass(frozen=True)
 class Input:
@@ -31,6 +35,17 @@ class Input:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.table(data_dir).read(spark)
 
+    def read_for_parsing(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return self.spread(self.read(spark, data_dir), data_dir)
+
+    def size(self, spark: SparkSession, data_dir: str) -> int:
+        return Location(spark, self.table(data_dir).path).size()
+
+    def spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
+        """Share out a table that is too small to split, which pays off before work as costly as parsing."""
+        size, cores = self.size(rows.sparkSession, data_dir), rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(cores) if _SMALL_PARTITION < size < cores * _SMALLEST_SPLIT else rows
+
 
 OUTBOX = Input("outbox_events", EVENT_SCHEMA)
 TOPIC = Input("topic_messages", MESSAGE_SCHEMA)
@@ -56,6 +71,12 @@ class Workspace:
     def stream(self, source: Input) -> DataFrame:
         return source.table(self.data_dir).stream(self.spark)
 
+    def read_for_parsing(self, source: Input) -> DataFrame:
+        return source.read_for_parsing(self.spark, self.data_dir)
+
+    def stream_for_parsing(self, source: Input) -> DataFrame:
+        return source.spread(self.stream(source), self.data_dir)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -76,7 +97,7 @@ class Workspace:
 
     def run(self, source: Input) -> Run:
         """Settings to work through `source` once, with as many state partitions as its size calls for."""
-        size = Location(self.spark, source.table(self.data_dir).path).size()
+        size = source.size(self.spark, self.data_dir)
         cores = self.spark.sparkContext.defaultParallelism
         widest = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = max(2, min(cores, size // _SMALL_PARTITION), min(widest, size // _LARGE_PARTITION))
@@ -89,3 +110,7 @@ class Workspace:
     def replay(self, job: Job) -> None:
         """Run a job on the recorded arrivals, one `batch_no` per micro-batch, with a restart on the way."""
         replay(self.recorded_batches(), job, self.run(ARRIVALS))
+
+    def replay_valid(self, job: Job) -> None:
+        """`replay` for a job that takes only the arrivals with all required fields."""
+        self.replay(lambda arrivals, run: job(arrivals.where(is_valid()), run))

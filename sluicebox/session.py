@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 
 from sluicebox.sources.files import Location
 
+_SESSION = {
+    # Only printed times depend on this; results are the same in any zone.
+    "spark.sql.session.timeZone": "UTC",
+    # Spark removes what `materialize` wrote once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column was built takes several calls to the JVM, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Lets adaptive execution size the partitions of a cached result, as it does for any other.
 _RESIZABLE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def build_session(app_name: str = "sluicebox", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session that shows times in UTC. The master and resources are left to `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """A session for a long-running job. The master and resources are left to `spark-submit`."""
+    return SparkSession.builder.appName(app_name).config(map={**_SESSION, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -1,46 +1,14 @@
 """Merges into a table. Each reads only the partitions that its rows can affect, and is safe to repeat."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from sluicebox.operators.joins import narrowed_to, unmatched
+from sluicebox.operators.pruning import Footprint
 from sluicebox.session import cached
 from sluicebox.sources.table import Table
 
-MAX_LISTED_PARTITIONS = 2_000
-
-
-@dataclass(frozen=True)
-class Reach:
-    """How many rows a batch has, and which values of a partition column."""
-
-    rows: DataFrame
-    column: str
-    row_count: int
-    values: list[str | None] | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "Reach":
-        """Measure `rows`. The values are listed as text, unless there are too many to list."""
-        sizes = rows.groupBy(column).count().select(F.col(column).cast("string"), "count")
-        listed = sizes.take(MAX_LISTED_PARTITIONS + 1)
-        if len(listed) > MAX_LISTED_PARTITIONS:
-            return cls(rows, column, rows.count(), None)
-        return cls(rows, column, sum(size for _, size in listed), [value for value, _ in listed])
-
-    def restrict(self, stored: DataFrame) -> DataFrame:
-        """Exactly the stored rows in the reached partitions. Listed values prune whole folders."""
-        ours = F.col(self.column)
-        if self.values is None:
-            reached = self.rows.select(ours.alias("_reached")).distinct()
-            return stored.join(reached, ours.eqNullSafe(F.col("_reached")), "left_semi")
-        kind = stored.schema[self.column].dataType.simpleString()
-        is_listed = ours.isin([F.lit(value).cast(kind) for value in self.values if value is not None])
-        return stored.where(is_listed | ours.isNull() if None in self.values else is_listed)
-
 
 def insert_if_absent(
     rows: DataFrame,
@@ -61,8 +29,8 @@ def insert_if_absent(
     with cached(rows.select(table.schema.names)) as batch:
         stored = table.read(spark)
         if table.partition_by and table.partition_by[0] in keys:
-            reach = Reach.of(batch, table.partition_by[0])
-            stored, row_count = reach.restrict(stored), reach.row_count
+            footprint = Footprint.of(batch, table.partition_by[0])
+            stored, row_count = footprint.restrict(stored), footprint.row_count
         else:
             row_count = batch.count()
         if row_count:
@@ -85,7 +53,7 @@ def upsert(rows: DataFrame, table: Table, keys: Sequence[str]) -> None:
 def stored_beside(rows: DataFrame, table: Table) -> DataFrame:
     """The stored rows of the partitions that `rows` fall in."""
     (column,) = table.partition_by
-    return Reach.of(rows, column).restrict(table.read(rows.sparkSession))
+    return Footprint.of(rows, column).restrict(table.read(rows.sparkSession))
 
 
 def replacing(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Paths on whichever file system Spark is configured for: local, HDFS or an object store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 # Spark ignores names that start with an underscore or a dot.
@@ -36,22 +38,13 @@ class Location:
         """The number of bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._handle).getLength()
 
-    def names(self, pattern: str = _VISIBLE) -> list[str]:
-        """The sorted names of the entries that match a glob below the folder; by default the visible ones."""
-        matches = self._system.globStatus((self / pattern)._handle) or []
-        return sorted(status.getPath().getName() for status in matches)
-
-    def is_empty_folder(self) -> bool:
-        """Whether this is a folder without visible entries."""
-        return not self.is_file() and len(self._system.globStatus((self / _VISIBLE)._handle)) == 0
+    def names(self) -> list[str]:
+        """The sorted names of the folder's visible entries."""
+        return sorted(status.getPath().getName() for status in self._matches(_VISIBLE))
 
-    def has_loose_files(self) -> bool:
-        """Whether the folder itself, leaving subfolders aside, holds a visible file."""
-        files = self._system.listFiles(self._handle, False)
-        while files.hasNext():
-            if not files.next().getPath().getName().startswith(("_", ".")):
-                return True
-        return False
+    def count(self, pattern: str = _VISIBLE) -> int:
+        """How many entries below the folder match a glob; by default, how many visible ones it has."""
+        return len(self._matches(pattern))
 
     def make_folder(self) -> None:
         if not self._system.mkdirs(self._handle):
@@ -86,3 +79,6 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._system.globStatus((self / pattern)._handle) or []

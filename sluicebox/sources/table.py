@@ -59,7 +59,7 @@ class Table:
     def is_blank(self, spark: SparkSession) -> bool:
         """Whether the table is missing or has never been given any data."""
         location = Location(spark, self.path)
-        return not location.exists() or location.is_empty_folder()
+        return not location.is_file() and location.count() == 0
 
     def create(self, spark: SparkSession) -> None:
         """Make an empty table unless there is one, so that a stream can follow it from the start."""
@@ -116,7 +116,7 @@ class Table:
         by_batch = self.by_batch()
         rows = rows.withColumn(BATCH_COLUMN, F.lit(str(batch))).select(by_batch.schema.names)
         batch_folders = "*/" * len(self.partition_by) + f"{BATCH_COLUMN}={batch}"
-        if Location(rows.sparkSession, self.path).names(batch_folders):
+        if Location(rows.sparkSession, self.path).count(batch_folders):
             stored = by_batch.read(rows.sparkSession).where(F.col(BATCH_COLUMN) == str(batch))
             by_batch.append(rows.exceptAll(stored))
         else:
@@ -162,8 +162,9 @@ class Table:
     def _checked_location(self, spark: SparkSession, for_writing: bool = False) -> Location:
         # Spark silently overlooks files that lie next to partition folders.
         location = Location(spark, self.path)
-        if self._data_partitions() and location.exists() and location.has_loose_files():
-            if for_writing or location.names("*=*"):
+        if self._data_partitions():
+            partitions = location.count(f"{self.partition_by[0]}=*")
+            if (for_writing or partitions) and location.count() > partitions:
                 raise ValueError(f"{self.path} holds files outside its {self.partition_by[0]} partitions")
         return location
 

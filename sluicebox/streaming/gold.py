@@ -84,6 +84,6 @@ def start_snapshot_log(events: DataFrame, log: Table, run: Run, length: timedelt
         with cached(groups) as rows:
             number = rows.agg(F.max("batch_no")).first()[0] if numbered else batch.number
             snapshot = rows.where(F.col("window_start").isNotNull())
-            log.replace_partitions(snapshot.withColumn("batch_no", F.lit(number).cast("int")))
+            log.append_once(snapshot.withColumn("batch_no", F.lit(number).cast("int")), batch)
 
     return start_batches(counts, write, run, "complete")

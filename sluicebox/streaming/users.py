@@ -12,7 +12,7 @@ from sluicebox.analytics.journeys import CONVERSION_HORIZON, converted_clicks
 from sluicebox.functions.clock import DAY, interval, shift, utc_date
 from sluicebox.functions.predicates import has_user, is_type
 from sluicebox.model import ARRIVAL_ORDER, CLICK, EVENT_ORDER, PURCHASE, SILVER_SCHEMA, WATERMARK_DELAY, schema_of
-from sluicebox.sinks.merge import Reach
+from sluicebox.operators.pruning import Footprint
 from sluicebox.sources.table import BatchId, Table, open_table
 from sluicebox.streaming.runner import Run, start_append, start_batches
 from sluicebox.streaming.upserts import start_upsert
@@ -108,8 +108,8 @@ def start_click_conversions(
     def write(rows: DataFrame, batch: BatchId) -> None:
         history.append_once(rows, batch)
         earliest, own = utc_date(shift("timestamp", -horizon)), F.col("day")
-        affected = Reach.of(rows.select(F.explode(F.sequence(earliest, own)).alias("day")), "day")
-        needed = Reach.of(rows.select(F.explode(F.sequence(earliest, own + days_ahead)).alias("day")), "day")
+        affected = Footprint.of(rows.select(F.explode(F.sequence(earliest, own)).alias("day")), "day")
+        needed = Footprint.of(rows.select(F.explode(F.sequence(earliest, own + days_ahead)).alias("day")), "day")
         converted = converted_clicks(needed.restrict(history.read(rows.sparkSession)), horizon)
         conversions.replace_partitions(affected.restrict(converted.withColumn("day", utc_date("click_time"))))
 

@@ -67,7 +67,8 @@ def test_events_pass_through_the_layers_one_command_at_a_time(spark, awkward_dat
     ],
 )
 def test_a_streaming_command_fills_its_table(spark, awkward_data, tmp_path, call, line, source):
-    call(f"{line} --source {source.table(awkward_data).path} --table @table --checkpoint @c --once --state-partitions 2")
+    path = source.table(awkward_data).path
+    call(f"{line} --source {path} --table @table --checkpoint @checkpoint --once --state-partitions 2")
     assert not spark.read.parquet(str(tmp_path / "table")).isEmpty()
 
 

@@ -80,7 +80,8 @@ def test_frequent_values_keep_their_error_bound_through_two_merges(spark, monkey
     monkeypatch.setattr(sketches, "MERGE_FAN_IN", 3)
     value = F.when(F.col("id") % 100 < 5, -(F.col("id") % 100)).otherwise(F.col("id"))
     rows = spark.range(200_000, numPartitions=10).select(value.alias("number"))
-    found = dict(rows_of(sketches.frequent_values(rows, ["number"], 0.008, 0.002), "field_value", "approx_count").keys())
+    frequent = sketches.frequent_values(rows, ["number"], share=0.008, error=0.002)
+    found = {value: estimate for _, value, estimate in rows_of(frequent)}
     assert found.keys() == {"0", "-1", "-2", "-3", "-4"}
     assert all(2_000 <= estimate <= 2_400 for estimate in found.values())
 
@@ -91,7 +92,8 @@ def test_the_key_screen_misses_no_stored_key_and_flags_few_others(spark, data_di
         SELECT arrival_id, event_id, event_date, silver_events.timestamp IS NOT NULL
         FROM arrivals LEFT JOIN silver_events USING (event_id, event_date)
         WHERE event_id IS NOT NULL AND event_date IS NOT NULL"""
-    exact, screened = sorted(tuples(ask_duckdb(data_dir, query))), sorted(answer(spark, "approx_stored_key_screen", data_dir))
+    exact = sorted(tuples(ask_duckdb(data_dir, query)))
+    screened = sorted(answer(spark, "approx_stored_key_screen", data_dir))
     assert [row[:3] for row in screened] == [row[:3] for row in exact]
     absent = {row[1:3] for row in exact if not row[3]}
     cleared = {row[1:3] for row in screened if row[3] is False}
@@ -126,7 +128,11 @@ def test_reach_probabilities_solve_their_equations(spark, data_dir):
 def test_reach_probabilities_stay_exact_with_more_types_than_are_solved_at_once(spark):
     visits = [["view", "click"] * 20 + ["purchase"]] * 30 + [["view"]] * 9
     visits += [["rare", "view", "odd", "rare", "purchase"], ["stuck", "dead end"]]
-    rows = [silver_row(f"{user}-{n}", at(n), kind, user) for user, visit in enumerate(visits) for n, kind in enumerate(visit)]
+    rows = [
+        silver_row(f"{user}-{step}", at(step), kind, user)
+        for user, visit in enumerate(visits)
+        for step, kind in enumerate(visit)
+    ]
     found = purchase_reach(frame(spark, rows, SILVER_SCHEMA), solved_types=2)
     assert {row[0]: row[1:] for row in rows_of(found)} == solve_reach(rows)
 
@@ -170,7 +176,8 @@ def test_propensity_ranks_as_well_as_past_purchases_and_beats_a_constant(spark,
 def test_propensity_covers_every_earlier_user_and_ignores_the_held_out_week(spark, awkward_data):
     query = f"""
         WITH {USER_EVENTS}, marked AS (
-            SELECT *, event_date > (SELECT max(event_date) - 7 FROM silver) AS held_out, event_type = 'purchase' AS bought
+            SELECT *, event_date > (SELECT max(event_date) - 7 FROM silver) AS held_out,
+                   event_type = 'purchase' AS bought
             FROM user_events
         )
         SELECT user_id, count(*) FILTER (bought AND NOT held_out), bool_or(bought AND held_out)
@@ -198,11 +205,12 @@ def test_predictions_do_not_depend_on_the_held_out_week(spark, recorded, backtes
 def test_the_forecast_beats_repeating_the_week_before(spark, recorded_dir):
     query = "SELECT epoch_us(timestamp) // 3600000000, event_type, count(*) FROM silver_events GROUP BY ALL"
     counts = {row[:2]: row[2] for row in tuples(ask_duckdb(recorded_dir, query))}
-    week = {(int(row[0].timestamp()) // 3600, row[1]): row[2:] for row in answer(spark, "traffic_forecast", recorded_dir)}
+    found = answer(spark, "traffic_forecast", recorded_dir)
+    week = {(int(row[0].timestamp()) // 3600, row[1]): row[2:] for row in found}
     assert len(week) == 504 and max(week)[0] // 24 == max(counts)[0] // 24
     assert all(actual == counts.get(key, 0) and forecast >= 0 for key, (actual, forecast) in week.items())
-    repeated_error = sum((actual - counts.get((hour - 168, kind), 0)) ** 2 for (hour, kind), (actual, _) in week.items())
-    assert sum((actual - forecast) ** 2 for actual, forecast in week.values()) <= 0.9 * repeated_error
+    naive_error = sum((actual - counts.get((hour - 168, kind), 0)) ** 2 for (hour, kind), (actual, _) in week.items())
+    assert sum((actual - forecast) ** 2 for actual, forecast in week.values()) <= 0.9 * naive_error
 
 
 def test_without_history_the_forecast_is_zero(spark):

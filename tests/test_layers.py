@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from sluicebox.model import ARRIVAL_SCHEMA, GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA, WATERMARK_DELAY
 from sluicebox.operators.windows import window_counts
 from sluicebox.plans.bronze import bronze_audit_columns
+from sluicebox.session import scoped_settings
 from sluicebox.sources.layers import Lakehouse, bronze_table, count_log_table, silver_table
 from sluicebox.sources.table import Table
 from sluicebox.sources.topic import FolderTopic
@@ -49,9 +50,16 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
-def state_rows(query) -> list[int]:
-    finish(query)
-    return [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
+@pytest.fixture
+def state_rows(spark):
+    """A function that finishes a query and gives the number of rows in each of its states."""
+
+    def count(query) -> list[int]:
+        finish(query)
+        return [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
+
+    with scoped_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        yield count
 
 
 def test_bronze_stores_each_message_once_through_retries_and_a_lost_checkpoint(spark, topic, output, run):
@@ -152,7 +160,7 @@ def test_snapshots_of_silver_are_numbered_by_micro_batch_and_never_changed(spark
     assert set(rows_of(log.read(spark), "batch_no", "window_start")) == {(0, at()), (1, at()), (1, at(10))}
 
 
-def test_closed_windows_leave_the_state_and_are_aligned_to_the_epoch(spark, arrivals, output, run):
+def test_closed_windows_leave_the_state_and_are_aligned_to_the_epoch(spark, arrivals, output, run, state_rows):
     closed, length = count_log_table(output), timedelta(minutes=11)
     arrivals.add([arrival(minute, 0, "a", at(minute)) for minute in (*range(30), 600)])
     assert state_rows(start_closed_counts(arrivals.stream, closed, run, length)) == [1]
@@ -160,7 +168,7 @@ def test_closed_windows_leave_the_state_and_are_aligned_to_the_epoch(spark, arri
     assert rows_of(closed.read(spark)) == rows_of(expected)
 
 
-def test_a_delayed_event_joins_two_sessions_which_then_leave_the_state(spark, arrivals, output, run):
+def test_a_delayed_event_joins_two_sessions_which_then_leave_the_state(spark, arrivals, output, run, state_rows):
     sessions = Table(output, SESSION_SCHEMA)
     arrivals.add([arrival(1, 0, "a", at(0)), arrival(2, 0, "b", at(19))])
     finish(start_closed_sessions(arrivals.stream, sessions, run))

@@ -11,9 +11,9 @@ from sluicebox.maintenance.bronze import compact
 from sluicebox.maintenance.gold import publish_current, recount, refresh
 from sluicebox.maintenance.silver import apply_corrections, backfill, merge_arrivals, recover, redate, widen
 from sluicebox.model import ARRIVAL_SCHEMA, GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_KEY, SILVER_SCHEMA, schema_of
+from sluicebox.operators import pruning
 from sluicebox.operators.windows import window_counts
 from sluicebox.plans.workspace import ARRIVALS, BRONZE, GOLD_LOG, SILVER
-from sluicebox.sinks import merge
 from sluicebox.sinks.merge import insert_if_absent
 from sluicebox.sources.layers import bronze_table, count_log_table, gold_table, silver_table
 from tests.support import arrival, at, data_files, frame, message, payload, rows_of, silver_row, values_of
@@ -120,7 +120,7 @@ def test_a_second_run_changes_nothing_even_with_too_many_partitions_to_list(
     silver.append(SILVER.read(spark, awkward_data))
     job(source.read(spark, awkward_data), silver)
     once = rows_of(silver.read(spark))
-    monkeypatch.setattr(merge, "MAX_LISTED_PARTITIONS", 1)
+    monkeypatch.setattr(pruning, "MAX_LISTED_PARTITIONS", 1)
     job(source.read(spark, awkward_data), silver)
     assert rows_of(silver.read(spark)) == once
 

@@ -193,6 +193,7 @@ def test_wrongly_encoded_times_are_repaired_only_where_no_valid_message_exists(s
         "micros": "1743292800000000",
         "mended": "1743292800999",
     }
-    values = [f'{{"event_id": "{name}", "event_type": "", "timestamp": {time}}}'.encode() for name, time in times.items()]
+    template = '{{"event_id": "{}", "event_type": "", "timestamp": {}}}'
+    values = [template.format(name, time).encode() for name, time in times.items()]
     recovered = recoverable_events(messages(spark, [*values, payload("mended", at())]))
     assert rows_of(recovered, "event_id", "timestamp") == Counter((n, at()) for n in ("millis", "fraction", "quoted"))

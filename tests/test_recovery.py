@@ -2,6 +2,7 @@
 
 import shutil
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -35,7 +36,7 @@ REPLAYED = [
 
 FOLLOWING_SILVER = {
     "gold_window_counts": (start_counts, gold_table, GOLD_SCHEMA),
-    "stream_sliding_counts": (start_sliding_counts, lambda path: gold_table(path, schema=SLIDING_SCHEMA), SLIDING_SCHEMA),
+    "stream_sliding_counts": (start_sliding_counts, partial(gold_table, schema=SLIDING_SCHEMA), SLIDING_SCHEMA),
     "stream_user_profiles": (users.start_profiles, users.profile_table, users.PROFILE_SCHEMA),
     "stream_click_conversion": (users.start_click_conversions, users.conversion_table, users.CONVERSION_SCHEMA),
 }
@@ -52,7 +53,7 @@ def replay_with_retries(recording, job, run):
     for number in recording.batch_numbers:
         recording.release(number)
         leg = replace(run, idle_batches=number == recording.batch_numbers[-1])
-        run_and_retry(lambda leg=leg: job(feed, leg), run)
+        run_and_retry(partial(job, feed, leg), run)
 
 
 @pytest.mark.parametrize("name", REPLAYED)
@@ -86,8 +87,8 @@ def test_a_partition_lost_in_mid_replacement_comes_back_with_its_unchanged_rows(
 
 def test_a_purchase_after_midnight_converts_a_click_of_an_earlier_batch(spark, tmp_path, run):
     feed, table = Feed(spark, tmp_path / "feed", SILVER_SCHEMA), users.conversion_table(str(tmp_path / "table"))
-    for row in (silver_row("c", at(-5), "click"), silver_row("p", at(5), "purchase"), silver_row("q", at(1), "purchase")):
-        feed.add([row])
+    for event_id, minute, event_type in (("c", -5, "click"), ("p", 5, "purchase"), ("q", 1, "purchase")):
+        feed.add([silver_row(event_id, at(minute), event_type)])
         finish(users.start_click_conversions(feed.stream, table, run))
     assert rows_of(table.read(spark), "event_id", "purchase_time") == {("c", at(1)): 1}
 
