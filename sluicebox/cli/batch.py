@@ -21,6 +21,7 @@ from sluicebox.cli.options import (
     open_topic,
 )
 from sluicebox.maintenance import bronze, gold, silver
+from sluicebox.maintenance.reports import REPORTS
 from sluicebox.model import EVENT_SCHEMA, GOLD_SCHEMA
 from sluicebox.operators import parsing
 from sluicebox.plans.catalogue import PLANS
@@ -84,8 +85,13 @@ def redate(spark: SparkSession, options: Namespace) -> None:
 @command(SILVER_SOURCE, TABLE, WINDOW_LENGTH, FORMAT)
 def recount(spark: SparkSession, options: Namespace) -> None:
     """Count silver anew and merge the counts into gold, keeping windows that silver no longer holds."""
-    events = silver_table(options.source, options.format).read(spark)
-    gold.recount(events, gold_table(options.table, options.format), options.window)
+    gold.recount(_read_silver(spark, options), gold_table(options.table, options.format), options.window)
+
+
+@command(Option("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s"), SILVER_SOURCE, TABLE, FORMAT)
+def report(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild a reporting table from silver."""
+    REPORTS[options.name].write(_read_silver(spark, options), options.table, options.format)
 
 
 @command(
@@ -103,8 +109,12 @@ def plan(spark: SparkSession, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
-COMMANDS = (publish, preview, dashboard, compact, backfill, recover, redate, recount, plan)
+COMMANDS = (publish, preview, dashboard, compact, backfill, recover, redate, recount, report, plan)
 
 
 def _read_bronze(spark: SparkSession, options: Namespace) -> DataFrame:
     return bronze_table(options.source, options.format).read(spark)
+
+
+def _read_silver(spark: SparkSession, options: Namespace) -> DataFrame:
+    return silver_table(options.source, options.format).read(spark)

@@ -21,5 +21,5 @@ def compact(spark: SparkSession, bronze: Table, destination: str) -> Table:
         schema = schema_of(schema, message_date=DateType())
     compacted = open_table(destination, schema, ["message_date"], bronze.format)
     messages = bronze.read(spark).dropDuplicates(list(POSITION))
-    compacted.overwrite(messages.withColumn("message_date", utc_date("timestamp")))
+    compacted.replace_partitions(messages.withColumn("message_date", utc_date("timestamp")))
     return compacted

@@ -85,7 +85,7 @@ def throughput(bronze: DataFrame) -> DataFrame:
     return days.withColumn("topic_share", F.col("message_count") / topic_count)
 
 
-def delay_quantiles(messages: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 5_000) -> DataFrame:
+def delay_quantiles(messages: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2_000) -> DataFrame:
     """Per day, quantiles of the seconds from an event to its message, to within 1 / `accuracy` in rank."""
     delay = (F.unix_micros("sent_at") - F.unix_micros("timestamp")) / micros(SECOND)
     quantiles = F.percentile_approx(delay, [percent / 100 for percent in percents], accuracy)

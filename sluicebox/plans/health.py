@@ -6,7 +6,7 @@ from sluicebox.model import SILVER_KEY
 from sluicebox.monitoring import audits, ingest
 from sluicebox.operators.parsing import with_event_date
 from sluicebox.operators.quality import is_valid
-from sluicebox.operators.sketches import build_key_filter, probe_key_filter
+from sluicebox.operators.sketches import KEY_FILTER_SCHEMA, build_key_filter, probe_key_filter
 from sluicebox.operators.windows import current_counts
 from sluicebox.plans import sql
 from sluicebox.plans.workspace import ARRIVALS, BRONZE, GOLD_LOG, SILVER, TOPIC, Workspace
@@ -176,6 +176,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_stored_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of silver's keys, and mark the arrivals that need the exact merge check."""
     work = Workspace(spark, data_dir)
-    key_filter = work.stored("key_filter", build_key_filter(work.read(SILVER), SILVER_KEY))
+    key_filter = work.table("key_filter", KEY_FILTER_SCHEMA)
+    key_filter.overwrite(build_key_filter(work.read(SILVER), SILVER_KEY))
     incoming = with_event_date(work.read(ARRIVALS).where(is_valid(["event_id", "timestamp"])))
-    return probe_key_filter(incoming.select("arrival_id", *SILVER_KEY), key_filter, SILVER_KEY)
+    return probe_key_filter(incoming.select("arrival_id", *SILVER_KEY), key_filter.read(spark), SILVER_KEY)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluicebox.maintenance.reports import Report
 from sluicebox.model import ARRIVAL_SCHEMA, EVENT_SCHEMA, GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
 from sluicebox.operators.quality import is_valid
 from sluicebox.session import scratch_folder
@@ -24,13 +25,14 @@ _SMALLEST_SPLIT = 4 << 20
 
 @dataclass(frozen=True)
 class Input:
-    """A recorded table, stored as `NAME.parquet` in the data folder."""
+    """A recorded table: the file or folder `NAME.parquet` in the data folder."""
 
     name: str
     schema: StructType
+    may_be_partitioned_by: tuple[str, ...] = ()
 
     def table(self, data_dir: str) -> Table:
-        return Table(f"{str(data_dir).rstrip('/')}/{self.name}.parquet", self.schema)
+        return Table(f"{str(data_dir).rstrip('/')}/{self.name}.parquet", self.schema, self.may_be_partitioned_by)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.table(data_dir).read(spark)
@@ -51,7 +53,7 @@ OUTBOX = Input("outbox_events", EVENT_SCHEMA)
 TOPIC = Input("topic_messages", MESSAGE_SCHEMA)
 BRONZE = Input("bronze_messages", MESSAGE_SCHEMA)
 ARRIVALS = Input("event_batches", ARRIVAL_SCHEMA)
-SILVER = Input("silver_events", SILVER_SCHEMA)
+SILVER = Input("silver_events", SILVER_SCHEMA, ("event_date",))
 GOLD_LOG = Input("gold_snapshots", GOLD_SCHEMA)
 
 INPUTS = (OUTBOX, TOPIC, BRONZE, ARRIVALS, SILVER, GOLD_LOG)
@@ -83,11 +85,9 @@ class Workspace:
     def table(self, name: str, schema: StructType, *partition_by: str) -> Table:
         return Table(self.path(name), schema, partition_by)
 
-    def stored(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Make `rows` the content of a table, and read that back."""
-        table = self.table(name, rows.schema, *partition_by)
-        table.overwrite(rows)
-        return table.read(self.spark)
+    def write_report(self, report: Report) -> DataFrame:
+        """Store a report on the recorded silver rows, and read it back."""
+        return report.write(self.read(SILVER), self.path("report")).read(self.spark)
 
     def silver_copy(self) -> Table:
         """The recorded silver rows as a partitioned table that a job may change."""

@@ -128,7 +128,11 @@ class Table:
         return replace(self, schema=schema, partition_by=(*self.partition_by, BATCH_COLUMN))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
+        """Make `rows` the whole content of the table. A folder with other things in it is refused."""
+        location = Location(rows.sparkSession, self.path)
+        ours = f"{self.partition_by[0]}=*" if self.partition_by else "part-*"
+        if location.is_file() or location.count() > location.count(ours):
+            raise ValueError(f"{self.path} holds something other than this table's files")
         with self._writer(rows) as writer:
             writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
 
@@ -163,8 +167,10 @@ class Table:
         # Spark silently overlooks files that lie next to partition folders.
         location = Location(spark, self.path)
         if self._data_partitions():
+            # In this order, a partition that a writer adds in between is not mistaken for a stray file.
+            entries = location.count()
             partitions = location.count(f"{self.partition_by[0]}=*")
-            if (for_writing or partitions) and location.count() > partitions:
+            if (for_writing or partitions) and entries > partitions:
                 raise ValueError(f"{self.path} holds files outside its {self.partition_by[0]} partitions")
         return location
 

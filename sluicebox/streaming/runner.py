@@ -20,6 +20,9 @@ BatchWriter = Callable[[DataFrame, BatchId], None]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Jobs that different threads start on one session must not see each other's settings.
+_STARTING = threading.Lock()
+
 # By default Spark drops late rows by the watermark of the batch before, so what counts as late would depend
 # on whether an idle batch happened to run in between. This makes it use each batch's own watermark.
 _PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
@@ -73,7 +76,8 @@ def start_batches(stream: DataFrame, write: BatchWriter, run: Run, mode: str = "
     """Hand each micro-batch to `write`, which must read all of it and be safe to call again for it."""
     spark = stream.sparkSession
     # A stateful query turns adaptive execution off and pins the shuffle width; the writer needs neither.
-    batch_settings = {**ADAPTIVE, _SHUFFLE_PARTITIONS: spark.conf.get(_SHUFFLE_PARTITIONS)}
+    with _STARTING:
+        batch_settings = {**ADAPTIVE, _SHUFFLE_PARTITIONS: spark.conf.get(_SHUFFLE_PARTITIONS)}
 
     def write_batch(rows: DataFrame, number: int) -> None:
         # The query id belongs to the checkpoint, so a new checkpoint's batches never pass for retries.
@@ -84,7 +88,7 @@ def start_batches(stream: DataFrame, write: BatchWriter, run: Run, mode: str = "
     trigger = {"availableNow": True} if run.poll is None else {"processingTime": interval(run.poll)}
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
     # A query copies the session's settings when it starts, so they need not outlast this call.
-    with scoped_settings(spark, _required_settings(run), _preferred_settings(spark, run)):
+    with _STARTING, scoped_settings(spark, _required_settings(run), _preferred_settings(spark, run)):
         return writer.option("checkpointLocation", run.checkpoint).start()
 
 

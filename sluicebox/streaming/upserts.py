@@ -40,9 +40,12 @@ def start_totals(
 ) -> StreamingQuery:
     """Keep running totals: add each batch's `increments` to the `measures` of the stored rows.
 
-    The table's other columns are the key. A new checkpoint counts from zero, so it starts the table anew.
+    The table's other columns are the key. A new checkpoint counts from zero, so it needs a new table.
     """
-    table.create(stream.sparkSession)
+    spark = stream.sparkSession
+    if Location(spark, run.checkpoint).count() == 0 and not table.is_blank(spark):
+        raise ValueError(f"{table.path} holds totals that the new checkpoint {run.checkpoint} would count again")
+    table.create(spark)
     keys = [name for name in table.schema.names if name not in measures]
 
     def added(stored: DataFrame, changed: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def start_totals(
 
     def write(rows: DataFrame, batch: BatchId) -> None:
         if batch.number == 0:
-            table.overwrite(increments(rows))
+            table.replace_partitions(increments(rows))
         else:
             _rewrite(increments(rows), table, added, run, batch)
 

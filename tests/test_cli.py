@@ -40,6 +40,7 @@ def test_events_pass_through_the_layers_one_command_at_a_time(spark, awkward_dat
     call("backfill --source @bronze --table @silver --from-date 2025-01-01")
     call("redate --table @silver")
     call("recount --source @silver --table @gold --window 60")
+    call("report daily-counts --source @silver --table @daily")
     call("preview --source @bronze --rows 1")
 
     def read(name):
@@ -48,7 +49,7 @@ def test_events_pass_through_the_layers_one_command_at_a_time(spark, awkward_dat
     assert "clicks" in capsys.readouterr().out
     assert "ingested_at" in read("compacted").columns and "device" in read("silver").columns
     valid = "SELECT DISTINCT event_id FROM outbox_events WHERE event_type IS NOT NULL AND epoch(timestamp) >= 0"
-    for name in ("dashboard", "gold"):
+    for name in ("dashboard", "gold", "daily"):
         assert read(name).agg(F.sum("event_count")).first()[0] == ask_duckdb(awkward_data, valid).num_rows
 
 

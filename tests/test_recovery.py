@@ -12,14 +12,14 @@ from sluicebox.model import GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
 from sluicebox.plans import workspace
 from sluicebox.plans.catalogue import PLANS, sql_of
 from sluicebox.plans.workspace import BRONZE, SILVER
-from sluicebox.sources.layers import gold_table
+from sluicebox.sources.layers import gold_table, silver_table
 from sluicebox.sources.table import Table
 from sluicebox.streaming import users
 from sluicebox.streaming.gold import start_counts
 from sluicebox.streaming.quarantine import PARSED_SCHEMA, REJECTED_SCHEMA, start_validation
-from sluicebox.streaming.runner import finish
+from sluicebox.streaming.runner import finish, start_append
 from sluicebox.streaming.sliding import SLIDING_SCHEMA, start_sliding_counts
-from tests.support import Feed, assert_matches_sql, at, forget_last_commit, rows_of, silver_row, tuples
+from tests.support import Feed, assert_matches_sql, at, forget_last_commit, frame, rows_of, silver_row, tuples
 
 REPLAYED = [
     "silver_restart",
@@ -102,3 +102,21 @@ def test_each_message_ends_up_in_exactly_one_of_the_validation_tables(spark, awk
         run_and_retry(lambda: start_validation(feed.stream, parsed, rejected, run), run)
     good, bad, sent = (rows_of(t.read(spark), "topic", "partition", "offset") for t in (parsed, rejected, feed.table))
     assert good + bad == sent
+
+
+def test_running_totals_refuse_a_new_checkpoint_on_an_old_table(spark, tmp_path, run):
+    feed = Feed(spark, tmp_path / "feed", SILVER_SCHEMA)
+    table = gold_table(str(tmp_path / "table"), schema=SLIDING_SCHEMA)
+    feed.add([silver_row("a", at())])
+    finish(start_sliding_counts(feed.stream, table, run.below("old")))
+    with pytest.raises(ValueError, match="count again"):
+        start_sliding_counts(feed.stream, table, run.below("new"))
+
+
+def test_a_job_that_starts_on_an_empty_silver_gets_the_dates_of_later_partitions(spark, tmp_path, run):
+    silver, copy = silver_table(str(tmp_path / "silver")), Table(str(tmp_path / "copy"), SILVER_SCHEMA)
+    silver.create(spark)
+    stream, row = silver.stream(spark), silver_row("a", at(), misdated_by=1)
+    silver.append(frame(spark, [row], SILVER_SCHEMA))
+    finish(start_append(stream, copy, run))
+    assert rows_of(copy.read(spark)) == {row: 1}

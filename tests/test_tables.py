@@ -72,6 +72,14 @@ def test_partitions_are_not_added_beside_unpartitioned_files(spark, tmp_path):
     assert rows_of(silver_table(str(tmp_path)).read(spark)) == Counter(ROWS)
 
 
+def test_an_overwrite_never_wipes_a_folder_that_is_not_the_table(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ValueError, match="something other"):
+            Table(str(path), SILVER_SCHEMA).overwrite(frame(spark, ROWS, SILVER_SCHEMA))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_reading_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         silver_table(str(tmp_path / "missing")).read(spark)
@@ -121,7 +129,8 @@ def test_scoped_settings_are_restored_and_respect_the_users_choice(spark):
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
-    assert Path(first).parent == Path(spark.sparkContext.getCheckpointDir())
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert Path(second).parent == Path(named)
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
