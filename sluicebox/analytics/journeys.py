@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.clock import SECOND, micros, period_number, shift
 from sluicebox.functions.predicates import has_user, is_type
-from sluicebox.model import CLICK, EVENT_ORDER, PURCHASE, SILVER_KEY, VIEW, VISIT_GAP
-from sluicebox.operators.sequences import earliest_after, latest_before, with_next
+from sluicebox.model import CLICK, EVENT_ORDER, PURCHASE, SILVER_KEY, SILVER_SCHEMA, VIEW, VISIT_GAP
+from sluicebox.operators.sequences import match_as_of, with_next
 
 ATTRIBUTION_HORIZON = timedelta(hours=24)
 CONVERSION_HORIZON = timedelta(minutes=10)
@@ -71,8 +71,15 @@ def transitions(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
 
 def attributed_purchases(events: DataFrame, horizon: timedelta = ATTRIBUTION_HORIZON) -> DataFrame:
     """Every purchase, with the same user's last click at most `horizon` before it, if there is one."""
-    purchases, clicks = _of_type(events, PURCHASE), _of_type(events, CLICK)
-    return latest_before(purchases, clicks, ["user_id"], ["event_id", "timestamp"], horizon).select(
+    purchases = match_as_of(
+        _clicks_and_purchases(events),
+        keys=["user_id"],
+        position=F.unix_micros("timestamp"),
+        is_probe=is_type(PURCHASE),
+        carry=["event_id", "timestamp"],
+        within=micros(horizon),
+    )
+    return purchases.select(
         *SILVER_KEY,
         "user_id",
         F.col("timestamp").alias("purchase_time"),
@@ -83,9 +90,16 @@ def attributed_purchases(events: DataFrame, horizon: timedelta = ATTRIBUTION_HOR
 
 def converted_clicks(events: DataFrame, horizon: timedelta = CONVERSION_HORIZON) -> DataFrame:
     """The clicks that the same user follows with a purchase within `horizon`, and the first such purchase."""
-    clicks, purchases = _of_type(events, CLICK), _of_type(events, PURCHASE)
-    matched = earliest_after(clicks, purchases, ["user_id"], ["timestamp"], horizon)
-    return matched.where(F.col("match").isNotNull()).select(
+    # With time running backwards, the nearest purchase before a click is the first one after it.
+    clicks = match_as_of(
+        _clicks_and_purchases(events),
+        keys=["user_id"],
+        position=-F.unix_micros("timestamp"),
+        is_probe=is_type(CLICK),
+        carry=["timestamp"],
+        within=micros(horizon),
+    )
+    return clicks.where(F.col("match").isNotNull()).select(
         *SILVER_KEY,
         "user_id",
         F.col("timestamp").alias("click_time"),
@@ -143,5 +157,5 @@ def daily_funnel(events: DataFrame) -> DataFrame:
     )
 
 
-def _of_type(events: DataFrame, event_type: str) -> DataFrame:
-    return events.where(is_type(event_type)).select(*SILVER_KEY, "user_id", "timestamp")
+def _clicks_and_purchases(events: DataFrame) -> DataFrame:
+    return events.where(is_type(CLICK) | is_type(PURCHASE)).select(SILVER_SCHEMA.names)

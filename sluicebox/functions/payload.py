@@ -6,6 +6,9 @@ is parsed. Each field then comes back as a *token*: a marked string, the compact
 null. One parse gives both the value and the JSON type of every field.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -42,6 +45,19 @@ _STRICT_JSON = {
 }
 
 
+def _rarely_needed(build: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """Have a long, seldom evaluated expression interpreted, as the body of a higher-order function is.
+
+    Inlined, it would make the generated method for all rows too large for the JVM to compile.
+    """
+
+    @wraps(build)
+    def interpreted(token: Column) -> Column:
+        return F.get(F.transform(F.array(token), build), 0)
+
+    return interpreted
+
+
 def utf8_text(data: Column | str) -> Column:
     """Bytes as text; null unless they are valid UTF-8."""
     return F.try_validate_utf8(data)
@@ -121,6 +137,7 @@ def typed(token: Column, kind: DataType) -> Column:
     raise TypeError(f"a payload field cannot have the type {kind.simpleString()}")
 
 
+@_rarely_needed
 def lenient_time(token: Column) -> Column:
     """A time sent as any non-negative number or as quoted digits, cut to whole seconds.
 
@@ -139,6 +156,7 @@ def _mark_strings(text: Column) -> Column:
     return F.when(text.contains('\\"'), by_pattern).otherwise(by_quote)
 
 
+@_rarely_needed
 def _json_text(token: Column) -> Column:
     # The parser writes decimals from ten million on with an exponent, which is spelled out again here.
     in_digits = F.call_function("format_number", token.cast("double"), F.lit("0.0###############"))
@@ -154,6 +172,7 @@ def _epoch_time(token: Column) -> Column:
     return F.when(seconds.between(0, END_OF_TIME - 1), F.timestamp_seconds(seconds))
 
 
+@_rarely_needed
 def _iso_time(token: Column) -> Column:
     def group(number: int, default: str) -> Column:
         return F.regexp_replace(F.regexp_extract(token, _ISO_TIME, number), r"\A\z", default)

@@ -12,6 +12,7 @@ from sluicebox.functions.clock import micros, utc_date
 from sluicebox.model import ARRIVAL_ORDER, EVENT_KEY, EVENT_SCHEMA, MESSAGE_ORDER, SILVER_KEY, schema_of
 from sluicebox.operators.dedup import cleanse, first_per_key, last_per_key
 from sluicebox.operators.parsing import parse, token, with_event_date
+from sluicebox.operators.projection import with_computed_once
 from sluicebox.operators.pruning import Footprint
 from sluicebox.operators.quality import is_valid
 from sluicebox.session import materialize
@@ -95,13 +96,11 @@ def recoverable_events(messages: DataFrame) -> DataFrame:
     An id that has any valid message is left to the ordinary silver job. Otherwise its first message with a
     readable time stands for it.
     """
-    needs_repair = F.col("timestamp").isNull()
-    readable = parse(messages).withColumns(
-        {
-            "is_repaired": needs_repair,
-            "timestamp": F.coalesce("timestamp", payload.lenient_time(token("timestamp"))),
-        }
-    )
+    repaired = {
+        "is_repaired": F.col("timestamp").isNull(),
+        "timestamp": F.coalesce("timestamp", payload.lenient_time(token("timestamp"))),
+    }
+    readable = with_computed_once(parse(messages), repaired)
     # Valid messages sort first, so one aggregation both rules their ids out and picks among the rest.
     order = ("is_repaired", *MESSAGE_ORDER)
     firsts = first_per_key(readable.where(is_valid()).select(*order, *EVENT_SCHEMA.names), EVENT_KEY, order)

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluicebox.functions import bits
 from sluicebox.functions.clock import MINUTE, SECOND, micros, truncate, utc_date
 from sluicebox.model import POSITION, event_fields
 from sluicebox.operators.joins import broadcast_if_small
 from sluicebox.operators.parsing import parse
-from sluicebox.operators.sequences import as_of_join, consecutive_runs, with_next
+from sluicebox.operators.sequences import match_as_of
 from sluicebox.operators.sketches import frequent_values
 from sluicebox.session import materialize
 
@@ -17,26 +18,28 @@ PARTITION = ["topic", "partition"]
 
 
 def offset_gaps(bronze: DataFrame, topic: DataFrame) -> DataFrame:
-    """Each run of offsets missing between two stored ones, and how many of them the topic still holds."""
-    runs = with_next(materialize(consecutive_runs(bronze, PARTITION, "offset")), PARTITION, ["first"], ["first"])
-    gaps = materialize(
-        runs.where(F.col("next.first") - 1 > F.col("last")).select(
-            *PARTITION, (F.col("last") + 1).alias("first_missing"), (F.col("next.first") - 1).alias("last_missing")
-        )
-    )
-    # A message can only lie in the last gap that starts at or before it.
-    starts = gaps.withColumn("offset", F.col("first_missing"))
-    placed = as_of_join(topic.select(*POSITION), starts, PARTITION, F.col("offset"), ["first_missing", "last_missing"])
-    held = (
-        placed.where(F.col("offset") <= F.col("match.last_missing"))
-        .groupBy(*PARTITION, F.col("match.first_missing").alias("first_missing"))
-        .count()
+    """Each run of offsets missing between two stored ones, and how many of them the topic still holds.
+
+    Every run of offsets is assigned to the end of the last stored run before it. What follows one such end
+    is first any runs that only the topic has, and then the stored run that closes the gap.
+    """
+    runs = materialize(_offset_runs(bronze, topic))
+    ends = runs.where("is_stored").select(*PARTITION, F.col("last").alias("end"))
+    placed = match_as_of(
+        runs.unionByName(ends, allowMissingColumns=True),
+        keys=PARTITION,
+        position=F.coalesce("end", F.col("first") - 1),
+        is_probe=F.col("end").isNull(),
+        carry=["end"],
     )
-    return gaps.join(held, [*PARTITION, "first_missing"], "left").select(
-        *gaps.columns,
-        (F.col("last_missing") - F.col("first_missing") + 1).alias("missing_count"),
-        F.zeroifnull("count").alias("recoverable_count"),
+    recoverable = F.when(F.col("is_stored"), 0).otherwise(F.col("last") - F.col("first") + 1)
+    gaps = placed.groupBy(*PARTITION, (F.col("match.end") + 1).alias("first_missing")).agg(
+        F.min(F.when(F.col("is_stored"), F.col("first") - 1)).alias("last_missing"),
+        F.sum(recoverable).alias("recoverable_count"),
     )
+    missing_count = (F.col("last_missing") - F.col("first_missing") + 1).alias("missing_count")
+    measured = gaps.select(*PARTITION, "first_missing", "last_missing", missing_count, "recoverable_count")
+    return measured.where(F.col("missing_count") > 0)
 
 
 def backlog(topic: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -105,6 +108,22 @@ def hot_keys(messages: DataFrame, share: float = 0.0015, error: float = 0.00025)
     return frequent_values(parse(messages, fields), fields.names, share, error)
 
 
+def _offset_runs(bronze: DataFrame, topic: DataFrame) -> DataFrame:
+    """Runs of offsets that are stored, or only in the topic. Runs of the same kind may touch.
+
+    The offsets are packed into words before the shuffle, so repeats vanish and up to 64 times fewer rows travel.
+    """
+    offset, is_stored = F.col("offset"), F.col("is_stored")
+    offsets = bronze.select(*POSITION, F.lit(True).alias("is_stored")).union(topic.select(*POSITION, F.lit(False)))
+    words = offsets.groupBy(*PARTITION, bits.word_base(offset).alias("base")).agg(
+        F.bit_or(F.when(is_stored, bits.word_bit(offset)).otherwise(0)).alias("stored"),
+        F.bit_or(bits.word_bit(offset)).alias("anywhere"),
+    )
+    word = F.when(is_stored, F.col("stored")).otherwise(F.col("anywhere").bitwiseXOR(F.col("stored")))
+    by_kind = words.withColumn("is_stored", F.explode(F.lit([True, False]))).withColumn("word", word)
+    return by_kind.select(*PARTITION, "is_stored", F.inline(bits.runs(F.col("base"), F.col("word"))))
+
+
 def _stored_offsets(bronze: DataFrame) -> DataFrame:
     return materialize(bronze.groupBy(PARTITION).agg(F.max("offset").alias("stored_offset")))
 

@@ -12,5 +12,5 @@ def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFr
     The optimizer moves a filter below a projection by copying the projected expressions into it, once per
     mention. It cannot move a filter below a generator.
     """
-    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(computed)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))

@@ -7,12 +7,10 @@ a fence is handed over separately. Any choice of fences gives the same, exact re
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.functions.clock import micros
 from sluicebox.functions.predicates import all_of
 from sluicebox.session import materialize
 
@@ -23,8 +21,6 @@ CHUNKS_PER_CORE = 16
 MAX_FENCES = 65_535
 MAX_FENCE_CHARACTERS = 1_000
 
-_WORD_BITS = 64
-
 
 class Fences:
     """Points that cut the large keys of some rows into chunks along their column `_rank`."""
@@ -43,21 +39,22 @@ class Fences:
             .select(*keys, "_rank")
             .distinct()
             .limit(self._most)
-            .groupBy(*keys)
+            .groupBy(*[F.col(key).alias(f"_fenced_{key}") for key in keys])
             .agg(F.sort_array(F.collect_list("_rank")).alias("_fences"))
             .where(F.size("_fences") > 1)
         )
 
     def cut(self, rows: DataFrame, large_keys_only: bool = False) -> DataFrame:
         """Add `_chunk`, the number of the key's fences up to the row, and `_next_fence`, the one after it."""
-        chunked = rows.join(F.broadcast(self._per_key), self._keys, "inner" if large_keys_only else "left")
+        same_key = all_of(F.col(key).eqNullSafe(F.col(f"_fenced_{key}")) for key in self._keys)
+        chunked = rows.join(F.broadcast(self._per_key), same_key, "inner" if large_keys_only else "left")
         # A binary search, unrolled so that it stays inside generated code.
         chunked = chunked.withColumn("_chunk", F.lit(0))
         for power in reversed(range(self._most.bit_length())):
             step = 1 << power
             advance = f"_chunk + IF(get(_fences, _chunk + {step - 1}) <= _rank, {step}, 0)"
             chunked = chunked.withColumn("_chunk", F.expr(advance))
-        return chunked.withColumn("_next_fence", F.get("_fences", "_chunk")).drop("_fences")
+        return chunked.select(*rows.columns, "_chunk", F.get("_fences", "_chunk").alias("_next_fence"))
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
@@ -72,87 +69,47 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry:
     return chunked.select(*rows.columns, F.coalesce(in_chunk, "_beyond").alias("next"))
 
 
-def as_of_join(
-    probes: DataFrame,
-    candidates: DataFrame,
+def match_as_of(
+    rows: DataFrame,
     keys: Sequence[str],
     position: Column,
+    is_probe: Column,
     carry: Sequence[str],
     within: int | None = None,
 ) -> DataFrame:
-    """Add to each probe the struct `match`: the `carry` columns of the nearest candidate not after it.
+    """The probes among `rows`, each with `match`: the `carry` columns of the nearest other row not after it.
 
-    Candidates must have the probe's keys, and lie at most `within` before it on the integer scale
-    `position`, which both sides must offer. Ties go to the greatest `carry`. Null keys never match. The two
-    sides are merged and sorted, so no pairs are formed.
+    A match has the probe's keys, and lies at most `within` before it on the integer scale `position`. Ties
+    go to the greatest `carry`. Null keys and positions never match. This is an as-of join of the probes
+    with the other rows, done by sorting them together, so no pairs are formed.
     """
-    is_matchable = all_of([position.isNotNull(), *[F.col(key).isNotNull() for key in keys]])
-
-    def side(rows: DataFrame, name: str, content: Column) -> DataFrame:
-        # The hash lets fences fall between rows that share a position.
-        rank = [position.alias("at"), F.lit(name == "_probe").alias("is_probe"), F.hash(content).alias("tie")]
-        return rows.where(is_matchable).select(*keys, F.struct(*rank).alias("_rank"), content.alias(name))
-
-    offers = side(candidates, "_offer", F.struct(position.alias("at"), F.struct(*carry).alias("match")))
-    merged = side(probes, "_probe", F.struct(*probes.columns)).unionByName(offers, allowMissingColumns=True)
-    fences = Fences(merged, keys)
+    # The hash lets fences fall between rows that share a position.
+    rank = F.struct(position.alias("at"), is_probe.alias("is_probe"), F.hash(*rows.columns).alias("tie"))
+    ranked = rows.withColumn("_rank", rank)
+    fences = Fences(ranked, keys)
 
+    can_match = all_of([~is_probe, position.isNotNull(), *[F.col(key).isNotNull() for key in keys]])
+    offer = F.when(can_match, F.struct(position.alias("at"), F.struct(*carry).alias("match")))
     earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     handed_over = (
-        fences.cut(merged, large_keys_only=True)
+        fences.cut(ranked, large_keys_only=True)
         .groupBy(*keys, "_chunk")
-        .agg(F.max("_offer").alias("_offer"))
-        .withColumn("_offer", F.max("_offer").over(earlier_chunks))
+        .agg(F.max(offer).alias("_best"))
+        .select(*keys, "_chunk", F.max("_best").over(earlier_chunks).alias("_offer"))
     )
 
-    # A handed-over row has no rank and so sorts first in its chunk.
+    # A handed-over row has no position and so sorts first in its chunk.
     so_far = (
         Window.partitionBy(*keys, "_chunk")
-        .orderBy("_rank.at", "_rank.is_probe")
+        .orderBy("_at", "_is_probe")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answered = (
-        fences.cut(merged)
+        fences.cut(ranked)
+        .withColumns({"_at": position, "_is_probe": is_probe, "_offer": offer})
         .unionByName(handed_over, allowMissingColumns=True)
         .withColumn("_best", F.max("_offer").over(so_far))
-        .where(F.col("_rank.is_probe"))
-    )
-    in_reach = F.lit(True) if within is None else F.col("_rank.at") - F.col("_best.at") <= within
-    matched = answered.select("_probe.*", F.when(in_reach, F.col("_best.match")).alias("match"))
-    return matched.unionByName(probes.where(~is_matchable), allowMissingColumns=True)
-
-
-def latest_before(
-    probes: DataFrame, candidates: DataFrame, keys: Sequence[str], carry: Sequence[str], within: timedelta
-) -> DataFrame:
-    """`as_of_join` on `timestamp`: the latest candidate from `within` before the probe up to it."""
-    return as_of_join(probes, candidates, keys, F.unix_micros("timestamp"), carry, micros(within))
-
-
-def earliest_after(
-    probes: DataFrame, candidates: DataFrame, keys: Sequence[str], carry: Sequence[str], within: timedelta
-) -> DataFrame:
-    """`as_of_join` on `timestamp`: the earliest candidate from the probe up to `within` after it."""
-    return as_of_join(probes, candidates, keys, -F.unix_micros("timestamp"), carry, micros(within))
-
-
-def consecutive_runs(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """Per key, ranges `first` to `last` that cover exactly the values of the integer column `number`.
-
-    The values are packed into 64-bit words before the shuffle, so repeats vanish and up to 64 times fewer
-    rows travel. A range ends at the edge of its word, so neighbouring ranges can touch.
-    """
-    bit = F.pmod(F.col(number), F.lit(_WORD_BITS))
-    words = rows.groupBy(*keys, (F.col(number) - bit).alias("base")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))).alias("bits")
-    )
-
-    def lacking_neighbour(neighbours: Column) -> Column:
-        edges = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
-        return F.filter(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda at: F.bit_get(edges, at) == 1)
-
-    starts = lacking_neighbour(F.shiftleft("bits", 1)).alias("start")
-    ends = lacking_neighbour(F.shiftrightunsigned("bits", 1)).alias("end")
-    return words.select(*keys, "base", F.inline(F.arrays_zip(starts, ends))).select(
-        *keys, (F.col("base") + F.col("start")).alias("first"), (F.col("base") + F.col("end")).alias("last")
+        .where("_is_probe")
     )
+    in_reach = F.lit(True) if within is None else F.col("_at") - F.col("_best.at") <= within
+    return answered.select(*rows.columns, F.when(in_reach, F.col("_best.match")).alias("match"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from sluicebox.functions.bits import word_bit
 from sluicebox.functions.predicates import all_of
 from sluicebox.model import schema_of
 
@@ -86,7 +87,6 @@ def _masks(keys: Sequence[str]) -> dict[str, Column]:
     positions = F.xxhash64(F.lit("bit positions"), *keys)
 
     def bit(number: int) -> Column:
-        position = F.shiftrightunsigned(positions, 6 * number).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+        return word_bit(F.shiftrightunsigned(positions, 6 * number))
 
     return {word: bit(2 * number).bitwiseOR(bit(2 * number + 1)) for number, word in enumerate(_WORDS)}

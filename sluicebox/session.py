@@ -19,8 +19,12 @@ _SESSION = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Lets adaptive execution size the partitions of a cached result, as it does for any other.
-_RESIZABLE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_BRIEF_CACHE = {
+    # Adaptive execution may size the partitions of a cached result, as it does for any other.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Ids do not compress, and trying costs more than reading the rows a few times saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 def build_session(app_name: str = "sluicebox", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -56,7 +60,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     # The extra column makes the copy a plan of its own. That leaves a caller's cache of `rows` alone, and
     # drops the sort order of a stateful micro-batch, on which Spark's cache lookup can fail.
     copy = rows.withColumn("_cached", F.lit(True))
-    with scoped_settings(rows.sparkSession, preferred=_RESIZABLE_CACHE):
+    with scoped_settings(rows.sparkSession, preferred=_BRIEF_CACHE):
         copy.persist()
     try:
         yield copy.drop("_cached")

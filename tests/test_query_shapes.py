@@ -44,6 +44,13 @@ def test_a_payload_is_parsed_once_and_in_the_jvm(spark, recorded, explain, name)
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("name", [*PARSING, "purchase_attribution"])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, recorded, capsys, name):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        PLANS[name](spark, recorded).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize("name", JOINING)
 def test_no_join_compares_all_pairs(spark, recorded, explain, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", explain(PLANS[name](spark, recorded)))

@@ -6,11 +6,12 @@ from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import BooleanType, IntegerType, LongType
 
-from sluicebox.model import schema_of
-from sluicebox.operators.sequences import Fences, as_of_join, consecutive_runs, with_next
-from tests.support import frame, rows_of
+from sluicebox.model import MESSAGE_SCHEMA, schema_of
+from sluicebox.monitoring.ingest import offset_gaps
+from sluicebox.operators.sequences import Fences, match_as_of, with_next
+from tests.support import frame, message, rows_of
 
 SCHEMA = schema_of(key=IntegerType(), time=LongType(), serial=IntegerType())
 
@@ -44,8 +45,9 @@ def test_each_probe_gets_the_nearest_candidate_not_after_it(spark, candidate_cou
         near = [row for row in candidates if row[0] == key and 0 <= time - row[1] <= (within or 1000)]
         return max(near)[2] if near else None
 
-    sides = [frame(spark, rows + unmatchable, SCHEMA) for rows in (probes, candidates)]
-    matched = as_of_join(*sides, ["key"], F.col("time"), ["serial"], within)
+    both = [(*row, True) for row in probes + unmatchable] + [(*row, False) for row in candidates + unmatchable]
+    rows = frame(spark, both, schema_of(SCHEMA, is_probe=BooleanType()))
+    matched = match_as_of(rows, ["key"], F.col("time"), F.col("is_probe"), ["serial"], within)
     expected = [(*row, nearest(*row[:2])) for row in probes] + [(*row, None) for row in unmatchable]
     assert rows_of(matched, *SCHEMA.names, F.col("match.serial").alias("nearest")) == Counter(expected)
 
@@ -56,8 +58,12 @@ def test_a_hot_key_is_cut_into_small_chunks_even_within_one_instant(spark):
     assert max(sizes.values()) < 30_000 / 5
 
 
-def test_runs_cover_exactly_the_values(spark):
-    values = {*range(-70, 200), 2**62, 2**63 - 1, -(2**63)} - {-64, -1, 5, 6, 63, 128}
-    runs = consecutive_runs(frame(spark, [(0, value, 0) for value in values] * 2, SCHEMA), ["key"], "time")
-    covered = [value for _, first, last in rows_of(runs).elements() for value in range(first, last + 1)]
-    assert sorted(covered) == sorted(values)
+def test_offset_gaps_are_found_within_and_across_words(spark):
+    stored = sorted({*range(3, 400), 2**40, 2**62} - {5, 6, 63, 64, 127, 256})
+    held = {0, 5, *range(60, 130), *range(390, 1000), 2**62 + 1}
+    bronze, topic = (frame(spark, [message(n, None) for n in side], MESSAGE_SCHEMA) for side in (stored * 2, held))
+    assert rows_of(offset_gaps(bronze, topic).drop("topic", "partition")) == Counter(
+        (low + 1, high - 1, high - low - 1, sum(low < offset < high for offset in held))
+        for low, high in pairwise(stored)
+        if high > low + 1
+    )
