@@ -13,28 +13,41 @@ from sluicebox.session import cached
 # Centres that move less than this have settled; it is a change of about 1% in a count.
 _TOLERANCE = 0.01
 
+# The copies that the points share by weight, unless there are fewer users.
+_MIN_COPIES = 20_000
+
 
 def segment_users(events: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:
     """Each user's views, clicks and purchases, and a `segment` numbered from the least to the most active.
 
     The segments come from k-means on ln(1 + count), the best of several `starts` that run side by side.
-    Users with equal counts enter as one weighted point, which is the same problem with far fewer rows.
+    Users with equal counts enter as weighted points, which is the same problem with far fewer rows.
     """
     users = events.where(has_user()).groupBy("user_id").agg(*type_counts())
     point = [F.log1p(name) for name in TYPE_COUNTS]
-    features = array_to_vector(F.array(*point)).alias("features")
-    with cached(users.groupBy(*TYPE_COUNTS).count().select(features, "count")) as weighted:
-        if weighted.isEmpty():
+    with cached(users.groupBy(*TYPE_COUNTS).count()) as kinds:
+        distinct, total = kinds.agg(F.count("*"), F.sum("count")).first()
+        if not distinct:
             return users.withColumn("segment", F.lit(0))
-
-        def fit(seed: int) -> KMeansModel:
-            # The block solver fails when there are fewer distinct points than segments.
-            return KMeans(k=segments, weightCol="count", solver="row", tol=_TOLERANCE, seed=seed).fit(weighted)
-
-        with ThreadPoolExecutor(starts) as pool:
-            best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
-    return users.withColumn("segment", _nearest(point, centres))
+        # Spark draws the first centres without regard to weight, so a common point is split into copies.
+        copies = F.ceil(F.col("count") * min(1, max(_MIN_COPIES, 2 * distinct) / total))
+        weighted = kinds.select(
+            array_to_vector(F.array(*point)).alias("features"),
+            (F.col("count") / copies).alias("weight"),
+            F.explode(F.sequence(F.lit(1), copies)),
+        )
+        centres = _best_centres(weighted, segments, starts)
+    return users.withColumn("segment", _nearest(point, sorted(centres, key=sum)))
+
+
+def _best_centres(weighted: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct points than segments.
+        return KMeans(k=segments, weightCol="weight", solver="row", tol=_TOLERANCE, seed=seed).fit(weighted)
+
+    with ThreadPoolExecutor(starts) as pool:
+        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

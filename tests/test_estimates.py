@@ -12,7 +12,7 @@ from sluicebox.analytics.propensity import backtest_propensity
 from sluicebox.analytics.reach import purchase_reach
 from sluicebox.analytics.segments import segment_users
 from sluicebox.functions.predicates import TYPE_COUNTS
-from sluicebox.model import SILVER_KEY, SILVER_SCHEMA
+from sluicebox.model import KNOWN_TYPES, SILVER_KEY, SILVER_SCHEMA
 from sluicebox.operators import sketches
 from sluicebox.plans.catalogue import PLANS
 from sluicebox.plans.sql import ARRIVALS, PARSED_BRONZE, USER_EVENTS
@@ -156,6 +156,14 @@ def test_segments_cost_little_more_than_the_best_of_many_tries(spark, recorded_d
     assert cost(users.segment.to_numpy()) <= 1.1 * min(cost(lloyd(seed)) for seed in range(50))
 
 
+def test_common_kinds_of_user_outweigh_scattered_rare_ones(spark):
+    common = [silver_row("", at(), ("scroll", "view", "click")[user % 3], user) for user in range(3000)]
+    chance = random.Random(1)
+    rare = [silver_row("", at(), chance.choice(KNOWN_TYPES), -user) for user in range(1, 30) for _ in range(9 + user)]
+    found = segment_users(frame(spark, common + rare, SILVER_SCHEMA))
+    assert sorted(rows_of(found, "segment").values()) == [29, 1000, 1000, 1000]
+
+
 def test_fewer_kinds_of_user_than_segments_are_kept_apart(spark):
     rows = [silver_row("a", at(), "scroll", 1), silver_row("b", at(), "view", 2), silver_row("c", at(), "view", 3)]
     found = segment_users(frame(spark, [*rows, silver_row("d", at(), "view", None)], SILVER_SCHEMA))
