@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from sluicebox.cli import batch, streams
+from sluicebox.cli import arrivals, batch, streams
 from sluicebox.session import build_session
+from sluicebox.streaming.progress import ProgressLog
 
 _LOG = logging.getLogger("sluicebox")
 
@@ -16,7 +17,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands. A command's help is its function's docstring."""
     parser = argparse.ArgumentParser(prog="sluicebox", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for command in (*streams.COMMANDS, *batch.COMMANDS):
+    for command in (*streams.COMMANDS, *batch.COMMANDS, *arrivals.COMMANDS):
         subparser = commands.add_parser(command.name, help=command.summary, description=command.summary)
         for option in command.options:
             subparser.add_argument(option.flag, **option.settings)
@@ -29,7 +30,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     _LOG.setLevel(logging.INFO)
-    session = spark or build_session(f"sluicebox {options.command}")
+    session = spark or _own_session(options.command)
     try:
         options.action(session, options)
     except KeyboardInterrupt:
@@ -39,3 +40,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if spark is None:
             session.stop()
     return 0
+
+
+def _own_session(command: str) -> SparkSession:
+    spark = build_session(f"sluicebox {command}")
+    spark.streams.addListener(ProgressLog())
+    return spark

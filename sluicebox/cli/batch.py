@@ -17,11 +17,12 @@ from sluicebox.cli.options import (
     Option,
     command,
     location,
+    one_of,
     open_silver,
     open_topic,
 )
 from sluicebox.maintenance import bronze, gold, silver
-from sluicebox.maintenance.reports import REPORTS
+from sluicebox.maintenance.reports import BRONZE_REPORTS, SILVER_REPORTS
 from sluicebox.model import EVENT_SCHEMA, GOLD_SCHEMA
 from sluicebox.operators import parsing
 from sluicebox.plans.catalogue import PLANS
@@ -88,14 +89,20 @@ def recount(spark: SparkSession, options: Namespace) -> None:
     gold.recount(_read_silver(spark, options), gold_table(options.table, options.format), options.window)
 
 
-@command(Option("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s"), SILVER_SOURCE, TABLE, FORMAT)
+@command(one_of(SILVER_REPORTS), SILVER_SOURCE, TABLE, FORMAT)
 def report(spark: SparkSession, options: Namespace) -> None:
     """Rebuild a reporting table from silver."""
-    REPORTS[options.name].write(_read_silver(spark, options), options.table, options.format)
+    SILVER_REPORTS[options.name].write(_read_silver(spark, options), options.table, options.format)
+
+
+@command(one_of(BRONZE_REPORTS), BRONZE_SOURCE, TABLE, FORMAT)
+def audit(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild a table on the health of bronze's messages."""
+    BRONZE_REPORTS[options.name].write(_read_bronze(spark, options), options.table, options.format)
 
 
 @command(
-    Option("name", choices=sorted(PLANS), metavar="NAME", help="one of: %(choices)s"),
+    one_of(PLANS),
     location("--data", "the folder of recorded tables"),
     Option("--output", metavar="PATH", help="a new Parquet table for the result, instead of printing it"),
     _ROWS,
@@ -109,7 +116,7 @@ def plan(spark: SparkSession, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
-COMMANDS = (publish, preview, dashboard, compact, backfill, recover, redate, recount, report, plan)
+COMMANDS = (publish, preview, dashboard, compact, backfill, recover, redate, recount, report, audit, plan)
 
 
 def _read_bronze(spark: SparkSession, options: Namespace) -> DataFrame:

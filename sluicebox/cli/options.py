@@ -1,7 +1,7 @@
 """How commands are declared, and the options that several of them share."""
 
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any
@@ -13,6 +13,7 @@ from sluicebox.model import DEFAULT_TOPIC, SILVER_SCHEMA, WINDOW, schema_of
 from sluicebox.sources.layers import silver_table
 from sluicebox.sources.table import Table
 from sluicebox.sources.topic import FolderTopic, KafkaTopic, Topic
+from sluicebox.streaming.runner import Run
 
 KAFKA_PREFIX = "kafka://"
 
@@ -51,6 +52,11 @@ def location(flag: str, help: str) -> Option:
     return Option(flag, required=True, metavar="PATH", help=help)
 
 
+def one_of(names: Iterable[str]) -> Option:
+    """A positional `name` out of a set."""
+    return Option("name", choices=sorted(names), metavar="NAME", help="one of: %(choices)s")
+
+
 def minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
@@ -68,6 +74,18 @@ FORMAT = Option("--format", default="parquet", help="the format of the tables (d
 TOPIC_NAME = Option("--topic", default=DEFAULT_TOPIC, help="the topic's name (default: %(default)s)")
 FIELDS = Option("--fields", metavar="DDL", help="further payload fields, such as 'device string, amount double'")
 WINDOW_LENGTH = Option("--window", type=minutes, default=WINDOW, metavar="MINUTES", help="default: 10")
+PACE = (
+    Option("--once", action="store_true", help="process what is there, then stop"),
+    Option("--poll", type=seconds, default="1", metavar="SECONDS", help="time between batches (default: 1)"),
+    Option("--rate-limit", type=int, metavar="N", help="the most Kafka messages, or files, per batch"),
+    Option("--state-partitions", type=int, metavar="N", help="fixed at the first start"),
+)
+STREAM = (TABLE, location("--checkpoint", "this job's own folder on shared storage"), FORMAT, *PACE)
+
+
+def run_of(options: Namespace) -> Run:
+    """How the `STREAM` options say a job is to be run."""
+    return Run(options.checkpoint, None if options.once else options.poll, options.state_partitions)
 
 
 def open_topic(address: str, name: str, rate_limit: int | None = None) -> Topic:

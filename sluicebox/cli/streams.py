@@ -8,8 +8,9 @@ from sluicebox.cli.options import (
     BRONZE_SOURCE,
     FIELDS,
     FORMAT,
+    PACE,
     SILVER_SOURCE,
-    TABLE,
+    STREAM,
     TOPIC_HELP,
     TOPIC_NAME,
     WINDOW_LENGTH,
@@ -19,7 +20,7 @@ from sluicebox.cli.options import (
     minutes,
     open_silver,
     open_topic,
-    seconds,
+    run_of,
 )
 from sluicebox.model import MESSAGE_SCHEMA, WATERMARK_DELAY
 from sluicebox.sources.layers import Lakehouse, bronze_table, count_log_table, gold_table, silver_table
@@ -35,24 +36,17 @@ from sluicebox.streaming.gold import (
 )
 from sluicebox.streaming.medallion import catch_up, start_live
 from sluicebox.streaming.quarantine import PARSED_SCHEMA, REJECTED_SCHEMA, start_validation
-from sluicebox.streaming.runner import Run, supervise
+from sluicebox.streaming.runner import supervise
 from sluicebox.streaming.silver import start_cleanse, start_single_hop
 from sluicebox.streaming.sliding import SLIDING_SCHEMA, start_sliding_counts
 
 _TOPIC = (location("--source", TOPIC_HELP), TOPIC_NAME)
-_PACE = (
-    Option("--once", action="store_true", help="process what is there, then stop"),
-    Option("--poll", type=seconds, default="1", metavar="SECONDS", help="time between batches (default: 1)"),
-    Option("--rate-limit", type=int, metavar="N", help="the most Kafka messages, or files, per batch"),
-    Option("--state-partitions", type=int, metavar="N", help="fixed at the first start"),
-)
-_STREAM = (TABLE, location("--checkpoint", "this job's own folder on shared storage"), FORMAT, *_PACE)
 _DELAY = Option("--delay", type=minutes, metavar="MINUTES", help="drop what is later than this watermark delay")
 
 
 @command(
     *_TOPIC,
-    *_STREAM,
+    *STREAM,
     Option("--audit", action="store_true", help="add source_position and ingested_at"),
     Option("--skip-stored", action="store_true", help="after a lost checkpoint, add only missing positions"),
 )
@@ -61,12 +55,12 @@ def bronze(spark: SparkSession, options: Namespace) -> None:
     messages = _follow_topic(spark, options)
     table = bronze_table(options.table, options.format, AUDITED_SCHEMA if options.audit else MESSAGE_SCHEMA)
     start = start_resume if options.skip_stored else start_ingest
-    supervise(start(with_audit_columns(messages) if options.audit else messages, table, _run(options)))
+    supervise(start(with_audit_columns(messages) if options.audit else messages, table, run_of(options)))
 
 
 @command(
     BRONZE_SOURCE,
-    *_STREAM,
+    *STREAM,
     FIELDS,
     _DELAY,
     Option("--forget-ids", action="store_true", help="bound the state by forgetting ids behind the watermark"),
@@ -74,12 +68,12 @@ def bronze(spark: SparkSession, options: Namespace) -> None:
 def silver(spark: SparkSession, options: Namespace) -> None:
     """Parse, validate and deduplicate bronze into a date-partitioned table of events."""
     messages = _follow_bronze(spark, options)
-    supervise(start_cleanse(messages, open_silver(options), _run(options), options.delay, options.forget_ids))
+    supervise(start_cleanse(messages, open_silver(options), run_of(options), options.delay, options.forget_ids))
 
 
 @command(
     SILVER_SOURCE,
-    *_STREAM,
+    *STREAM,
     WINDOW_LENGTH,
     _DELAY,
     Option(
@@ -93,7 +87,7 @@ def gold(spark: SparkSession, options: Namespace) -> None:
     """Count silver's events per time window and type."""
     if options.delay is not None and options.keep in ("changes", "snapshots"):
         raise SystemExit(f"--keep {options.keep} counts every event, so it takes no --delay")
-    events, run, place = _follow_silver(spark, options), _run(options), (options.table, options.format)
+    events, run, place = _follow_silver(spark, options), run_of(options), (options.table, options.format)
     match options.keep:
         case "current":
             supervise(start_counts(events, gold_table(*place), run, options.window, options.delay))
@@ -106,7 +100,7 @@ def gold(spark: SparkSession, options: Namespace) -> None:
             supervise(start_snapshot_log(events, snapshot_table(*place), run, options.window))
 
 
-@command(*_TOPIC, location("--root", "the folder for all tables and checkpoints"), FORMAT, *_PACE)
+@command(*_TOPIC, location("--root", "the folder for all tables and checkpoints"), FORMAT, *PACE)
 def medallion(spark: SparkSession, options: Namespace) -> None:
     """Run bronze, silver and gold together; if one layer fails, all stop and its error is reported."""
     topic = open_topic(options.source, options.topic, options.rate_limit)
@@ -117,48 +111,44 @@ def medallion(spark: SparkSession, options: Namespace) -> None:
         supervise(*start_live(spark, topic, lake, options.poll, options.state_partitions))
 
 
-@command(*_TOPIC, *_STREAM, FIELDS)
+@command(*_TOPIC, *STREAM, FIELDS)
 def single_hop(spark: SparkSession, options: Namespace) -> None:
     """Go from a topic straight to one row per event id, without bronze or validation."""
-    supervise(start_single_hop(_follow_topic(spark, options), open_silver(options), _run(options)))
+    supervise(start_single_hop(_follow_topic(spark, options), open_silver(options), run_of(options)))
 
 
-@command(BRONZE_SOURCE, location("--rejected", "the table for rejected messages"), *_STREAM)
+@command(BRONZE_SOURCE, location("--rejected", "the table for rejected messages"), *STREAM)
 def quarantine(spark: SparkSession, options: Namespace) -> None:
     """Split bronze into parsed events and rejected messages with their reason."""
     parsed = open_table(options.table, PARSED_SCHEMA, format=options.format)
     rejected = open_table(options.rejected, REJECTED_SCHEMA, format=options.format)
-    supervise(start_validation(_follow_bronze(spark, options), parsed, rejected, _run(options)))
+    supervise(start_validation(_follow_bronze(spark, options), parsed, rejected, run_of(options)))
 
 
-@command(SILVER_SOURCE, *_STREAM)
+@command(SILVER_SOURCE, *STREAM)
 def sliding(spark: SparkSession, options: Namespace) -> None:
     """Keep each trailing hour's events and distinct users per type."""
     table = gold_table(options.table, options.format, SLIDING_SCHEMA)
-    supervise(start_sliding_counts(_follow_silver(spark, options), table, _run(options)))
+    supervise(start_sliding_counts(_follow_silver(spark, options), table, run_of(options)))
 
 
-@command(SILVER_SOURCE, *_STREAM)
+@command(SILVER_SOURCE, *STREAM)
 def profiles(spark: SparkSession, options: Namespace) -> None:
     """Keep a running activity profile per user."""
     table = users.profile_table(options.table, options.format)
-    supervise(users.start_profiles(_follow_silver(spark, options), table, _run(options)))
+    supervise(users.start_profiles(_follow_silver(spark, options), table, run_of(options)))
 
 
-@command(SILVER_SOURCE, *_STREAM)
+@command(SILVER_SOURCE, *STREAM)
 def conversions(spark: SparkSession, options: Namespace) -> None:
     """Keep the clicks that the same user soon followed with a purchase."""
     table = users.conversion_table(options.table, options.format)
-    supervise(users.start_click_conversions(_follow_silver(spark, options), table, _run(options)))
+    supervise(users.start_click_conversions(_follow_silver(spark, options), table, run_of(options)))
 
 
 COMMANDS = (bronze, silver, gold, medallion, single_hop, quarantine, sliding, profiles, conversions)
 
 
-def _run(options: Namespace) -> Run:
-    return Run(options.checkpoint, None if options.once else options.poll, options.state_partitions)
-
-
 def _follow_topic(spark: SparkSession, options: Namespace) -> DataFrame:
     return open_topic(options.source, options.topic, options.rate_limit).stream(spark)
 

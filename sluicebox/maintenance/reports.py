@@ -1,4 +1,4 @@
-"""Reporting tables that are rebuilt from silver."""
+"""Reporting tables that are rebuilt from silver or bronze."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,26 +10,27 @@ from sluicebox.analytics.forecast import backtest_forecast
 from sluicebox.analytics.propensity import backtest_propensity
 from sluicebox.analytics.reach import purchase_reach
 from sluicebox.analytics.segments import segment_users
-from sluicebox.monitoring.audits import doubtful_rows
+from sluicebox.monitoring import audits, ingest, payloads
+from sluicebox.operators.quality import check_schema
 from sluicebox.sources.table import Table, open_table
 
 
 @dataclass(frozen=True)
 class Report:
-    """A function of silver's events, and the layout of the table that keeps its result."""
+    """A function of a layer's rows, and the layout of the table that keeps its result."""
 
     build: Callable[[DataFrame], DataFrame]
     partition_by: tuple[str, ...] = ()
 
-    def write(self, events: DataFrame, path: str, format: str = "parquet") -> Table:
+    def write(self, source: DataFrame, path: str, format: str = "parquet") -> Table:
         """Store the report in place of whatever an earlier run stored."""
-        rows = self.build(events)
+        rows = self.build(source)
         table = open_table(path, rows.schema, self.partition_by, format)
         table.overwrite(rows)
         return table
 
 
-REPORTS = {
+SILVER_REPORTS = {
     "daily-counts": Report(traffic.daily_counts),
     "chart": Report(traffic.chart_series),
     "peaks": Report(traffic.busiest_windows),
@@ -48,5 +49,15 @@ REPORTS = {
     "transitions": Report(journeys.transitions),
     "attribution": Report(journeys.attributed_purchases, ("event_date",)),
     "purchase-reach": Report(purchase_reach),
-    "quality": Report(doubtful_rows),
+    "quality": Report(audits.doubtful_rows),
+}
+
+BRONZE_REPORTS = {
+    "field-sets": Report(payloads.field_sets),
+    "field-types": Report(payloads.field_types_by_day),
+    "schema-check": Report(check_schema),
+    "throughput": Report(ingest.throughput),
+    "delays": Report(ingest.delay_quantiles),
+    "hot-keys": Report(ingest.hot_keys),
+    "repeated-ids": Report(audits.repeated_ids),
 }

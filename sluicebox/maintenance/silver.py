@@ -44,10 +44,11 @@ def times_within(distance: timedelta) -> Column:
 def apply_corrections(arrivals: DataFrame, silver: Table) -> None:
     """Let the last valid arrival of each id and date replace the stored row, or be inserted.
 
-    This rewrites partitions, so a stream that follows silver must be rebuilt afterwards.
+    A row is replaced whole, so columns that the arrivals lack become null. This rewrites partitions, and a
+    stream that follows silver must be rebuilt afterwards.
     """
     events = with_event_date(arrivals.where(is_valid()))
-    upsert(last_per_key(events, SILVER_KEY, ARRIVAL_ORDER), silver, SILVER_KEY)
+    upsert(last_per_key(events, SILVER_KEY, ARRIVAL_ORDER).to(silver.schema), silver, SILVER_KEY)
 
 
 def widen(messages: DataFrame, silver: Table, added_fields: StructType) -> Table:

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from sluicebox.analytics import engagement
 from sluicebox.analytics.propensity import backtest_propensity
 from sluicebox.analytics.segments import segment_users
-from sluicebox.maintenance.reports import REPORTS
+from sluicebox.maintenance.reports import SILVER_REPORTS
 from sluicebox.plans import sql
 from sluicebox.plans.workspace import SILVER, Workspace
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the daily table of active, new and buying users, and the click and purchase rates."""
-    return Workspace(spark, data_dir).write_report(REPORTS["kpis"])
+    return Workspace(spark, data_dir).write_report(SILVER_REPORTS["kpis"])
 
 
 DAILY_KPIS_SQL = """
@@ -79,7 +79,7 @@ GROUP BY cohort_date, days_since, cohort_size
 
 def user_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the feature table: each user's recent activity at the end of each active day."""
-    return Workspace(spark, data_dir).write_report(REPORTS["features"])
+    return Workspace(spark, data_dir).write_report(SILVER_REPORTS["features"])
 
 
 USER_DAILY_FEATURES_SQL = f"""
@@ -101,7 +101,7 @@ FROM past GROUP BY user_id, event_date
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch of each day's users, and estimate days, weeks and the total from those alone."""
-    sketches = Workspace(spark, data_dir).write_report(REPORTS["user-sketches"])
+    sketches = Workspace(spark, data_dir).write_report(SILVER_REPORTS["user-sketches"])
     return engagement.estimate_users(sketches)
 
 

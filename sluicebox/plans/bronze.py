@@ -8,7 +8,7 @@ from sluicebox.model import POSITION
 from sluicebox.monitoring.ingest import with_missing_reason
 from sluicebox.operators.parsing import decode, preview
 from sluicebox.plans import sql
-from sluicebox.plans.workspace import BRONZE, OUTBOX, TOPIC, Workspace
+from sluicebox.plans.workspace import BRONZE, OUTBOX, TOPIC, Workspace, appended_since
 from sluicebox.sources.layers import bronze_table
 from sluicebox.sources.table import BatchId
 from sluicebox.sources.topic import FolderTopic, publish
@@ -68,7 +68,7 @@ def bronze_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze.append_once(work.read(BRONZE), BatchId("recorded", 0))
     before = bronze.read(spark)
     finish(start_resume(work.stream(TOPIC), bronze, work.run(TOPIC)))
-    added = with_missing_reason(bronze.read_added(before), before)
+    added = with_missing_reason(appended_since(before, bronze), before)
     return added.select(*POSITION, "timestamp", F.hex("value").alias("value_hex"), "reason")
 
 

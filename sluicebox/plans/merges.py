@@ -13,7 +13,7 @@ from sluicebox.operators.joins import narrowed_to, unmatched, with_change
 from sluicebox.operators.parsing import with_event_date
 from sluicebox.operators.pruning import Footprint
 from sluicebox.plans import sql
-from sluicebox.plans.workspace import ARRIVALS, SILVER, Workspace
+from sluicebox.plans.workspace import ARRIVALS, SILVER, Workspace, appended_since
 from sluicebox.sources.table import BatchId
 
 
@@ -68,7 +68,7 @@ def merge_on_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = work.silver_copy()
     before = silver.read(spark)
     merge_unless_matched(work.read(ARRIVALS), silver, times_within(timedelta(hours=24)))
-    return silver.read_added(before)
+    return appended_since(before, silver)
 
 
 MERGE_ON_CONDITION_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, TimestampType
+from pyspark.sql.types import IntegerType
 
 from sluicebox.model import ARRIVAL_SCHEMA, EVENT_SCHEMA, GOLD_SCHEMA, WATERMARK_DELAY, schema_of
 from sluicebox.plans import sql
@@ -12,7 +12,7 @@ from sluicebox.streaming import users
 from sluicebox.streaming.dedup import start_bounded_dedup, start_dedup
 from sluicebox.streaming.gold import start_closed_counts, start_counts
 from sluicebox.streaming.progress import REPORT_SCHEMA, start_batch_report
-from sluicebox.streaming.quarantine import start_clock_guard, start_late_split
+from sluicebox.streaming.quarantine import HELD_SCHEMA, LATE_SCHEMA, start_clock_guard, start_late_split
 from sluicebox.streaming.runner import finish
 from sluicebox.streaming.sliding import SLIDING_SCHEMA, start_sliding_counts
 
@@ -57,7 +57,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the valid arrivals into timely and late, and return the late with the watermark they missed."""
     work = Workspace(spark, data_dir)
     timely = work.table("timely", ARRIVAL_SCHEMA)
-    late = work.table("late", schema_of(ARRIVAL_SCHEMA, watermark=TimestampType()))
+    late = work.table("late", LATE_SCHEMA)
     work.replay_valid(lambda events, run: start_late_split(events, timely, late, run))
     return late.read(spark).select("arrival_id", "batch_no", "event_id", "timestamp", "watermark")
 
@@ -72,7 +72,7 @@ def stream_future_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival's status (invalid, future, late or accepted) when fast clocks cannot move the watermark."""
     work = Workspace(spark, data_dir)
     accepted = work.table("accepted", ARRIVAL_SCHEMA)
-    held = work.table("held", schema_of(ARRIVAL_SCHEMA, status=StringType()))
+    held = work.table("held", HELD_SCHEMA)
     work.replay(lambda feed, run: start_clock_guard(feed, accepted, held, run))
     both = accepted.read(spark).withColumn("status", F.lit("accepted")).unionByName(held.read(spark))
     return both.select("arrival_id", "batch_no", "status")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.analytics import traffic
 from sluicebox.analytics.forecast import backtest_forecast
-from sluicebox.maintenance.reports import REPORTS
+from sluicebox.maintenance.reports import SILVER_REPORTS
 from sluicebox.operators.windows import current_counts
 from sluicebox.plans import sql
 from sluicebox.plans.workspace import GOLD_LOG, SILVER, Workspace
@@ -12,7 +12,7 @@ from sluicebox.plans.workspace import GOLD_LOG, SILVER, Workspace
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the daily table of events per stored date and type."""
-    return Workspace(spark, data_dir).write_report(REPORTS["daily-counts"])
+    return Workspace(spark, data_dir).write_report(SILVER_REPORTS["daily-counts"])
 
 
 DAILY_METRICS_SQL = "SELECT event_date, event_type, count(*) AS event_count FROM silver_events GROUP BY ALL"

@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from sluicebox.maintenance.silver import recover
-from sluicebox.model import ARRIVAL_SCHEMA, POSITION, SILVER_SCHEMA, schema_of
+from sluicebox.model import ARRIVAL_SCHEMA, POSITION, SILVER_SCHEMA
 from sluicebox.monitoring.payloads import field_sets, field_types_by_day
 from sluicebox.operators.parsing import parse, with_event_date
 from sluicebox.operators.quality import check_schema, standard_rules, valid_events
 from sluicebox.plans import sql
 from sluicebox.plans.workspace import ARRIVALS, BRONZE, TOPIC, Workspace
 from sluicebox.sources.layers import silver_table
-from sluicebox.streaming.quarantine import PARSED_SCHEMA, REJECTED_SCHEMA, start_rule_check, start_validation
+from sluicebox.streaming.quarantine import (
+    PARSED_SCHEMA,
+    REJECTED_SCHEMA,
+    RULE_BREAKER_SCHEMA,
+    start_rule_check,
+    start_validation,
+)
 from sluicebox.streaming.runner import finish
 
 
@@ -149,7 +154,7 @@ def business_rules_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the arrivals by the standard business rules, and return each one's verdict and failed rules."""
     work = Workspace(spark, data_dir)
     accepted = work.table("accepted", ARRIVAL_SCHEMA)
-    rejected = work.table("rejected", schema_of(ARRIVAL_SCHEMA, failed_rules=StringType()))
+    rejected = work.table("rejected", RULE_BREAKER_SCHEMA)
     finish(start_rule_check(work.stream(ARRIVALS), standard_rules(), accepted, rejected, work.run(ARRIVALS)))
     both = accepted.read(spark).withColumn("failed_rules", F.lit("")).unionByName(rejected.read(spark))
     return both.select("arrival_id", "failed_rules", (F.col("failed_rules") == "").alias("accepted"))

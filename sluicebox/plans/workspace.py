@@ -114,3 +114,12 @@ class Workspace:
     def replay_valid(self, job: Job) -> None:
         """`replay` for a job that takes only the arrivals with all required fields."""
         self.replay(lambda arrivals, run: job(arrivals.where(is_valid()), run))
+
+
+def appended_since(earlier: DataFrame, table: Table) -> DataFrame:
+    """The rows appended to a scratch table since `earlier` was read from it. Only the new files are read."""
+    spark = earlier.sparkSession
+    added = sorted(set(table.read(spark).inputFiles()) - set(earlier.inputFiles()))
+    if not added:
+        return earlier.limit(0)
+    return spark.read.schema(table.schema).option("basePath", table.path).parquet(*added).select(table.schema.names)

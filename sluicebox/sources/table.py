@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from sluicebox.model import schema_of
-from sluicebox.session import scoped_settings
+from sluicebox.session import cached, scoped_settings
 from sluicebox.sources.files import Location
 
 BATCH_COLUMN = "batch_id"
@@ -81,15 +81,6 @@ class Table:
         with scoped_settings(spark, preferred=listing):
             return reader.load(self.path).select(self.schema.names)
 
-    def read_added(self, earlier: DataFrame) -> DataFrame:
-        """The rows appended since `earlier` was returned by `read`."""
-        spark = earlier.sparkSession
-        added = sorted(set(self.read(spark).inputFiles()) - set(earlier.inputFiles()))
-        if not added:
-            return earlier.limit(0)
-        reader = spark.read.format(self.format).schema(self.schema).options(**self._layout_options())
-        return reader.option("basePath", self.path).load(added).select(self.schema.names)
-
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """The stored rows and then every later append, at most `max_files` files per micro-batch."""
         path = self.path
@@ -205,9 +196,6 @@ class DeltaTable(Table):
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.format).load(self.path).to(self.schema)
 
-    def read_added(self, earlier: DataFrame) -> DataFrame:
-        raise NotImplementedError("read the table's change data feed instead")
-
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         reader = spark.readStream.format(self.format).options(**_rate_limit(max_files))
         return reader.load(self.path).select(self.schema.names)
@@ -217,7 +205,9 @@ class DeltaTable(Table):
             writer.mode("append").option("mergeSchema", "true").save(self.path)
 
     def append_once(self, rows: DataFrame, batch: BatchId) -> None:
-        with self._writer(rows) as writer:
+        with cached(rows) as computed, self._writer(computed) as writer:
+            # Delta skips a retried batch unread, but a stateful query has to run it.
+            computed.count()
             writer.mode("append").options(txnAppId=batch.writer, txnVersion=batch.number).save(self.path)
 
     def empty_partitions(self, spark: SparkSession, dates: Sequence[date]) -> None:
@@ -230,9 +220,7 @@ class DeltaTable(Table):
         return {}
 
 
-def open_table(
-    path: str, schema: StructType, partition_by: Sequence[str] = (), format: str = "parquet"
-) -> Table:
+def open_table(path: str, schema: StructType, partition_by: Sequence[str] = (), format: str = "parquet") -> Table:
     """The table at `path`, which need not exist yet."""
     kind = DeltaTable if format == "delta" else Table
     return kind(path.rstrip("/"), schema, tuple(partition_by), format)

@@ -1,11 +1,13 @@
-"""A durable account of what silver's rules do to each batch."""
+"""Accounts of what each micro-batch did: a line in the log, and a durable table."""
 
+import logging
 from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 from pyspark.sql.types import IntegerType, LongType, TimestampType
 
 from sluicebox.model import ARRIVAL_ORDER, WATERMARK_DELAY, schema_of
@@ -16,6 +18,8 @@ from sluicebox.streaming.dedup import new_ids
 from sluicebox.streaming.runner import Run, start_batches
 from sluicebox.streaming.watermarks import to_clock, track_watermark
 
+_LOG = logging.getLogger(__name__)
+
 REPORT_SCHEMA = schema_of(
     batch_no=IntegerType(),
     watermark=TimestampType(),
@@ -27,6 +31,22 @@ REPORT_SCHEMA = schema_of(
 )
 
 
+class ProgressLog(StreamingQueryListener):
+    """Logs each micro-batch, including the late rows that Spark would otherwise drop in silence."""
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        _LOG.info("%s started as query %s", event.name, event.id)
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        batch = event.progress
+        late = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+        figures = (batch.name, batch.batchId, batch.numInputRows, late, batch.batchDuration)
+        _LOG.info("%s batch %d: %d rows read, %d dropped as late, %d ms", *figures)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        _LOG.info("query %s %s", event.id, "failed" if event.exception else "stopped")
+
+
 def start_batch_report(
     arrivals: DataFrame, report: Table, run: Run, delay: timedelta = WATERMARK_DELAY
 ) -> StreamingQuery:

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, StringType, StructType, TimestampType
 
-from sluicebox.model import CLOCK_TOLERANCE, EVENT_SCHEMA, MESSAGE_SCHEMA, POSITION, WATERMARK_DELAY, schema_of
+from sluicebox.model import (
+    ARRIVAL_SCHEMA,
+    CLOCK_TOLERANCE,
+    EVENT_SCHEMA,
+    MESSAGE_SCHEMA,
+    POSITION,
+    WATERMARK_DELAY,
+    schema_of,
+)
 from sluicebox.operators.lateness import is_behind
 from sluicebox.operators.quality import Rules, is_ahead, is_valid, with_failed_rules, with_rejection_reason
 from sluicebox.sinks.routing import route
@@ -19,6 +27,9 @@ _ORIGIN = schema_of(StructType([MESSAGE_SCHEMA[name] for name in POSITION]), sen
 
 PARSED_SCHEMA = schema_of(_ORIGIN, EVENT_SCHEMA)
 REJECTED_SCHEMA = schema_of(_ORIGIN, reason=StringType(), value=BinaryType())
+RULE_BREAKER_SCHEMA = schema_of(ARRIVAL_SCHEMA, failed_rules=StringType())
+LATE_SCHEMA = schema_of(ARRIVAL_SCHEMA, watermark=TimestampType())
+HELD_SCHEMA = schema_of(ARRIVAL_SCHEMA, status=StringType())
 
 
 def start_validation(messages: DataFrame, parsed: Table, rejected: Table, run: Run) -> StreamingQuery:

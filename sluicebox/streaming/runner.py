@@ -89,7 +89,7 @@ def start_batches(stream: DataFrame, write: BatchWriter, run: Run, mode: str = "
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
     # A query copies the session's settings when it starts, so they need not outlast this call.
     with _STARTING, scoped_settings(spark, _required_settings(run), _preferred_settings(spark, run)):
-        return writer.option("checkpointLocation", run.checkpoint).start()
+        return writer.queryName(run.checkpoint).option("checkpointLocation", run.checkpoint).start()
 
 
 def start_append(stream: DataFrame, table: Table, run: Run, mode: str = "append") -> StreamingQuery:
@@ -121,6 +121,7 @@ def raise_failures(queries: Sequence[StreamingQuery]) -> None:
     """Raise the error of the first query that has failed, if any has."""
     for query in queries:
         if (error := query.exception()) is not None:
+            error.add_note(f"The job that failed has the checkpoint {query.name}")
             raise error
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 import sluicebox
 from sluicebox.cli import main
 from sluicebox.cli.options import open_topic
+from sluicebox.plans import sql
 from sluicebox.plans.catalogue import sql_of
-from sluicebox.plans.workspace import BRONZE, OUTBOX, SILVER, TOPIC
+from sluicebox.plans.workspace import ARRIVALS, BRONZE, OUTBOX, SILVER, TOPIC
 from sluicebox.sources.layers import count_log_table
 from sluicebox.sources.topic import KafkaTopic
 from tests.support import ask_duckdb, assert_matches_sql
@@ -65,6 +66,10 @@ def test_events_pass_through_the_layers_one_command_at_a_time(spark, awkward_dat
         ("sliding", SILVER),
         ("profiles", SILVER),
         ("conversions", SILVER),
+        ("rules --aside @aside --rule has_user user_id>0", ARRIVALS),
+        ("clock-guard --aside @aside", ARRIVALS),
+        ("sessions", ARRIVALS),
+        ("batch-report", ARRIVALS),
     ],
 )
 def test_a_streaming_command_fills_its_table(spark, awkward_data, tmp_path, call, line, source):
@@ -73,6 +78,20 @@ def test_a_streaming_command_fills_its_table(spark, awkward_data, tmp_path, call
     assert not spark.read.parquet(str(tmp_path / "table")).isEmpty()
 
 
+def test_arrivals_can_be_merged_by_id_by_key_and_as_corrections(spark, awkward_data, tmp_path, call):
+    query = f"WITH {sql.ARRIVALS} SELECT DISTINCT {{}} FROM valid_arrivals"
+    keys = {"merge --match true": "event_id", "merge": "event_id, event_date", "correct": "event_id, event_date"}
+    for line, key in keys.items():
+        call(f"{line} --source {ARRIVALS.table(awkward_data).path} --table @silver")
+        stored = spark.read.parquet(str(tmp_path / "silver")).select(key.split(", "))
+        assert_matches_sql(stored, awkward_data, query.format(key))
+
+
+def test_bronze_can_be_audited(spark, awkward_data, tmp_path, call):
+    call(f"audit throughput --source {BRONZE.table(awkward_data).path} --table @result")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), awkward_data, sql_of("partition_throughput"))
+
+
 def test_a_plan_can_be_saved(spark, awkward_data, tmp_path, call):
     call(f"plan daily_metrics --data {awkward_data} --output @result")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), awkward_data, sql_of("daily_metrics"))
@@ -96,7 +115,8 @@ def test_an_interrupted_live_chain_stops_cleanly_and_resumes(spark, awkward_data
         assert job.wait(timeout=120) == 130
     finally:
         job.kill()
-    assert "was interrupted" in (tmp_path / "log").read_text()
+    log_text = (tmp_path / "log").read_text()
+    assert "bronze batch 0:" in log_text and "was interrupted" in log_text
 
     call(f"{line} --once")
     gold = count_log_table(f"{tmp_path}/lake/gold").read(spark)

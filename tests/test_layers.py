@@ -144,8 +144,9 @@ def test_one_failing_layer_stops_the_others_and_is_reported(spark, topic, output
     layers = start_live(spark, FolderTopic(topic.table.path), Lakehouse(output), timedelta(seconds=0.1), 2)
     # The damaged file is made up for the test.
     (tmp_path / "topic" / "part-damaged.parquet").write_bytes(b"not Parquet")
-    with pytest.raises(StreamingQueryException, match="part-damaged"):
+    with pytest.raises(StreamingQueryException, match="part-damaged") as failure:
         supervise(*layers)
+    assert failure.value.__notes__[0].endswith("checkpoints/bronze")
     assert not any(layer.isActive for layer in layers)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from sluicebox.maintenance.bronze import compact
 from sluicebox.maintenance.gold import publish_current, recount, refresh
-from sluicebox.maintenance.reports import REPORTS
+from sluicebox.maintenance.reports import SILVER_REPORTS
 from sluicebox.maintenance.silver import apply_corrections, backfill, merge_arrivals, recover, redate, widen
 from sluicebox.model import ARRIVAL_SCHEMA, GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_KEY, SILVER_SCHEMA, schema_of
 from sluicebox.operators import pruning
@@ -161,5 +161,5 @@ def test_the_reporting_table_is_replaced_and_is_a_fixed_point(spark, awkward_dat
 @pytest.mark.parametrize("name", ["daily-counts", "features"])
 def test_a_report_replaces_all_rows_of_the_one_before(spark, tmp_path, name):
     for day in (0, 1):
-        table = REPORTS[name].write(frame(spark, [silver_row("a", at(days=day))], SILVER_SCHEMA), str(tmp_path))
+        table = SILVER_REPORTS[name].write(frame(spark, [silver_row("a", at(days=day))], SILVER_SCHEMA), str(tmp_path))
     assert values_of(table.read(spark), "event_date") == [at(days=1).date()]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.model import EVENT_SCHEMA, SILVER_SCHEMA
 from sluicebox.operators.parsing import parse
+from sluicebox.plans.workspace import appended_since
 from sluicebox.session import scoped_settings, scratch_folder, shared_folder
 from sluicebox.sources.layers import silver_table
 from sluicebox.sources.table import BatchId, DeltaTable, Table, open_table
@@ -27,10 +28,18 @@ LAYOUTS = pytest.mark.parametrize("partition_by", [(), ("event_date",)])
 def test_appends_create_the_table_and_keep_earlier_rows(spark, tmp_path, format, partition_by):
     table = open_table(str(tmp_path / "table"), SILVER_SCHEMA, partition_by, format)
     table.append(frame(spark, ROWS, SILVER_SCHEMA))
-    earlier = table.read(spark)
     table.append(frame(spark, ROWS[:1], SILVER_SCHEMA))
     assert rows_of(table.read(spark)) == Counter(ROWS + ROWS[:1])
-    assert rows_of(table.read_added(earlier)) == Counter(ROWS[:1])
+
+
+@LAYOUTS
+def test_appended_rows_can_be_read_on_their_own(spark, tmp_path, partition_by):
+    table = Table(str(tmp_path), SILVER_SCHEMA, partition_by)
+    table.append(frame(spark, ROWS, SILVER_SCHEMA))
+    earlier = table.read(spark)
+    assert appended_since(earlier, table).isEmpty()
+    table.append(frame(spark, ROWS[:1], SILVER_SCHEMA))
+    assert rows_of(appended_since(earlier, table)) == Counter(ROWS[:1])
 
 
 @LAYOUTS
