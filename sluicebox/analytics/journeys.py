@@ -64,9 +64,10 @@ def step_counts(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
 
 def transitions(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """The steps within visits, each with its share of all steps from the same type."""
-    share = F.col("transition_count") / F.sum("transition_count").over(Window.partitionBy("from_type"))
-    within_visits = step_counts(events, gap).where(F.col("to_type").isNotNull())
-    return within_visits.select("from_type", "to_type", "transition_count", share.alias("share"), "mean_gap_seconds")
+    steps = materialize(step_counts(events, gap).where(F.col("to_type").isNotNull()))
+    totals = steps.groupBy("from_type").agg(F.sum("transition_count").alias("total"))
+    share = (F.col("transition_count") / F.col("total")).alias("share")
+    return steps.join(totals, "from_type").select("from_type", "to_type", "transition_count", share, "mean_gap_seconds")
 
 
 def attributed_purchases(events: DataFrame, horizon: timedelta = ATTRIBUTION_HORIZON) -> DataFrame:

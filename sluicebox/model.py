@@ -66,14 +66,22 @@ MESSAGE_ORDER = ("sent_at", *POSITION)
 ARRIVAL_ORDER = ("batch_no", "arrival_id")
 EVENT_ORDER = ("timestamp", "event_id", "event_date")
 
+# The topic that producers send events to.
 DEFAULT_TOPIC = "user_events"
 
 # The event types that the product knows, in funnel order.
 VIEW, CLICK, PURCHASE = KNOWN_TYPES = ("view", "click", "purchase")
 
+# The length of gold's tumbling windows.
 WINDOW = timedelta(minutes=10)
+
+# How far an event may lag behind the newest one before it is late.
 WATERMARK_DELAY = timedelta(minutes=10)
+
+# How far a client's clock may run ahead and still be believed.
 CLOCK_TOLERANCE = timedelta(minutes=10)
+
+# The longest pause within one visit.
 VISIT_GAP = timedelta(minutes=30)
 
 
