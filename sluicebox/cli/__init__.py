@@ -10,6 +10,8 @@ from sluicebox.cli import arrivals, batch, streams
 from sluicebox.session import build_session
 from sluicebox.streaming.progress import ProgressLog
 
+COMMANDS = (*streams.COMMANDS, *batch.COMMANDS, *arrivals.COMMANDS)
+
 _LOG = logging.getLogger("sluicebox")
 
 
@@ -17,7 +19,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands. A command's help is its function's docstring."""
     parser = argparse.ArgumentParser(prog="sluicebox", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for command in (*streams.COMMANDS, *batch.COMMANDS, *arrivals.COMMANDS):
+    for command in COMMANDS:
         subparser = commands.add_parser(command.name, help=command.summary, description=command.summary)
         for option in command.options:
             subparser.add_argument(option.flag, **option.settings)

@@ -16,6 +16,9 @@ from sluicebox.sources.table import Table
 
 _BATCH = "recorded_batch"
 
+# Small row groups let many tasks read a batch even if one task wrote it.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 class Recording:
     """Rows cut into numbered batches, which can be read one by one or released into a feed."""
@@ -25,7 +28,8 @@ class Recording:
         self.feed = Table(f"{folder}/feed", rows.schema)
         self.feed.create(self.spark)
         self._waiting = Location(self.spark, f"{folder}/waiting")
-        rows.withColumn(_BATCH, batch_number).write.partitionBy(_BATCH).parquet(self._waiting.path)
+        writer = rows.withColumn(_BATCH, batch_number).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy(_BATCH).parquet(self._waiting.path)
         self.batch_numbers = sorted(int(name.partition("=")[2]) for name in self._waiting.names())
 
     @classmethod

@@ -23,6 +23,9 @@ LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024
 # Adaptive execution is what splits an oversized partition among several writing tasks.
 ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
+# A write is shared among about this many tasks, as long as each gets between these numbers of bytes.
+_FEW_TASKS, _LEAST_TASK_BYTES, _MOST_TASK_BYTES = 8, 1 << 20, 128 << 20
+
 # Unlike the default encoding, this one has statistics, so filters on time can skip row groups.
 _FILTERABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -173,7 +176,7 @@ class Table:
         if given != expected:
             raise TypeError(f"{self.path} stores {expected}, not {given}")
         self._checked_location(spark, for_writing=True)
-        with scoped_settings(spark, required=ADAPTIVE, preferred=_FILTERABLE_TIMES):
+        with scoped_settings(spark, required=ADAPTIVE, preferred={**_FILTERABLE_TIMES, **_task_size(rows)}):
             if self._data_partitions():
                 rows = rows.hint("rebalance", *self._data_partitions())
             writer = rows.write.format(self.format).partitionBy(*self.partition_by)
@@ -226,5 +229,12 @@ def open_table(path: str, schema: StructType, partition_by: Sequence[str] = (),
     return kind(path.rstrip("/"), schema, tuple(partition_by), format)
 
 
+def _task_size(rows: DataFrame) -> dict[str, str]:
+    """Large writes make large files, while a modest batch for a single date still gets several tasks."""
+    estimate = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    size = min(max(estimate // _FEW_TASKS, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    return {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size)}
+
+
 def _rate_limit(max_files: int | None) -> dict[str, int]:
     return {} if max_files is None else {"maxFilesPerTrigger": max_files}

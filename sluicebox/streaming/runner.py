@@ -2,6 +2,7 @@
 
 import signal
 import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
@@ -131,10 +132,11 @@ def supervise(*queries: StreamingQuery) -> None:
     On SIGINT or SIGTERM the queries are stopped too, and `KeyboardInterrupt` is raised afterwards. A batch
     that is cut short is repeated at the next start.
     """
-    with _stop_requests() as stop_requested, running(*queries):
-        while any(query.isActive for query in queries) and not stop_requested.wait(0.05):
+    with _stop_signals() as received, running(*queries):
+        while any(query.isActive for query in queries) and not received:
             raise_failures(queries)
-        if stop_requested.is_set():
+            time.sleep(0.05)
+        if received:
             raise KeyboardInterrupt
         raise_failures(queries)
 
@@ -168,13 +170,14 @@ def _preferred_settings(spark: SparkSession, run: Run) -> dict[str, str]:
 
 
 @contextmanager
-def _stop_requests() -> Iterator[threading.Event]:
-    requested = threading.Event()
+def _stop_signals() -> Iterator[list[int]]:
+    """Note SIGINT and SIGTERM instead of raising, which could break off a call to the JVM halfway."""
+    received: list[int] = []
     on_main_thread = threading.current_thread() is threading.main_thread()
     numbers = (signal.SIGINT, signal.SIGTERM) if on_main_thread else ()
-    earlier = {number: signal.signal(number, lambda *_: requested.set()) for number in numbers}
+    earlier = {number: signal.signal(number, lambda sent, _frame: received.append(sent)) for number in numbers}
     try:
-        yield requested
+        yield received
     finally:
         for number, handler in earlier.items():
             signal.signal(number, handler)

@@ -48,8 +48,8 @@ def start_merge(
 ) -> StreamingQuery:
     """Insert the first parsed row of each event id, by `order`, unless silver holds its key.
 
-    delay: drop rows that are late under this watermark delay. Leave it out for a backlog, whose files do
-        not come in the order of event time.
+    delay: drop rows that are late under this watermark delay. Take a backlog without a rate limit then,
+        as its files may not come in the order of event time.
     forget_ids: keep the state bounded by forgetting ids behind the watermark. An id that then returns is
         stored again only if it has another date.
     """

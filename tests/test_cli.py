@@ -10,15 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 import sluicebox
-from sluicebox.cli import main
+from sluicebox.cli import COMMANDS, main
 from sluicebox.cli.options import open_topic
 from sluicebox.plans import sql
-from sluicebox.plans.catalogue import sql_of
+from sluicebox.plans.catalogue import PLANS, sql_of
 from sluicebox.plans.workspace import ARRIVALS, BRONZE, OUTBOX, SILVER, TOPIC
 from sluicebox.sources.layers import count_log_table
 from sluicebox.sources.topic import KafkaTopic
 from tests.support import ask_duckdb, assert_matches_sql
 
+PROJECT = Path(sluicebox.__file__).parents[1]
+
 
 @pytest.fixture
 def call(spark, tmp_path):
@@ -97,26 +99,35 @@ def test_a_plan_can_be_saved(spark, awkward_data, tmp_path, call):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), awkward_data, sql_of("daily_metrics"))
 
 
+def test_every_command_and_plan_is_documented():
+    readme, plans = ((PROJECT / name).read_text() for name in ("README.md", "docs/plans.md"))
+    assert [command.name for command in COMMANDS if f"`{command.name}`" not in readme] == []
+    assert [name for name in PLANS if f"`{name}`" not in plans] == []
+
+
 def test_a_kafka_address_opens_a_kafka_topic():
     assert open_topic("kafka://a.example:1,b.example:2", "t", 5) == KafkaTopic("a.example:1,b.example:2", "t", 5)
 
 
 def test_an_interrupted_live_chain_stops_cleanly_and_resumes(spark, awkward_data, tmp_path, call):
     line = f"medallion --source {TOPIC.table(awkward_data).path} --root {tmp_path}/lake --state-partitions 2"
-    silver_has_started = tmp_path / "lake" / "checkpoints" / "silver" / "offsets" / "0"
-    with open(tmp_path / "log", "w") as log:
-        project = Path(sluicebox.__file__).parents[1]
-        job = subprocess.Popen([sys.executable, "-m", "sluicebox", *line.split()], cwd=project, stderr=log)
+    log_file, silver_offsets = tmp_path / "log", tmp_path / "lake" / "checkpoints" / "silver" / "offsets"
+
+    def is_under_way() -> bool:
+        return "bronze batch 0:" in log_file.read_text() and (silver_offsets / "0").exists()
+
+    with log_file.open("w") as log:
+        job = subprocess.Popen([sys.executable, "-m", "sluicebox", *line.split()], cwd=PROJECT, stderr=log)
     try:
         deadline = time.monotonic() + 180
-        while not silver_has_started.exists() and job.poll() is None and time.monotonic() < deadline:
+        while not is_under_way() and job.poll() is None and time.monotonic() < deadline:
             time.sleep(0.1)
+        assert is_under_way()
         job.send_signal(signal.SIGINT)
         assert job.wait(timeout=120) == 130
     finally:
         job.kill()
-    log_text = (tmp_path / "log").read_text()
-    assert "bronze batch 0:" in log_text and "was interrupted" in log_text
+    assert "was interrupted" in log_file.read_text()
 
     call(f"{line} --once")
     gold = count_log_table(f"{tmp_path}/lake/gold").read(spark)

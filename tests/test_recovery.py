@@ -54,6 +54,8 @@ def replay_with_retries(recording, job, run):
         recording.release(number)
         leg = replace(run, idle_batches=number == recording.batch_numbers[-1])
         run_and_retry(partial(job, feed, leg), run)
+    # A last start finds no new input.
+    finish(job(feed, run))
 
 
 @pytest.mark.parametrize("name", REPLAYED)

@@ -68,6 +68,14 @@ def test_files_that_a_killed_write_left_are_never_published(spark, tmp_path):
     assert rows_of(table.read(spark)) == Counter(ROWS)
 
 
+def test_one_large_date_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    day = F.date_from_unix_date((F.col("id") % 10_000 == 0).cast("int")).alias("day")
+    rows = spark.range(400_000, numPartitions=8).select(F.md5(F.col("id").cast("string")).alias("text"), day)
+    Table(str(tmp_path), rows.schema, ("day",)).append(rows)
+    assert len(data_files(tmp_path / "day=1970-01-01")) >= 4
+    assert len(data_files(tmp_path / "day=1970-01-02")) == 1
+
+
 def test_a_write_must_have_the_declared_types(spark, tmp_path):
     mistyped = frame(spark, ROWS, SILVER_SCHEMA).withColumn("user_id", F.lit("7"))
     with pytest.raises(TypeError, match="user_id:string"):
