@@ -5,6 +5,7 @@ equations of the commonest types exactly, and then takes one distributed step fo
 upper bound are carried along until they meet. If there are no other types, one pass is exact.
 """
 
+import json
 from datetime import timedelta
 
 import numpy as np
@@ -52,12 +53,17 @@ def _successor_sums(steps: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
+def _array(values: list, kind: str) -> Column:
+    """A constant array. One JSON text is far cheaper to hand to Spark than a literal per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
 class _Core:
     """The linear equations among a bounded number of types."""
 
     def __init__(self, steps: DataFrame, totals: DataFrame):
         types = totals.collect()
-        self._names = F.lit([row.event_type for row in types]).cast("array<string>")
+        self._names = _array([row.event_type for row in types], "string")
         self._matrix = np.diag([float(row.event_count) for row in types])
         source, target = self._place("from_type"), self._place("to_type")
         inner = steps.where((source >= 0) & (target >= 0)).select(source, target, "transition_count")
@@ -74,7 +80,7 @@ class _Core:
         solution = np.linalg.solve(self._matrix, inflow).clip(0, 1)
         return bounds.withColumns(
             {
-                name: F.coalesce(F.get(F.lit(values.tolist()).cast("array<double>"), place), name)
+                name: F.coalesce(F.get(_array(values.tolist(), "double"), place), name)
                 for name, values in zip(_BOUNDS, solution.T)
             }
         )
