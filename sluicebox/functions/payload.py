@@ -30,7 +30,9 @@ STRING_MARK = " "
 # Event times lie in the years 1970 to 9999; this is the first epoch second after them.
 END_OF_TIME = 253_402_300_800
 
-_STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+# A JSON string after its opening quote. The closing one is optional, or a cut-off string would be scanned
+# again from each of its escaped quotes.
+_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 
 # An ISO-8601 date and time in a string token. Group 6 is the seconds and group 7 the zone.
 _ISO_TIME = (
@@ -151,7 +153,7 @@ def lenient_time(token: Column) -> Column:
 
 def _mark_strings(text: Column) -> Column:
     # Unless a quote is escaped, a mark after every quote will do: after a closing one it is white space.
-    by_pattern = F.regexp_replace(text, f'"{_STRING_BODY}"', f'"{STRING_MARK}$1"')
+    by_pattern = F.regexp_replace(text, f'"{_STRING_REST}', f'"{STRING_MARK}$1')
     by_quote = F.replace(text, F.lit('"'), F.lit(f'"{STRING_MARK}'))
     return F.when(text.contains('\\"'), by_pattern).otherwise(by_quote)
 
@@ -161,7 +163,7 @@ def _json_text(token: Column) -> Column:
     # The parser writes decimals from ten million on with an exponent, which is spelled out again here.
     in_digits = F.call_function("format_number", token.cast("double"), F.lit("0.0###############"))
     return (
-        F.when(token.contains('"'), F.regexp_replace(token, f'"{STRING_MARK}{_STRING_BODY}"', '"$1"'))
+        F.when(token.contains('"'), F.regexp_replace(token, f'"{STRING_MARK}{_STRING_REST}', '"$1'))
         .when(token.rlike(r"E(\d|1[0-5])\z"), in_digits)
         .otherwise(token)
     )

@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -141,6 +142,14 @@ def test_damaged_payloads_read_as_in_the_standard_library(spark):
     assert [value for value, row in zip(values, read) if row != expected(value)] == []
 
 
+def test_a_huge_text_full_of_escapes_is_read_whole_and_rejected_promptly_when_cut_off(spark):
+    huge = 'say "a"\n' * 100_000
+    sent = payload(huge, at())
+    started = time.monotonic()
+    assert in_order(parse(messages(spark, [sent, sent[:-10]])), "event_id") == [(huge,), (None,)]
+    assert time.monotonic() - started < 60
+
+
 def test_the_first_fault_is_the_reason(spark):
     reasons = {
         b"{}": "missing_event_id",
@@ -194,6 +203,6 @@ def test_wrongly_encoded_times_are_repaired_only_where_no_valid_message_exists(s
         "mended": "1743292800999",
     }
     template = '{{"event_id": "{}", "event_type": "", "timestamp": {}}}'
-    values = [template.format(name, time).encode() for name, time in times.items()]
+    values = [template.format(*item).encode() for item in times.items()]
     recovered = recoverable_events(messages(spark, [*values, payload("mended", at())]))
     assert rows_of(recovered, "event_id", "timestamp") == Counter((n, at()) for n in ("millis", "fraction", "quoted"))
