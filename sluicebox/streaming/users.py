@@ -1,5 +1,6 @@
 """Live views of each user's activity: sessions, profiles and converted clicks."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -13,6 +14,7 @@ from sluicebox.functions.clock import DAY, interval, shift, utc_date
 from sluicebox.functions.predicates import has_user, is_type
 from sluicebox.model import ARRIVAL_ORDER, CLICK, EVENT_ORDER, PURCHASE, SILVER_SCHEMA, WATERMARK_DELAY, schema_of
 from sluicebox.operators.pruning import Footprint
+from sluicebox.session import cached
 from sluicebox.sources.table import BatchId, Table, open_table
 from sluicebox.streaming.runner import Run, start_append, start_batches
 from sluicebox.streaming.upserts import start_upsert
@@ -103,15 +105,20 @@ def start_click_conversions(
     history = Table(f"{run.checkpoint}/history", schema_of(SILVER_SCHEMA, day=DateType()), ("day",))
     history.create(spark)
     conversions.create(spark)
-    days_ahead = -(-horizon // DAY)
 
     def write(rows: DataFrame, batch: BatchId) -> None:
         history.append_once(rows, batch)
-        earliest, own = utc_date(shift("timestamp", -horizon)), F.col("day")
-        affected = Footprint.of(rows.select(F.explode(F.sequence(earliest, own)).alias("day")), "day")
-        needed = Footprint.of(rows.select(F.explode(F.sequence(earliest, own + days_ahead)).alias("day")), "day")
-        converted = converted_clicks(needed.restrict(history.read(rows.sparkSession)), horizon)
-        conversions.replace_partitions(affected.restrict(converted.withColumn("day", utc_date("click_time"))))
+        reached = rows.select(utc_date(shift("timestamp", -horizon)).alias("earliest"), "day").distinct()
+        with cached(reached) as spans:
+            affected, needed = _days_of(spans, days_ahead=0), _days_of(spans, math.ceil(horizon / DAY))
+            converted = converted_clicks(needed.restrict(history.read(rows.sparkSession)), horizon)
+            conversions.replace_partitions(affected.restrict(converted.withColumn("day", utc_date("click_time"))))
 
     relevant = events.where(has_user() & (is_type(CLICK) | is_type(PURCHASE)))
     return start_batches(relevant.withColumn("day", utc_date("timestamp")), write, run)
+
+
+def _days_of(spans: DataFrame, days_ahead: int) -> Footprint:
+    """The days from each span's `earliest` to some days after its `day`."""
+    days = F.sequence("earliest", F.date_add("day", days_ahead))
+    return Footprint.of(spans.select(F.explode(days).alias("day")), "day")
