@@ -39,12 +39,15 @@ def scoped_settings(
     preferred: Mapping[str, str] | None = None,
 ) -> Iterator[None]:
     """Apply SQL settings within a block. `preferred` ones give way to values that the user has set."""
-    unopposed = {key: value for key, value in (preferred or {}).items() if spark.conf.get(key, None) is None}
-    settings = {**unopposed, **(required or {})}
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    required = required or {}
+    earlier: dict[str, str | None] = {}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key, value in {**(preferred or {}), **required}.items():
+            current = spark.conf.get(key, None)
+            # A value that is already in force may be another thread's, and is then theirs to restore.
+            if current is None or (key in required and current != value):
+                earlier[key] = current
+                spark.conf.set(key, value)
         yield
     finally:
         for key, value in earlier.items():

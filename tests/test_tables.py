@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -143,6 +144,14 @@ def test_scoped_settings_are_restored_and_respect_the_users_choice(spark):
     assert spark.conf.get(unset, None) is None
 
 
+def test_overlapping_scopes_leave_no_setting_behind(spark):
+    key = "spark.sql.shuffle.partitions"
+    with ExitStack() as later:
+        with scoped_settings(spark, {key: "3"}):
+            later.enter_context(scoped_settings(spark, {key: "3"}))
+    assert spark.conf.get(key) == "8"
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
