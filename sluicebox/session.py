@@ -15,6 +15,9 @@ _SESSION = {
     "spark.sql.session.timeZone": "UTC",
     # Spark removes what `materialize` wrote once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream lists its source on every poll, and would otherwise start one task per folder for that.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording where each column was built takes several calls to the JVM, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,7 +18,7 @@ from sluicebox.sources.files import Location
 BATCH_COLUMN = "batch_id"
 
 # Listing a local folder is far cheaper than the Spark job that would list many of them in parallel.
-LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+_LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
 
 # Adaptive execution is what splits an oversized partition among several writing tasks.
 ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
@@ -79,7 +79,7 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows stored at this moment. A missing or unreadable table is an error."""
-        listing = LOCAL_LISTING if self._checked_location(spark).is_local() else None
+        listing = _LOCAL_LISTING if self._checked_location(spark).is_local() else None
         reader = spark.read.format(self.format).schema(self.schema).options(**self._layout_options())
         with scoped_settings(spark, preferred=listing):
             return reader.load(self.path).select(self.schema.names)

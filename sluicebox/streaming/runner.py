@@ -15,7 +15,7 @@ from sluicebox.functions.clock import interval
 from sluicebox.session import scoped_settings
 from sluicebox.sources.files import Location
 from sluicebox.sources.recording import Recording
-from sluicebox.sources.table import ADAPTIVE, LOCAL_LISTING, BatchId, Table
+from sluicebox.sources.table import ADAPTIVE, BatchId, Table
 
 BatchWriter = Callable[[DataFrame, BatchId], None]
 
@@ -45,7 +45,6 @@ _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
-    **LOCAL_LISTING,
 }
 
 
