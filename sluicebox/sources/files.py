@@ -57,6 +57,12 @@ class Location:
         self.make_folder()
         self._system.deleteOnExit(self._handle)
 
+    def remove_temporary_folder(self) -> None:
+        """Remove, ahead of time, a folder that `make_temporary_folder` created. Any other path is refused."""
+        if not self._system.cancelDeleteOnExit(self._handle):
+            raise PermissionError(f"{self.path} is not a temporary folder of this application")
+        self._system.delete(self._handle, True)
+
     def move_to(self, destination: "Location") -> None:
         if destination.exists() or not self._system.rename(self._handle, destination._handle):
             raise OSError(f"cannot move {self.path} to {destination.path}")
