@@ -9,9 +9,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.llm.jaccard import Similarity, jaccard_classes
 from sluicebox.llm.licenses import scan_licenses
 from sluicebox.llm.packing import bucket_sequences, decompose
 from sluicebox.llm.quality_rules import quality_report
+from sluicebox.llm.repeats import find_repeats
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -32,12 +34,29 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents")).drop("matches")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class among those that share nine tenths of their 3-word shingles."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, threshold=0.9))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum of its ids."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"))
     return bucket_sequences(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, with a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return find_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """What line-first cleaning removes from each document, and whether the document stays."""
     return quality_report(read_table(spark, data_dir, "documents")).drop("clean_text")

@@ -19,9 +19,10 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """The words of several texts, end to end, and where each text's words begin."""
+    """The words of several texts, end to end, their lengths in bytes, and where each text's words begin."""
 
     hashes: np.ndarray
+    lengths: np.ndarray
     bounds: np.ndarray
 
     def slots(self, bits: int) -> np.ndarray:
@@ -47,4 +48,4 @@ def hash_words(texts: pa.Array, alphabet: bytes) -> Words:
     word, skipped = long[owner], 8 * (place + 1)
     chunks = scramble(eight_bytes_at[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)])
     hashes[long] += np.add.reduceat(scramble(chunks + skipped.view(np.uint64)), bounds_of(further_chunks)[:-1])
-    return Words(scramble(hashes + lengths.view(np.uint64)), np.searchsorted(starts, text_bounds))
+    return Words(scramble(hashes + lengths.view(np.uint64)), lengths, np.searchsorted(starts, text_bounds))
