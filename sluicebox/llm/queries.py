@@ -9,11 +9,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.llm.cotraining import score_quality
+from sluicebox.llm.decontamination import find_leaks
 from sluicebox.llm.jaccard import Similarity, jaccard_classes
+from sluicebox.llm.labels import held_out, training_labels
 from sluicebox.llm.licenses import scan_licenses
+from sluicebox.llm.lm_scoring import cross_entropy_difference, fit_models
 from sluicebox.llm.packing import bucket_sequences, decompose
 from sluicebox.llm.quality_rules import quality_report
 from sluicebox.llm.repeats import find_repeats
+from sluicebox.llm.toxicity import score_toxicity, train_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -29,6 +34,20 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return decompose(docs, tokenizer_file, END_OF_DOCUMENT, word_by_word=True)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, by its content and its page metadata."""
+    labels = training_labels(read_table(spark, data_dir, "labels"), "quality")
+    scored = score_quality(read_table(spark, data_dir, "documents"), labels)
+    return _with_prediction(scored.withColumn("kept", F.col("score") >= 0.5))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that reaches its language's threshold."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = training_labels(read_table(spark, data_dir, "labels"), "toxic")
+    return _with_prediction(score_toxicity(docs, train_toxicity(docs, labels), labels))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return scan_licenses(read_table(spark, data_dir, "documents")).drop("matches")
@@ -45,6 +64,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_sequences(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, which ones, and how fully."""
+    found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    best = [F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in ("cosine", "lcs_share")]
+    items = F.array_join(F.col("leaks.item_id").cast("array<string>"), ",")
+    return found.select("doc_id", "contaminated", F.size("leaks").alias("n_items"), items.alias("items"), *best)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document reads like those labelled good than like the corpus at large."""
+    docs = read_table(spark, data_dir, "documents")
+    good = training_labels(read_table(spark, data_dir, "labels"), "quality").where("label = 1")
+    return cross_entropy_difference(docs, fit_models(docs.join(good, "doc_id", "left_semi"), docs))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that occur twice, with a digest of the rest."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
@@ -60,3 +94,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """What line-first cleaning removes from each document, and whether the document stays."""
     return quality_report(read_table(spark, data_dir, "documents")).drop("clean_text")
+
+
+def _with_prediction(scored: DataFrame) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    others = [name for name in scored.columns if name not in ("doc_id", "score")]
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted, *others)

@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose
 
 def by_all_pairs(rows, width, ratio):
     sequences = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()} for words in sequences]
+    sets = [{tuple(some[at : at + width]) for at in range(max(len(some) - width, 0) + 1)} - {()} for some in sequences]
     partners = [
         [j for j, other in enumerate(sets) if i != j and own and len(own & other) >= ratio * len(own | other)]
         for i, own in enumerate(sets)
