@@ -136,26 +136,33 @@ def _balanced(features: np.ndarray, classes: np.ndarray) -> _Examples:
 
 
 def _fit(lessons: list[_Examples]) -> np.ndarray:
-    """Ridge logistic regression by Newton's method. The last weight is the intercept."""
+    """Ridge logistic regression by damped Newton steps. The last weight is the intercept."""
     features, targets, weights = map(np.concatenate, zip(*lessons))
     centre = features.sum(axis=0) / max(len(features), 1)
     inputs = np.column_stack([features - centre, np.ones(len(features))])
+
+    def loss(model: np.ndarray) -> float:
+        logits = inputs @ model
+        return weights @ (np.logaddexp(0, logits) - targets * logits) + _RIDGE * model @ model / 2
+
     model = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
         beliefs = sigmoid(inputs @ model)
         curvature = (inputs.T * (weights * beliefs * (1 - beliefs))) @ inputs + _RIDGE * np.eye(len(model))
         step = np.linalg.solve(curvature, inputs.T @ (weights * (beliefs - targets)) + _RIDGE * model)
-        model -= step
         if np.abs(step).max() < 1e-4:
             break
+        while loss(model - step) > loss(model):
+            step /= 2
+        model -= step
     model[-1] -= centre @ model[:-1]
     return model
 
 
 def _calibrate(logits: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Platt's scaling with balanced classes: the line that turns a view's confidence into a log likelihood ratio."""
-    counts = np.bincount(classes, minlength=2)
-    softened = np.where(classes, (counts[1] + 1) / (counts[1] + 2), 1 / (counts[0] + 2))
+    per_class = len(classes) / 2
+    softened = (classes * per_class + 1) / (per_class + 2)
     return _fit([_balanced(_confidence(logits)[:, None], classes)._replace(targets=softened)])
 
 

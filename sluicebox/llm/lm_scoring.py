@@ -10,6 +10,7 @@ the hot keys out of the join that looks up the others. Keys travel in arrays, on
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -73,8 +74,8 @@ class _Smoothing(NamedTuple):
 def fit_models(target: DataFrame, background: DataFrame, min_count: int = 2) -> ModelPair:
     """Count the words and bigrams in the `text` of all rows of both tables.
 
-    Words lie between ASCII white space and have A-Z in lower case. The vocabulary has those that the target uses at
-    least `min_count` times and once per 2 ** 20 words, which bounds its size. All others are one unknown word.
+    Words lie between ASCII white space and have A-Z in lower case. The vocabulary has the most frequent words of
+    both tables together, up to 2 ** 20 that occur at least `min_count` times. All others count as one unknown word.
     """
     with scratch_tables(target.sparkSession) as store:
         corpora = {"target": store(target.select("text")), "background": background.select("text")}
@@ -149,7 +150,11 @@ def _sums() -> list[Column]:
 
 def _vocabulary(words: DataFrame, min_count: int) -> Vocabulary:
     totals = np.array(words.agg(*_sums()).first())
-    is_known = F.col("word").isNotNull() & (F.col("target") >= max(min_count, totals[0] / _MAX_WORDS))
+    count = F.col("target") + F.col("background")
+    # There are fewer different counts than the root of twice the number of tokens.
+    by_count = sorted(words.groupBy(count).count().collect(), reverse=True)
+    too_rare = (row[0] for row, size in zip(by_count, accumulate(row[1] for row in by_count)) if size > _MAX_WORDS)
+    is_known = F.col("word").isNotNull() & (count >= max(min_count, next(too_rare, 0) + 1))
     known = words.where(is_known).toArrow().sort_by([("background", "descending"), ("word", "ascending")])
     counts = np.zeros((len(_MODELS), _FIRST_WORD + len(known)), np.int64)
     counts[:, _FIRST_WORD:] = [known[name].to_numpy() for name in _MODELS]

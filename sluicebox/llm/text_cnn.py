@@ -12,9 +12,9 @@ SLOT_BITS = 20
 _PADDING = 1 << SLOT_BITS
 _WINDOWS_AT_ONCE = 1 << 15
 _BATCH_TEXTS = 32
-_PRIOR_TEXTS = 12
+_PRIOR_TEXTS = 40
 _DENSE_RATE = 0.03
-_EMBEDDING_RATE = 0.3
+_EMBEDDING_RATE = 10
 
 
 @dataclass(frozen=True)
@@ -22,6 +22,7 @@ class Architecture:
     dimensions: int = 8
     filter_widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    word_dropout: float = 0.3
     epochs: int = 4
     # Few texts are gone through more often, until there have been so many updates.
     min_updates: int = 300
@@ -30,7 +31,8 @@ class Architecture:
 class TextCNN:
     """Each filter slides over a text's embeddings, its greatest response is kept, and a logistic layer follows.
 
-    A text is an array of its words' slots. A narrow filter is a wide one whose last weights stay zero.
+    A text has a row of two slots per word, whose embeddings are added: one for the word and one for its stem, which
+    carries over to forms that were never seen. A narrow filter is a wide one whose last weights stay zero.
     """
 
     def __init__(self, architecture: Architecture = Architecture()):
@@ -46,7 +48,7 @@ class TextCNN:
         self.bias = np.zeros(1, np.float32)
 
     def probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        pooled = np.array([self._pool(self.embeddings[self._strongest_windows(text)]) for text in texts])
+        pooled = np.array([self._pool(self._embed(self._strongest_windows(text))) for text in texts])
         return sigmoid((pooled * self.output).sum(axis=1, dtype=np.float64) + self.bias)
 
     def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
@@ -61,17 +63,17 @@ class TextCNN:
         batches = -(-len(texts) // _BATCH_TEXTS)
         for _ in range(max(self._architecture.epochs, self._architecture.min_updates // batches)):
             for batch in np.array_split(self._random.permutation(len(texts)), batches):
-                windows, of_windows, of_dense = self.gradients([texts[row] for row in batch], labels[batch])
-                np.subtract.at(self.embeddings, windows, _EMBEDDING_RATE * of_windows)
+                windows, of_words, of_dense = self.gradients([self._thin(texts[row]) for row in batch], labels[batch])
+                np.subtract.at(self.embeddings, windows, _EMBEDDING_RATE * of_words[..., None, :])
                 self.embeddings[_PADDING] = 0
                 for weights, square, rate, gradient in zip(dense, squares, rates, of_dense):
                     square += gradient**2
                     weights -= rate * gradient / np.sqrt(square)
 
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
-        """The slots that won the pooling, and the mean loss's gradients in their embeddings and the dense weights."""
+        """The words that won the pooling, and the mean loss's gradients in their embeddings and the dense weights."""
         windows = np.array([self._strongest_windows(text) for text in texts])
-        inputs = self.embeddings[windows]
+        inputs = self._embed(windows)
         pooled = self._pool(inputs)
         errors = ((sigmoid(pooled @ self.output + self.bias) - labels) / len(texts)).astype(np.float32)
         of_pooled = np.outer(errors, self.output)[:, :, None, None]
@@ -79,7 +81,7 @@ class TextCNN:
         return windows, of_pooled * self.filters, (of_filters, errors @ pooled, errors.sum(keepdims=True))
 
     def _seed_embeddings(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
-        """Start the first dimension at each word's smoothed log odds ratio. Words never seen stay at zero."""
+        """Start the first dimension at each slot's smoothed log odds ratio. Slots never seen stay at zero."""
         counts = np.zeros((2, len(self.embeddings)), np.int32)
         for text, label in zip(texts, labels):
             counts[label, text] += 1
@@ -89,21 +91,28 @@ class TextCNN:
         self.embeddings[seen] = self._random.normal(0, 0.02, (len(seen), self.embeddings.shape[1]))
         self.embeddings[seen, 0] = positive - negative
 
+    def _thin(self, text: np.ndarray) -> np.ndarray:
+        """Leave words out at random, or only the strongest cue of each text would ever be learned."""
+        return text[self._random.random(len(text)) >= self._architecture.word_dropout]
+
+    def _embed(self, words: np.ndarray) -> np.ndarray:
+        return self.embeddings.take(words[..., 0], axis=0) + self.embeddings.take(words[..., 1], axis=0)
+
     def _pool(self, inputs: np.ndarray) -> np.ndarray:
         return (inputs * self.filters).sum(axis=(-2, -1))
 
     def _strongest_windows(self, text: np.ndarray) -> np.ndarray:
-        """The slots under each filter where it responds most. A window of padding alone acts as a rectifier."""
-
-        def strongest(windows: np.ndarray) -> np.ndarray:
-            inputs = self.embeddings.take(windows, axis=0).reshape(len(windows), -1)
-            return windows[(self.filters.reshape(len(self.filters), -1) @ inputs.T).argmax(axis=1)]
-
-        padding = np.full(len(self._span), _PADDING)
+        """The words under each filter where it responds most. A window of padding alone acts as a rectifier."""
+        width, filters = len(self._span), self.filters.reshape(len(self.filters), -1)
+        padding = np.full((width, 2), _PADDING)
         padded = np.concatenate((padding[1:], text, padding))
-        starts = np.arange(len(text) + len(self._span))[:, None]
-        winners = [
-            strongest(padded[starts[first : first + _WINDOWS_AT_ONCE] + self._span])
-            for first in range(0, len(starts), _WINDOWS_AT_ONCE)
-        ]
-        return winners[0] if len(winners) == 1 else strongest(np.concatenate(winners))
+        best_start, best_response = np.zeros(len(filters), int), np.full(len(filters), -np.inf)
+        for first in range(0, len(text) + width, _WINDOWS_AT_ONCE):
+            vectors = self._embed(padded[first : first + _WINDOWS_AT_ONCE + width - 1])
+            count = len(vectors) - width + 1
+            responses = filters @ np.hstack([vectors[step : step + count] for step in range(width)]).T
+            starts = responses.argmax(axis=1)
+            greatest = responses[np.arange(len(filters)), starts]
+            best_start = np.where(greatest > best_response, first + starts, best_start)
+            best_response = np.maximum(greatest, best_response)
+        return padded[best_start[:, None] + self._span]

@@ -15,6 +15,7 @@ from sluicebox.llm.words import ALPHANUMERIC, hash_words
 
 DEFAULT_THRESHOLD = 0.5
 _THRESHOLD_STEPS = 100
+_STEM_BYTES = 4
 
 
 def train_toxicity(
@@ -32,19 +33,19 @@ def train_toxicity(
     """
 
     def encode(texts: pa.Array) -> pa.Array:
-        words = hash_words(texts, ALPHANUMERIC)
-        return lists(words.slots(SLOT_BITS), words.bounds)
+        slots, bounds = _slots(texts)
+        return lists(slots.ravel(), 2 * bounds)
 
     labels = usable_labels(labels)
     chosen = docs.select("doc_id", "text").join(F.broadcast(balanced_sample(labels, per_class)), "doc_id")
     distinct = chosen.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     encoded = distinct.select("doc_id", "label", text_function(encode, "array<int>")(F.lower("text")).alias("slots"))
-    words_so_far = F.sum(F.size("slots")).over(Window.orderBy(F.xxhash64("doc_id", "label"), "doc_id"))
+    words_so_far = F.sum(F.size("slots") / 2).over(Window.orderBy(F.xxhash64("doc_id", "label"), "doc_id"))
     sample = encoded.withColumn("words", words_so_far).where(F.col("words") <= max_words).toArrow().sort_by("doc_id")
 
     network, classes = TextCNN(architecture), sample["label"].to_numpy()
     if 0 < classes.sum() < len(classes):
-        network.fit([slots.values.to_numpy() for slots in sample["slots"]], classes)
+        network.fit([slots.values.to_numpy().reshape(-1, 2) for slots in sample["slots"]], classes)
         network.bias -= math.log(classes.sum() / (len(classes) - classes.sum()))
     totals = dict(labels.groupBy("label").count().collect())
     network.bias += math.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 2))
@@ -60,8 +61,8 @@ def score_toxicity(docs: DataFrame, network: TextCNN, labels: DataFrame) -> Data
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        words = hash_words(texts, ALPHANUMERIC)
-        return pa.array(network.probabilities(np.split(words.slots(SLOT_BITS), words.bounds[1:-1])))
+        slots, bounds = _slots(texts)
+        return pa.array(network.probabilities(np.split(slots, bounds[1:-1])))
 
     scored = keep(docs.select("doc_id", "lang", text_function(score, "double")(F.lower("text")).alias("score")))
     thresholds = keep(language_thresholds(scored.join(usable_labels(labels), "doc_id")).toDF("language", "threshold"))
@@ -90,3 +91,8 @@ def language_thresholds(labelled: DataFrame, min_per_class: int = 10) -> DataFra
         .groupBy("lang")
         .agg(F.max_by(threshold, F.struct("f1", -F.abs(threshold - DEFAULT_THRESHOLD), "cut")).alias("threshold"))
     )
+
+
+def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = hash_words(texts, ALPHANUMERIC)
+    return np.column_stack([words.slots(SLOT_BITS), words.stem_slots(SLOT_BITS, _STEM_BYTES)]), words.bounds

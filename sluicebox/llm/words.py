@@ -19,9 +19,10 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """The words of several texts, end to end, their lengths in bytes, and where each text's words begin."""
+    """The words of several texts, end to end, with their first 8 bytes and their lengths, and the texts' bounds."""
 
     hashes: np.ndarray
+    heads: np.ndarray
     lengths: np.ndarray
     bounds: np.ndarray
 
@@ -29,6 +30,10 @@ class Words(NamedTuple):
         """Each word's place in a table of `2 ** bits` entries."""
         return (self.hashes >> (64 - bits)).astype(np.int32)
 
+    def stem_slots(self, bits: int, stem_bytes: int) -> np.ndarray:
+        """Like `slots`, but the same for all words that begin alike."""
+        return (scramble(self.heads & _LOW_BYTES[stem_bytes]) >> (64 - bits)).astype(np.int32)
+
 
 def hash_words(texts: pa.Array, alphabet: bytes) -> Words:
     """The words of whole texts. A null text has none."""
@@ -41,11 +46,12 @@ def hash_words(texts: pa.Array, alphabet: bytes) -> Words:
     lengths = np.flatnonzero(inside[:-1] & ~continues[1:]) + 1 - starts
 
     eight_bytes_at = np.ndarray(len(data) + 1, "<u8", folded, strides=(1,))
-    hashes = scramble(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    heads = eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = scramble(heads)
     long = np.flatnonzero(lengths > 8)
     further_chunks = (lengths[long] - 1) // 8
     owner, place = enumerate_ragged(further_chunks)
     word, skipped = long[owner], 8 * (place + 1)
     chunks = scramble(eight_bytes_at[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)])
     hashes[long] += np.add.reduceat(scramble(chunks + skipped.view(np.uint64)), bounds_of(further_chunks)[:-1])
-    return Words(scramble(hashes + lengths.view(np.uint64)), lengths, np.searchsorted(starts, text_bounds))
+    return Words(scramble(hashes + lengths.view(np.uint64)), heads, lengths, np.searchsorted(starts, text_bounds))

@@ -58,3 +58,11 @@ def documents(spark: SparkSession, rows: list[tuple[int | None, str | None]]) ->
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*columns).collect()))
+
+
+def labels_of(spark: SparkSession, rows: list[tuple[int | None, int | None]]) -> DataFrame:
+    return spark.createDataFrame(rows, "doc_id long, label int").coalesce(1)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
