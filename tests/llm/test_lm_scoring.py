@@ -34,7 +34,7 @@ class PlainModel:
 
 
 def plain_models(target, background):
-    counts = Counter(word for _, text in target for word in words_of(text))
+    counts = Counter(word for _, text in target + background for word in words_of(text))
     vocabulary = {word for word, count in counts.items() if count >= 2}
     return PlainModel(target, vocabulary), PlainModel(background, vocabulary)
 
