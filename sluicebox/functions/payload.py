@@ -3,7 +3,8 @@
 `from_json` alone is too forgiving for validation: it ignores whatever follows the first object, and once a
 field is read as text, `7` and `"7"` look the same. So every JSON string is given a leading space before it
 is parsed. Each field then comes back as a *token*: a marked string, the compact JSON of any other value, or
-null. One parse gives both the value and the JSON type of every field.
+null. One parse gives both the value and the JSON type of every field. Numbers that the parser would round or
+refuse are put in quotes, without the mark, and so keep the digits that were sent.
 """
 
 from collections.abc import Callable
@@ -23,6 +24,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from sluicebox.functions.clock import floor_div
 from sluicebox.model import schema_of
 
 STRING_MARK = " "
@@ -34,6 +36,18 @@ END_OF_TIME = 253_402_300_800
 # again from each of its escaped quotes.
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 
+# A value that may be a fraction, an exponent, a negative zero or an integer too long for the parser.
+_DELICATE_NUMBER = r"[:,\[]\s*+(?:-0|-?+(?:\d{500}|\d++[.eE]))"
+
+# All up to the next number outside a string, and that number, unless it stands where a name belongs.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*+:)"
+)
+
+# A number token or a string token of digits: its integer digits without leading zeros, fraction and exponent.
+_DECIMAL = r"\A(?: (?=\d+\z)|-?(?=\d))0*+(\d*+)(?:\.(\d++))?(?:[eE]([+-]?\d++))?\z"
+
 # An ISO-8601 date and time in a string token. Group 6 is the seconds and group 7 the zone.
 _ISO_TIME = (
     r"\A (\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)"
@@ -84,7 +98,7 @@ def scan(text: Column, names: list[str] | None) -> Column:
         members = MapType(StringType(), StringType())
     else:
         members = schema_of(**{STRING_MARK + name: StringType() for name in names}, end=StringType())
-    wrapped = F.concat(F.lit('{"items":['), _mark_strings(text), F.lit(',{"end":""}]}'))
+    wrapped = F.concat(F.lit('{"items":['), _mark(text), F.lit(',{"end":""}]}'))
     return F.from_json(wrapped, schema_of(items=ArrayType(members), error=StringType()), _STRICT_JSON)
 
 
@@ -145,28 +159,29 @@ def lenient_time(token: Column) -> Column:
 
     A number too large for epoch seconds is taken as epoch milliseconds.
     """
-    digits = F.when(token.rlike(r"\A [0-9]+\z"), unmarked(token))
-    number = F.when(is_string(token), digits).otherwise(token).try_cast("double")
-    seconds = F.when(number < END_OF_TIME, number).otherwise(number / 1000)
-    return F.when((number >= 0) & (seconds < END_OF_TIME), F.timestamp_seconds(F.floor(seconds)))
-
-
-def _mark_strings(text: Column) -> Column:
+    whole, fraction, exponent = (F.regexp_extract(token, _DECIMAL, group) for group in (1, 2, 3))
+    digits = F.concat(whole, fraction)
+    # The digits before the point are cut out as text, because a double could round up to the next second.
+    point = F.length(whole) + F.zeroifnull(exponent.try_cast("double"))
+    kept = F.greatest(F.least(point, F.length(digits) + 20), F.lit(0)).cast("int")
+    number = F.concat(F.lit("0"), F.rpad(digits, kept, "0")).try_cast("bigint")
+    seconds = F.when(number < END_OF_TIME, number).otherwise(floor_div(number, 1000))
+    is_readable = token.rlike(_DECIMAL) & ~(token.startswith("-") & digits.rlike("[1-9]"))
+    return F.when(is_readable & (seconds < END_OF_TIME), F.timestamp_seconds(seconds))
+
+
+def _mark(text: Column) -> Column:
     # Unless a quote is escaped, a mark after every quote will do: after a closing one it is white space.
     by_pattern = F.regexp_replace(text, f'"{_STRING_REST}', f'"{STRING_MARK}$1')
     by_quote = F.replace(text, F.lit('"'), F.lit(f'"{STRING_MARK}'))
-    return F.when(text.contains('\\"'), by_pattern).otherwise(by_quote)
+    needs_care = text.contains('\\"') | text.rlike(_DELICATE_NUMBER)
+    return F.when(needs_care, F.regexp_replace(by_pattern, _NEXT_NUMBER, '$1"$2"')).otherwise(by_quote)
 
 
 @_rarely_needed
 def _json_text(token: Column) -> Column:
-    # The parser writes decimals from ten million on with an exponent, which is spelled out again here.
-    in_digits = F.call_function("format_number", token.cast("double"), F.lit("0.0###############"))
-    return (
-        F.when(token.contains('"'), F.regexp_replace(token, f'"{STRING_MARK}{_STRING_REST}', '"$1'))
-        .when(token.rlike(r"E(\d|1[0-5])\z"), in_digits)
-        .otherwise(token)
-    )
+    """A token as JSON again: its strings lose their mark, and its numbers their quotes."""
+    return F.regexp_replace(token, f'("){STRING_MARK}{_STRING_REST}|"([^"]*+)"', "$1$2$3")
 
 
 def _epoch_time(token: Column) -> Column:

@@ -46,6 +46,11 @@ TEXTS = {
     "1" * 50: "1" * 50,
     "1.0": "1.0",
     "1743234502.625": "1743234502.625",
+    "12345678901234567.5": "12345678901234567.5",
+    "0.0001": "0.0001",
+    "1e400": "1e400",
+    '[12345678.5, "1.0", {"2": -0}]': '[12345678.5,"1.0",{"2":-0}]',
+    f'"a", "unknown": {"7" * 1200}': "a",
     '"1.5E7"': "1.5E7",
     "false": "false",
     '{"b": " \\" ", "a": [1, null]}': '{"b":" \\" ","a":[1,null]}',
@@ -84,6 +89,9 @@ MALFORMED = [
     b'{"event_id": "a",}',
     b"{'event_id': 'a'}",
     b'{"event_id": "a", "x": NaN}',
+    b'{"event_id": "a", "x": 01.5}',
+    b'{"event_id": "a", "x": 1.}',
+    b'{"event_id": "a", "x": 1.5, 2: 3}',
     b'{"event_id": "a"} and more',
     b'{"event_id": "a"}{"event_id": "b"}',
     b'{"event_id": "a"},{"event_id": "b"}',
@@ -118,6 +126,7 @@ def test_only_exactly_one_well_formed_object_has_fields(spark):
 def test_damaged_payloads_read_as_in_the_standard_library(spark):
     chance = random.Random(1)
     intact = [payload("a b", at()), payload('q"\\', at(), "é", screen={"w": [1, "x"]})]
+    intact.append(payload("", at(), amount=-1.05e-7))
 
     def damaged() -> bytes:
         data = bytearray(chance.choice(intact))
@@ -133,8 +142,8 @@ def test_damaged_payloads_read_as_in_the_standard_library(spark):
             fields = None
         if not isinstance(fields, dict):
             return (True, None, None)
-        user_id = fields.get("user_id")
-        return (False, user_id if type(user_id) is int else None, fields.get("event_id"))
+        user_id, event_id = fields.get("user_id"), fields.get("event_id")
+        return (False, user_id if type(user_id) is int else None, str(event_id) if type(event_id) is int else event_id)
 
     values = [damaged() for _ in range(20_000)]
     parsed = parse(messages(spark, values))
@@ -196,8 +205,11 @@ def test_wrongly_encoded_times_are_repaired_only_where_no_valid_message_exists(s
     times = {
         "millis": "1743292800999",
         "fraction": "1743292800.9",
+        "almost the next second": "1743292800.999999999",
+        "exponent": "0.17432928009e10",
         "quoted": '"001743292800"',
         "negative": "-1.5",
+        "enormous": "1e99999999999",
         "quoted fraction": '"1743292800.9"',
         "micros": "1743292800000000",
         "mended": "1743292800999",
@@ -205,4 +217,4 @@ def test_wrongly_encoded_times_are_repaired_only_where_no_valid_message_exists(s
     template = '{{"event_id": "{}", "event_type": "", "timestamp": {}}}'
     values = [template.format(*item).encode() for item in times.items()]
     recovered = recoverable_events(messages(spark, [*values, payload("mended", at())]))
-    assert rows_of(recovered, "event_id", "timestamp") == Counter((n, at()) for n in ("millis", "fraction", "quoted"))
+    assert rows_of(recovered, "event_id", "timestamp") == Counter((name, at()) for name in list(times)[:5])
