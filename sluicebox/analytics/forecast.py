@@ -3,10 +3,11 @@
 forecast = mean hourly events of the weekday x weight of the hour of day x share of the type
 
 Hours are first clipped to what is usual for that hour of day, so that a past spike or outage is not expected
-to come again. The types share one rhythm, because a rare type has too few events to show its own.
+to come again. The types share one rhythm, because a rare type has too few events to show its own. All earlier days
+with any event are learned from, and recent ones weigh more.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.clock import HOUR, floor_div, period_number, period_start
@@ -21,15 +22,18 @@ HOURS = 24
 # Tukey's fences: a count further than this many interquartile ranges outside the quartiles is unusual.
 _FENCE = 1.5
 
+# An hour weighs half as much as one this much later.
+HALF_LIFE_HOURS = 8 * WEEK * HOURS
 
-def backtest_forecast(events: DataFrame, history_weeks: int = 8) -> DataFrame:
+
+def backtest_forecast(events: DataFrame) -> DataFrame:
     """Hold out the last seven UTC days, and give each hour and known type its forecast and actual count."""
     hours = materialize(events.groupBy(period_number("timestamp", HOUR).alias("period")).agg(*type_counts()))
     last_hour = hours.agg(F.max("period")).first()[0]
     end = 0 if last_hour is None else (last_hour // HOURS + 1) * HOURS
     start = 0 if last_hour is None else end - WEEK * HOURS
 
-    history = hours.where(F.col("period").between(start - history_weeks * WEEK * HOURS, start - 1))
+    history = hours.where(F.col("period") < start)
     week = forecast_hours(history, events.sparkSession.range(start, end, numPartitions=1).toDF("period"))
     per_type = [
         F.struct(
@@ -53,12 +57,20 @@ def forecast_hours(history: DataFrame, periods: DataFrame) -> DataFrame:
     low, high = (F.percentile(total, share).over(Window.partitionBy("hour")) for share in (0.25, 0.75))
     margin = _FENCE * (high - low) + 1
     usual = F.greatest(low - margin, F.least(total, high + margin))
-    past = materialize(fill_days(history, HOUR).withColumns(calendar).withColumn("usual", usual))
+    age = (history.agg(F.max("period")).first()[0] or 0) - F.col("period")
+    measures = {"usual": usual, "recency": F.pow(F.lit(0.5), age / HALF_LIFE_HOURS)}
+    past = materialize(fill_days(history, HOUR).withColumns(calendar).withColumns(measures))
+
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.try_divide(F.sum(part * F.col("recency")), F.sum(whole * F.col("recency")))
 
-    shares = [F.zeroifnull(F.try_divide(F.sum(name), F.sum(total))).alias(name) for name in TYPE_COUNTS]
-    overall = past.agg(F.zeroifnull(F.avg("usual")).alias("level"), *shares).first()
-    levels = past.groupBy("weekday").agg(F.avg("usual").alias("level"))
-    weights = past.groupBy("hour").agg(F.try_divide(F.avg("usual"), F.lit(overall.level)).alias("weight"))
+    mean = ratio(F.col("usual"), F.lit(1))
+    shares = [F.zeroifnull(ratio(F.col(name), total)).alias(name) for name in TYPE_COUNTS]
+    overall = past.agg(F.zeroifnull(mean).alias("level"), *shares).first()
+    # One more hour at the overall level decides a weekday that was only seen long ago, such as by unset clocks.
+    level = (F.sum(F.col("usual") * F.col("recency")) + overall.level) / (F.sum("recency") + 1)
+    levels = past.groupBy("weekday").agg(level.alias("level"))
+    weights = past.groupBy("hour").agg(F.try_divide(mean, F.lit(overall.level)).alias("weight"))
 
     expected = F.coalesce("level", F.lit(overall.level)) * F.zeroifnull("weight")
     forecast = F.struct(*[(expected * overall[name]).alias(name) for name in TYPE_COUNTS])

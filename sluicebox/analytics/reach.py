@@ -1,89 +1,63 @@
 """The chance that a visit goes on to a purchase, with event types as the states of a Markov chain.
 
-Plain iteration converges slowly, because visits circle among a few common types. So each pass solves the
-equations of the commonest types exactly, and then takes one distributed step for all types. A lower and an
-upper bound are carried along until they meet. If there are no other types, one pass is exact.
+Iteration converges slowly, because visits circle among a few common types. So the states are eliminated instead:
+a step into a state is replaced by steps to wherever that state leads. States that are no neighbours go in the same
+pass, those with the fewest steps first. When none is left, every step ends in a purchase or ends the visit.
 """
 
-import json
 from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.analytics.journeys import step_counts
 from sluicebox.model import PURCHASE, VISIT_GAP
-from sluicebox.session import materialize
-
-_BOUNDS = ("low", "high")
-
-
-def purchase_reach(
-    events: DataFrame,
-    gap: timedelta = VISIT_GAP,
-    solved_types: int = 500,
-    tolerance: float = 1e-10,
-    max_passes: int = 1_000,
-) -> DataFrame:
-    """For each event type, its number of events and the probability of reaching a purchase from it."""
-    steps = materialize(step_counts(events, gap).select("from_type", "to_type", "transition_count"))
-    totals = steps.groupBy(F.col("from_type").alias("event_type")).agg(F.sum("transition_count").alias("event_count"))
-    is_goal = F.col("event_type") == PURCHASE
-    core = _Core(steps, totals.where(~is_goal).orderBy(F.desc("event_count"), "event_type").limit(solved_types))
-
-    bounds = totals.withColumns({"low": is_goal.cast("double"), "high": F.lit(1.0)})
-    for _ in range(max_passes):
-        sums = _successor_sums(steps, core.solved(bounds))
-        means = {name: F.when(is_goal, 1.0).otherwise(F.col(name) / F.col("event_count")) for name in _BOUNDS}
-        bounds = materialize(sums.withColumns(means))
-        if bounds.where(F.col("high") - F.col("low") > tolerance).isEmpty():
-            return bounds.select("event_type", "event_count", F.col("low").alias("probability"))
-    raise ArithmeticError(f"the probabilities are not within {tolerance} after {max_passes} passes")
-
-
-def _successor_sums(steps: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Per type, the number of `steps` from it and the sums of the bounds that they lead to."""
-    successors = bounds.select(F.col("event_type").alias("to_type"), *_BOUNDS)
-    sums = [F.sum(F.col("transition_count") * F.zeroifnull(name)).alias(name) for name in _BOUNDS]
-    return (
-        steps.join(successors, "to_type", "left")
-        .groupBy(F.col("from_type").alias("event_type"))
-        .agg(F.sum("transition_count").alias("event_count"), *sums)
+from sluicebox.session import as_table
+
+
+def purchase_reach(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """For each event type, its number of events and the exact probability of reaching a purchase from it."""
+    counted = as_table(step_counts(events, gap).select("from_type", "to_type", "transition_count"))
+    steps = _without_loops(counted.where(F.col("from_type") != PURCHASE).toDF("from_type", "to_type", "weight"))
+    while not (leaving := as_table(_next_to_eliminate(steps))).isEmpty():
+        steps = as_table(_eliminate(steps, leaving))
+
+    to_purchase = F.sum(F.when(F.col("to_type") == PURCHASE, F.col("weight")).otherwise(0))
+    solved = steps.groupBy("from_type").agg((to_purchase / F.sum("weight")).alias("probability"))
+    totals = counted.groupBy("from_type").agg(F.sum("transition_count").alias("event_count"))
+    probability = F.when(F.col("from_type") == PURCHASE, 1.0).otherwise(F.zeroifnull("probability"))
+    return totals.join(solved, "from_type", "left").select(
+        F.col("from_type").alias("event_type"), "event_count", probability.alias("probability")
     )
 
 
-def _array(values: list, kind: str) -> Column:
-    """A constant array. One JSON text is far cheaper to hand to Spark than a literal per element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
-
+def _without_loops(steps: DataFrame) -> DataFrame:
+    """Staying in a state only puts off leaving it, so the other steps' weights say all."""
+    return steps.where(~F.col("from_type").eqNullSafe(F.col("to_type")))
 
-class _Core:
-    """The linear equations among a bounded number of types."""
 
-    def __init__(self, steps: DataFrame, totals: DataFrame):
-        types = totals.collect()
-        self._names = _array([row.event_type for row in types], "string")
-        self._matrix = np.diag([float(row.event_count) for row in types])
-        source, target = self._place("from_type"), self._place("to_type")
-        inner = steps.where((source >= 0) & (target >= 0)).select(source, target, "transition_count")
-        for row, column, count in inner.collect():
-            self._matrix[row, column] -= count
-        self._exits = steps.where((source >= 0) & (target < 0))
+def _next_to_eliminate(steps: DataFrame) -> DataFrame:
+    """The states that are still stepped into and cost less than all such neighbours, with their total weight."""
+    inner = steps.where(F.col("to_type") != PURCHASE)
+    entries = inner.groupBy(F.col("to_type").alias("state")).agg(F.count("*").alias("entries"))
+    exits = steps.groupBy(F.col("from_type").alias("state")).agg(
+        F.count("*").alias("exits"), F.sum("weight").alias("total")
+    )
+    # Costs within a factor of two count as equal and are ordered by a hash, or a chain could go one by one.
+    cost = F.struct(F.floor(F.log2(F.col("entries") * F.col("exits"))), F.xxhash64("state"), "state")
+    states = as_table(entries.join(exits, "state").select("state", "total", cost.alias("cost")))
+    sides = [states.select("state", "cost").toDF(f"{side}_type", f"{side}_cost") for side in ("from", "to")]
+    neighbours = inner.join(sides[0], "from_type").join(sides[1], "to_type")
+    return states.join(neighbours.select(F.greatest("from_cost", "to_cost")["state"].alias("state")), "state", "anti")
 
-    def solved(self, bounds: DataFrame) -> DataFrame:
-        """`bounds` with those of the core made exact, given those of all other types."""
-        place = self._place("event_type")
-        inflow = np.zeros((len(self._matrix), len(_BOUNDS)))
-        for row, *sums in _successor_sums(self._exits, bounds).select(place, *_BOUNDS).collect():
-            inflow[row] = sums
-        solution = np.linalg.solve(self._matrix, inflow).clip(0, 1)
-        return bounds.withColumns(
-            {
-                name: F.coalesce(F.get(_array(values.tolist(), "double"), place), name)
-                for name, values in zip(_BOUNDS, solution.T)
-            }
-        )
 
-    def _place(self, type_column: str) -> Column:
-        return (F.array_position(self._names, F.col(type_column)) - 1).cast("int")
+def _eliminate(steps: DataFrame, states: DataFrame) -> DataFrame:
+    onward = steps.join(states, F.col("from_type") == F.col("state")).select(
+        "state", F.col("to_type").alias("beyond"), (F.col("weight") / F.col("total")).alias("share")
+    )
+    destination = F.when(F.col("state").isNull(), F.col("to_type")).otherwise(F.col("beyond"))
+    return _without_loops(
+        steps.join(onward, F.col("to_type") == F.col("state"), "left")
+        .groupBy("from_type", destination.alias("to_type"))
+        .agg(F.sum(F.col("weight") * F.nvl("share", F.lit(1.0))).alias("weight"))
+    )

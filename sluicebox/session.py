@@ -15,13 +15,15 @@ _SESSION = {
     "spark.sql.session.timeZone": "UTC",
     # Spark removes what `materialize` wrote once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A stream lists its source on every poll, and would otherwise start one task per folder for that.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A stream lists its source on every poll; a few folders are not worth a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording where each column was built takes several calls to the JVM, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# By default, listing many folders starts a task for each. This is set to follow the cluster's size instead.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _BRIEF_CACHE = {
     # Adaptive execution may size the partitions of a cached result, as it does for any other.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -32,7 +34,10 @@ _BRIEF_CACHE = {
 
 def build_session(app_name: str = "sluicebox", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for a long-running job. The master and resources are left to `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map={**_SESSION, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**_SESSION, **(settings or {})}).getOrCreate()
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(32, 4 * spark.sparkContext.defaultParallelism))
+    return spark
 
 
 @contextmanager
@@ -80,6 +85,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """`materialize` for loops. A checkpoint inherits its plan's size estimate, which would compound with each pass."""
+    path = f"{scratch_folder(rows.sparkSession, 'pass')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 

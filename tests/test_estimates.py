@@ -125,15 +125,17 @@ def test_reach_probabilities_solve_their_equations(spark, data_dir):
     assert found == solve_reach(tuples(ask_duckdb(data_dir, "FROM silver_events")))
 
 
-def test_reach_probabilities_stay_exact_with_more_types_than_are_solved_at_once(spark):
+def test_reach_probabilities_stay_exact_with_thousands_of_types_and_long_loops(spark):
     visits = [["view", "click"] * 20 + ["purchase"]] * 30 + [["view"]] * 9
     visits += [["rare", "view", "odd", "rare", "purchase"], ["stuck", "dead end"]]
+    visits += [[f"step {number}" for number in range(start, start + 11)] + ["view"] for start in range(0, 2000, 10)]
+    visits += [["heartbeat"] * 60 + ["purchase"], ["ping", "pong"] * 300 + ["purchase"], ["pong"]]
     rows = [
         silver_row(f"{user}-{step}", at(step), kind, user)
         for user, visit in enumerate(visits)
         for step, kind in enumerate(visit)
     ]
-    found = purchase_reach(frame(spark, rows, SILVER_SCHEMA), solved_types=2)
+    found = purchase_reach(frame(spark, rows, SILVER_SCHEMA))
     assert {row[0]: row[1:] for row in rows_of(found)} == solve_reach(rows)
 
 
@@ -224,3 +226,9 @@ def test_the_forecast_beats_repeating_the_week_before(spark, recorded_dir):
 def test_without_history_the_forecast_is_zero(spark):
     week = backtest_forecast(frame(spark, [silver_row("a", at(), "scroll")], SILVER_SCHEMA))
     assert rows_of(week, "actual_count", "forecast_count") == {(0, 0.0): 504}
+
+
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    rows = [silver_row(str(hour), at(60 * hour)) for hour in range(14 * 24)] + [silver_row("fast", at(days=100))]
+    week = backtest_forecast(frame(spark, rows, SILVER_SCHEMA)).where("event_type = 'view'")
+    assert [row.forecast_count for row in week.collect()] == pytest.approx([1.0] * 168)
