@@ -19,7 +19,7 @@ CHUNKS_PER_CORE = 16
 
 # Together these bound the size of the broadcast fences.
 MAX_FENCES = 65_535
-MAX_FENCE_CHARACTERS = 1_000
+MAX_FENCE_BYTES = 64 << 20
 
 
 class Fences:
@@ -30,15 +30,12 @@ class Fences:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         wanted = min(max(total // CHUNK_ROWS, CHUNKS_PER_CORE * cores), (MAX_FENCES + 1) // 2)
         is_drawn = F.pmod(F.xxhash64(*keys, "_rank"), F.lit(max(total // wanted, 1))) == 0
-        is_short = F.length(F.col("_rank").cast("string")) <= MAX_FENCE_CHARACTERS
 
         self._keys = list(keys)
         self._most = 2 * wanted - 1
+        drawn = materialize(rows.where(is_drawn).select(*keys, "_rank").distinct().limit(self._most))
         self._per_key = materialize(
-            rows.where(is_drawn & is_short)
-            .select(*keys, "_rank")
-            .distinct()
-            .limit(self._most)
+            _thinned_to_fit(drawn)
             .groupBy(*[F.col(key).alias(f"_fenced_{key}") for key in keys])
             .agg(F.sort_array(F.collect_list("_rank")).alias("_fences"))
             .where(F.size("_fences") > 1)
@@ -57,6 +54,15 @@ class Fences:
         return chunked.select(*rows.columns, "_chunk", F.get("_fences", "_chunk").alias("_next_fence"))
 
 
+def _thinned_to_fit(fences: DataFrame) -> DataFrame:
+    """Halve the fences at random until they can be broadcast. Long rows thus give fewer, larger chunks."""
+    size, halvings = F.zeroifnull(F.sum(F.octet_length(F.struct(*fences.columns).cast("string")))), 0
+    while fences.agg(size).first()[0] > MAX_FENCE_BYTES:
+        halvings += 1
+        fences = fences.where(F.xxhash64(F.lit(halvings), *fences.columns) < 0)
+    return fences
+
+
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Add the struct `next`: the `carry` columns of the same key's following row by `order`, if any."""
     ranking = [*order, *[name for name in carry if name not in order]]

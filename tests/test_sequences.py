@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType
 
 from sluicebox.model import MESSAGE_SCHEMA, schema_of
 from sluicebox.monitoring.ingest import offset_gaps
+from sluicebox.operators import sequences
 from sluicebox.operators.sequences import Fences, match_as_of, with_next
 from tests.support import frame, message, rows_of
 
@@ -58,6 +59,14 @@ def test_a_hot_key_is_cut_into_small_chunks_even_within_one_instant(spark):
     assert max(sizes.values()) < 30_000 / 5
 
 
+@pytest.mark.parametrize("budget", [sequences.MAX_FENCE_BYTES, 40_000])
+def test_a_hot_key_with_long_rows_is_cut_too(spark, monkeypatch, budget):
+    monkeypatch.setattr(sequences, "MAX_FENCE_BYTES", budget)
+    long_id = F.repeat(F.md5(F.col("id").cast("string")), 35)
+    rows = spark.range(5000).select(F.lit(0).alias("key"), F.struct(long_id).alias("_rank"))
+    assert 8 <= len(rows_of(Fences(rows, ["key"]).cut(rows), "_chunk")) <= budget / 1120 + 1
+
+
 def test_offset_gaps_are_found_within_and_across_words(spark):
     stored = sorted({*range(3, 400), 2**40, 2**62} - {5, 6, 63, 64, 127, 256})
     held = {0, 5, *range(60, 130), *range(390, 1000), 2**62 + 1}
