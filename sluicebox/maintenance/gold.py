@@ -5,47 +5,55 @@ Counts are always recounted and replaced, never added to, so running a job twice
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.clock import DAY, period_number, period_start
+from sluicebox.functions.clock import DAY, period_number
 from sluicebox.functions.predicates import any_of
 from sluicebox.model import ARRIVAL_ORDER, EVENT_KEY, EVENT_SCHEMA, GOLD_KEY, SILVER_KEY, WATERMARK_DELAY, WINDOW
 from sluicebox.operators.dedup import first_per_key
+from sluicebox.operators.joins import broadcast_if_small, unmatched
 from sluicebox.operators.lateness import was_late, with_newest_before
 from sluicebox.operators.parsing import with_event_date
-from sluicebox.operators.windows import current_counts, window_counts
+from sluicebox.operators.pruning import Footprint
+from sluicebox.operators.quality import is_valid
+from sluicebox.operators.windows import count_history, current_counts, window_counts
 from sluicebox.session import cached, materialize
-from sluicebox.sinks.merge import insert_if_absent, upsert
+from sluicebox.sinks.merge import insert_if_absent, replace_within, stored_beside, stored_within, upsert
 from sluicebox.sources.files import Location
-from sluicebox.sources.layers import with_gold_partition
+from sluicebox.sources.layers import GOLD_PARTITION, with_gold_partition
 from sluicebox.sources.table import Table
 
-# Days share a range of time beyond this number, which keeps the scan filter short.
+# Days share a range of time beyond this number, which keeps the scan filter short. The ranges only prune.
 _MAX_TIME_RANGES = 64
 
 
 def publish_current(spark: SparkSession, log: Table, reporting: Table) -> None:
     """Replace the reporting table by the current count of each window and type in a log of counts."""
-    if Location(spark, reporting.path).overlaps(Location(spark, log.path)):
-        raise ValueError(f"the reporting table must lie apart from {log.path}")
+    _require_apart(spark, reporting, log)
     reporting.overwrite(current_counts(log.read(spark)))
 
 
+def publish_history(spark: SparkSession, log: Table, history: Table) -> None:
+    """Replace a table of `GOLD_HISTORY_SCHEMA` by the `count_history` of a log of unnumbered snapshots."""
+    _require_apart(spark, history, log)
+    history.overwrite(count_history(log.read(spark)))
+
+
 def recount(events: DataFrame, gold: Table, length: timedelta = WINDOW) -> None:
     """Count the events and merge the counts into gold. Windows without events here keep their history."""
     upsert(with_gold_partition(window_counts(events, length)), gold, GOLD_KEY)
 
 
 def refresh(merged: DataFrame, silver: Table, gold: Table, length: timedelta = WINDOW) -> DataFrame:
-    """Update the counts around events that were just merged into silver, and return the rows that changed.
+    """Recount the windows and types of events that were just merged into silver, and return the rows that changed.
 
     The result adds `previous_count` and `added_count` to gold's columns. Because the counts come from
     silver, this also catches up after a run that failed between the merge and the refresh.
     """
-    spark = merged.sparkSession
-    counts = window_counts(silver.read(spark).where(_in_windows_around(merged, length)), length)
-    stored = gold.read(spark).select(*GOLD_KEY, F.col("event_count").alias("previous_count"))
+    reached = materialize(with_gold_partition(window_counts(merged.where(is_valid()), length)))
+    counts = _recounted(reached, silver.read(merged.sparkSession), length)
+    stored = stored_beside(reached, gold).select(*GOLD_KEY, F.col("event_count").alias("previous_count"))
     previous = F.zeroifnull("previous_count")
     compared = counts.join(stored, list(GOLD_KEY), "left").select(
         *GOLD_KEY,
@@ -58,6 +66,23 @@ def refresh(merged: DataFrame, silver: Table, gold: Table, length: timedelta = W
     return changes
 
 
+def retract_users(users: DataFrame, silver: Table, gold: Table, length: timedelta = WINDOW) -> None:
+    """Delete the events of the users in the column `user_id` from silver, and take them out of gold's counts.
+
+    Gold is corrected first, while silver still shows which counts are affected, so a rerun completes a run that
+    broke off. A stream that follows silver must be rebuilt afterwards.
+    """
+    stored = silver.read(users.sparkSession)
+    users = broadcast_if_small(materialize(users.select("user_id").distinct()))
+    retracted, remaining = (stored.join(users, "user_id", how) for how in ("left_semi", "left_anti"))
+    reached = materialize(with_gold_partition(window_counts(retracted, length, by=("event_type", "event_date"))))
+
+    days = Footprint.of(reached, GOLD_PARTITION)
+    others = unmatched(stored_within(days, gold), reached, GOLD_KEY)
+    replace_within(others.unionByName(with_gold_partition(_recounted(reached, remaining, length))), gold, days.restrict)
+    replace_within(remaining, silver, Footprint.of(reached, "event_date").restrict)
+
+
 def correct_for_late_events(
     arrivals: DataFrame,
     recovered: Table,
@@ -78,16 +103,20 @@ def correct_for_late_events(
         upsert(with_gold_partition(window_counts(events, length, **parts)), gold, GOLD_KEY)
 
 
-def _in_windows_around(events: DataFrame, length: timedelta) -> Column:
-    """A filter on `timestamp` that admits whole windows only, among them all that hold one of `events`.
+def _recounted(reached: DataFrame, events: DataFrame, length: timedelta) -> DataFrame:
+    """The counts of `events` for exactly the windows and types of `reached`.
 
-    It does not use `event_date`, because a row that was dated in a local time zone must still be counted.
+    The scan is pruned by time and not by `event_date`, because a row dated in a local time zone must still count.
     """
-    window = period_number("timestamp", length)
-    days = events.groupBy(F.pmod(period_number("timestamp", DAY), F.lit(_MAX_TIME_RANGES)))
-    ranges = days.agg(F.min(window).alias("first"), F.max(window).alias("last")).dropna().collect()
-    time = F.col("timestamp")
-    return any_of(
-        (time >= period_start(F.lit(span.first), length)) & (time < period_start(F.lit(span.last + 1), length))
-        for span in ranges
+    start, end, time = F.unix_seconds("window_start"), F.unix_seconds("window_end"), F.col("timestamp")
+    days = reached.groupBy(F.pmod(period_number("window_start", DAY), F.lit(_MAX_TIME_RANGES)))
+    nearby = any_of(
+        (time >= F.timestamp_seconds(F.lit(first))) & (time < F.timestamp_seconds(F.lit(last)))
+        for _, first, last in days.agg(F.min(start), F.max(end)).collect()
     )
+    return window_counts(events.where(nearby), length).join(reached, list(GOLD_KEY), "left_semi")
+
+
+def _require_apart(spark: SparkSession, result: Table, log: Table) -> None:
+    if Location(spark, result.path).overlaps(Location(spark, log.path)):
+        raise ValueError(f"{result.path} must lie apart from {log.path}")

@@ -55,6 +55,9 @@ GOLD_SCHEMA = schema_of(
     event_count=LongType(),
 )
 
+# A count, and the snapshots in which a window and type had it.
+GOLD_HISTORY_SCHEMA = schema_of(GOLD_SCHEMA, first_snapshot=LongType(), last_snapshot=LongType())
+
 POSITION = ("topic", "partition", "offset")
 EVENT_KEY = ("event_id",)
 SILVER_KEY = ("event_id", "event_date")

@@ -37,6 +37,16 @@ def unmatched(
     return source.alias("source").join(target.alias("target"), all_of(tests), "left_anti")
 
 
+def absent_from(target: DataFrame, source: DataFrame, keys: Sequence[str], salts: int = 64) -> DataFrame:
+    """`unmatched` for a source in which one key, or the null key, may hold a large share of the rows.
+
+    Each key is looked up once per salt that it has, and the answers go back to the rows by key and salt.
+    """
+    salted = source.withColumn("_salt", F.pmod(F.xxhash64(*source.columns), F.lit(salts)))
+    found = salted.select(*keys, "_salt").dropna().distinct().join(target.select(*keys), list(keys))
+    return salted.join(found, [*keys, "_salt"], "left_anti").select(source.columns)
+
+
 def narrowed_to(target: DataFrame, source: DataFrame, keys: Sequence[str], source_rows: int) -> DataFrame:
     """`target` without most rows that cannot match a small source, so that they are never shuffled.
 

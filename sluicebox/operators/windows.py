@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.clock import DAY, floor_div, shift, truncate
 from sluicebox.model import GOLD_KEY, WINDOW
+from sluicebox.session import materialize
 
 
 def window_counts(
@@ -28,6 +29,17 @@ def current_counts(log: DataFrame) -> DataFrame:
     return log.groupBy(*GOLD_KEY).agg(F.max("event_count").alias("event_count"))
 
 
+def count_history(log: DataFrame) -> DataFrame:
+    """Each distinct count in a log of complete, unnumbered snapshots, with its `first_snapshot` and `last_snapshot`.
+
+    Counts only grow and no group ever leaves, so a group's n rows belong, by rising count, to the last n snapshots.
+    """
+    runs = materialize(log.groupBy(*GOLD_KEY, "event_count").agg(F.count("*").alias("repeats")))
+    snapshots = runs.groupBy(*GOLD_KEY).agg(F.sum("repeats").alias("rows")).agg(F.max("rows")).first()[0] or 0
+    first = snapshots + 1 - F.sum("repeats").over(Window.partitionBy(*GOLD_KEY).orderBy(F.desc("event_count")))
+    return runs.withColumns({"first_snapshot": first, "last_snapshot": first + F.col("repeats") - 1}).drop("repeats")
+
+
 def fill_days(counts: DataFrame, length: timedelta) -> DataFrame:
     """Complete each day that has a row to all its periods, with zeros in the added ones.
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from sluicebox.maintenance.reports import Report
 from sluicebox.model import ARRIVAL_SCHEMA, EVENT_SCHEMA, GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
 from sluicebox.operators.quality import is_valid
-from sluicebox.session import scratch_folder
+from sluicebox.session import materialize, scratch_folder
 from sluicebox.sources.files import Location
 from sluicebox.sources.layers import silver_table
 from sluicebox.sources.recording import Recording
@@ -19,9 +19,6 @@ from sluicebox.streaming.runner import Job, Run, replay
 # Bytes of input per state partition: the least that is worth a core, and the most that one should take.
 _SMALL_PARTITION, _LARGE_PARTITION = 1 << 20, 128 << 20
 
-# By default Spark does not split a file into smaller parts than this.
-_SMALLEST_SPLIT = 4 << 20
-
 
 @dataclass(frozen=True)
 class Input:
@@ -37,17 +34,9 @@ class Input:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.table(data_dir).read(spark)
 
-    def read_for_parsing(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self.spread(self.read(spark, data_dir), data_dir)
-
     def size(self, spark: SparkSession, data_dir: str) -> int:
         return Location(spark, self.table(data_dir).path).size()
 
-    def spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        """Share out a table that is too small to split, which pays off before work as costly as parsing."""
-        size, cores = self.size(rows.sparkSession, data_dir), rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartition(cores) if _SMALL_PARTITION < size < cores * _SMALLEST_SPLIT else rows
-
 
 OUTBOX = Input("outbox_events", EVENT_SCHEMA)
 TOPIC = Input("topic_messages", MESSAGE_SCHEMA)
@@ -73,12 +62,6 @@ class Workspace:
     def stream(self, source: Input) -> DataFrame:
         return source.table(self.data_dir).stream(self.spark)
 
-    def read_for_parsing(self, source: Input) -> DataFrame:
-        return source.read_for_parsing(self.spark, self.data_dir)
-
-    def stream_for_parsing(self, source: Input) -> DataFrame:
-        return source.spread(self.stream(source), self.data_dir)
-
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -118,8 +101,9 @@ class Workspace:
 
 def appended_since(earlier: DataFrame, table: Table) -> DataFrame:
     """The rows appended to a scratch table since `earlier` was read from it. Only the new files are read."""
-    spark = earlier.sparkSession
-    added = sorted(set(table.read(spark).inputFiles()) - set(earlier.inputFiles()))
-    if not added:
-        return earlier.limit(0)
-    return spark.read.schema(table.schema).option("basePath", table.path).parquet(*added).select(table.schema.names)
+    file = [F.col(f"_metadata.{name}").alias(name) for name in ("file_path", "file_modification_time")]
+    old_files = materialize(earlier.select(file).distinct())
+    last_write = old_files.agg(F.max(F.unix_micros("file_modification_time"))).first()[0] or 0
+    rows = table.read(earlier.sparkSession).select("*", *file)
+    recent = rows.where(F.col("file_modification_time") >= F.timestamp_micros(F.lit(last_write)))
+    return recent.join(old_files, "file_path", "left_anti").select(table.schema.names)

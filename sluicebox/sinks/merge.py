@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sluicebox.operators.joins import narrowed_to, unmatched
 from sluicebox.operators.pruning import Footprint
-from sluicebox.session import cached
+from sluicebox.session import cached, materialize
 from sluicebox.sources.table import Table
 
 
@@ -27,12 +28,11 @@ def insert_if_absent(
         table.append(rows)
         return
     with cached(rows.select(table.schema.names)) as batch:
-        stored = table.read(spark)
         if table.partition_by and table.partition_by[0] in keys:
             footprint = Footprint.of(batch, table.partition_by[0])
-            stored, row_count = footprint.restrict(stored), footprint.row_count
+            stored, row_count = stored_within(footprint, table), footprint.row_count
         else:
-            row_count = batch.count()
+            stored, row_count = table.read(spark), batch.count()
         if row_count:
             rivals = narrowed_to(stored, batch, keys, row_count)
             table.append(unmatched(batch, rivals, keys, condition, nulls_match))
@@ -53,7 +53,14 @@ def upsert(rows: DataFrame, table: Table, keys: Sequence[str]) -> None:
 def stored_beside(rows: DataFrame, table: Table) -> DataFrame:
     """The stored rows of the partitions that `rows` fall in."""
     (column,) = table.partition_by
-    return Footprint.of(rows, column).restrict(table.read(rows.sparkSession))
+    return stored_within(Footprint.of(rows, column), table)
+
+
+def stored_within(footprint: Footprint, table: Table) -> DataFrame:
+    """The stored rows of a footprint's partitions. The files of the others are not even listed."""
+    spark = footprint.rows.sparkSession
+    stored = table.read(spark) if footprint.values is None else table.read_partitions(spark, footprint.values)
+    return footprint.restrict(stored)
 
 
 def replacing(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,8 +77,13 @@ def replace_within(rows: DataFrame, table: Table, scope: Callable[[DataFrame], D
     spark = rows.sparkSession
     (column,) = table.partition_by
     table.create(spark)
-    with cached(scope(rows).select(table.schema.names)) as wanted:
-        stored_dates = scope(table.read(spark).select(column).distinct())
-        abandoned = unmatched(stored_dates, wanted.select(column).distinct(), [column]).collect()
-        table.replace_partitions(wanted)
-    table.empty_partitions(spark, [row[column] for row in abandoned])
+
+    def one_file_per_date() -> DataFrame:
+        files = scope(table.read(spark).select(column, "_metadata.file_path"))
+        return files.groupBy(column).agg(F.min("file_path"))
+
+    before = materialize(one_file_per_date())
+    table.replace_partitions(scope(rows))
+    # A date that still has its old file got no rows.
+    abandoned = before.intersect(one_file_per_date()).select(column)
+    table.empty_partitions(spark, (day for (day,) in abandoned.toLocalIterator()))

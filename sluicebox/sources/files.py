@@ -1,5 +1,6 @@
 """Paths on whichever file system Spark is configured for: local, HDFS or an object store."""
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -13,12 +14,13 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._spark = spark
         self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._handle = f"{self.path}/{name}", self._handle.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._handle)

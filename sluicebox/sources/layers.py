@@ -3,14 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from sluicebox.functions.clock import utc_date
 from sluicebox.model import GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA, schema_of
 from sluicebox.sources.table import Table, open_table
 
-GOLD_PARTITION = "window_month"
+GOLD_PARTITION = "window_date"
 
 
 def bronze_table(path: str, format: str = "parquet", schema: StructType = MESSAGE_SCHEMA) -> Table:
@@ -29,7 +28,7 @@ def payload_schema(silver: Table) -> StructType:
 
 
 def gold_table(path: str, format: str = "parquet", schema: StructType = GOLD_SCHEMA) -> Table:
-    """Window counts by month: their number depends on the calendar, and a day would make a tiny file."""
+    """Window counts by day, so that a batch rewrites only the days that it reaches."""
     return open_table(path, schema_of(schema, **{GOLD_PARTITION: DateType()}), [GOLD_PARTITION], format)
 
 
@@ -40,7 +39,7 @@ def count_log_table(path: str, format: str = "parquet") -> Table:
 
 def with_gold_partition(counts: DataFrame) -> DataFrame:
     """Window counts with the column that `gold_table` is partitioned by."""
-    return counts.withColumn(GOLD_PARTITION, F.trunc(utc_date("window_start"), "month"))
+    return counts.withColumn(GOLD_PARTITION, utc_date("window_start"))
 
 
 @dataclass(frozen=True)

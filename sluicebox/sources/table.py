@@ -1,7 +1,7 @@
 """Tables addressed by path, readable as a snapshot or as a stream."""
 
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
@@ -29,6 +29,11 @@ _FEW_TASKS, _LEAST_TASK_BYTES, _MOST_TASK_BYTES = 8, 1 << 20, 128 << 20
 # Unlike the default encoding, this one has statistics, so filters on time can skip row groups.
 _FILTERABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# By default a stream skips, without a word, any file that is a week older than the newest it has seen.
+_ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # Writes that share this number share a work folder, and one would publish the files that a killed one left.
 _WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
 
@@ -79,10 +84,19 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows stored at this moment. A missing or unreadable table is an error."""
-        listing = _LOCAL_LISTING if self._checked_location(spark).is_local() else None
-        reader = spark.read.format(self.format).schema(self.schema).options(**self._layout_options())
-        with scoped_settings(spark, preferred=listing):
-            return reader.load(self.path).select(self.schema.names)
+        return self._load(spark, [self.path])
+
+    def read_partitions(self, spark: SparkSession, values: Collection[str | None]) -> DataFrame:
+        """At least the rows with these values, as text, of the first partition column. No other folder is listed."""
+        location = self._checked_location(spark, strictly=True)
+        wanted = [location / f"{self.partition_by[0]}={value or _NULL_PARTITION}" for value in values]
+        folders = [folder.path for folder in wanted if folder.exists()]
+        return self._load(spark, folders) if folders else self._no_rows(spark)
+
+    def partition_values(self, spark: SparkSession) -> list[str | None]:
+        """The stored values of the first partition column, a date or a number, as text."""
+        values = [name.partition("=")[2] for name in self._checked_location(spark, strictly=True).names()]
+        return [None if value == _NULL_PARTITION else value for value in values]
 
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """The stored rows and then every later append, at most `max_files` files per micro-batch."""
@@ -94,7 +108,7 @@ class Table:
         in_files = [field for field in self.schema if field.name not in self.partition_by]
         in_folders = [self.schema[name] for name in self.partition_by]
         reader = spark.readStream.format(self.format).schema(StructType(in_files + in_folders))
-        options = {**self._layout_options(), **_rate_limit(max_files)}
+        options = {**self._layout_options(), **_ANY_FILE_AGE, **_rate_limit(max_files)}
         return reader.options(**options).load(path).select(self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
@@ -140,13 +154,19 @@ class Table:
         with self._writer(rows) as writer:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
-    def empty_partitions(self, spark: SparkSession, dates: Sequence[date]) -> None:
+    def empty_partitions(self, spark: SparkSession, dates: Iterable[date]) -> None:
         """Replace the given partitions of a date-partitioned table by partitions without rows."""
         (column,) = self.partition_by
         nothing = self._no_rows(spark).drop(column)
         for day in dates:
             Table(f"{self.path}/{column}={day}", nothing.schema, format=self.format).overwrite(nothing)
 
+    def _load(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        listing = _LOCAL_LISTING if self._checked_location(spark).is_local() else None
+        options = self._layout_options() if paths == [self.path] else {"basePath": self.path}
+        with scoped_settings(spark, preferred=listing):
+            return spark.read.load(paths, self.format, self.schema, **options).select(self.schema.names)
+
     def _no_rows(self, spark: SparkSession) -> DataFrame:
         return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
 
@@ -157,14 +177,14 @@ class Table:
         # With every column inside the files, the subfolders can be anything.
         return {} if self.partition_by else {"recursiveFileLookup": "true"}
 
-    def _checked_location(self, spark: SparkSession, for_writing: bool = False) -> Location:
+    def _checked_location(self, spark: SparkSession, strictly: bool = False) -> Location:
         # Spark silently overlooks files that lie next to partition folders.
         location = Location(spark, self.path)
         if self._data_partitions():
             # In this order, a partition that a writer adds in between is not mistaken for a stray file.
             entries = location.count()
             partitions = location.count(f"{self.partition_by[0]}=*")
-            if (for_writing or partitions) and entries > partitions:
+            if (strictly or partitions) and entries > partitions:
                 raise ValueError(f"{self.path} holds files outside its {self.partition_by[0]} partitions")
         return location
 
@@ -175,7 +195,7 @@ class Table:
         given, expected = rows.schema.simpleString(), self.schema.simpleString()
         if given != expected:
             raise TypeError(f"{self.path} stores {expected}, not {given}")
-        self._checked_location(spark, for_writing=True)
+        self._checked_location(spark, strictly=True)
         with scoped_settings(spark, required=ADAPTIVE, preferred={**_FILTERABLE_TIMES, **_task_size(rows)}):
             if self._data_partitions():
                 rows = rows.hint("rebalance", *self._data_partitions())
@@ -199,6 +219,13 @@ class DeltaTable(Table):
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.format).load(self.path).to(self.schema)
 
+    def read_partitions(self, spark: SparkSession, values: Collection[str | None]) -> DataFrame:
+        return self.read(spark)
+
+    def partition_values(self, spark: SparkSession) -> list[str | None]:
+        values = self.read(spark).select(F.col(self.partition_by[0]).cast("string")).distinct()
+        return [value for (value,) in values.toLocalIterator()]
+
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         reader = spark.readStream.format(self.format).options(**_rate_limit(max_files))
         return reader.load(self.path).select(self.schema.names)
@@ -213,7 +240,7 @@ class DeltaTable(Table):
             computed.count()
             writer.mode("append").options(txnAppId=batch.writer, txnVersion=batch.number).save(self.path)
 
-    def empty_partitions(self, spark: SparkSession, dates: Sequence[date]) -> None:
+    def empty_partitions(self, spark: SparkSession, dates: Iterable[date]) -> None:
         (column,) = self.partition_by
         for day in dates:
             with self._writer(self._no_rows(spark)) as writer:

@@ -1,5 +1,7 @@
 """The bronze, silver and gold jobs over time: new input, restarts, lost checkpoints and failures."""
 
+import os
+import time
 from collections import Counter
 from datetime import timedelta
 
@@ -74,6 +76,16 @@ def test_bronze_stores_each_message_once_through_retries_and_a_lost_checkpoint(s
     assert rows_of(bronze.read(spark)) == Counter(messages)
 
 
+def test_a_file_that_is_a_year_old_when_it_arrives_reaches_bronze(spark, topic, output, run):
+    for offset, age in enumerate((timedelta(0), timedelta(days=365))):
+        earlier, modified = data_files(topic.table.path), time.time() - age.total_seconds()
+        topic.add([message(offset, b"")])
+        (file,) = data_files(topic.table.path) - earlier
+        os.utime(file, (modified, modified))
+        finish(start_ingest(topic.stream, bronze_table(output), run))
+    assert values_of(bronze_table(output).read(spark), "offset") == [0, 1]
+
+
 def test_the_ingest_time_is_one_per_batch_and_survives_a_retry(spark, topic, output, run):
     bronze = bronze_table(output, schema=AUDITED_SCHEMA)
     for first in (0, 2):

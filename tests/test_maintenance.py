@@ -5,18 +5,20 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sluicebox.maintenance.bronze import compact
-from sluicebox.maintenance.gold import publish_current, recount, refresh
+from sluicebox.maintenance.gold import publish_current, recount, refresh, retract_users
 from sluicebox.maintenance.reports import SILVER_REPORTS
 from sluicebox.maintenance.silver import apply_corrections, backfill, merge_arrivals, recover, redate, widen
 from sluicebox.model import ARRIVAL_SCHEMA, GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_KEY, SILVER_SCHEMA, schema_of
 from sluicebox.operators import pruning
 from sluicebox.operators.windows import window_counts
 from sluicebox.plans.workspace import ARRIVALS, BRONZE, GOLD_LOG, SILVER
-from sluicebox.sinks.merge import insert_if_absent
-from sluicebox.sources.layers import bronze_table, count_log_table, gold_table, silver_table
+from sluicebox.sinks.merge import insert_if_absent, stored_beside
+from sluicebox.sources.layers import bronze_table, count_log_table, gold_table, silver_table, with_gold_partition
+from sluicebox.sources.table import Table
 from tests.support import arrival, at, data_files, frame, message, payload, rows_of, silver_row, values_of
 
 
@@ -64,6 +66,17 @@ def test_an_unreadable_target_fails_the_merge_and_is_not_recreated(spark, silver
     assert data_files(silver.path) == {file}
 
 
+def test_a_merge_lists_no_file_of_another_date(spark, silver):
+    silver.append(frame(spark, [silver_row("a", at(days=days)) for days in range(3)], SILVER_SCHEMA))
+    rows = frame(spark, [silver_row("b", at(days=1)), silver_row("b", at(days=9))], SILVER_SCHEMA)
+    listed = {Path(file.removeprefix("file://")) for file in stored_beside(rows, silver).inputFiles()}
+    assert listed == files_of_day(silver, 1)
+    # A listing of the whole table would trip over this folder, which is made up for the test.
+    rows.write.parquet(f"{silver.path}/event_date={at().date()}/stray=1")
+    insert_if_absent(rows, silver, SILVER_KEY)
+    assert len(files_of_day(silver, 1)) == 2
+
+
 def test_corrections_leave_other_dates_untouched(spark, silver):
     kept = [silver_row("old", at(days=-1)), silver_row("b", at())]
     silver.append(frame(spark, [*kept, silver_row("a", at())], SILVER_SCHEMA))
@@ -84,6 +97,50 @@ def test_a_backfill_empties_the_dates_that_bronze_does_not_reproduce(spark, silv
     assert files_of_day(silver, -1) == untouched
 
 
+def test_a_backfill_that_broke_off_is_completed_by_the_next(spark, silver, monkeypatch):
+    stored = [silver_row("old", at(days=-1)), silver_row("stale", at()), silver_row("gone", at(days=5))]
+    silver.append(frame(spark, stored, SILVER_SCHEMA))
+    messages = frame(spark, [message(days, payload(str(days), at(days=days))) for days in range(3)], MESSAGE_SCHEMA)
+    failing = messages.repartition(3).withColumn("value", F.expr("IF(offset = 2, raise_error('broken off'), value)"))
+    with pytest.raises(Exception, match="broken off"):
+        backfill(failing, silver, at().date())
+    assert rows_of(silver.read(spark)) == Counter(stored)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Table, "empty_partitions", None)
+        backfill(messages, silver, at().date())
+    backfill(messages, silver, at().date())
+    assert values_of(silver.read(spark), "event_id") == ["0", "1", "2", "old"]
+
+
+def test_a_refresh_leaves_the_counts_between_its_events_alone(spark, silver, tmp_path):
+    gold = gold_table(str(tmp_path / "gold"))
+    unrelated = [(at(days=30), at(10, days=30), "view", 5), (at(), at(10), "click", 5)]
+    gold.append(with_gold_partition(frame(spark, unrelated, GOLD_SCHEMA)))
+    silver.append(frame(spark, [silver_row("x", at(days=30)), silver_row("y", at(), "click")], SILVER_SCHEMA))
+    arrivals = frame(spark, [arrival(1, 0, "a", at()), arrival(2, 0, "b", at(days=64))], ARRIVAL_SCHEMA)
+    merge_arrivals(arrivals, silver)
+    refresh(arrivals, silver, gold)
+    added = [(at(days=days), at(10, days=days), "view", 1) for days in (0, 64)]
+    assert rows_of(gold.read(spark), *GOLD_SCHEMA.names) == Counter(unrelated + added)
+
+
+def test_a_retraction_that_broke_off_between_the_tables_is_completed_by_the_next(spark, silver, tmp_path, monkeypatch):
+    kept = [silver_row("a", at(), user_id=None), silver_row("b", at(days=1))]
+    gone = [silver_row("b", at(), user_id=7), silver_row("c", at(days=2), user_id=7, misdated_by=1)]
+    gold, users = gold_table(str(tmp_path / "gold")), spark.createDataFrame([(7,), (None,)], "user_id int")
+    silver.append(frame(spark, kept + gone, SILVER_SCHEMA))
+    recount(silver.read(spark), gold)
+    untouched, replace = files_of_day(silver, 1), Table.replace_partitions
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "replace_partitions", lambda table, rows: replace(table, rows) if table == gold else 1 / 0)
+        retract_users(users, silver, gold)
+    for _ in range(2):
+        retract_users(users, silver, gold)
+        assert rows_of(silver.read(spark)) == Counter(kept)
+        assert rows_of(gold.read(spark), "window_start", "event_count") == {(at(), 1): 1, (at(days=1), 1): 1}
+    assert files_of_day(silver, 1) == untouched
+
+
 def test_redating_touches_only_partitions_that_lose_or_gain(spark, silver):
     right = silver_row("double", at(), "click")
     swapped = [silver_row("swap", at(days=3), misdated_by=1), silver_row("swap", at(days=4), misdated_by=-1)]

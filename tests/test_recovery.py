@@ -80,7 +80,7 @@ def test_a_partition_lost_in_mid_replacement_comes_back_with_its_unchanged_rows(
     for row in (silver_row("a", at(0)), silver_row("b", at(10))):
         feed.add([row])
         finish(start_counts(feed.stream, gold, run))
-    (partition,) = Path(gold.path).glob("window_month=*")
+    (partition,) = Path(gold.path).glob("window_date=*")
     shutil.rmtree(partition)
     forget_last_commit(run)
     finish(start_counts(feed.stream, gold, run))
