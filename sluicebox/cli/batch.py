@@ -23,12 +23,13 @@ from sluicebox.cli.options import (
 )
 from sluicebox.maintenance import bronze, gold, silver
 from sluicebox.maintenance.reports import BRONZE_REPORTS, SILVER_REPORTS
-from sluicebox.model import EVENT_SCHEMA, GOLD_SCHEMA
+from sluicebox.model import EVENT_SCHEMA, GOLD_HISTORY_SCHEMA, GOLD_SCHEMA, event_fields
 from sluicebox.operators import parsing
 from sluicebox.plans.catalogue import PLANS
 from sluicebox.sources import topic
 from sluicebox.sources.layers import bronze_table, count_log_table, gold_table, silver_table
 from sluicebox.sources.table import open_table
+from sluicebox.streaming.gold import counts_as_of, snapshot_table
 
 _ROWS = Option("--rows", type=int, default=20, help="how many rows to print (default: %(default)s)")
 
@@ -53,6 +54,20 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
     gold.publish_current(spark, count_log_table(options.source, options.format), reporting)
 
 
+@command(location("--source", "a log of unnumbered snapshots"), TABLE, FORMAT)
+def history(spark: SparkSession, options: Namespace) -> None:
+    """Replace a table by a log's distinct counts, each with the snapshots that had it."""
+    table = open_table(options.table, GOLD_HISTORY_SCHEMA, format=options.format)
+    gold.publish_history(spark, count_log_table(options.source, options.format), table)
+
+
+@command(Option("batch", type=int, help="the batch's number"), location("--source", "a snapshot log"), _ROWS, FORMAT)
+def as_of(spark: SparkSession, options: Namespace) -> None:
+    """Print the newest windows' counts as they stood after a batch."""
+    counts = counts_as_of(spark, snapshot_table(options.source, options.format), options.batch)
+    counts.orderBy("window_start", "event_type", ascending=False).show(options.rows, truncate=False)
+
+
 @command(BRONZE_SOURCE, TABLE, FORMAT)
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Copy bronze to large files by date, with each message once."""
@@ -89,6 +104,20 @@ def recount(spark: SparkSession, options: Namespace) -> None:
     gold.recount(_read_silver(spark, options), gold_table(options.table, options.format), options.window)
 
 
+@command(
+    location("--users", "a table with the column user_id"),
+    location("--silver", "the silver table"),
+    location("--gold", "the gold table"),
+    WINDOW_LENGTH,
+    FORMAT,
+)
+def retract(spark: SparkSession, options: Namespace) -> None:
+    """Delete some users' events from silver and take them out of gold's counts."""
+    users = open_table(options.users, event_fields("user_id"), format=options.format).read(spark)
+    events = silver_table(options.silver, options.format).with_stored_columns(spark)
+    gold.retract_users(users, events, gold_table(options.gold, options.format), options.window)
+
+
 @command(one_of(SILVER_REPORTS), SILVER_SOURCE, TABLE, FORMAT)
 def report(spark: SparkSession, options: Namespace) -> None:
     """Rebuild a reporting table from silver."""
@@ -116,7 +145,11 @@ def plan(spark: SparkSession, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
-COMMANDS = (publish, preview, dashboard, compact, backfill, recover, redate, recount, report, audit, plan)
+COMMANDS = (
+    *(publish, preview, dashboard, history, as_of),
+    *(compact, backfill, recover, redate, recount, retract),
+    *(report, audit, plan),
+)
 
 
 def _read_bronze(spark: SparkSession, options: Namespace) -> DataFrame:

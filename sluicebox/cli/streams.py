@@ -3,6 +3,7 @@
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluicebox.cli.options import (
     BRONZE_SOURCE,
@@ -22,13 +23,14 @@ from sluicebox.cli.options import (
     open_topic,
     run_of,
 )
-from sluicebox.model import MESSAGE_SCHEMA, WATERMARK_DELAY
-from sluicebox.sources.layers import Lakehouse, bronze_table, count_log_table, gold_table, silver_table
+from sluicebox.model import CLOCK_TOLERANCE, MESSAGE_SCHEMA, SILVER_SCHEMA, WATERMARK_DELAY
+from sluicebox.sources.layers import Lakehouse, aside_table, bronze_table, count_log_table, gold_table, silver_table
 from sluicebox.sources.table import open_table
 from sluicebox.streaming import users
 from sluicebox.streaming.bronze import AUDITED_SCHEMA, start_ingest, start_resume, with_audit_columns
 from sluicebox.streaming.gold import (
     snapshot_table,
+    split_off_future,
     start_change_log,
     start_closed_counts,
     start_counts,
@@ -36,12 +38,21 @@ from sluicebox.streaming.gold import (
 )
 from sluicebox.streaming.medallion import catch_up, start_live
 from sluicebox.streaming.quarantine import PARSED_SCHEMA, REJECTED_SCHEMA, start_validation
-from sluicebox.streaming.runner import supervise
-from sluicebox.streaming.silver import start_cleanse, start_single_hop
+from sluicebox.streaming.runner import start_append, supervise
+from sluicebox.streaming.silver import Guard, start_cleanse, start_single_hop
 from sluicebox.streaming.sliding import SLIDING_SCHEMA, start_sliding_counts
 
 _TOPIC = (location("--source", TOPIC_HELP), TOPIC_NAME)
-_DELAY = Option("--delay", type=minutes, metavar="MINUTES", help="drop what is later than this watermark delay")
+_WATERMARK = (
+    Option("--delay", type=minutes, metavar="MINUTES", help="apply a watermark with this delay"),
+    Option("--tolerance", type=minutes, default=CLOCK_TOLERANCE, metavar="MINUTES", help="for fast clocks; default 10"),
+    Option("--aside", metavar="PATH", help="the table for rows that --delay sets aside; default: beside the output"),
+)
+_GUARD = (
+    *_WATERMARK,
+    Option("--forget-ids", action="store_true", help="bound the state by forgetting ids behind the watermark"),
+    Option("--rule", action="append", nargs=2, metavar=("STATUS", "SQL"), help="set aside events that break a rule"),
+)
 
 
 @command(
@@ -58,24 +69,19 @@ def bronze(spark: SparkSession, options: Namespace) -> None:
     supervise(start(with_audit_columns(messages) if options.audit else messages, table, run_of(options)))
 
 
-@command(
-    BRONZE_SOURCE,
-    *STREAM,
-    FIELDS,
-    _DELAY,
-    Option("--forget-ids", action="store_true", help="bound the state by forgetting ids behind the watermark"),
-)
+@command(BRONZE_SOURCE, *STREAM, FIELDS, *_GUARD)
 def silver(spark: SparkSession, options: Namespace) -> None:
     """Parse, validate and deduplicate bronze into a date-partitioned table of events."""
-    messages = _follow_bronze(spark, options)
-    supervise(start_cleanse(messages, open_silver(options), run_of(options), options.delay, options.forget_ids))
+    _refuse_to_cut_a_backlog(options)
+    guard = _guard(options, f"{options.table.rstrip('/')}_aside")
+    supervise(start_cleanse(_follow_bronze(spark, options), open_silver(options), run_of(options), guard))
 
 
 @command(
     SILVER_SOURCE,
     *STREAM,
     WINDOW_LENGTH,
-    _DELAY,
+    *_WATERMARK,
     Option(
         "--keep",
         choices=["current", "closed", "changes", "snapshots"],
@@ -88,33 +94,41 @@ def gold(spark: SparkSession, options: Namespace) -> None:
     if options.delay is not None and options.keep in ("changes", "snapshots"):
         raise SystemExit(f"--keep {options.keep} counts every event, so it takes no --delay")
     events, run, place = _follow_silver(spark, options), run_of(options), (options.table, options.format)
+    delay, side_jobs = WATERMARK_DELAY if options.delay is None and options.keep == "closed" else options.delay, []
+    if delay is not None:
+        _refuse_to_cut_a_backlog(options)
+        aside = open_table(options.aside or f"{options.table.rstrip('/')}_aside", SILVER_SCHEMA, format=options.format)
+        events, future = split_off_future(events, options.tolerance)
+        side_jobs.append(start_append(future, aside, run.below("future")))
     match options.keep:
         case "current":
-            supervise(start_counts(events, gold_table(*place), run, options.window, options.delay))
+            supervise(*side_jobs, start_counts(events, gold_table(*place), run, options.window, delay))
         case "closed":
-            delay = WATERMARK_DELAY if options.delay is None else options.delay
-            supervise(start_closed_counts(events, count_log_table(*place), run, options.window, delay))
+            supervise(*side_jobs, start_closed_counts(events, count_log_table(*place), run, options.window, delay))
         case "changes":
             supervise(start_change_log(events, count_log_table(*place), run, options.window))
         case "snapshots":
             supervise(start_snapshot_log(events, snapshot_table(*place), run, options.window))
 
 
-@command(*_TOPIC, location("--root", "the folder for all tables and checkpoints"), FORMAT, *PACE)
+@command(*_TOPIC, location("--root", "the folder for all tables and checkpoints"), FORMAT, *PACE, *_GUARD)
 def medallion(spark: SparkSession, options: Namespace) -> None:
     """Run bronze, silver and gold together; if one layer fails, all stop and its error is reported."""
     topic = open_topic(options.source, options.topic, options.rate_limit)
     lake = Lakehouse(options.root, options.format)
+    guard = _guard(options, lake.aside.path)
     if options.once:
-        catch_up(spark, topic, lake, options.state_partitions)
+        catch_up(spark, topic, lake, options.state_partitions, guard)
     else:
-        supervise(*start_live(spark, topic, lake, options.poll, options.state_partitions))
+        supervise(*start_live(spark, topic, lake, options.poll, options.state_partitions, guard))
 
 
-@command(*_TOPIC, *STREAM, FIELDS)
+@command(*_TOPIC, *STREAM, FIELDS, *_GUARD)
 def single_hop(spark: SparkSession, options: Namespace) -> None:
     """Go from a topic straight to one row per event id, without bronze or validation."""
-    supervise(start_single_hop(_follow_topic(spark, options), open_silver(options), run_of(options)))
+    _refuse_to_cut_a_backlog(options)
+    guard = _guard(options, f"{options.table.rstrip('/')}_aside")
+    supervise(start_single_hop(_follow_topic(spark, options), open_silver(options), run_of(options), guard))
 
 
 @command(BRONZE_SOURCE, location("--rejected", "the table for rejected messages"), *STREAM)
@@ -149,6 +163,24 @@ def conversions(spark: SparkSession, options: Namespace) -> None:
 COMMANDS = (bronze, silver, gold, medallion, single_hop, quarantine, sliding, profiles, conversions)
 
 
+def _guard(options: Namespace, default_aside: str) -> Guard | None:
+    if options.delay is None:
+        if options.forget_ids or options.rule or options.aside:
+            raise SystemExit("--forget-ids, --rule and --aside need --delay")
+        return None
+    rules = {status: F.expr(condition) for status, condition in options.rule or ()}
+    aside = aside_table(options.aside or default_aside, options.format)
+    return Guard(aside, options.delay, options.tolerance, rules, options.forget_ids)
+
+
+def _refuse_to_cut_a_backlog(options: Namespace) -> None:
+    if options.once and options.rate_limit:
+        raise SystemExit(
+            "--rate-limit would cut the backlog out of time order, and so change which rows come first or late; "
+            "run --once without it"
+        )
+
+
 def _follow_topic(spark: SparkSession, options: Namespace) -> DataFrame:
     return open_topic(options.source, options.topic, options.rate_limit).stream(spark)
 

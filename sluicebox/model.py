@@ -58,6 +58,14 @@ GOLD_SCHEMA = schema_of(
 # A count, and the snapshots in which a window and type had it.
 GOLD_HISTORY_SCHEMA = schema_of(GOLD_SCHEMA, first_snapshot=LongType(), last_snapshot=LongType())
 
+# A message that silver did not take, as it was sent and as it was read, and why.
+ASIDE_SCHEMA = schema_of(
+    schema_of(topic=StringType(), partition=IntegerType(), offset=LongType(), sent_at=TimestampType()),
+    EVENT_SCHEMA,
+    value=BinaryType(),
+    status=StringType(),
+)
+
 POSITION = ("topic", "partition", "offset")
 EVENT_KEY = ("event_id",)
 SILVER_KEY = ("event_id", "event_date")

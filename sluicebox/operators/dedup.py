@@ -1,40 +1,40 @@
 """One whole row per key.
 
-These are aggregations rather than `dropDuplicates` or a ranking window, for two reasons: the survivor is
-chosen by a stated order, and each task reduces its copies of a key to one row before the shuffle.
+Unlike with a bare `dropDuplicates`, the survivor is chosen by a stated order, and each task reduces its copies of a
+key to one row before the shuffle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluicebox.model import EVENT_KEY, EVENT_SCHEMA, MESSAGE_ORDER
 from sluicebox.operators.quality import valid_events
 
+# Spark refuses a ranking on a stream because it would only rank within each micro-batch, which is what is wanted here.
+RANKS_WITHIN_BATCHES = {"spark.sql.streaming.unsupportedOperationCheck": "false"}
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Column) -> DataFrame:
     """The least row by `order` for each key; null keys are equal. `extras` are further aggregates."""
-    return _survivors(rows, rows.columns, keys, order, extras, last=False)
+    return _survivors(rows, keys, order, extras, last=False)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Column) -> DataFrame:
     """The greatest row by `order` for each key; null keys are equal. `extras` are further aggregates."""
-    return _survivors(rows, rows.columns, keys, order, extras, last=True)
+    return _survivors(rows, keys, order, extras, last=True)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Emit each key once, in the first micro-batch that brings it, as its least row there by `order`.
 
-    Run it in update mode. The keys stay in Spark's state store for good, so a batch costs one lookup per
-    key that it holds, however many have been seen.
+    Start the query with `RANKS_WITHIN_BATCHES`. The ranking and the state share one shuffle. Only the keys stay in
+    Spark's state store, for good, so a batch costs one lookup per key that it holds, however many have been seen.
     """
-    # In a stream, `current_timestamp` is the micro-batch's start time, which a retry does not change.
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    firsts = _survivors(stamped, stream.columns, keys, order, {"_is_new": is_new}, last=False)
-    return firsts.where("_is_new").drop("_is_new")
+    ranked = stream.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where("_place = 1").drop("_place").dropDuplicates(list(keys))
 
 
 def cleanse(messages: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
@@ -44,19 +44,14 @@ def cleanse(messages: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame
 
 
 def _survivors(
-    rows: DataFrame,
-    columns: Sequence[str],
-    keys: Sequence[str],
-    order: Sequence[str],
-    extras: dict[str, Column],
-    last: bool,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extras: dict[str, Column], last: bool
 ) -> DataFrame:
     pick, pick_by = (F.max, F.max_by) if last else (F.min, F.min_by)
     rank = F.struct(*order)
-    rest = F.struct(*[name for name in columns if name not in (*keys, *order)])
+    rest = F.struct(*[name for name in rows.columns if name not in (*keys, *order)])
     survivors = rows.groupBy(*keys).agg(
         pick(rank).alias("_rank"),
         pick_by(rest, rank).alias("_rest"),
         *[column.alias(name) for name, column in extras.items()],
     )
-    return survivors.select(*keys, "_rank.*", "_rest.*", *extras).select(*columns, *extras)
+    return survivors.select(*keys, "_rank.*", "_rest.*", *extras).select(*rows.columns, *extras)

@@ -21,9 +21,9 @@ def is_valid(required: Sequence[str] = REQUIRED_FIELDS) -> Column:
     return all_of(F.col(name).isNotNull() for name in required)
 
 
-def is_ahead(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
+def is_ahead(tolerance: timedelta = CLOCK_TOLERANCE, arrival: str = "received_at") -> Column:
     """Whether an event claims a time further after its arrival than a sound clock would."""
-    return F.col("timestamp") > shift("received_at", tolerance)
+    return F.col("timestamp") > shift(arrival, tolerance)
 
 
 def valid_events(
@@ -79,7 +79,20 @@ def standard_rules() -> Rules:
     }
 
 
+def message_rules() -> Rules:
+    """What the business expects of a valid message, by the status that it gets otherwise."""
+    return {"empty_id": F.col("event_id") != "", "unknown_type": F.col("event_type").isin(*KNOWN_TYPES)}
+
+
+def first_broken(rules: Rules) -> Column:
+    """The name of the first rule that is false or null for the row; null if all hold."""
+    return F.coalesce(*_failures(rules))
+
+
 def with_failed_rules(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add `failed_rules`, the comma-separated names of the rules that are false or null for the row."""
-    failures = [F.when(~rule.eqNullSafe(True), name) for name, rule in rules.items()]
-    return rows.withColumn("failed_rules", F.concat_ws(",", *failures))
+    return rows.withColumn("failed_rules", F.concat_ws(",", *_failures(rules)))
+
+
+def _failures(rules: Rules) -> list[Column]:
+    return [F.when(~rule.eqNullSafe(True), name) for name, rule in rules.items()]

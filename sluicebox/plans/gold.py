@@ -1,19 +1,33 @@
 """Plans that keep, log and correct the window counts."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from sluicebox.maintenance.gold import correct_for_late_events, publish_current, recount, refresh
+from sluicebox.maintenance.gold import (
+    correct_for_late_events,
+    publish_current,
+    publish_history,
+    recount,
+    refresh,
+    retract_users,
+)
 from sluicebox.maintenance.silver import merge_arrivals
-from sluicebox.model import GOLD_KEY, GOLD_SCHEMA, schema_of
+from sluicebox.model import GOLD_HISTORY_SCHEMA, GOLD_KEY, GOLD_SCHEMA, schema_of
 from sluicebox.operators.quality import is_valid
 from sluicebox.operators.windows import current_counts
 from sluicebox.plans import sql
 from sluicebox.plans.workspace import ARRIVALS, GOLD_LOG, SILVER, Workspace
+from sluicebox.session import materialize
 from sluicebox.sources.layers import gold_table, silver_table, with_gold_partition
-from sluicebox.streaming.gold import snapshot_table, start_counts, start_snapshot_log
+from sluicebox.sources.table import Table
+from sluicebox.streaming.gold import counts_as_of, snapshot_table, start_counts, start_snapshot_log
 from sluicebox.streaming.runner import finish
 
+_ASKED = (-1, 0, 3, 1000)
+
 
 def gold_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver into a gold table, and return its count for each 10-minute window and type."""
@@ -31,10 +45,7 @@ SELECT {sql.WINDOW_COLUMNS}, event_type, count(*) AS event_count FROM silver GRO
 
 def gold_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the complete window counts after each batch of arrivals, and return the log."""
-    work = Workspace(spark, data_dir)
-    log = snapshot_table(work.path("snapshots"))
-    work.replay(lambda feed, run: start_snapshot_log(feed, log, run))
-    return log.read(spark)
+    return _logged_snapshots(Workspace(spark, data_dir)).read(spark)
 
 
 GOLD_SNAPSHOT_LOG_SQL = f"""
@@ -46,6 +57,40 @@ GROUP BY ALL
 """
 
 
+def gold_as_of_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the counts after each batch, and read back how they stood before the first, after two, and at the end."""
+    log = _logged_snapshots(Workspace(spark, data_dir))
+    answers = [counts_as_of(spark, log, asked).select(F.lit(asked).alias("as_of_batch"), "*") for asked in _ASKED]
+    return reduce(DataFrame.union, answers)
+
+
+GOLD_AS_OF_BATCH_SQL = f"""
+SELECT as_of_batch, log.*
+FROM (SELECT unnest({list(_ASKED)}) AS as_of_batch)
+JOIN ({GOLD_SNAPSHOT_LOG_SQL}) AS log
+    ON log.batch_no = (SELECT max(batch_no) FROM event_batches WHERE batch_no <= as_of_batch)
+"""
+
+
+def gold_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrink the unnumbered gold log to one row per count, with the snapshots that had it; return that table."""
+    history = Workspace(spark, data_dir).table("history", GOLD_HISTORY_SCHEMA)
+    publish_history(spark, GOLD_LOG.table(data_dir), history)
+    return history.read(spark)
+
+
+GOLD_LOG_HISTORY_SQL = """
+WITH from_last AS (
+    SELECT *, row_number() OVER (PARTITION BY window_start, window_end, event_type ORDER BY event_count DESC) AS place
+    FROM gold_snapshots
+),
+numbered AS (SELECT *, max(place) OVER () + 1 - place AS number FROM from_last)
+SELECT make_timestamp(epoch_us(window_start)) AS window_start, make_timestamp(epoch_us(window_end)) AS window_end,
+       event_type, event_count, min(number) AS first_snapshot, max(number) AS last_snapshot
+FROM numbered GROUP BY ALL
+"""
+
+
 def gold_dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the dashboard's table: the current count of each window and type in the gold log."""
     reporting = Workspace(spark, data_dir).table("reporting", GOLD_SCHEMA)
@@ -99,6 +144,26 @@ FROM events GROUP BY ALL HAVING added_count > 0
 """
 
 
+def retract_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the users with over 5% of the events from copies of silver and gold; return the old and new counts."""
+    work = Workspace(spark, data_dir)
+    events, silver, gold = work.read(SILVER), work.silver_copy(), gold_table(work.path("gold"))
+    recount(events, gold)
+    before = materialize(gold.read(spark).select(*GOLD_KEY, F.col("event_count").alias("previous_count")))
+    retract_users(events.groupBy("user_id").count().where(20 * F.col("count") > events.count()), silver, gold)
+    removed = (F.col("previous_count") - F.zeroifnull("event_count")).alias("removed_count")
+    return before.join(gold.read(spark), list(GOLD_KEY), "left").select(*before.columns, removed, "event_count")
+
+
+RETRACT_USER_EVENTS_SQL = f"""
+WITH {sql.SILVER},
+retracted AS (SELECT user_id FROM silver GROUP BY user_id HAVING 20 * count(*) > (SELECT count(*) FROM silver))
+SELECT {sql.WINDOW_COLUMNS}, event_type, count(*) AS previous_count, count(retracted.user_id) AS removed_count,
+       nullif(count(*) - count(retracted.user_id), 0) AS event_count
+FROM silver LEFT JOIN retracted ON retracted.user_id = silver.user_id GROUP BY ALL
+"""
+
+
 def late_event_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the events that the watermark dropped, and return the counts as published and as corrected."""
     work = Workspace(spark, data_dir)
@@ -116,3 +181,9 @@ SELECT {sql.WINDOW_COLUMNS}, event_type, count(*) FILTER (NOT is_late) AS live_c
        count(*) FILTER (is_late) AS recovered_count, count(*) AS event_count
 FROM (FROM live UNION ALL FROM recovered) GROUP BY ALL
 """
+
+
+def _logged_snapshots(work: Workspace) -> Table:
+    log = snapshot_table(work.path("snapshots"))
+    work.replay(lambda feed, run: start_snapshot_log(feed, log, run))
+    return log

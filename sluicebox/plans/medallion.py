@@ -6,9 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.functions.clock import DAY
 from sluicebox.model import GOLD_SCHEMA, POSITION
 from sluicebox.operators.dedup import cleanse
-from sluicebox.operators.windows import current_counts, window_counts
+from sluicebox.operators.windows import window_counts
 from sluicebox.plans import sql
 from sluicebox.plans.workspace import BRONZE, TOPIC, Workspace
 from sluicebox.sources.layers import Lakehouse
@@ -16,6 +17,7 @@ from sluicebox.sources.recording import Recording
 from sluicebox.sources.topic import FolderTopic
 from sluicebox.streaming.medallion import catch_up, start_live
 from sluicebox.streaming.runner import running
+from sluicebox.streaming.silver import Guard
 
 _LOG = logging.getLogger(__name__)
 
@@ -63,13 +65,32 @@ def medallion_live(spark: SparkSession, data_dir: str) -> DataFrame:
         for layer in layers[1:]:
             layer.processAllAvailable()
             _show_dashboard(spark, lake)
-    return current_counts(lake.gold_changes.read(spark))
+    return lake.gold.read(spark).select(GOLD_SCHEMA.names)
 
 
 MEDALLION_LIVE_SQL = MEDALLION_END_TO_END_SQL
 
 
+def medallion_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the chain day by day with a guarded watermark and bounded state, restarting it each day; return gold."""
+    work = Workspace(spark, data_dir)
+    lake, days = Lakehouse(work.path("lake")), work.recorded_messages(TOPIC, DAY)
+    lake.gold.create(spark)
+    for day in days.batch_numbers:
+        days.release(day)
+        catch_up(spark, FolderTopic(days.feed.path), lake, guard=Guard(lake.aside, forget_ids=True))
+    return lake.gold.read(spark).select(GOLD_SCHEMA.names)
+
+
+_UNUSABLE = f"CASE WHEN NOT {sql.IS_VALID} OR {sql.IS_FUTURE} THEN 'unusable' END"
+
+MEDALLION_BOUNDED_SQL = f"""
+WITH RECURSIVE {sql.PARSED_TOPIC}, {sql.guarded("day", _UNUSABLE)}, {sql.EMITTED},
+stored AS (FROM emitted QUALIFY row_number() OVER (PARTITION BY event_id, event_date ORDER BY batch_no) = 1)
+SELECT {sql.WINDOW_COLUMNS}, event_type, count(*) AS event_count FROM stored GROUP BY ALL
+"""
+
+
 def _show_dashboard(spark: SparkSession, lake: Lakehouse) -> None:
-    view = current_counts(lake.gold_changes.read(spark))
-    rows, events = view.agg(F.count("*"), F.zeroifnull(F.sum("event_count"))).first()
+    rows, events = lake.gold.snapshot(spark).agg(F.count("*"), F.zeroifnull(F.sum("event_count"))).first()
     _LOG.info("the dashboard shows %d events in %d rows", events, rows)

@@ -1,15 +1,26 @@
 """Plans that build, extend and repair the cleansed layer."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
+from sluicebox.functions.clock import DAY
 from sluicebox.maintenance.silver import backfill, redate, widen
-from sluicebox.model import ARRIVAL_ORDER, WATERMARK_DELAY, schema_of
+from sluicebox.model import (
+    ARRIVAL_ORDER,
+    EVENT_SCHEMA,
+    MESSAGE_SCHEMA,
+    POSITION,
+    SILVER_SCHEMA,
+    WATERMARK_DELAY,
+    schema_of,
+)
+from sluicebox.operators.quality import message_rules
 from sluicebox.plans import sql
 from sluicebox.plans.workspace import BRONZE, TOPIC, Workspace
-from sluicebox.sources.layers import silver_table
+from sluicebox.sources.layers import aside_table, silver_table
 from sluicebox.streaming.runner import finish
-from sluicebox.streaming.silver import start_cleanse, start_merge, start_single_hop
+from sluicebox.streaming.silver import Guard, start_cleanse, start_merge, start_single_hop
 
 
 def silver_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +92,46 @@ def single_hop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 SINGLE_HOP_INGEST_SQL = f"WITH {sql.PARSED_TOPIC} SELECT {sql.SILVER_COLUMNS} FROM parsed {sql.FIRST_MESSAGE}"
 
 
+def single_hop_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the single hop day by day, setting future and late messages aside; return the table."""
+    work = Workspace(spark, data_dir)
+    events, guard = silver_table(work.path("events")), Guard(aside_table(work.path("aside")))
+    work.replay_messages(TOPIC, DAY, lambda messages, run: start_single_hop(messages, events, run, guard))
+    return events.read(spark)
+
+
+SINGLE_HOP_LIVE_SQL = f"""
+WITH {sql.PARSED_TOPIC}, {sql.guarded("day", f"CASE WHEN {sql.IS_FUTURE} THEN 'future' END")}
+SELECT {sql.SILVER_COLUMNS} FROM watermarked WHERE NOT is_late {sql.FIRST_ARRIVAL}
+"""
+
+
+def silver_guarded_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run silver week by week with a clock guard and business rules; return each bronze row with what became of it."""
+    work = Workspace(spark, data_dir)
+    with_position = schema_of(SILVER_SCHEMA, StructType([MESSAGE_SCHEMA[name] for name in POSITION]))
+    silver = silver_table(work.path("silver"), schema=with_position)
+    guard = Guard(aside_table(work.path("aside")), rules=message_rules())
+    work.replay_messages(BRONZE, 7 * DAY, lambda messages, run: start_cleanse(messages, silver, run, guard))
+    columns = [*POSITION, *EVENT_SCHEMA.names, "status"]
+    stored = silver.read(spark).withColumn("status", F.lit("stored"))
+    return stored.select(columns).union(guard.aside.read(spark).select(columns))
+
+
+_FAULT = f"""
+    CASE WHEN NOT {sql.IS_VALID} THEN 'invalid' WHEN {sql.IS_FUTURE} THEN 'future' WHEN event_id = '' THEN 'empty_id'
+         WHEN event_type NOT IN ('click', 'view', 'purchase') THEN 'unknown_type' END"""
+
+SILVER_GUARDED_ROUTING_SQL = f"""
+WITH {sql.PARSED_BRONZE}, {sql.guarded("week", _FAULT)},
+stored AS (SELECT arrival_id FROM watermarked WHERE NOT is_late {sql.FIRST_ARRIVAL})
+SELECT topic, partition, "offset", user_id, event_type, timestamp, event_id,
+       CASE WHEN fault IS NOT NULL THEN fault WHEN timestamp <= watermark THEN 'late'
+            WHEN arrival_id IN (FROM stored) THEN 'stored' ELSE 'duplicate' END AS status
+FROM arrivals JOIN watermarks USING (batch_no)
+"""
+
+
 def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into a copy of silver with the new fields `device` and `amount`; return the table."""
     work = Workspace(spark, data_dir)

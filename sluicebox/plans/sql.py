@@ -27,7 +27,8 @@ ARRIVALS = f"""
 arrivals AS (SELECT *, timestamp::DATE AS event_date FROM (SELECT {_IN_UTC} FROM event_batches)),
 valid_arrivals AS (SELECT * FROM arrivals WHERE {IS_VALID})"""
 
-WATERMARKED = f"""{ARRIVALS},
+# Reads `valid_arrivals`, and the batches of `arrivals`.
+_WATERMARKS = """
 watermarks AS (
     SELECT batch_no,
            (SELECT max(timestamp) FROM valid_arrivals WHERE batch_no < batches.batch_no)
@@ -39,13 +40,15 @@ watermarked AS (
     FROM valid_arrivals JOIN watermarks USING (batch_no)
 )"""
 
+WATERMARKED = f"{ARRIVALS}, {_WATERMARKS}"
+
 FINAL_WATERMARK = "(SELECT max(timestamp) - INTERVAL 10 MINUTE FROM valid_arrivals)"
 
 FIRST_ARRIVAL = "QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY batch_no, arrival_id) = 1"
 FIRST_MESSAGE = 'QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY sent_at, topic, partition, "offset") = 1'
 
 # Defines `emitted`, the rows that pass when ids are forgotten behind the watermark. Needs WITH RECURSIVE.
-FORGETFUL_DEDUP = f"""{WATERMARKED},
+EMITTED = f"""
 timely AS (FROM watermarked WHERE NOT is_late),
 emitted AS (
     (FROM timely {FIRST_ARRIVAL})
@@ -55,6 +58,8 @@ emitted AS (
      QUALIFY row_number() OVER (PARTITION BY timely.event_id ORDER BY timely.batch_no, timely.arrival_id) = 1)
 )"""
 
+FORGETFUL_DEDUP = f"{WATERMARKED}, {EMITTED}"
+
 # Reads `messages`, and defines `documents`, `parsed` and `cleansed`.
 _PARSING = rf"""
 documents AS (
@@ -90,3 +95,16 @@ cleansed AS (SELECT * FROM parsed WHERE {IS_VALID} {FIRST_MESSAGE})"""
 
 PARSED_TOPIC = f"{TOPIC}, messages AS (FROM topic), {_PARSING}"
 PARSED_BRONZE = f"{BRONZE}, messages AS (FROM bronze), {_PARSING}"
+
+IS_FUTURE = "timestamp > sent_at + INTERVAL 10 MINUTE"
+
+
+def guarded(period: str, fault: str) -> str:
+    """After `parsed`: `arrivals`, batched by the period of sending, and `watermarked`, those without a `fault`."""
+    return f"""
+arrivals AS (
+    SELECT *, date_trunc('{period}', sent_at) AS batch_no, {fault} AS fault,
+           row_number() OVER (ORDER BY sent_at, topic, partition, "offset") AS arrival_id
+    FROM parsed
+),
+valid_arrivals AS (FROM arrivals WHERE fault IS NULL), {_WATERMARKS}"""

@@ -8,8 +8,9 @@ from sluicebox.model import ARRIVAL_SCHEMA, EVENT_SCHEMA, GOLD_SCHEMA, WATERMARK
 from sluicebox.plans import sql
 from sluicebox.plans.workspace import SILVER, Workspace
 from sluicebox.sources.layers import gold_table
+from sluicebox.sources.table import BatchId
 from sluicebox.streaming import users
-from sluicebox.streaming.dedup import start_bounded_dedup, start_dedup
+from sluicebox.streaming.dedup import Sifted, start_bounded_dedup, start_dedup
 from sluicebox.streaming.gold import start_closed_counts, start_counts
 from sluicebox.streaming.progress import REPORT_SCHEMA, start_batch_report
 from sluicebox.streaming.quarantine import HELD_SCHEMA, LATE_SCHEMA, start_clock_guard, start_late_split
@@ -28,7 +29,8 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event id once, with the first batch that brought a valid row for it."""
     work = Workspace(spark, data_dir)
     emitted = work.table("emitted", _EMITTED_SCHEMA)
-    work.replay_valid(lambda events, run: start_dedup(events, emitted, run))
+    emitted.create(spark)
+    work.replay_valid(lambda events, run: start_dedup(events, emitted.append_once, run))
     return emitted.read(spark)
 
 
@@ -43,7 +45,11 @@ def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     emitted = work.table("emitted", _EMITTED_SCHEMA)
     emitted.create(spark)
-    work.replay_valid(lambda events, run: start_bounded_dedup(events, emitted.append_once, run))
+
+    def write(sifted: Sifted, batch: BatchId) -> None:
+        emitted.append_once(sifted.firsts, batch)
+
+    work.replay_valid(lambda events, run: start_bounded_dedup(events, write, run))
     return emitted.read(spark)
 
 

@@ -1,11 +1,13 @@
 """The recorded tables that plans read, and the scratch area in which they run jobs."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluicebox.functions.clock import period_number, shift
 from sluicebox.maintenance.reports import Report
 from sluicebox.model import ARRIVAL_SCHEMA, EVENT_SCHEMA, GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
 from sluicebox.operators.quality import is_valid
@@ -19,6 +21,9 @@ from sluicebox.streaming.runner import Job, Run, replay
 # Bytes of input per state partition: the least that is worth a core, and the most that one should take.
 _SMALL_PARTITION, _LARGE_PARTITION = 1 << 20, 128 << 20
 
+# The epoch fell on a Thursday.
+_SINCE_MONDAY = timedelta(days=3)
+
 
 @dataclass(frozen=True)
 class Input:
@@ -94,6 +99,15 @@ class Workspace:
         """Run a job on the recorded arrivals, one `batch_no` per micro-batch, with a restart on the way."""
         replay(self.recorded_batches(), job, self.run(ARRIVALS))
 
+    def recorded_messages(self, source: Input, period: timedelta) -> Recording:
+        """Recorded messages, cut by the UTC day, or the week from Monday, in which they were sent."""
+        number = period_number(shift("timestamp", _SINCE_MONDAY), period)
+        return Recording(self.read(source), self.path("recording"), number)
+
+    def replay_messages(self, source: Input, period: timedelta, job: Job) -> None:
+        """`replay` for a job on `recorded_messages`."""
+        replay(self.recorded_messages(source, period), job, self.run(source))
+
     def replay_valid(self, job: Job) -> None:
         """`replay` for a job that takes only the arrivals with all required fields."""
         self.replay(lambda arrivals, run: job(arrivals.where(is_valid()), run))

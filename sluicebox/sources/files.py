@@ -69,6 +69,9 @@ class Location:
         if destination.exists() or not self._system.rename(self._handle, destination._handle):
             raise OSError(f"cannot move {self.path} to {destination.path}")
 
+    def modified(self) -> int:
+        return self._system.getFileStatus(self._handle).getModificationTime()
+
     def set_modified(self, epoch_millis: int) -> None:
         self._system.setTimes(self._handle, epoch_millis, -1)
 

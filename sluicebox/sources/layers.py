@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StructType
 
 from sluicebox.functions.clock import utc_date
-from sluicebox.model import GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA, schema_of
+from sluicebox.model import ASIDE_SCHEMA, GOLD_SCHEMA, MESSAGE_SCHEMA, POSITION, SILVER_SCHEMA, schema_of
 from sluicebox.sources.table import Table, open_table
 
 GOLD_PARTITION = "window_date"
@@ -23,8 +23,13 @@ def silver_table(path: str, format: str = "parquet", schema: StructType = SILVER
 
 
 def payload_schema(silver: Table) -> StructType:
-    """The payload fields that a silver table stores."""
-    return StructType([field for field in silver.schema if field.name != "event_date"])
+    """The payload fields that a silver table stores. It may also declare the position of each event's message."""
+    return StructType([field for field in silver.schema if field.name not in ("event_date", *POSITION)])
+
+
+def aside_table(path: str, format: str = "parquet") -> Table:
+    """The messages that a guarded silver job kept out."""
+    return open_table(path, ASIDE_SCHEMA, format=format)
 
 
 def gold_table(path: str, format: str = "parquet", schema: StructType = GOLD_SCHEMA) -> Table:
@@ -62,9 +67,8 @@ class Lakehouse:
         return gold_table(f"{self.root}/gold", self.format)
 
     @property
-    def gold_changes(self) -> Table:
-        """Every count that gold has held. It is only appended to, so it can be read at any moment."""
-        return count_log_table(f"{self.root}/gold_changes", self.format)
+    def aside(self) -> Table:
+        return aside_table(f"{self.root}/aside", self.format)
 
     @property
     def checkpoints(self) -> str:

@@ -1,18 +1,21 @@
 """Tables addressed by path, readable as a snapshot or as a stream."""
 
 import secrets
+import time
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from sluicebox.model import schema_of
-from sluicebox.session import cached, scoped_settings
+from sluicebox.session import cached, materialize, scoped_settings
 from sluicebox.sources.files import Location
 
 BATCH_COLUMN = "batch_id"
@@ -86,6 +89,21 @@ class Table:
         """The rows stored at this moment. A missing or unreadable table is an error."""
         return self._load(spark, [self.path])
 
+    def snapshot(self, spark: SparkSession, patience: timedelta = timedelta(minutes=5)) -> DataFrame:
+        """A consistent copy of a small table whose partitions a running job keeps replacing."""
+        location, deadline = Location(spark, self.path), time.monotonic() + patience.total_seconds()
+        while time.monotonic() < deadline:
+            # A replacement swaps the partition's folder, which changes the modification time of the table's.
+            modified = location.modified()
+            try:
+                copy = materialize(self.read(spark))
+                if location.modified() == modified:
+                    return copy
+            except (Py4JJavaError, PySparkException):
+                if location.modified() == modified:
+                    raise
+        raise TimeoutError(f"{self.path} was never at rest for long enough to be read")
+
     def read_partitions(self, spark: SparkSession, values: Collection[str | None]) -> DataFrame:
         """At least the rows with these values, as text, of the first partition column. No other folder is listed."""
         location = self._checked_location(spark, strictly=True)

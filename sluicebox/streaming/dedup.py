@@ -1,67 +1,119 @@
 """Removing repeated events from a stream, for good or within a horizon."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicebox.functions.clock import shift
+from sluicebox.functions.clock import micros, shift
 from sluicebox.model import ARRIVAL_ORDER, EVENT_KEY, WATERMARK_DELAY
-from sluicebox.operators.dedup import first_arrivals, first_per_key
+from sluicebox.operators.dedup import RANKS_WITHIN_BATCHES, first_arrivals, first_per_key
 from sluicebox.operators.joins import unmatched
 from sluicebox.operators.lateness import is_behind
 from sluicebox.session import cached
 from sluicebox.sources.table import BatchId, Table
-from sluicebox.streaming.runner import BatchWriter, Run, start_append, start_batches
-from sluicebox.streaming.watermarks import CLOCK, drop_late, track_watermark
+from sluicebox.streaming.notes import Notes
+from sluicebox.streaming.runner import BatchWriter, Run, start_batches
+from sluicebox.streaming.watermarks import running_watermark, track_watermark
 
+STATUS = "status"
 
-def new_ids(events: DataFrame, order: Sequence[str], delay: timedelta | None = None) -> DataFrame:
-    """An update-mode stream with the first row of each event id. Ids are never forgotten.
 
-    With a `delay`, late rows are dropped first and so claim no id.
+class Sifted(NamedTuple):
+    """One micro-batch under a watermark.
+
+    arrived: all its rows. `status` is null for those that claim their id, and otherwise says why they do not.
+    firsts: the first claim of each new id.
     """
-    timely = events if delay is None else drop_late(events, order, delay).drop(CLOCK)
-    return first_arrivals(timely, EVENT_KEY, order)
+
+    arrived: DataFrame
+    firsts: DataFrame
+    watermark: Column
+
+
+SiftedWriter = Callable[[Sifted, BatchId], None]
 
 
 def start_dedup(
-    events: DataFrame, table: Table, run: Run, order: Sequence[str] = ARRIVAL_ORDER
+    events: DataFrame, write: BatchWriter, run: Run, order: Sequence[str] = ARRIVAL_ORDER
+) -> StreamingQuery:
+    """Hand `write` each event id once, with the batch that first brings it. Nothing is late."""
+    return start_batches(first_arrivals(events, EVENT_KEY, order), write, run, settings=RANKS_WITHIN_BATCHES)
+
+
+def start_timely_dedup(
+    events: DataFrame,
+    write: SiftedWriter,
+    run: Run,
+    order: Sequence[str] = ARRIVAL_ORDER,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> StreamingQuery:
-    """Append each event id once, with the batch that first brings it."""
-    return start_append(new_ids(events, order), table, run, "update")
+    """Deduplicate for good the rows that are not late.
+
+    A row that already has a `status` claims no id and does not move the watermark.
+    """
+    judged = _with_lateness(events, running_watermark(events.sparkSession, delay, run))
+    firsts = first_arrivals(_claims(judged), EVENT_KEY, order)
+    tagged = judged.withColumn("_is_first", F.lit(False)).unionByName(firsts.withColumn("_is_first", F.lit(True)))
+
+    def write_batch(both: DataFrame, batch: BatchId) -> None:
+        with cached(both) as rows:
+            arrived, new = (rows.where(F.col("_is_first") == tag).drop("_is_first") for tag in (False, True))
+            write(Sifted(arrived, new, track_watermark(_claims(arrived), delay, run, batch).current), batch)
+
+    return start_batches(tagged, write_batch, run, settings=RANKS_WITHIN_BATCHES)
 
 
 def start_bounded_dedup(
     events: DataFrame,
-    write: BatchWriter,
+    write: SiftedWriter,
     run: Run,
     order: Sequence[str] = ARRIVAL_ORDER,
     delay: timedelta = WATERMARK_DELAY,
 ) -> StreamingQuery:
-    """Hand `write` the timely rows whose id is not remembered, and forget ids as the watermark moves on.
+    """Like `start_timely_dedup`, but forget an id once the watermark is `delay` past its first row.
 
-    An id is remembered until the watermark is `delay` past its first row, so memory follows the rate of
-    events instead of their total. `dropDuplicatesWithinWatermark` does much the same, but keeps an
-    arbitrary row of a batch, and forgets one batch late unless the stream falls idle.
+    Memory then follows the rate of events instead of their total. Each batch puts its new ids into a *slot* in the
+    checkpoint, and a slot is used again when all its ids have expired. `dropDuplicatesWithinWatermark` does much
+    the same, but forgets one batch late unless the stream falls idle.
     """
     memory_schema = events.select(*EVENT_KEY, "timestamp").schema
 
-    def memory_after(number: int) -> Table:
-        # Two tables by turns, so that a retried batch still finds what the batch before it left.
-        return Table(f"{run.checkpoint}/remembered/{number % 2}", memory_schema)
-
-    def write_new(arrived: DataFrame, batch: BatchId) -> None:
-        with cached(arrived) as rows:
-            marks = track_watermark(rows, delay, run, batch)
-            remembered = rows.select(memory_schema.names).limit(0)
-            if batch.number:
-                remembered = memory_after(batch.number - 1).read(rows.sparkSession)
-            firsts = first_per_key(rows.where(~is_behind(marks.current)), EVENT_KEY, order)
-            with cached(unmatched(firsts, remembered, EVENT_KEY)) as fresh:
-                write(fresh, batch)
-                known = remembered.unionByName(fresh.select(memory_schema.names))
-                memory_after(batch.number).overwrite(known.where(~is_behind(shift(marks.following, -delay))))
-
-    return start_batches(events, write_new, run)
+    def slot(number: int | str) -> Table:
+        return Table(f"{run.checkpoint}/remembered/{number}", memory_schema)
+
+    def write_batch(micro_batch: DataFrame, batch: BatchId) -> None:
+        spark = micro_batch.sparkSession
+        notes = Notes(spark, run, "slots")
+        newest_in_slot = notes.before(batch.number) or {}
+        with cached(micro_batch) as rows:
+            marks = track_watermark(_claims(rows), delay, run, batch)
+            arrived = _with_lateness(rows, marks.current)
+            firsts = first_per_key(_claims(arrived), EVENT_KEY, order)
+            if newest_in_slot:
+                remembered = spark.read.schema(memory_schema).parquet(*(slot(used).path for used in newest_in_slot))
+                unexpired = remembered.where(~is_behind(shift(marks.current, -delay)))
+                firsts = unmatched(firsts, unexpired, EVENT_KEY, nulls_match=True)
+            free = next(name for name in map(str, count()) if name not in newest_in_slot)
+            with cached(firsts) as new:
+                write(Sifted(arrived, new, marks.current), batch)
+                slot(free).overwrite(new)
+
+        newest = marks.newest_micros or 0
+        live = {used: time for used, time in newest_in_slot.items() if time > newest - 2 * micros(delay)}
+        notes.write(batch.number, {**live, free: newest})
+
+    return start_batches(events, write_batch, run)
+
+
+def _with_lateness(events: DataFrame, watermark: Column) -> DataFrame:
+    earlier = F.col(STATUS) if STATUS in events.columns else F.lit(None)
+    return events.withColumn(STATUS, F.coalesce(earlier, F.when(is_behind(watermark), "late")))
+
+
+def _claims(events: DataFrame) -> DataFrame:
+    return events.where(F.col(STATUS).isNull()) if STATUS in events.columns else events

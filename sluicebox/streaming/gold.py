@@ -7,19 +7,19 @@ one, closed windows leave the state and later rows for them are dropped.
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
-from sluicebox.model import GOLD_KEY, GOLD_SCHEMA, WATERMARK_DELAY, WINDOW, schema_of
-from sluicebox.operators.quality import is_valid
+from sluicebox.model import CLOCK_TOLERANCE, GOLD_KEY, GOLD_SCHEMA, WATERMARK_DELAY, WINDOW, schema_of
+from sluicebox.operators.quality import is_ahead, is_valid
 from sluicebox.operators.windows import window_counts
 from sluicebox.session import cached
 from sluicebox.sources.layers import with_gold_partition
 from sluicebox.sources.table import BatchId, Table, open_table
 from sluicebox.streaming.runner import Run, start_append, start_batches
-from sluicebox.streaming.upserts import start_upsert
+from sluicebox.streaming.upserts import start_totals, start_upsert
 from sluicebox.streaming.watermarks import clock_window, from_clock, watermarked
 
 
@@ -28,6 +28,18 @@ def snapshot_table(path: str, format: str = "parquet") -> Table:
     return open_table(path, schema_of(schema_of(batch_no=IntegerType()), GOLD_SCHEMA), ["batch_no"], format)
 
 
+def counts_as_of(spark: SparkSession, log: Table, batch_no: int) -> DataFrame:
+    """The last snapshot of a `snapshot_table` up to this batch, if there is one. No other is read."""
+    last = sorted(number for number in map(int, log.partition_values(spark)) if number <= batch_no)[-1:]
+    return log.read_partitions(spark, list(map(str, last))).where(F.col("batch_no").isin(last))
+
+
+def split_off_future(events: DataFrame, tolerance: timedelta = CLOCK_TOLERANCE) -> tuple[DataFrame, DataFrame]:
+    """A table's believable events, and those dated after their file was written, which must not move a watermark."""
+    is_future = is_ahead(tolerance, "_metadata.file_modification_time")
+    return events.where(~is_future), events.where(is_future)
+
+
 def watermarked_counts(events: DataFrame, length: timedelta, delay: timedelta, **extras: Column) -> DataFrame:
     """`window_counts` on a stream whose windows close when the watermark reaches their end."""
     aggregates = [F.count("*").alias("event_count"), *[column.alias(name) for name, column in extras.items()]]
@@ -57,6 +69,15 @@ def start_counts(
     return start_upsert(with_gold_partition(counts), gold, GOLD_KEY, replace(run, idle_batches=False))
 
 
+def start_stateless_counts(events: DataFrame, gold: Table, run: Run, length: timedelta = WINDOW) -> StreamingQuery:
+    """`start_counts` without state or a watermark: each batch's counts are added to the stored ones."""
+
+    def increments(rows: DataFrame) -> DataFrame:
+        return with_gold_partition(window_counts(rows, length))
+
+    return start_totals(events.select("timestamp", "event_type"), increments, gold, ["event_count"], run)
+
+
 def start_closed_counts(
     events: DataFrame, table: Table, run: Run, length: timedelta = WINDOW, delay: timedelta = WATERMARK_DELAY
 ) -> StreamingQuery:

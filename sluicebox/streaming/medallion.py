@@ -1,4 +1,7 @@
-"""The three layers as one chain. They are linked only by tables, and each has a checkpoint of its own."""
+"""The three layers as one chain. They are linked only by tables, and each has a checkpoint of its own.
+
+With a `Guard` that forgets ids, no layer's state grows, and the chain can run indefinitely.
+"""
 
 from collections.abc import Iterator
 from datetime import timedelta
@@ -9,38 +12,45 @@ from pyspark.sql.streaming import StreamingQuery
 from sluicebox.sources.layers import Lakehouse
 from sluicebox.sources.topic import Topic
 from sluicebox.streaming.bronze import start_ingest
-from sluicebox.streaming.gold import start_change_log, start_counts
+from sluicebox.streaming.gold import start_counts, start_stateless_counts
 from sluicebox.streaming.runner import Run, running, supervise
-from sluicebox.streaming.silver import start_cleanse
+from sluicebox.streaming.silver import Guard, start_cleanse
 
 
-def catch_up(spark: SparkSession, topic: Topic, lake: Lakehouse, state_partitions: int | None = None) -> None:
+def catch_up(
+    spark: SparkSession, topic: Topic, lake: Lakehouse, state_partitions: int | None = None, guard: Guard | None = None
+) -> None:
     """Bring bronze, silver and gold up to date, one after the other. A layer's failure is raised."""
-    run = Run(lake.checkpoints, state_partitions=state_partitions)
-    for query in _start_up_to_silver(spark, topic, lake, run):
+    for query in _start_layers(spark, topic, lake, Run(lake.checkpoints, state_partitions=state_partitions), guard):
         supervise(query)
-    supervise(start_counts(lake.silver.stream(spark), lake.gold, run.below("gold")))
 
 
 def start_live(
-    spark: SparkSession, topic: Topic, lake: Lakehouse, poll: timedelta, state_partitions: int | None = None
+    spark: SparkSession,
+    topic: Topic,
+    lake: Lakehouse,
+    poll: timedelta,
+    state_partitions: int | None = None,
+    guard: Guard | None = None,
 ) -> list[StreamingQuery]:
     """Start bronze, silver and gold side by side, and return their queries in that order.
 
-    Gold goes to `lake.gold_changes`, where a dashboard cannot run into a file that is being replaced.
+    Gold holds one current row per window and type all the while. A dashboard reads it with `Table.snapshot`.
     """
-    run = Run(lake.checkpoints, poll, state_partitions)
     queries = []
     try:
-        for query in _start_up_to_silver(spark, topic, lake, run):
+        for query in _start_layers(spark, topic, lake, Run(lake.checkpoints, poll, state_partitions), guard):
             queries.append(query)
-        queries.append(start_change_log(lake.silver.stream(spark), lake.gold_changes, run.below("gold_changes")))
     except BaseException:
         with running(*queries):
             raise
     return queries
 
 
-def _start_up_to_silver(spark: SparkSession, topic: Topic, lake: Lakehouse, run: Run) -> Iterator[StreamingQuery]:
+def _start_layers(
+    spark: SparkSession, topic: Topic, lake: Lakehouse, run: Run, guard: Guard | None
+) -> Iterator[StreamingQuery]:
     yield start_ingest(topic.stream(spark), lake.bronze, run.below("bronze"))
-    yield start_cleanse(lake.bronze.stream(spark), lake.silver, run.below("silver"))
+    yield start_cleanse(lake.bronze.stream(spark), lake.silver, run.below("silver"), guard)
+    start_gold = start_counts if guard is None else start_stateless_counts
+    yield start_gold(lake.silver.stream(spark), lake.gold, run.below("gold"))

@@ -1,7 +1,6 @@
 """Accounts of what each micro-batch did: a line in the log, and a durable table."""
 
 import logging
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,11 +11,9 @@ from pyspark.sql.types import IntegerType, LongType, TimestampType
 
 from sluicebox.model import ARRIVAL_ORDER, WATERMARK_DELAY, schema_of
 from sluicebox.operators.quality import is_valid
-from sluicebox.session import cached
 from sluicebox.sources.table import BatchId, Table
-from sluicebox.streaming.dedup import new_ids
-from sluicebox.streaming.runner import Run, start_batches
-from sluicebox.streaming.watermarks import to_clock, track_watermark
+from sluicebox.streaming.dedup import STATUS, Sifted, start_timely_dedup
+from sluicebox.streaming.runner import Run
 
 _LOG = logging.getLogger(__name__)
 
@@ -52,30 +49,22 @@ def start_batch_report(
 ) -> StreamingQuery:
     """Append one row per `batch_no`: how many of its rows were invalid, late, duplicate or emitted.
 
-    Spark's progress events have similar figures, but are lost in a crash. Here the input travels next to
-    the output of the very operator that silver uses, and the counts are stored once per batch.
+    Spark's progress events have similar figures, but are lost in a crash. These come from the very operator that
+    silver uses, and are stored once per batch.
     """
-    report.create(arrivals.sparkSession)
-    valid = arrivals.where(is_valid()).select(*ARRIVAL_ORDER, "event_id", "timestamp")
-    emitted = new_ids(valid, ARRIVAL_ORDER, delay).select("batch_no", F.lit(False).alias("is_input"))
-    valid_time = F.when(is_valid(), F.col("timestamp")).alias("timestamp")
-    received = arrivals.select("batch_no", F.lit(True).alias("is_input"), valid_time)
 
-    def write(tagged: DataFrame, batch: BatchId) -> None:
-        with cached(tagged) as rows:
-            watermark = track_watermark(rows, delay, run, batch).current
-            counts = rows.groupBy("batch_no").agg(
-                F.count_if("is_input").alias("input_rows"),
-                F.count("timestamp").alias("valid_rows"),
-                F.count_if(to_clock("timestamp") <= to_clock(watermark)).alias("late_rows"),
-                F.count_if(~F.col("is_input")).alias("emitted_rows"),
-            )
-            derived = {
-                "watermark": watermark,
-                "invalid_rows": F.col("input_rows") - F.col("valid_rows"),
-                "duplicate_rows": F.col("valid_rows") - F.col("late_rows") - F.col("emitted_rows"),
-            }
-            report.append_once(counts.withColumns(derived), batch)
+    def write(sifted: Sifted, batch: BatchId) -> None:
+        rows = sifted.arrived.unionByName(sifted.firsts.withColumn(STATUS, F.lit("emitted")))
+        invalid, late, emitted = (F.count_if(F.col(STATUS) == status) for status in ("invalid", "late", "emitted"))
+        counts = rows.groupBy("batch_no").agg(
+            (F.count("*") - emitted).alias("input_rows"),
+            invalid.alias("invalid_rows"),
+            late.alias("late_rows"),
+            (F.count_if(F.col(STATUS).isNull()) - emitted).alias("duplicate_rows"),
+            emitted.alias("emitted_rows"),
+        )
+        report.append_once(counts.withColumn("watermark", sifted.watermark), batch)
 
-    both = received.unionByName(emitted, allowMissingColumns=True)
-    return start_batches(both, write, replace(run, idle_batches=False), "update")
+    report.create(arrivals.sparkSession)
+    judged = arrivals.select(*ARRIVAL_ORDER, "event_id", "timestamp", F.when(~is_valid(), "invalid").alias(STATUS))
+    return start_timely_dedup(judged, write, run, ARRIVAL_ORDER, delay)

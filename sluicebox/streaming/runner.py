@@ -3,7 +3,7 @@
 import signal
 import threading
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -68,11 +68,18 @@ class Run:
         """The same settings for one of several jobs, with a checkpoint below this one."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def next_batch(self, spark: SparkSession) -> int:
+        """The number of the micro-batch with which a start would begin or resume."""
+        committed = Location(spark, f"{self.checkpoint}/commits").names()
+        return max((int(name) + 1 for name in committed if name.isdigit()), default=0)
+
 
 Job = Callable[[DataFrame, Run], StreamingQuery]
 
 
-def start_batches(stream: DataFrame, write: BatchWriter, run: Run, mode: str = "append") -> StreamingQuery:
+def start_batches(
+    stream: DataFrame, write: BatchWriter, run: Run, mode: str = "append", settings: Mapping[str, str] | None = None
+) -> StreamingQuery:
     """Hand each micro-batch to `write`, which must read all of it and be safe to call again for it."""
     spark = stream.sparkSession
     # A stateful query turns adaptive execution off and pins the shuffle width; the writer needs neither.
@@ -88,7 +95,8 @@ def start_batches(stream: DataFrame, write: BatchWriter, run: Run, mode: str = "
     trigger = {"availableNow": True} if run.poll is None else {"processingTime": interval(run.poll)}
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
     # A query copies the session's settings when it starts, so they need not outlast this call.
-    with _STARTING, scoped_settings(spark, _required_settings(run), _preferred_settings(spark, run)):
+    required = {**_required_settings(run), **(settings or {})}
+    with _STARTING, scoped_settings(spark, required, _preferred_settings(spark, run)):
         return writer.queryName(run.checkpoint).option("checkpointLocation", run.checkpoint).start()
 
 

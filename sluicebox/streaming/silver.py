@@ -5,37 +5,72 @@ The insert-only merge is a second guard: it makes retries and a lost checkpoint
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicebox.model import MESSAGE_ORDER, SILVER_KEY
-from sluicebox.operators.parsing import with_event_date
-from sluicebox.operators.quality import valid_events
+from sluicebox.model import CLOCK_TOLERANCE, MESSAGE_ORDER, REQUIRED_FIELDS, SILVER_KEY, WATERMARK_DELAY
+from sluicebox.operators.parsing import parse, with_event_date
+from sluicebox.operators.projection import with_computed_once
+from sluicebox.operators.quality import Rules, first_broken, is_ahead, is_valid, valid_events
 from sluicebox.sinks.merge import insert_if_absent
 from sluicebox.sources.layers import payload_schema
 from sluicebox.sources.table import BatchId, Table
-from sluicebox.streaming.dedup import new_ids, start_bounded_dedup
-from sluicebox.streaming.runner import Run, start_batches
+from sluicebox.streaming.dedup import STATUS, Sifted, start_bounded_dedup, start_dedup, start_timely_dedup
+from sluicebox.streaming.runner import Run
+
+
+@dataclass(frozen=True)
+class Guard:
+    """A watermark that fast clocks cannot move, and a table for the messages that are kept out.
+
+    aside: an `aside_table`. Its `status` is the first that fits of invalid, future, a rule's name, late and duplicate.
+    tolerance: how far an event may lie after the time at which its message was sent.
+    rules: further conditions, by the status of the messages that break them. Those do not move the watermark.
+    forget_ids: bound the state by forgetting ids behind the watermark. An id that then returns is stored again only
+        if it has another date.
+
+    Every message ends up in silver or aside, unless only the merge finds that silver holds its id and date already.
+    """
+
+    aside: Table
+    delay: timedelta = WATERMARK_DELAY
+    tolerance: timedelta = CLOCK_TOLERANCE
+    rules: Rules = field(default_factory=dict)
+    forget_ids: bool = False
 
 
 def start_cleanse(
-    messages: DataFrame, silver: Table, run: Run, delay: timedelta | None = None, forget_ids: bool = False
+    messages: DataFrame, silver: Table, run: Run, guard: Guard | None = None, required: Sequence[str] = REQUIRED_FIELDS
 ) -> StreamingQuery:
     """Parse and validate raw messages, and merge the first one of each event id into silver.
 
-    The fields to parse are those of the table. See `start_merge` for `delay` and `forget_ids`.
+    The fields to parse are those of the table. Without a guard nothing is late, and ids are never forgotten.
     """
-    events = valid_events(messages, payload_schema(silver))
-    return start_merge(events, silver, run, MESSAGE_ORDER, delay, forget_ids)
+    if guard is None:
+        return start_merge(valid_events(messages, payload_schema(silver), required), silver, run, MESSAGE_ORDER)
+
+    def write(sifted: Sifted, batch: BatchId) -> None:
+        _insert(sifted.firsts, silver)
+        others = sifted.arrived.exceptAll(sifted.firsts)
+        guard.aside.append_once(others.fillna({STATUS: "duplicate"}), batch)
+
+    for table in (silver, guard.aside):
+        table.create(messages.sparkSession)
+    is_believable = ~is_ahead(guard.tolerance, "sent_at").eqNullSafe(True)
+    status = first_broken({"invalid": is_valid(required), "future": is_believable, **guard.rules})
+    fields = payload_schema(silver)
+    events = parse(messages, fields).select(*MESSAGE_ORDER, "value", *fields.names, status.alias(STATUS))
+    start = start_bounded_dedup if guard.forget_ids else start_timely_dedup
+    return start(events if guard.forget_ids else _parsed_once(events), write, run, MESSAGE_ORDER, guard.delay)
 
 
-def start_single_hop(messages: DataFrame, table: Table, run: Run) -> StreamingQuery:
+def start_single_hop(messages: DataFrame, table: Table, run: Run, guard: Guard | None = None) -> StreamingQuery:
     """Go from raw messages to one row per event id without validation. All null ids count as one."""
-    events = valid_events(messages, payload_schema(table), required=())
-    return start_merge(events, table, run, MESSAGE_ORDER)
+    return start_cleanse(messages, table, run, guard, required=())
 
 
 def start_merge(
@@ -48,21 +83,27 @@ def start_merge(
 ) -> StreamingQuery:
     """Insert the first parsed row of each event id, by `order`, unless silver holds its key.
 
-    delay: drop rows that are late under this watermark delay. Take a backlog without a rate limit then,
-        as its files may not come in the order of event time.
-    forget_ids: keep the state bounded by forgetting ids behind the watermark. An id that then returns is
-        stored again only if it has another date.
+    With a `delay`, late rows are dropped, so the events' clocks must be trusted. See `Guard` for `forget_ids`.
     """
-
-    def write(rows: DataFrame, _batch: BatchId) -> None:
-        insert_if_absent(with_event_date(rows), silver, SILVER_KEY, nulls_match=True)
-
     if forget_ids and delay is None:
         raise ValueError("ids can only be forgotten behind a watermark; give a delay")
     silver.create(events.sparkSession)
-    fields = payload_schema(silver).names
-    events = events.select(*order, *fields)
-    if forget_ids:
-        return start_bounded_dedup(events, write, run, order, delay)
-    firsts = new_ids(events, order, delay).select(fields)
-    return start_batches(firsts, write, replace(run, idle_batches=False), "update")
+    events = events.select(*order, *payload_schema(silver).names)
+    if delay is None:
+        return start_dedup(events, lambda firsts, _batch: _insert(firsts, silver), run, order)
+    start = start_bounded_dedup if forget_ids else start_timely_dedup
+    return start(events, lambda sifted, _batch: _insert(sifted.firsts, silver), run, order, delay)
+
+
+def _insert(events: DataFrame, silver: Table) -> None:
+    insert_if_absent(with_event_date(events), silver, SILVER_KEY, nulls_match=True)
+
+
+def _parsed_once(events: DataFrame) -> DataFrame:
+    """A shuffle that two branches of a plan share, which costs far less than parsing in each.
+
+    The reading task is a salt that spreads any mass of copies. The branches can only share what is the same in
+    both, so nothing of either may be moved below the shuffle.
+    """
+    spread = events.repartition(*events.columns, F.spark_partition_id())
+    return with_computed_once(spread, {name: F.col(name) for name in events.columns})

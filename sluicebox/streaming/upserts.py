@@ -15,6 +15,7 @@ from sluicebox.session import cached
 from sluicebox.sinks.merge import replacing, stored_beside
 from sluicebox.sources.files import Location
 from sluicebox.sources.table import BatchId, Table
+from sluicebox.sources.versions import VersionedTable
 from sluicebox.streaming.runner import Run, start_batches
 
 
@@ -31,6 +32,19 @@ def start_upsert(changes: DataFrame, table: Table, keys: Sequence[str], run: Run
     return start_batches(changes.select(table.schema.names), write, run, "update")
 
 
+def start_versions(changes: DataFrame, table: VersionedTable, run: Run, fold_every: int) -> StreamingQuery:
+    """Append the rows that each batch changes, and every so many batches drop the outdated rows of its partitions."""
+    table.stored.create(changes.sparkSession)
+
+    def write(rows: DataFrame, batch: BatchId) -> None:
+        if (batch.number + 1) % fold_every:
+            table.stored.append(rows)
+        else:
+            _rewrite(rows, table.stored, lambda stored, changed: table.current(stored.unionByName(changed)), run, batch)
+
+    return start_batches(changes.select(table.stored.schema.names), write, run, "update")
+
+
 def start_totals(
     stream: DataFrame,
     increments: Callable[[DataFrame], DataFrame],

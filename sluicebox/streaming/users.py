@@ -1,7 +1,5 @@
 """Live views of each user's activity: sessions, profiles and converted clicks."""
 
-import math
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,15 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
 
 from sluicebox.analytics.journeys import CONVERSION_HORIZON, converted_clicks
-from sluicebox.functions.clock import DAY, interval, shift, utc_date
+from sluicebox.functions.clock import interval, period_number, period_start, utc_date
 from sluicebox.functions.predicates import has_user, is_type
-from sluicebox.model import ARRIVAL_ORDER, CLICK, EVENT_ORDER, PURCHASE, SILVER_SCHEMA, WATERMARK_DELAY, schema_of
+from sluicebox.model import CLICK, EVENT_ORDER, PURCHASE, SILVER_KEY, SILVER_SCHEMA, WATERMARK_DELAY, schema_of
+from sluicebox.operators.joins import narrowed_to, unmatched
+from sluicebox.operators.lateness import is_behind
+from sluicebox.operators.projection import with_computed_once
 from sluicebox.operators.pruning import Footprint
 from sluicebox.session import cached
+from sluicebox.sinks.merge import stored_within
 from sluicebox.sources.table import BatchId, Table, open_table
-from sluicebox.streaming.runner import Run, start_append, start_batches
-from sluicebox.streaming.upserts import start_upsert
-from sluicebox.streaming.watermarks import CLOCK, drop_late
+from sluicebox.sources.versions import VersionedTable
+from sluicebox.streaming.runner import Run, start_batches
+from sluicebox.streaming.upserts import start_versions
+from sluicebox.streaming.watermarks import CLOCK, running_watermark, track_watermark, watermarked
 
 SESSION_GAP = timedelta(minutes=10)
 PROFILE_BUCKETS = 16
@@ -45,39 +48,50 @@ CONVERSION_SCHEMA = schema_of(
 )
 
 
-def profile_table(path: str, format: str = "parquet") -> Table:
-    """User profiles in hash buckets, so that a batch rewrites only the buckets of its users."""
-    return open_table(path, schema_of(PROFILE_SCHEMA, bucket=IntegerType()), ["bucket"], format)
+def profile_table(path: str, format: str = "parquet") -> VersionedTable:
+    """User profiles in hash buckets. A user's current row is the one that has counted the most events."""
+    stored = open_table(path, schema_of(PROFILE_SCHEMA, bucket=IntegerType()), ["bucket"], format)
+    return VersionedTable(stored, ("user_id",), "event_count")
 
 
-def conversion_table(path: str, format: str = "parquet") -> Table:
-    """Converted clicks by the UTC date of the click."""
-    return open_table(path, schema_of(CONVERSION_SCHEMA, day=DateType()), ["day"], format)
+def conversion_table(path: str, format: str = "parquet") -> VersionedTable:
+    """Converted clicks by the UTC date of the click. A click gets another row if an earlier purchase turns up."""
+    stored = open_table(path, schema_of(CONVERSION_SCHEMA, day=DateType()), ["day"], format)
+    return VersionedTable(stored, SILVER_KEY, "purchase_time", versions_fall=True)
 
 
 def start_closed_sessions(
-    events: DataFrame,
-    sessions: Table,
-    run: Run,
-    gap: timedelta = SESSION_GAP,
-    delay: timedelta = WATERMARK_DELAY,
-    identity: Sequence[str] = ARRIVAL_ORDER,
+    events: DataFrame, sessions: Table, run: Run, gap: timedelta = SESSION_GAP, delay: timedelta = WATERMARK_DELAY
 ) -> StreamingQuery:
     """Append each session once the watermark is `gap` past its last event, and drop it from the state.
 
     Events without a user move the watermark but belong to no session.
     """
-    timely = drop_late(events, identity, delay).where(has_user())
+    sessions.create(events.sparkSession)
+    counts = has_user() & ~is_behind(running_watermark(events.sparkSession, delay, run))
+    # Computed once, the filter stays above Spark's watermark, which has to see all events.
+    timely = with_computed_once(watermarked(events, delay), {"_counts": counts}).where("_counts")
     closed = timely.groupBy("user_id", F.session_window(CLOCK, interval(gap))).agg(
         F.min("timestamp").alias("first_event"),
         F.max("timestamp").alias("last_event"),
         F.count("*").alias("event_count"),
     )
-    return start_append(closed, sessions, run)
 
+    def write(sessions_and_times: DataFrame, batch: BatchId) -> None:
+        with cached(sessions_and_times) as rows:
+            track_watermark(rows, delay, run, batch)
+            sessions.append_once(rows.where(has_user()), batch)
 
-def start_profiles(events: DataFrame, profiles: Table, run: Run, buckets: int = PROFILE_BUCKETS) -> StreamingQuery:
-    """Keep one row per user in a `profile_table`. `buckets` must stay the same for the table's life."""
+    return start_batches(closed.unionByName(events.select("timestamp"), allowMissingColumns=True), write, run)
+
+
+def start_profiles(
+    events: DataFrame, profiles: VersionedTable, run: Run, buckets: int = PROFILE_BUCKETS, fold_every: int = 100
+) -> StreamingQuery:
+    """Keep a `profile_table` current. `buckets` must stay the same for the table's life.
+
+    A batch writes only its own users. Their outdated rows are removed once in `fold_every` batches.
+    """
     current = (
         events.where(has_user())
         .groupBy("user_id")
@@ -90,35 +104,32 @@ def start_profiles(events: DataFrame, profiles: Table, run: Run, buckets: int =
         )
         .withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
     )
-    return start_upsert(current, profiles, ["user_id"], run)
+    return start_versions(current, profiles, run, fold_every)
 
 
 def start_click_conversions(
-    events: DataFrame, conversions: Table, run: Run, horizon: timedelta = CONVERSION_HORIZON
+    events: DataFrame, conversions: VersionedTable, run: Run, horizon: timedelta = CONVERSION_HORIZON
 ) -> StreamingQuery:
     """Keep a `conversion_table` current, in whatever order clicks and purchases arrive.
 
     A join of two streams would pair every click of a busy user with every purchase near it. Instead both
-    are kept by day in the checkpoint, and the days that a batch can affect are matched anew.
+    are kept by day in the checkpoint, and only a batch's users are matched anew, around the times of its events.
     """
-    spark = events.sparkSession
     history = Table(f"{run.checkpoint}/history", schema_of(SILVER_SCHEMA, day=DateType()), ("day",))
-    history.create(spark)
-    conversions.create(spark)
+    for table in (history, conversions.stored):
+        table.create(events.sparkSession)
+    # A click and its purchase lie in the same slot or in neighbouring ones.
+    slot, place = period_number("timestamp", horizon), ["user_id", "slot"]
 
     def write(rows: DataFrame, batch: BatchId) -> None:
         history.append_once(rows, batch)
-        reached = rows.select(utc_date(shift("timestamp", -horizon)).alias("earliest"), "day").distinct()
-        with cached(reached) as spans:
-            affected, needed = _days_of(spans, days_ahead=0), _days_of(spans, math.ceil(horizon / DAY))
-            converted = converted_clicks(needed.restrict(history.read(rows.sparkSession)), horizon)
-            conversions.replace_partitions(affected.restrict(converted.withColumn("day", utc_date("click_time"))))
+        with cached(rows.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()) as near:
+            first, last = (utc_date(period_start(F.col("slot") + step, horizon)) for step in (0, 1))
+            days = Footprint.of(near.select(F.explode(F.sequence(first, last)).alias("day")), "day")
+            earlier = narrowed_to(stored_within(days, history).withColumn("slot", slot), near, place, days.row_count)
+            converted = converted_clicks(earlier.join(near, place, "left_semi"), horizon)
+            new = unmatched(converted, stored_within(days, conversions.stored), [*SILVER_KEY, "purchase_time"])
+            conversions.stored.append(new.withColumn("day", utc_date("click_time")))
 
     relevant = events.where(has_user() & (is_type(CLICK) | is_type(PURCHASE)))
     return start_batches(relevant.withColumn("day", utc_date("timestamp")), write, run)
-
-
-def _days_of(spans: DataFrame, days_ahead: int) -> Footprint:
-    """The days from each span's `earliest` to some days after its `day`."""
-    days = F.sequence("earliest", F.date_add("day", days_ahead))
-    return Footprint.of(spans.select(F.explode(days).alias("day")), "day")

@@ -1,23 +1,24 @@
 """Watermarks.
 
 A batch's watermark is the greatest event time in all earlier batches, less a delay; a row at or before it is
-late. Stateful operators use Spark's own watermark, which is exact to the millisecond. Spark does not show
-that to a query, so the jobs that must keep or count late rows follow it with `track_watermark`.
+late. Spark's own watermark closes windows, but is cut to the millisecond and hidden from a query. So whether a row
+is late is decided by a copy that is exact to the microsecond, which `track_watermark` keeps in the checkpoint.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.clock import interval, micros, shift
 from sluicebox.sources.files import Location
 from sluicebox.sources.table import BatchId
+from sluicebox.streaming.notes import Notes
 from sluicebox.streaming.runner import Run
 
 CLOCK = "_clock"
+_NEWEST = "newest_event"
 
 # Spark's watermark starts at the epoch, and would drop first rows from clients whose clock is unset. So it
 # runs on a copy of the event time that is 2,000 years ahead: progress reports show 4025 for 2025.
@@ -29,16 +30,12 @@ class Watermarks(NamedTuple):
 
     current: Column
     following: Column
+    newest_micros: int | None
 
 
 def watermarked(events: DataFrame, delay: timedelta) -> DataFrame:
     """Add the column `CLOCK` and put Spark's watermark on it."""
-    return events.withColumn(CLOCK, to_clock("timestamp")).withWatermark(CLOCK, interval(delay))
-
-
-def to_clock(instant: Column | str) -> Column:
-    """An event time as Spark's watermark sees it."""
-    return shift(F.timestamp_millis(F.unix_millis(instant)), _CLOCK_LEAD)
+    return events.withColumn(CLOCK, shift("timestamp", _CLOCK_LEAD)).withWatermark(CLOCK, interval(delay))
 
 
 def from_clock(instant: Column | str) -> Column:
@@ -51,30 +48,32 @@ def clock_window(length: timedelta) -> Column:
     return F.window(CLOCK, interval(length), interval(length), interval(_CLOCK_LEAD % length))
 
 
-def drop_late(events: DataFrame, identity: Sequence[str], delay: timedelta) -> DataFrame:
-    """The `watermarked` stream without its late rows. `identity` must tell different rows apart.
-
-    Only a stateful operator drops late rows, and this is the cheapest: it forgets a row as soon as the
-    watermark passes it. The reading task is a salt that spreads any mass of copies.
-    """
-    salted = watermarked(events.withColumn("_task", F.spark_partition_id()), delay)
-    return salted.dropDuplicates([*identity, "_task", CLOCK]).drop("_task")
+def track_watermark(events: DataFrame, delay: timedelta, run: Run, batch: BatchId) -> Watermarks:
+    """Account for one batch of events, and return the watermark before and after it."""
+    notes = Notes(events.sparkSession, run, _NEWEST)
+    before, in_batch = notes.before(batch.number), events.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    after = max((time for time in (before, in_batch) if time is not None), default=None)
+    notes.write(batch.number, after)
+    _announce(events.sparkSession, run, after)
+    return Watermarks(_behind(F.lit(before), delay), _behind(F.lit(after), delay), after)
 
 
-def track_watermark(events: DataFrame, delay: timedelta, run: Run, batch: BatchId) -> Watermarks:
-    """Account for one batch of events, and return the watermark before and after it.
+def running_watermark(spark: SparkSession, delay: timedelta, run: Run) -> Column:
+    """Each micro-batch's watermark inside the plan of a job that is about to start, ahead of its stateful operators.
 
-    The greatest time so far is noted in the checkpoint, in two files by turns, so that a retried batch
-    still finds the note of the batch before it.
+    The job's writer must call `track_watermark` for every batch.
     """
-    notes = Location(events.sparkSession, f"{run.checkpoint}/newest_event")
-    noted = (notes / str((batch.number - 1) % 2)).read_note() if batch.number else ""
-    before = int(noted) if noted else None
-    in_batch = events.agg(F.max(F.unix_micros("timestamp"))).first()[0]
-    after = max((time for time in (before, in_batch) if time is not None), default=None)
-    (notes / str(batch.number % 2)).write_note("" if after is None else str(after))
+    newest = Notes(spark, run, _NEWEST).before(run.next_batch(spark))
+    announced = spark.read.text(_announce(spark, run, newest))
+    return announced.select(_behind(F.col("value"), delay)).scalar()
+
+
+def _announce(spark: SparkSession, run: Run, newest: int | None) -> str:
+    # Spark reads a static file again for each micro-batch, but remembers its length.
+    file = Location(spark, f"{run.checkpoint}/{_NEWEST}/current")
+    file.write_note(f"{newest!s:>20}")
+    return file.path
 
-    def behind(newest: int | None) -> Column:
-        return F.timestamp_micros(F.lit(newest).cast("bigint") - micros(delay))
 
-    return Watermarks(behind(before), behind(after))
+def _behind(newest_micros: Column, delay: timedelta) -> Column:
+    return F.timestamp_micros(newest_micros.try_cast("bigint") - micros(delay))

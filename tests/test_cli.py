@@ -43,6 +43,10 @@ def test_events_pass_through_the_layers_one_command_at_a_time(spark, awkward_dat
     call("backfill --source @bronze --table @silver --from-date 2025-01-01")
     call("redate --table @silver")
     call("recount --source @silver --table @gold --window 60")
+    call("history --source @log --table @history")
+    call("as-of 5 --source @log")
+    spark.createDataFrame([(-999,)], "user_id int").write.parquet(str(tmp_path / "users"))
+    call("retract --users @users --silver @silver --gold @gold --window 60")
     call("report daily-counts --source @silver --table @daily")
     call("preview --source @bronze --rows 1")
 
@@ -52,7 +56,7 @@ def test_events_pass_through_the_layers_one_command_at_a_time(spark, awkward_dat
     assert "clicks" in capsys.readouterr().out
     assert "ingested_at" in read("compacted").columns and "device" in read("silver").columns
     valid = "SELECT DISTINCT event_id FROM outbox_events WHERE event_type IS NOT NULL AND epoch(timestamp) >= 0"
-    for name in ("dashboard", "gold", "daily"):
+    for name in ("dashboard", "history", "gold", "daily"):
         assert read(name).agg(F.sum("event_count")).first()[0] == ask_duckdb(awkward_data, valid).num_rows
 
 
@@ -60,6 +64,8 @@ def test_events_pass_through_the_layers_one_command_at_a_time(spark, awkward_dat
     ("line", "source"),
     [
         ("single-hop", TOPIC),
+        ("single-hop --delay 10 --forget-ids", TOPIC),
+        ("silver --delay 10 --rule guest user_id!=731", BRONZE),
         ("bronze --skip-stored", TOPIC),
         ("quarantine --rejected @rejected", BRONZE),
         ("gold --delay 10", SILVER),
@@ -89,6 +95,12 @@ def test_arrivals_can_be_merged_by_id_by_key_and_as_corrections(spark, awkward_d
         assert_matches_sql(stored, awkward_data, query.format(key))
 
 
+@pytest.mark.parametrize("line", ["silver", "single-hop", "gold --delay 10"])
+def test_a_backlog_is_not_cut_where_that_would_change_the_result(awkward_data, call, line):
+    with pytest.raises(SystemExit, match="cut the backlog"):
+        call(f"{line} --source {SILVER.table(awkward_data).path} --table @table --checkpoint @c --once --rate-limit 1")
+
+
 def test_bronze_can_be_audited(spark, awkward_data, tmp_path, call):
     call(f"audit throughput --source {BRONZE.table(awkward_data).path} --table @result")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), awkward_data, sql_of("partition_throughput"))

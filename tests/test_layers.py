@@ -8,20 +8,34 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sluicebox.model import ARRIVAL_SCHEMA, GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA, WATERMARK_DELAY
+from sluicebox.model import ARRIVAL_SCHEMA, GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
+from sluicebox.operators.quality import message_rules
 from sluicebox.operators.windows import window_counts
 from sluicebox.plans.bronze import bronze_audit_columns
 from sluicebox.session import scoped_settings
-from sluicebox.sources.layers import Lakehouse, bronze_table, count_log_table, silver_table
+from sluicebox.sources.layers import Lakehouse, aside_table, bronze_table, count_log_table, gold_table, silver_table
 from sluicebox.sources.table import Table
 from sluicebox.sources.topic import FolderTopic
 from sluicebox.streaming.bronze import AUDITED_SCHEMA, start_ingest, start_resume, with_audit_columns
 from sluicebox.streaming.dedup import start_bounded_dedup
-from sluicebox.streaming.gold import snapshot_table, start_closed_counts, start_snapshot_log
+from sluicebox.streaming.gold import (
+    snapshot_table,
+    split_off_future,
+    start_closed_counts,
+    start_counts,
+    start_snapshot_log,
+)
 from sluicebox.streaming.medallion import catch_up, start_live
-from sluicebox.streaming.runner import finish, supervise
-from sluicebox.streaming.silver import start_cleanse, start_single_hop
-from sluicebox.streaming.users import SESSION_SCHEMA, start_closed_sessions
+from sluicebox.streaming.runner import Run, finish, supervise
+from sluicebox.streaming.silver import Guard, start_cleanse, start_single_hop
+from sluicebox.streaming.users import (
+    SESSION_SCHEMA,
+    conversion_table,
+    profile_table,
+    start_click_conversions,
+    start_closed_sessions,
+    start_profiles,
+)
 from tests.support import (
     Feed,
     arrival,
@@ -110,21 +124,21 @@ def test_audit_columns_name_each_messages_origin(spark, awkward_data):
 @pytest.mark.parametrize(
     ("options", "stored_ids"),
     [
-        ({}, ["a", "b", "late", "mended", "on the limit", "timely"]),
-        ({"delay": WATERMARK_DELAY}, ["a", "b", "mended", "timely"]),
-        ({"delay": WATERMARK_DELAY, "forget_ids": True}, ["a", "a", "b", "mended", "timely"]),
+        (None, ["a", "b", "late", "mended", "on the limit", "timely"]),
+        ({}, ["a", "b", "mended", "timely"]),
+        ({"forget_ids": True}, ["a", "a", "b", "mended", "timely"]),
     ],
 )
 def test_silver_follows_later_appends(spark, topic, output, run, options, stored_ids):
-    silver = silver_table(output)
+    silver, guard = silver_table(output), None if options is None else Guard(aside_table(f"{output}_aside"), **options)
     batches = [
         [payload("a", at(0)), payload("mended", at(1), event_type=None)],
         [payload("mended", at(1)), payload("b", at(60))],
         [payload("late", at(5)), payload("on the limit", at(50)), payload("timely", at(51)), payload("a", at(days=1))],
     ]
     for number, values in enumerate(batches):
-        topic.add([message(10 * number + place, value) for place, value in enumerate(values)])
-        finish(start_cleanse(topic.stream, silver, run, **options))
+        topic.add([message(10 * number + place, value, at(days=1)) for place, value in enumerate(values)])
+        finish(start_cleanse(topic.stream, silver, run, guard))
     assert values_of(silver.read(spark), "event_id") == stored_ids
 
 
@@ -186,12 +200,82 @@ def test_a_delayed_event_joins_two_sessions_which_then_leave_the_state(spark, ar
     arrivals.add([arrival(1, 0, "a", at(0)), arrival(2, 0, "b", at(19))])
     finish(start_closed_sessions(arrivals.stream, sessions, run))
     arrivals.add([arrival(3, 1, "c", at(10)), arrival(4, 1, "anonymous", at(39), user_id=None)])
-    assert state_rows(start_closed_sessions(arrivals.stream, sessions, run)) == [0, 1]
+    assert state_rows(start_closed_sessions(arrivals.stream, sessions, run)) == [1]
     assert rows_of(sessions.read(spark)) == {(1, at(0), at(19), 3): 1}
 
 
-def test_forgotten_ids_leave_the_memory(spark, arrivals, output, run):
-    emitted = Table(output, ARRIVAL_SCHEMA)
-    arrivals.add([arrival(1, 0, "forgotten", at(0)), arrival(2, 0, "kept", at(1)), arrival(3, 0, "newest", at(20))])
-    finish(start_bounded_dedup(arrivals.stream, emitted.append_once, run))
-    assert values_of(spark.read.parquet(f"{run.checkpoint}/remembered/0"), "event_id") == ["kept", "newest"]
+def test_the_memory_of_ids_stays_level_and_a_batch_writes_only_its_own(spark, arrivals, run):
+    for number in range(6):
+        arrivals.add([arrival(number, number, f"id {number}", at(15 * number))])
+        finish(start_bounded_dedup(arrivals.stream, lambda sifted, batch: None, run))
+    slots = spark.read.parquet(f"{run.checkpoint}/remembered/*")
+    assert values_of(slots, "event_id") == ["id 3", "id 4", "id 5"]
+
+
+def test_silver_remembers_nothing_but_the_ids(spark, topic, output, run):
+    topic.add([message(0, payload("a", at()))])
+    finish(start_cleanse(topic.stream, silver_table(output), run))
+    (state,) = spark.read.format("statestore").load(run.checkpoint).collect()
+    assert (tuple(state.key), tuple(state.value)) == (("a",), (None,))
+
+
+@pytest.mark.parametrize("forget_ids", [False, True])
+def test_a_fast_clock_is_set_aside_and_later_batches_still_reach_gold(spark, topic, output, forget_ids):
+    lake, source = Lakehouse(output), FolderTopic(topic.table.path)
+    guard = Guard(lake.aside, rules=message_rules(), forget_ids=forget_ids)
+    batches = [
+        [payload("a", at(30)), payload("fast", at(days=3650)), b"junk", payload("odd", at(39), "scroll")],
+        [payload("b", at(21)), payload("late", at(20)), payload("a", at(31)), payload("fast", at(40))],
+    ]
+    for number, values in enumerate(batches):
+        topic.add([message(10 * number + place, value, at(30)) for place, value in enumerate(values)])
+        catch_up(spark, source, lake, 2, guard)
+    for layer in ("bronze", "silver", "gold"):
+        forget_last_commit(Run(lake.checkpoints).below(layer))
+    catch_up(spark, source, lake, 2, guard)
+    assert values_of(lake.silver.read(spark), "event_id") == ["a", "b", "fast"]
+    assert rows_of(lake.aside.read(spark), "offset", "status") == Counter(
+        [(1, "future"), (2, "invalid"), (3, "unknown_type"), (11, "late"), (12, "duplicate")]
+    )
+    assert rows_of(lake.gold.snapshot(spark), "window_start", "event_count") == {(at(m), 1): 1 for m in (20, 30, 40)}
+
+
+def test_a_guarded_job_reads_and_parses_each_message_once(spark, topic, output, run):
+    topic.add([message(offset, payload(str(offset), at())) for offset in range(5)])
+    query = start_cleanse(topic.stream, silver_table(output), run, Guard(aside_table(f"{output}_aside")))
+    finish(query)
+    assert query.lastProgress.numInputRows == 5
+
+
+def test_a_fast_clock_in_silver_closes_no_window(spark, tmp_path, output, run):
+    silver, gold = Feed(spark, tmp_path / "silver", SILVER_SCHEMA), gold_table(output)
+    for rows in ([silver_row("a", at()), silver_row("fast", at(days=100_000))], [silver_row("b", at(1))]):
+        silver.add(rows)
+        finish(start_counts(split_off_future(silver.stream)[0], gold, run, delay=timedelta(minutes=10)))
+    assert rows_of(gold.read(spark), "window_start", "event_count") == {(at(), 2): 1}
+
+
+@pytest.mark.parametrize(
+    ("start", "open_table", "written"),
+    [(start_counts, gold_table, 4), (start_profiles, profile_table, 1), (start_click_conversions, conversion_table, 1)],
+)
+def test_a_small_batch_writes_few_rows(spark, tmp_path, output, run, start, open_table, written):
+    def visit(user: int, time) -> list[tuple]:
+        return [silver_row(f"{user} {time} {kind}", time, kind, user) for kind in ("click", "purchase")]
+
+    silver = Feed(spark, tmp_path / "silver", SILVER_SCHEMA)
+    for rows in ([row for user in range(200) for row in visit(user, at(days=-(user % 10)))], visit(0, at(60))):
+        earlier = data_files(output)
+        silver.add(rows)
+        finish(start(silver.stream, open_table(output), run))
+    assert spark.read.parquet(*map(str, data_files(output) - earlier)).count() == written
+
+
+def test_outdated_profiles_are_folded_away(spark, tmp_path, output, run):
+    silver, profiles, sizes = Feed(spark, tmp_path / "silver", SILVER_SCHEMA), profile_table(output), []
+    for number in range(3):
+        silver.add([silver_row(str(number), at(number))])
+        finish(start_profiles(silver.stream, profiles, run, fold_every=3))
+        assert values_of(profiles.read(spark), "event_count") == [number + 1]
+        sizes.append(profiles.stored.read(spark).count())
+    assert sizes == [1, 2, 1]

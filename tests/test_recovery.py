@@ -23,6 +23,9 @@ from tests.support import Feed, assert_matches_sql, at, forget_last_commit, fram
 
 REPLAYED = [
     "silver_restart",
+    "silver_forget_ids",
+    "silver_guarded_routing",
+    "single_hop_live",
     "gold_snapshot_log",
     "stream_dedup",
     "stream_dedup_bounded",
