@@ -96,6 +96,12 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(read_table(spark, data_dir, "documents")).drop("clean_text")
 
 
+JOBS = (
+    *(line_quality, quality_scores, toxicity_scores, language_model_scores, license_scan),
+    *(near_duplicate_classes, repeated_passages, benchmark_leaks, packed_sequences),
+)
+
+
 def _with_prediction(scored: DataFrame) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     others = [name for name in scored.columns if name not in ("doc_id", "score")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sluicebox.llm import queries
+from sluicebox.llm.command import run_job
 from sluicebox.llm.labels import held_out
 from sluicebox.llm.scratch import keep
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose
@@ -70,3 +71,9 @@ def test_held_out_labels_and_metadata_do_not_reach_a_toxicity_score(spark, recor
     queries.read_table(spark, recorded, "documents").withColumns(blank).write.parquet(f"{tmp_path}/documents.parquet")
     before, after = (bag(queries.toxicity_scores(spark, str(data)), "doc_id", "score") for data in (recorded, tmp_path))
     assert before == after
+
+
+def test_a_job_can_be_run_from_the_command_line(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, PLANTED)
+    run_job(queries.JOBS, "", ["line_quality", "--data", folder, "--output", f"{folder}/result"])
+    assert bag(spark.read.parquet(f"{folder}/result").where("NOT kept"), "doc_id") == {(4,): 1}
