@@ -7,6 +7,7 @@ stated by its operator; an empty table passes through all of them.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluicebox.llm.command import run_job
 from sluicebox.llm.decontamination import drop_leaks
 from sluicebox.llm.jaccard import Similarity, drop_near_duplicates
 from sluicebox.llm.packing import bucket_sequences
@@ -58,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    run_job([run], __doc__)
