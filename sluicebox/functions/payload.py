@@ -5,6 +5,9 @@ field is read as text, `7` and `"7"` look the same. So every JSON string is give
 is parsed. Each field then comes back as a *token*: a marked string, the compact JSON of any other value, or
 null. One parse gives both the value and the JSON type of every field. Numbers that the parser would round or
 refuse are put in quotes, without the mark, and so keep the digits that were sent.
+
+Most payloads are *plain*: just the event's fields, in order, without escapes. Their tokens are cut straight out of the
+text, which costs far less than a parse.
 """
 
 from collections.abc import Callable
@@ -25,7 +28,7 @@ from pyspark.sql.types import (
 )
 
 from sluicebox.functions.clock import floor_div
-from sluicebox.model import schema_of
+from sluicebox.model import EVENT_SCHEMA, schema_of
 
 STRING_MARK = " "
 
@@ -48,6 +51,12 @@ _NEXT_NUMBER = (
 # A number token or a string token of digits: its integer digits without leading zeros, fraction and exponent.
 _DECIMAL = r"\A(?: (?=\d+\z)|-?(?=\d))0*+(\d*+)(?:\.(\d++))?(?:[eE]([+-]?\d++))?\z"
 
+_PLAIN_STRING, _PLAIN_NUMBER = r'"[^"\\\x00-\x1F]*+"', r"(?:[1-9]\d*+|null)"
+_PLAIN_MEMBERS = [
+    f'"{field.name}": ?{_PLAIN_STRING if field.dataType == StringType() else _PLAIN_NUMBER}' for field in EVENT_SCHEMA
+]
+_PLAIN = r"\A\{" + ", ?".join(_PLAIN_MEMBERS) + r"\}\z"
+
 # An ISO-8601 date and time in a string token. Group 6 is the seconds and group 7 the zone.
 _ISO_TIME = (
     r"\A (\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)"
@@ -88,6 +97,26 @@ def encode(schema: StructType) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
 
+def is_plain(text: Column) -> Column:
+    """Whether a payload is laid out as `encode` writes an ordinary event, give or take some spaces."""
+    return text.rlike(_PLAIN)
+
+
+def plain_tokens(text: Column, names: list[str]) -> Column:
+    """What `tokens_of` would give for a plain payload, found by counting quotes."""
+    tokens, quotes = {}, 0
+    for field in EVENT_SCHEMA:
+        if field.dataType == StringType():
+            quotes += 4
+            tokens[field.name] = F.concat(F.lit(STRING_MARK), _after_last('"', F.substring_index(text, '"', quotes)))
+        else:
+            quotes += 2
+            number = F.ltrim(F.substring_index(_after_last(":", F.substring_index(text, '"', quotes + 1)), ",", 1))
+            tokens[field.name] = F.nullif(number, F.lit("null"))
+    absent = F.lit(None).cast("string")
+    return F.struct(*[tokens.get(name, absent).alias(STRING_MARK + name) for name in names], absent.alias("end"))
+
+
 def scan(text: Column, names: list[str] | None) -> Column:
     """Parse a payload. Store the result in a column and hand that to `tokens_of`.
 
@@ -170,6 +199,10 @@ def lenient_time(token: Column) -> Column:
     return F.when(is_readable & (seconds < END_OF_TIME), F.timestamp_seconds(seconds))
 
 
+def _after_last(separator: str, text: Column) -> Column:
+    return F.substring_index(text, separator, -1)
+
+
 def _mark(text: Column) -> Column:
     # Unless a quote is escaped, a mark after every quote will do: after a closing one it is white space.
     by_pattern = F.regexp_replace(text, f'"{_STRING_REST}', f'"{STRING_MARK}$1')

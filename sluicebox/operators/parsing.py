@@ -29,12 +29,17 @@ def preview(messages: DataFrame, count: int = 20) -> DataFrame:
 
 def with_tokens(messages: DataFrame, names: list[str] | None) -> DataFrame:
     """Add the column `tokens`: the named payload fields, or all as a map. It is null if malformed."""
+    text, is_plain = F.col("_text"), F.col("_is_plain")
+    tokens = payload.tokens_of(F.col("_scanned"))
+    if names is not None:
+        tokens = F.when(is_plain, payload.plain_tokens(text, names)).otherwise(tokens)
     # Each step reads its input several times, so each input is a column of its own.
     return (
         messages.withColumn("_text", payload.utf8_text("value"))
-        .withColumn("_scanned", payload.scan(F.col("_text"), names))
-        .withColumn(TOKENS, payload.tokens_of(F.col("_scanned")))
-        .drop("_text", "_scanned")
+        .withColumn("_is_plain", F.lit(names is not None) & payload.is_plain(text))
+        .withColumn("_scanned", payload.scan(F.when(~is_plain, text), names))
+        .withColumn(TOKENS, tokens)
+        .drop("_text", "_is_plain", "_scanned")
     )
 
 
