@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction, with nothing on the driver but a count per pass."""
+"""Connected components by repeated contraction, which collects nothing but a count per pass."""
 
 import math
 from functools import partial
