@@ -28,6 +28,7 @@ from sluicebox.llm.components import connected_components
 from sluicebox.llm.count_tree import build_tree, count_vectors, reaches, surviving_pairs
 from sluicebox.llm.scratch import Store, keep, scratch_tables
 from sluicebox.llm.shingles import ordered_sets, shingle_tokens
+from sluicebox.operators.joins import narrowed_to
 
 _PROFILES = "doc_id long, id long, version long, n_shingles long, fingerprint binary, prefix array<long>, spare long"
 _LINKS = "set_id long, root long, links long"
@@ -91,7 +92,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         neighbourhoods = connected_components(store(_probes(profiles, sets, store)), store)
         members = store(sets.join(neighbourhoods.toDF("set_id", "neighbourhood"), "set_id"))
-        tile_pairs, keys = _tile_pairs(members, texts, similarity), ["neighbourhood", "left_tile", "right_tile"]
+        tile_pairs, keys = _tile_pairs(members, texts, similarity, store), ["neighbourhood", "left_tile", "right_tile"]
         links = store(map_whole_groups(tile_pairs, keys, partial(_link_tiles, similarity), _LINKS))
 
         components = connected_components(links.select("set_id", "root"), store).toDF("set_id", "component")
@@ -100,7 +101,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
             .withColumn("component", F.nvl("component", "set_id"))
         )
-        leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+        leaders = store(linked.groupBy("component").agg(F.min("first").alias("leader")))
         return keep(
             profiles.join(linked.join(leaders, "component"), ["fingerprint", "n_shingles"], "left").select(
                 *ROW_KEY,
@@ -175,15 +176,16 @@ def _probes(profiles: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _tile_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _tile_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The text of each set that has neighbours, once for every pair of tiles that it takes part in."""
     fill = F.greatest(F.count("*") / similarity.tile_sets, F.sum("n_shingles") / similarity.tile_shingles)
     sizes = members.groupBy("neighbourhood").agg(F.count("*").alias("sets"), F.ceil(fill).alias("tiles"))
     tile, other_tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")), F.sequence(F.lit(0), F.col("tiles") - 1)
+    # Spark splits a skewed join only if neither side is aggregated in the same stage, so the sizes are stored first.
+    placed = members.join(store(sizes.where("sets > 1")), "neighbourhood").withColumn("tile", tile)
+    placed = store(placed.select("first.id", "first.version", "set_id", "copies", "neighbourhood", "tiles", "tile"))
     return (
-        members.join(sizes.where("sets > 1"), "neighbourhood")
-        .select("first.id", "first.version", "set_id", "copies", "neighbourhood", "tiles", tile.alias("tile"))
-        .join(texts, ROW_KEY)
+        placed.join(narrowed_to(texts, placed, ROW_KEY, placed.count()), ROW_KEY)
         .dropDuplicates(ROW_KEY)
         .select("set_id", "copies", "text", "neighbourhood", "tile", F.explode(other_tile).alias("other_tile"))
         .withColumns({"left_tile": F.least("tile", "other_tile"), "right_tile": F.greatest("tile", "other_tile")})
