@@ -1,15 +1,19 @@
 """The bridge between Spark's Arrow batches and NumPy code whose memory must stay bounded."""
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.llm.arrays import portions, run_bounds
 
 Batches = Iterable[pa.RecordBatch]
+Value = TypeVar("Value")
 
 SLICE_BYTES = 1 << 19
 _CHUNK_CELLS = 8192
@@ -49,6 +53,19 @@ def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) ->
     return F.arrow_udf(apply, result_type)
 
 
+def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """Broadcast a model of bounded size, compressed. A Python worker unpacks it once and keeps it between tasks."""
+    broadcast = spark.sparkContext.broadcast({"packed": zlib.compress(cloudpickle.dumps(value), 1)})
+
+    def unpacked() -> Value:
+        held = broadcast.value
+        if "packed" in held:
+            held["value"] = cloudpickle.loads(zlib.decompress(held.pop("packed")))
+        return held["value"]
+
+    return unpacked
+
+
 def map_whole_groups(
     rows: DataFrame, keys: list[str], function: Callable[[pa.RecordBatch, np.ndarray], Batches], schema: str
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.llm.arrays import owners_of, run_bounds, scramble
-from sluicebox.llm.batches import Batches, lists, text_slices
+from sluicebox.llm.batches import Batches, lists, share, text_slices
 from sluicebox.llm.scratch import keep, scratch_tables
 from sluicebox.llm.words import NON_SPACE, hash_words
 
@@ -33,6 +33,7 @@ _MIN_SHARDS = 64
 _SHARD_TOKENS = 3_000_000
 _PARTIAL_COUNTS = "shard long, keys array<long>, counts array<int>, model string"
 _BIGRAMS = "shard long, key long, target long, background long"
+_QUESTIONS = "shard long, keys array<long>, doc_ids array<long>"
 _LOSSES = "doc_id long, n_tokens long, target double, background double"
 
 
@@ -58,19 +59,6 @@ class ModelPair(NamedTuple):
     shards: int
 
 
-class _Smoothing(NamedTuple):
-    """Per model and id: one over its count, the mass that it leaves to the unigrams, and its own probability."""
-
-    per_count: np.ndarray
-    backoff: np.ndarray
-    unigram: np.ndarray
-
-    def bits(self, model: int, keys: np.ndarray, discounted: np.ndarray | int) -> np.ndarray:
-        context, token = keys >> _ID_BITS, keys & ((1 << _ID_BITS) - 1)
-        backed_off = self.backoff[model][context] * self.unigram[model][token]
-        return -np.log2(discounted * self.per_count[model][context] + backed_off)
-
-
 def fit_models(target: DataFrame, background: DataFrame, min_count: int = 2) -> ModelPair:
     """Count the words and bigrams in the `text` of all rows of both tables.
 
@@ -86,7 +74,8 @@ def fit_models(target: DataFrame, background: DataFrame, min_count: int = 2) ->
         words = from_both(_count_words, "word long, target long, background long")
         vocabulary = _vocabulary(store(words.groupBy("word").agg(*_sums())), min_count)
         shards = max(_MIN_SHARDS, int(vocabulary.counts.sum()) // _SHARD_TOKENS)
-        partial_counts = from_both(partial(_count_bigrams, vocabulary, shards), _PARTIAL_COUNTS)
+        shared_vocabulary = share(target.sparkSession, vocabulary)
+        partial_counts = from_both(partial(_count_bigrams, shared_vocabulary, shards), _PARTIAL_COUNTS)
         return ModelPair(vocabulary, keep(partial_counts.groupBy("shard").applyInArrow(_merge_shard, _BIGRAMS)), shards)
 
 
@@ -98,50 +87,65 @@ def cross_entropy_difference(docs: DataFrame, models: ModelPair, broadcast_bigra
     Other columns are ignored, and an empty table gives an empty result. At most `broadcast_bigrams` are broadcast;
     the scores do not depend on it.
     """
-    vocabulary, bigrams, shards = models
-    smoothing = _smoothing(models)
-    is_frequent = F.col("target") + F.col("background") > vocabulary.counts.sum() / broadcast_bigrams
-    frequent = bigrams.where(is_frequent).drop("shard").toArrow().sort_by([("background", "descending")])
-    frequent_keys = pd.Index(frequent["key"].to_numpy())
-    frequent_counts = [np.append(frequent[name].to_numpy(), 0) for name in _MODELS]
-
-    def score_without_rare(batches: Batches) -> Batches:
+    is_frequent = F.col("target") + F.col("background") > models.vocabulary.counts.sum() / broadcast_bigrams
+    frequent, shards = models.bigrams.where(is_frequent).drop("shard").toArrow(), models.shards
+    scorer = share(docs.sparkSession, _Scorer(models.vocabulary, _discounted_totals(models), frequent))
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    asked = texts.mapInArrow(lambda batches: scorer().ask_for_rare(batches, shards), _QUESTIONS).groupBy("shard")
+    rare = asked.cogroup(models.bigrams.where(~is_frequent).groupBy("shard"))
+    corrections = rare.applyInArrow(lambda asked, known: scorer().correct_for_rare(asked, known), _LOSSES)
+    entropies = [(F.sum(name) / F.sum("n_tokens")).alias(f"{name}_entropy") for name in _MODELS]
+    return (
+        texts.mapInArrow(lambda batches: scorer().score_without_rare(batches), _LOSSES)
+        .union(corrections)
+        .groupBy("doc_id")
+        .agg(F.sum("n_tokens").alias("n_tokens"), *entropies)
+        .withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
+    )
+
+
+class _Scorer:
+    """The bounded part of both models. It first scores rare bigrams as unseen, and then corrects for those found."""
+
+    def __init__(self, vocabulary: Vocabulary, discounted_totals: np.ndarray, frequent: pa.Table):
+        frequent = frequent.sort_by([("background", "descending")])
+        self._vocabulary, self._discounted_totals = vocabulary, discounted_totals
+        self._frequent_keys = pd.Index(frequent["key"].to_numpy())
+        self._frequent_counts = [np.append(frequent[name].to_numpy(), 0) for name in _MODELS]
+        self._smoothed_sizes = (vocabulary.counts + 1).sum(axis=1)
+
+    def score_without_rare(self, batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            keys, bounds = vocabulary.bigrams(batch["text"])
-            places = frequent_keys.get_indexer(keys)
-            bits = [smoothing.bits(model, keys, counts[places]) for model, counts in enumerate(frequent_counts)]
+            keys, bounds = self._vocabulary.bigrams(batch["text"])
+            places = self._frequent_keys.get_indexer(keys)
+            bits = [self._bits(model, keys, counts[places]) for model, counts in enumerate(self._frequent_counts)]
             columns = [batch["doc_id"], np.diff(bounds), *(np.add.reduceat(some, bounds[:-1]) for some in bits)]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", *_MODELS])
 
-    def ask_for_rare(batches: Batches) -> Batches:
+    def ask_for_rare(self, batches: Batches, shards: int) -> Batches:
         for batch in text_slices(batches, _SLICE_BYTES):
-            keys, bounds = vocabulary.bigrams(batch["text"])
-            rare = frequent_keys.get_indexer(keys) < 0
+            keys, bounds = self._vocabulary.bigrams(batch["text"])
+            rare = self._frequent_keys.get_indexer(keys) < 0
             yield _by_shard(keys[rare], shards, doc_ids=batch["doc_id"].take(owners_of(bounds)[rare]))
 
-    def correct_for_rare(asked: pa.Table, known: pa.Table) -> pa.Table:
+    def correct_for_rare(self, asked: pa.Table, known: pa.Table) -> pa.Table:
         keys, doc_ids = (asked[name].combine_chunks().flatten() for name in ("keys", "doc_ids"))
         known_keys = known["key"].to_numpy()
         places = pd.Index(known_keys).get_indexer(keys.to_numpy())
-        changes = {"doc_id": doc_ids.filter(places >= 0), "n_tokens": np.zeros((places >= 0).sum(), np.int64)}
+        found = places[places >= 0]
+        changes = {"doc_id": doc_ids.filter(places >= 0), "n_tokens": np.zeros_like(found)}
         for model, name in enumerate(_MODELS):
-            change = smoothing.bits(model, known_keys, known[name].to_numpy()) - smoothing.bits(model, known_keys, 0)
-            changes[name] = change[places[places >= 0]]
+            change = self._bits(model, known_keys, known[name].to_numpy()) - self._bits(model, known_keys, 0)
+            changes[name] = change[found]
         by_document = pa.table(changes).group_by("doc_id", use_threads=False)
         sums = by_document.aggregate([(name, "sum") for name in ("n_tokens", *_MODELS)])
         return sums.rename_columns([name.removesuffix("_sum") for name in sums.column_names])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    asked = texts.mapInArrow(ask_for_rare, "shard long, keys array<long>, doc_ids array<long>").groupBy("shard")
-    corrections = asked.cogroup(bigrams.where(~is_frequent).groupBy("shard")).applyInArrow(correct_for_rare, _LOSSES)
-    entropies = [(F.sum(name) / F.sum("n_tokens")).alias(f"{name}_entropy") for name in _MODELS]
-    return (
-        texts.mapInArrow(score_without_rare, _LOSSES)
-        .union(corrections)
-        .groupBy("doc_id")
-        .agg(F.sum("n_tokens").alias("n_tokens"), *entropies)
-        .withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
-    )
+    def _bits(self, model: int, keys: np.ndarray, discounted: np.ndarray | int) -> np.ndarray:
+        context, token, counts = keys >> _ID_BITS, keys & ((1 << _ID_BITS) - 1), self._vocabulary.counts[model]
+        seen, unigram = np.maximum(counts[context], 1), (counts[token] + 1) / self._smoothed_sizes[model]
+        return np.log2(seen / (discounted + (seen - self._discounted_totals[model][context]) * unigram))
 
 
 def _sums() -> list[Column]:
@@ -163,14 +167,12 @@ def _vocabulary(words: DataFrame, min_count: int) -> Vocabulary:
     return Vocabulary(pd.Index(known["word"].to_numpy()), counts)
 
 
-def _smoothing(models: ModelPair) -> _Smoothing:
-    counts = models.vocabulary.counts
-    contexts = models.bigrams.groupBy(F.shiftright("key", _ID_BITS).alias("id"))
-    kept = contexts.agg(*_sums()).toArrow()
-    discounted = np.zeros(counts.shape)
-    discounted[:, kept["id"].to_numpy()] = [kept[name].to_numpy() for name in _MODELS]
-    per_count = 1 / np.maximum(counts, 1)
-    return _Smoothing(per_count, 1 - discounted * per_count, (counts + 1) / (counts + 1).sum(axis=1, keepdims=True))
+def _discounted_totals(models: ModelPair) -> np.ndarray:
+    """Per model and id, the sum of the discounted counts of the bigrams that start with it."""
+    sums = models.bigrams.groupBy(F.shiftright("key", _ID_BITS).alias("id")).agg(*_sums()).toArrow()
+    totals = np.zeros_like(models.vocabulary.counts)
+    totals[:, sums["id"].to_numpy()] = [sums[name].to_numpy() for name in _MODELS]
+    return totals
 
 
 def _count_words(model: str, batches: Batches) -> Batches:
@@ -181,9 +183,9 @@ def _count_words(model: str, batches: Batches) -> Batches:
         yield pa.record_batch({"word": words} | {name: counts * (name == model) for name in _MODELS})
 
 
-def _count_bigrams(vocabulary: Vocabulary, shards: int, model: str, batches: Batches) -> Batches:
+def _count_bigrams(vocabulary: Callable[[], Vocabulary], shards: int, model: str, batches: Batches) -> Batches:
     for batch in text_slices(batches, _SLICE_BYTES):
-        keys, counts = np.unique(vocabulary.bigrams(batch["text"])[0], return_counts=True)
+        keys, counts = np.unique(vocabulary().bigrams(batch["text"])[0], return_counts=True)
         rows = _by_shard(keys, shards, counts=pa.array(counts, pa.int32()))
         yield rows.append_column("model", pa.repeat(model, len(rows)))
 
