@@ -37,14 +37,15 @@ def unmatched(
     return source.alias("source").join(target.alias("target"), all_of(tests), "left_anti")
 
 
-def absent_from(target: DataFrame, source: DataFrame, keys: Sequence[str], salts: int = 64) -> DataFrame:
-    """`unmatched` for a source in which one key, or the null key, may hold a large share of the rows.
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: int = 256) -> DataFrame:
+    """A left, semi or anti join for rows of which a large share may have one key, or the null key.
 
     Each key is looked up once per salt that it has, and the answers go back to the rows by key and salt.
     """
-    salted = source.withColumn("_salt", F.pmod(F.xxhash64(*source.columns), F.lit(salts)))
-    found = salted.select(*keys, "_salt").dropna().distinct().join(target.select(*keys), list(keys))
-    return salted.join(found, [*keys, "_salt"], "left_anti").select(source.columns)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    answers = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    joined = salted.join(answers, [*keys, "_salt"], how)
+    return joined.select(*rows.columns, *[name for name in joined.columns if name not in salted.columns])
 
 
 def narrowed_to(target: DataFrame, source: DataFrame, keys: Sequence[str], source_rows: int) -> DataFrame:

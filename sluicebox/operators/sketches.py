@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType
 
 from sluicebox.functions.bits import word_bit
 from sluicebox.functions.predicates import all_of
+from sluicebox.operators.joins import salted_join
 from sluicebox.model import schema_of
 
 # A frequent-items sketch overcounts by at most this many times the row count over its number of counters.
@@ -73,7 +74,7 @@ def probe_key_filter(rows: DataFrame, key_filter: DataFrame, keys: Sequence[str]
     any_block = key_filter.select("block_count").first()
     if any_block is None:
         return rows.withColumn("maybe_stored", F.lit(False))
-    probed = rows.join(key_filter, _block(keys, any_block.block_count) == key_filter["block"], "left")
+    probed = salted_join(rows.withColumn("block", _block(keys, any_block.block_count)), key_filter, ["block"], "left")
     all_set = all_of(F.col(word).bitwiseAND(mask).eqNullSafe(mask) for word, mask in _masks(keys).items())
     return probed.select(*rows.columns, all_set.alias("maybe_stored"))
 

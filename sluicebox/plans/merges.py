@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType
 from sluicebox.maintenance.silver import apply_corrections, merge_arrivals, merge_unless_matched, times_within
 from sluicebox.model import ARRIVAL_ORDER, ARRIVAL_SCHEMA, EVENT_KEY, EVENT_SCHEMA, SILVER_KEY, SILVER_SCHEMA, schema_of
 from sluicebox.operators.dedup import first_per_key
-from sluicebox.operators.joins import absent_from, narrowed_to, with_change
+from sluicebox.operators.joins import narrowed_to, salted_join, with_change
 from sluicebox.operators.parsing import with_event_date
 from sluicebox.operators.pruning import Footprint
 from sluicebox.plans import sql
@@ -35,7 +35,7 @@ def new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming = with_event_date(ARRIVALS.read(spark, data_dir)).select("arrival_id", *SILVER_SCHEMA.names)
     footprint = Footprint.of(incoming, "event_date")
     rivals = narrowed_to(footprint.restrict(SILVER.read(spark, data_dir)), incoming, SILVER_KEY, footprint.row_count)
-    return absent_from(rivals, incoming, SILVER_KEY)
+    return salted_join(incoming, rivals.select(*SILVER_KEY), SILVER_KEY, "left_anti")
 
 
 NEW_EVENTS_SQL = f"""

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ _SESSION = {
     "spark.sql.session.timeZone": "UTC",
     # Spark removes what `materialize` wrote once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A cached micro-batch may be a whole backlog.
+    "spark.rdd.compress": "true",
     # A stream lists its source on every poll; a few folders are not worth a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording where each column was built takes several calls to the JVM, in every micro-batch.
@@ -27,7 +30,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BRIEF_CACHE = {
     # Adaptive execution may size the partitions of a cached result, as it does for any other.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Ids do not compress, and trying costs more than reading the rows a few times saves.
+    # Dictionaries do nothing for ids. The blocks are compressed as a whole instead; see `spark.rdd.compress`.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
@@ -72,7 +75,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     # drops the sort order of a stateful micro-batch, on which Spark's cache lookup can fail.
     copy = rows.withColumn("_cached", F.lit(True))
     with scoped_settings(rows.sparkSession, preferred=_BRIEF_CACHE):
-        copy.persist()
+        copy.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield copy.drop("_cached")
     finally:

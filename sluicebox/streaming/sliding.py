@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
-from sluicebox.functions.clock import HOUR, floor_div, period_number, period_start
+from sluicebox.functions.clock import HOUR, period_number, period_start
+from sluicebox.functions.predicates import has_user
 from sluicebox.model import GOLD_SCHEMA, WINDOW, schema_of
+from sluicebox.operators.dedup import RANKS_WITHIN_BATCHES, first_arrivals
 from sluicebox.sources.layers import with_gold_partition
 from sluicebox.sources.table import Table
 from sluicebox.streaming.runner import Run
@@ -50,28 +52,13 @@ def start_sliding_counts(
         }
         return with_gold_partition(per_window.withColumns(bounds).drop("window"))
 
-    both = arrivals.unionByName(_newcomers(spans, steps))
-    return start_totals(both, increments, table, ["event_count", "user_count"], run)
+    both = arrivals.unionByName(_newcomers(spans))
+    return start_totals(both, increments, table, ["event_count", "user_count"], run, RANKS_WITHIN_BATCHES)
 
 
-def _newcomers(spans: DataFrame, steps: int) -> DataFrame:
-    """One row for each window, type and user that the micro-batch brings together for the first time.
-
-    A state row covers a block of `steps` windows, so an event touches two rows and not one per window.
-    """
-    blocks = F.sequence(floor_div(F.col("earliest"), steps), floor_div(F.col("latest"), steps))
-    visits = spans.where(F.col("user_id").isNotNull()).select(
-        "*", F.explode(blocks).alias("block"), F.current_timestamp().alias("batch_time")
-    )
-    windows = {f"entered_{place}": F.col("block") * steps + place for place in range(steps)}
-    entries = [
-        F.min(F.when(window.between(F.col("earliest"), F.col("latest")), F.col("batch_time"))).alias(name)
-        for name, window in windows.items()
-    ]
-    seen = visits.groupBy("block", "event_type", "user_id").agg(F.max("batch_time").alias("now"), *entries)
-    entered_now = F.array(*[F.when(F.col(name) == F.col("now"), window) for name, window in windows.items()])
-    return (
-        seen.select("event_type", F.explode(entered_now).alias("earliest"))
-        .where(F.col("earliest").isNotNull())
-        .withColumns({"latest": F.col("earliest"), "is_user": F.lit(True)})
-    )
+def _newcomers(spans: DataFrame) -> DataFrame:
+    """One row for each window, type and user that the micro-batch brings together for the first time."""
+    windows = F.explode(F.sequence("earliest", "latest")).alias("earliest")
+    visits = spans.where(has_user()).select("event_type", "user_id", windows)
+    new = first_arrivals(visits, visits.columns, order=["user_id"])
+    return new.select("event_type", "earliest", F.col("earliest").alias("latest"), F.lit(True).alias("is_user"))

@@ -5,7 +5,7 @@ lose its unchanged rows. So a batch's new partitions are first drafted in the ch
 finished draft and only publishes it again, which also keeps it from adding anything twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,7 @@ def start_totals(
     table: Table,
     measures: Sequence[str],
     run: Run,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Keep running totals: add each batch's `increments` to the `measures` of the stored rows.
 
@@ -71,7 +72,7 @@ def start_totals(
         else:
             _rewrite(increments(rows), table, added, run, batch)
 
-    return start_batches(stream, write, run, "update")
+    return start_batches(stream, write, run, settings=settings)
 
 
 def _rewrite(
