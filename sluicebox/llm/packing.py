@@ -5,7 +5,7 @@ and sequences of one length form a bucket from which batches are drawn. So nothi
 and no sequence crosses documents.
 """
 
-from pathlib import Path
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sluicebox.llm.arrays import bounds_of, enumerate_ragged
-from sluicebox.llm.batches import Batches, binaries, text_bytes, text_slices
+from sluicebox.llm.batches import Batches, binaries, share, text_bytes, text_slices
 from sluicebox.llm.columns import text_or_empty
 
 ID_TYPE = np.dtype("<u4")
@@ -24,7 +24,7 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_WORD_CHARS = 64
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 250
 _MAX_BUCKETS = 32
 
 
@@ -42,14 +42,14 @@ def decompose(
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
-    # A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text("utf-8"), {}))
+    loaded = Tokenizer.from_file(tokenizer_file)
+    loaded.no_truncation()
+    loaded.no_padding()
+    # Each Python worker fills its own copy of the dictionary with the words that it has encoded.
+    shared = share(docs.sparkSession, (loaded, {}))
 
     def cut(batches: Batches) -> Batches:
-        definition, known_words = shared.value
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer, known_words = shared()
         for batch in text_slices(batches, _SLICE_BYTES):
             texts = batch["text"]
             ids, bounds = _encode_words(texts, tokenizer, known_words) if word_by_word else _encode(texts, tokenizer)
@@ -63,7 +63,7 @@ def decompose(
     return texts.mapInArrow(cut, _PIECES)
 
 
-def bucket_sequences(pieces: DataFrame, shards: int = 4096) -> DataFrame:
+def bucket_sequences(pieces: DataFrame, shards: int = 1 << 20) -> DataFrame:
     """Make each piece a sequence: add its `bucket` (log2 of its length), a `sequence_id` and its `offset`, 0.
 
     Each bucket is dealt into `shards` by a hash, which mixes the documents and keeps the longest bucket from
@@ -99,13 +99,20 @@ def _encode_words(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]
     missing = [place for place, ids in enumerate(encoded) if ids is None]
     for first in range(0, len(missing), _WORDS_PER_CALL):
         places = missing[first : first + _WORDS_PER_CALL]
-        result = tokenizer.encode([distinct[place] for place in places], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(result.ids, ID_TYPE).tobytes()
-        cuts = (np.searchsorted(result.word_ids, np.arange(len(places) + 1)) * ID_TYPE.itemsize).tolist()
-        for place, start, stop in zip(places, cuts, cuts[1:]):
-            encoded[place] = ids[start:stop]
-            if len(known) < _REMEMBERED_WORDS and len(distinct[place]) <= _REMEMBERED_WORD_CHARS:
-                known[distinct[place]] = encoded[place]
+        new_words = [distinct[place] for place in places]
+        for place, word, ids in zip(places, new_words, _encode_each(new_words, tokenizer)):
+            encoded[place] = ids
+            if len(known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_CHARS:
+                known[word] = ids
 
     data, word_bounds = text_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
     return data.view(ID_TYPE), word_bounds[split.offsets.to_numpy()] // ID_TYPE.itemsize
+
+
+def _encode_each(words: list[str], tokenizer: Tokenizer) -> list[bytes]:
+    """The packed ids of each word. One text of all the words is faster to encode than a list of them."""
+    result = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    word_starts = list(accumulate((len(word) + 1 for word in words), initial=0))
+    cuts = np.searchsorted([start for start, _ in result.offsets], word_starts) * ID_TYPE.itemsize
+    ids = np.array(result.ids, ID_TYPE).tobytes()
+    return [ids[start:stop] for start, stop in pairwise(cuts.tolist())]
