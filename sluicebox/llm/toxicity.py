@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.llm.batches import lists, text_function
+from sluicebox.llm.batches import lists, share, text_function
 from sluicebox.llm.labels import balanced_sample, usable_labels
-from sluicebox.llm.scratch import keep
+from sluicebox.llm.scratch import keep, scratch_tables
 from sluicebox.llm.text_cnn import SLOT_BITS, Architecture, TextCNN
 from sluicebox.llm.words import ALPHANUMERIC, hash_words
 
@@ -31,18 +31,8 @@ def train_toxicity(
     corrected to that of all labels. Without a labelled text of each class, every text scores the smoothed share of
     toxic labels, which is a third if there are none at all.
     """
-
-    def encode(texts: pa.Array) -> pa.Array:
-        slots, bounds = _slots(texts)
-        return lists(slots.ravel(), 2 * bounds)
-
     labels = usable_labels(labels)
-    chosen = docs.select("doc_id", "text").join(F.broadcast(balanced_sample(labels, per_class)), "doc_id")
-    distinct = chosen.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    encoded = distinct.select("doc_id", "label", text_function(encode, "array<int>")(F.lower("text")).alias("slots"))
-    words_so_far = F.sum(F.size("slots") / 2).over(Window.orderBy(F.xxhash64("doc_id", "label"), "doc_id"))
-    sample = encoded.withColumn("words", words_so_far).where(F.col("words") <= max_words).toArrow().sort_by("doc_id")
-
+    sample = _encoded_sample(docs, balanced_sample(labels, per_class), max_words)
     network, classes = TextCNN(architecture), sample["label"].to_numpy()
     if 0 < classes.sum() < len(classes):
         network.fit([slots.values.to_numpy().reshape(-1, 2) for slots in sample["slots"]], classes)
@@ -59,10 +49,11 @@ def score_toxicity(docs: DataFrame, network: TextCNN, labels: DataFrame) -> Data
     text scores as one without words, and a null language is a language of its own. Rows are scored one by one, so
     null and repeated ids pass through; other columns are ignored, and an empty table gives an empty result.
     """
+    shared = share(docs.sparkSession, network)
 
     def score(texts: pa.Array) -> pa.Array:
         slots, bounds = _slots(texts)
-        return pa.array(network.probabilities(np.split(slots, bounds[1:-1])))
+        return pa.array(shared().probabilities(np.split(slots, bounds[1:-1])))
 
     scored = keep(docs.select("doc_id", "lang", text_function(score, "double")(F.lower("text")).alias("score")))
     thresholds = keep(language_thresholds(scored.join(usable_labels(labels), "doc_id")).toDF("language", "threshold"))
@@ -93,6 +84,22 @@ def language_thresholds(labelled: DataFrame, min_per_class: int = 10) -> DataFra
     )
 
 
+def _encoded_sample(docs: DataFrame, chosen: DataFrame, max_words: int) -> pa.Table:
+    """The `label` and `slots` of as many of the chosen documents as have `max_words` together."""
+
+    def encode(texts: pa.Array) -> pa.Array:
+        slots, bounds = _slots(texts)
+        return lists(slots.ravel(), 2 * bounds)
+
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    distinct = texts.groupBy("doc_id", "label").agg(F.lower(F.max("text")).alias("text"))
+    with scratch_tables(docs.sparkSession) as store:
+        encoded = store(distinct.select("doc_id", "label", text_function(encode, "array<int>")("text").alias("slots")))
+        words_so_far = F.sum(F.size("slots") / 2).over(Window.orderBy(F.xxhash64("doc_id", "label"), "doc_id"))
+        affordable = encoded.select("doc_id", words_so_far.alias("words")).where(F.col("words") <= max_words)
+        return encoded.join(F.broadcast(affordable), "doc_id", "left_semi").toArrow().sort_by("doc_id")
+
+
 def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = hash_words(texts, ALPHANUMERIC)
     return np.column_stack([words.slots(SLOT_BITS), words.stem_slots(SLOT_BITS, _STEM_BYTES)]), words.bounds
