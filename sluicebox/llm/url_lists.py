@@ -9,6 +9,8 @@ from sluicebox.llm.columns import let
 ACTIONS = ("remove", "allow", "block")
 
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/:?#\s]*)[^/?#]*([^?#]*)"
+# No domain name has more labels, so no list can name a longer one.
+_MAX_LABELS = 127
 _DAY_SECONDS = 86_400
 _SLOT = ["domain", "day", "salt"]
 
@@ -89,4 +91,4 @@ def _parent_domains(host: Column) -> Column:
     def suffixes(labels: Column) -> Column:
         return F.transform(labels, lambda _, skipped: F.array_join(F.slice(labels, skipped + 1, F.size(labels)), "."))
 
-    return let(F.split(host, r"\."), suffixes)
+    return let(F.split(F.substring_index(host, ".", -_MAX_LABELS), r"\."), suffixes)

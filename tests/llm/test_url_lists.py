@@ -71,6 +71,7 @@ def test_interval_ends_spellings_and_odd_rows(spark):
         ("http://[::1]:80/", 15, True),
         ("http://bad.test@good.test/bad.test", 15, False),
         ("http://bad.test/" + "x" * 100_000, 15, True),
+        ("http://" + "x." * 100_000 + "bad.test", 15, True),
         ("http://bad.test/", None, False),
         ("", 15, False),
         (None, 15, False),
