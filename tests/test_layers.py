@@ -200,7 +200,7 @@ def test_a_delayed_event_joins_two_sessions_which_then_leave_the_state(spark, ar
     arrivals.add([arrival(1, 0, "a", at(0)), arrival(2, 0, "b", at(19))])
     finish(start_closed_sessions(arrivals.stream, sessions, run))
     arrivals.add([arrival(3, 1, "c", at(10)), arrival(4, 1, "anonymous", at(39), user_id=None)])
-    assert state_rows(start_closed_sessions(arrivals.stream, sessions, run)) == [1]
+    assert state_rows(start_closed_sessions(arrivals.stream, sessions, run)) == [0]
     assert rows_of(sessions.read(spark)) == {(1, at(0), at(19), 3): 1}
 
 
