@@ -29,8 +29,8 @@ _UNKNOWN, _BOUNDARY, _FIRST_WORD = range(3)
 _MAX_WORDS = 1 << 20
 _ID_BITS = 21
 _SLICE_BYTES = 4 << 20
-_MIN_SHARDS = 64
-_SHARD_TOKENS = 3_000_000
+_MIN_SHARDS = 256
+_SHARD_TOKENS = 2_000_000
 _PARTIAL_COUNTS = "shard long, keys array<long>, counts array<int>, model string"
 _BIGRAMS = "shard long, key long, target long, background long"
 _QUESTIONS = "shard long, keys array<long>, doc_ids array<long>"

@@ -19,6 +19,7 @@ from sluicebox.llm.packing import bucket_sequences, decompose
 from sluicebox.llm.quality_rules import quality_report
 from sluicebox.llm.repeats import find_repeats
 from sluicebox.llm.toxicity import score_toxicity, train_toxicity
+from sluicebox.operators.joins import narrowed_to
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -76,7 +77,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like those labelled good than like the corpus at large."""
     docs = read_table(spark, data_dir, "documents")
     good = training_labels(read_table(spark, data_dir, "labels"), "quality").where("label = 1")
-    return cross_entropy_difference(docs, fit_models(docs.join(good, "doc_id", "left_semi"), docs))
+    good = good.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    target = narrowed_to(docs, good, ["doc_id"], good.count()).join(good, "doc_id", "left_semi")
+    return cross_entropy_difference(docs, fit_models(target, docs))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
