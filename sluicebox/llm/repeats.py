@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.arrays import run_bounds, scramble
+from sluicebox.llm.arrays import bounds_of, run_bounds, scramble
 from sluicebox.llm.batches import Batches, map_whole_groups, text_bytes
 from sluicebox.llm.columns import ROW_KEY, row_key, text_or_empty, unpack_with_text, whole_row
 from sluicebox.llm.scratch import Store, keep, scratch_tables
@@ -31,8 +31,8 @@ from sluicebox.llm.suffix_sort import suffix_array
 MIN_BYTES = 200
 BUCKET_SEGMENTS = 4096
 
-_RUNS = "id long, version long, start int, windows int, anchor int, seed long"
-_SEGMENTS = "id long, version long, start int, anchor int, bucket long, bytes binary"
+_RUNS = "id long, version long, start int, windows int, anchor int, copies int, seed long"
+_SEGMENTS = "id long, version long, start int, anchor int, copies int, bucket long, bytes binary"
 _CLEARED = "id long, version long, start int, windows int"
 _SEED_BYTES = 32
 _BLOCK_WINDOWS = 1 << 16
@@ -89,17 +89,19 @@ def _edges_of_repeats(texts: DataFrame, min_bytes: int, bucket_segments: int) ->
     """Per document, the sorted places at which its windows change between unique and repeated."""
     with scratch_tables(texts.sparkSession) as store:
         runs = store(texts.mapInArrow(partial(_find_runs, min_bytes), _RUNS))
-        shared_seeds = runs.groupBy("seed").count().where("count > 1")
+        # Spark splits a skewed join only if neither side is aggregated in the same stage.
+        shared_seeds = store(runs.groupBy("seed").agg(F.sum("copies").alias("n")).where("n > 1").select("seed"))
         suspects = store(
             runs.join(shared_seeds, "seed", "left_semi")
             .groupBy(ROW_KEY)
-            .agg(F.collect_set(F.struct("start", "windows", "anchor", "seed")).alias("runs"))
+            .agg(F.collect_set(F.struct("start", "windows", "anchor", "copies", "seed")).alias("runs"))
         )
         segments = texts.join(suspects, ROW_KEY).mapInArrow(partial(_cut_segments, min_bytes), _SEGMENTS)
-        buckets = _bounded_buckets(segments.withColumn("copies", F.lit(1)), min_bytes, bucket_segments, store)
+        buckets = _bounded_buckets(segments, min_bytes, bucket_segments, store)
         # A suspect run counts as repeated except where it is cleared, so merged copies need no answer of their own.
         cleared = map_whole_groups(buckets, ["bucket"], partial(_unique_windows, min_bytes), _CLEARED)
-        ranges = suspects.select(*ROW_KEY, F.inline("runs")).select(cleared.columns).union(cleared)
+        suspect_runs = suspects.select(*ROW_KEY, F.inline("runs"))
+        ranges = cleared.union(suspect_runs.select(*ROW_KEY, "start", F.col("windows") * F.col("copies")))
         ends = F.array("start", F.col("start") + F.col("windows"))
         return keep(ranges.groupBy(ROW_KEY).agg(F.sort_array(F.flatten(F.collect_list(ends))).alias("edges")))
 
@@ -145,10 +147,30 @@ def _find_runs(min_bytes: int, batches: Batches) -> Batches:
             # The texts were scanned end to end; drop the windows that reach out of the anchor's own.
             row = np.searchsorted(bounds, anchor, "right") - 1
             start, stop = np.maximum(start, bounds[row]), np.minimum(stop, bounds[row + 1] - min_bytes + 1)
-            places = {"start": start - bounds[row], "windows": stop - start, "anchor": anchor - start}
+            runs = [values[stop > start] for values in (row, start, stop - start, anchor - start, seed)]
+            row, start, windows, offset, seed = runs
+
+            copies = _copies_in_a_row(data, start, windows, run_bounds(row, windows, offset, seed), min_bytes)
+            numbers = {"start": start - bounds[row], "windows": windows, "anchor": offset, "copies": copies}
             columns = {name: batch[name].take(row) for name in ROW_KEY}
-            columns |= {name: values.astype(np.int32) for name, values in places.items()}
-            yield pa.record_batch(columns | {"seed": seed.view(np.int64)}).filter(stop > start)
+            columns |= {name: values.astype(np.int32) for name, values in numbers.items()}
+            yield pa.record_batch(columns | {"seed": seed.view(np.int64)}).filter(copies > 0)
+
+
+def _copies_in_a_row(
+    data: np.ndarray, start: np.ndarray, windows: np.ndarray, alike: np.ndarray, min_bytes: int
+) -> np.ndarray:
+    """Periodic text has a run per period. The first of such equal runs counts them all, and the others get 0."""
+    echoes = np.ones(len(start), bool)
+    echoes[alike[:-1]] = False
+    for period in np.unique(windows[echoes]).tolist():
+        runs, size = np.flatnonzero(echoes & (windows == period)), period + min_bytes - 1
+        first, end = start[runs[0]], start[runs[-1]] + size
+        mismatches = bounds_of(data[first:end] != data[first - period : end - period])
+        echoes[runs] = mismatches[start[runs] - first + size] == mismatches[start[runs] - first]
+    copies = np.zeros(len(start), np.int64)
+    copies[~echoes] = np.diff(np.flatnonzero(~echoes), append=len(start))
+    return copies
 
 
 def _anchored_runs(data: np.ndarray, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -181,8 +203,8 @@ def _cut_segments(min_bytes: int, batches: Batches) -> Batches:
             stops = starts + runs.field("windows").to_numpy() + min_bytes - 1
             pieces = [text[start:stop].tobytes() for start, stop in zip(starts.tolist(), stops.tolist())]
             columns = {name: batch[name].take(rows) for name in ROW_KEY}
-            columns |= {"start": runs.field("start"), "anchor": runs.field("anchor"), "bucket": runs.field("seed")}
-            yield pa.record_batch(columns | {"bytes": pa.array(pieces, pa.binary())})
+            columns |= {name: runs.field(name) for name in ("start", "anchor", "copies")}
+            yield pa.record_batch(columns | {"bucket": runs.field("seed"), "bytes": pa.array(pieces, pa.binary())})
 
 
 def _unique_windows(min_bytes: int, segments: pa.RecordBatch, buckets: np.ndarray) -> Batches:

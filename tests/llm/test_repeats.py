@@ -47,6 +47,8 @@ def test_copies_near_copies_and_odd_rows(spark):
         (108, "q" * 200),
         (109, "r" * 201),
         (110, "é" * 150 + "è"),
+        (111, "ab" * 40_000 + "c" + "ab" * 150 + "d" + "ab" * 99),
+        (112, "".join(f"the same phrase comes again and again and again {number % 95:02}" for number in range(99))),
         *ODD_ROWS,
     ]
     assert found(find_repeats(documents(spark, rows))) == by_counting_windows(rows, 200)
