@@ -9,9 +9,10 @@ from pyspark.sql.types import DateType
 from sluicebox.maintenance.silver import apply_corrections, merge_arrivals, merge_unless_matched, times_within
 from sluicebox.model import ARRIVAL_ORDER, ARRIVAL_SCHEMA, EVENT_KEY, EVENT_SCHEMA, SILVER_KEY, SILVER_SCHEMA, schema_of
 from sluicebox.operators.dedup import first_per_key
-from sluicebox.operators.joins import narrowed_to, salted_join, with_change
+from sluicebox.operators.joins import narrowed_to, unmatched, with_change
 from sluicebox.operators.parsing import with_event_date
 from sluicebox.operators.pruning import Footprint
+from sluicebox.operators.quality import is_valid
 from sluicebox.plans import sql
 from sluicebox.plans.workspace import ARRIVALS, SILVER, Workspace, appended_since
 from sluicebox.sources.table import BatchId
@@ -35,7 +36,9 @@ def new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming = with_event_date(ARRIVALS.read(spark, data_dir)).select("arrival_id", *SILVER_SCHEMA.names)
     footprint = Footprint.of(incoming, "event_date")
     rivals = narrowed_to(footprint.restrict(SILVER.read(spark, data_dir)), incoming, SILVER_KEY, footprint.row_count)
-    return salted_join(incoming, rivals.select(*SILVER_KEY), SILVER_KEY, "left_anti")
+    # Rows without a key match nothing, and would all meet in one task of the join.
+    has_key = is_valid(SILVER_KEY)
+    return unmatched(incoming.where(has_key), rivals, SILVER_KEY).union(incoming.where(~has_key))
 
 
 NEW_EVENTS_SQL = f"""
