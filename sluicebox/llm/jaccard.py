@@ -5,7 +5,8 @@ One tree over a whole corpus would fit no task, so Spark first deals the sets in
 1. Documents with equal sets are merged by aggregation.
 2. Each set is probed by a few rare shingles, chosen so that any two similar sets share a probe. The connected
    components of sets and probes are *neighbourhoods*; most documents are alone in theirs.
-3. A large neighbourhood is cut into *tiles*, and a task takes two tiles at a time.
+3. A large neighbourhood is cut into *tiles*, and a task takes two tiles at a time. A set goes only to the tiles
+   that have one of its probes, so a long chain of loosely related texts costs no more than its links.
 
 There the sets are indexed as count vectors, the trees are joined, and the surviving pairs are verified on the sets
 themselves. A task returns a spanning forest and a number of links per set, never the pairs.
@@ -33,6 +34,8 @@ from sluicebox.operators.joins import narrowed_to
 _PROFILES = "doc_id long, id long, version long, n_shingles long, fingerprint binary, prefix array<long>, spare long"
 _LINKS = "set_id long, root long, links long"
 _COUNTERS = 1 << 20
+# Sets with the same least token fill at most this share of a tile, so that it can take several such families.
+_FAMILY_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -88,11 +91,13 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         profiles = store(profiled.withColumn("row_id", F.monotonically_increasing_id()))
         first = F.min(F.struct(*ROW_KEY, F.col("row_id").alias("set_id"), "doc_id")).alias("first")
         equal_sets = profiles.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
-        sets = store(equal_sets.agg(F.count("*").alias("copies"), first).select("*", "first.set_id"))
+        family = F.min(F.get("prefix", 0)).alias("family")
+        sets = store(equal_sets.agg(F.count("*").alias("copies"), first, family).select("*", "first.set_id"))
 
-        neighbourhoods = connected_components(store(_probes(profiles, sets, store)), store)
-        members = store(sets.join(neighbourhoods.toDF("set_id", "neighbourhood"), "set_id"))
-        tile_pairs, keys = _tile_pairs(members, texts, similarity, store), ["neighbourhood", "left_tile", "right_tile"]
+        probes = store(_probes(profiles, sets, store))
+        members = store(sets.join(connected_components(probes, store).toDF("set_id", "neighbourhood"), "set_id"))
+        tile_pairs = _tile_pairs(_tiled(members, similarity, store), probes, texts, store)
+        keys = ["neighbourhood", "left_tile", "right_tile"]
         links = store(map_whole_groups(tile_pairs, keys, partial(_link_tiles, similarity), _LINKS))
 
         components = connected_components(links.select("set_id", "root"), store).toDF("set_id", "component")
@@ -176,22 +181,42 @@ def _probes(profiles: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _tile_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The text of each set that has neighbours, once for every pair of tiles that it takes part in."""
+def _tiled(members: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Each set that has neighbours, with its `tile`. Near copies mostly share their least token, and so a few tiles."""
     fill = F.greatest(F.count("*") / similarity.tile_sets, F.sum("n_shingles") / similarity.tile_shingles)
     sizes = members.groupBy("neighbourhood").agg(F.count("*").alias("sets"), F.ceil(fill).alias("tiles"))
-    tile, other_tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")), F.sequence(F.lit(0), F.col("tiles") - 1)
-    # Spark splits a skewed join only if neither side is aggregated in the same stage, so the sizes are stored first.
-    placed = members.join(store(sizes.where("sets > 1")), "neighbourhood").withColumn("tile", tile)
-    placed = store(placed.select("first.id", "first.version", "set_id", "copies", "neighbourhood", "tiles", "tile"))
+    spreads = members.groupBy("family").agg(F.ceil(fill / _FAMILY_SHARE).alias("spread"))
+    step = F.pmod(F.xxhash64("fingerprint"), F.least(F.coalesce("spread", F.lit(1)), "tiles"))
+    tile = (F.pmod(F.xxhash64("family"), F.col("tiles")) + step) % F.col("tiles")
+    # Spark splits a skewed join only if neither side is aggregated in the same stage, so the counts are stored first.
+    return store(
+        members.join(store(sizes.where("sets > 1")), "neighbourhood")
+        .join(store(spreads.where("spread > 1")), "family", "left")
+        .select("first.id", "first.version", "set_id", "copies", "neighbourhood", "tiles", tile.alias("tile"))
+    )
+
+
+def _tile_pairs(tiled: DataFrame, probes: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """The text of each set, once for every pair of tiles in which it may have a link."""
+    other_tile = F.explode(F.coalesce("reach", F.sequence(F.lit(0), F.col("tiles") - 1)))
     return (
-        placed.join(narrowed_to(texts, placed, ROW_KEY, placed.count()), ROW_KEY)
+        tiled.join(_probed_tiles(tiled, probes, store), "set_id", "left")
+        .join(narrowed_to(texts, tiled, ROW_KEY, tiled.count()), ROW_KEY)
         .dropDuplicates(ROW_KEY)
-        .select("set_id", "copies", "text", "neighbourhood", "tile", F.explode(other_tile).alias("other_tile"))
+        .select("set_id", "copies", "text", "neighbourhood", "tile", other_tile.alias("other_tile"))
         .withColumns({"left_tile": F.least("tile", "other_tile"), "right_tile": F.greatest("tile", "other_tile")})
     )
 
 
+def _probed_tiles(tiled: DataFrame, probes: DataFrame, store: Store) -> DataFrame:
+    """The tiles that have one of a set's probes. A set with a probe in most tiles gets no list, and meets them all."""
+    probed = store(probes.join(tiled.where("tiles > 1").select("set_id", "tiles", "tile"), "set_id"))
+    found_in = F.collect_set("tile")
+    by_token = probed.groupBy("token").agg(F.when(2 * F.size(found_in) <= F.max("tiles"), found_in).alias("reach"))
+    reach = F.when(F.every(F.col("reach").isNotNull()), F.array_distinct(F.flatten(F.collect_set("reach"))))
+    return probed.join(store(by_token), "token").groupBy("set_id").agg(reach.alias("reach"))
+
+
 def _link_tiles(similarity: Similarity, batch: pa.RecordBatch, groups: np.ndarray) -> Batches:
     found = [_link_pair(batch[start:stop].sort_by("tile"), similarity) for start, stop in zip(groups, groups[1:])]
     yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["set_id", "root", "links"])

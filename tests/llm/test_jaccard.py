@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from sluicebox.llm.batches import map_whole_groups
 from sluicebox.llm.components import connected_components
 from sluicebox.llm.count_tree import build_tree, reaches, surviving_pairs
 from sluicebox.llm.jaccard import Similarity, drop_near_duplicates, jaccard_classes
@@ -59,6 +60,22 @@ def test_classes_and_links_are_exact(spark, similarity):
     assert bag(result, *result.columns) == by_all_pairs(rows, similarity.shingle_words, similarity.ratio)
 
 
+def test_a_long_chain_of_texts_is_not_copied_to_every_tile(spark, monkeypatch):
+    words, shuffled_texts = prose("chain", 3100).split(), []
+    rows = [(number, " ".join(words[5 * number : 5 * number + 100])) for number in range(600)]
+
+    def counting(tile_pairs, *arguments):
+        shuffled_texts.append(tile_pairs.count())
+        return map_whole_groups(tile_pairs, *arguments)
+
+    monkeypatch.setattr("sluicebox.llm.jaccard.map_whole_groups", counting)
+    similarity = Similarity(5, 0.8, tile_sets=6)
+    result = jaccard_classes(documents(spark, rows), similarity)
+    assert bag(result, *result.columns) == by_all_pairs(rows, similarity.shingle_words, similarity.ratio)
+    # The chain is one neighbourhood of 100 tiles.
+    assert sum(shuffled_texts) < 20 * len(rows)
+
+
 def test_one_document_of_each_class_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text), (3, edited(text, 0, 1)), (None, text), (7, other), (7, other), (8, None), (9, None)]
