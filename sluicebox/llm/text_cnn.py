@@ -12,9 +12,9 @@ SLOT_BITS = 20
 _PADDING = 1 << SLOT_BITS
 _WINDOWS_AT_ONCE = 1 << 15
 _BATCH_TEXTS = 32
-_PRIOR_TEXTS = 40
+_PRIOR_TEXTS = 10
 _DENSE_RATE = 0.03
-_EMBEDDING_RATE = 10
+_EMBEDDING_RATE = 1
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class Architecture:
     dimensions: int = 8
     filter_widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    word_dropout: float = 0.3
+    word_dropout: float = 0.1
     epochs: int = 4
     # Few texts are gone through more often, until there have been so many updates.
     min_updates: int = 300
@@ -31,8 +31,8 @@ class Architecture:
 class TextCNN:
     """Each filter slides over a text's embeddings, its greatest response is kept, and a logistic layer follows.
 
-    A text has a row of two slots per word, whose embeddings are added: one for the word and one for its stem, which
-    carries over to forms that were never seen. A narrow filter is a wide one whose last weights stay zero.
+    A text has a row of slots per word, whose embeddings are added: one for the word and others for its stems, which
+    carry over to forms that were never seen. A narrow filter is a wide one whose last weights stay zero.
     """
 
     def __init__(self, architecture: Architecture = Architecture()):
@@ -48,7 +48,8 @@ class TextCNN:
         self.bias = np.zeros(1, np.float32)
 
     def probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        pooled = np.array([self._pool(self._embed(self._strongest_windows(text))) for text in texts])
+        tables = [self.embeddings]
+        pooled = np.array([self._pool(_embed(self._strongest_windows(text, tables), tables)) for text in texts])
         return sigmoid((pooled * self.output).sum(axis=1, dtype=np.float64) + self.bias)
 
     def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
@@ -56,59 +57,77 @@ class TextCNN:
 
         Plain descent hardly moves a word that is seen once, which keeps the network from memorizing texts.
         """
-        self._seed_embeddings(texts, labels)
+        corrections = self._seed(texts, labels)
         dense = (self.filters, self.output, self.bias)
         squares = [np.full_like(weights, 1e-6) for weights in dense]
         rates = (_DENSE_RATE, _DENSE_RATE, 30 * _DENSE_RATE)
         batches = -(-len(texts) // _BATCH_TEXTS)
         for _ in range(max(self._architecture.epochs, self._architecture.min_updates // batches)):
             for batch in np.array_split(self._random.permutation(len(texts)), batches):
-                windows, of_words, of_dense = self.gradients([self._thin(texts[row]) for row in batch], labels[batch])
+                thinned = [self._thin(texts[row]) for row in batch]
+                windows, of_words, of_dense = self.gradients(thinned, labels[batch], corrections)
                 np.subtract.at(self.embeddings, windows, _EMBEDDING_RATE * of_words[..., None, :])
                 self.embeddings[_PADDING] = 0
                 for weights, square, rate, gradient in zip(dense, squares, rates, of_dense):
                     square += gradient**2
                     weights -= rate * gradient / np.sqrt(square)
 
-    def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
-        """The words that won the pooling, and the mean loss's gradients in their embeddings and the dense weights."""
-        windows = np.array([self._strongest_windows(text) for text in texts])
-        inputs = self._embed(windows)
+    def gradients(
+        self, texts: Sequence[np.ndarray], labels: np.ndarray, corrections: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, tuple]:
+        """The words that won the pooling, and the mean loss's gradients in their embeddings and the dense weights.
+
+        `corrections` has a table per class, which is added to the embeddings for the texts of that class.
+        """
+        tables = [[self.embeddings] + ([] if corrections is None else [corrections[label]]) for label in labels]
+        windows = np.array(list(map(self._strongest_windows, texts, tables)))
+        inputs = np.array(list(map(_embed, windows, tables)))
         pooled = self._pool(inputs)
         errors = ((sigmoid(pooled @ self.output + self.bias) - labels) / len(texts)).astype(np.float32)
         of_pooled = np.outer(errors, self.output)[:, :, None, None]
         of_filters = (of_pooled * inputs).sum(axis=0) * self._reach
         return windows, of_pooled * self.filters, (of_filters, errors @ pooled, errors.sum(keepdims=True))
 
-    def _seed_embeddings(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
-        """Start the first dimension at each slot's smoothed log odds ratio. Slots never seen stay at zero."""
+    def _seed(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+        """Start one dimension of each slot at its smoothed log odds ratio, and a filter at each dimension.
+
+        Different cues then tend to win different filters, and so add up despite the pooling. Slots never seen stay at
+        zero. Returns, per class, the correction that takes one text out of the ratios. Without it every rare word
+        would give away the label of its own text, and the network would learn to trust such words.
+        """
         counts = np.zeros((2, len(self.embeddings)), np.int32)
         for text, label in zip(texts, labels):
             counts[label, text] += 1
-        seen = np.flatnonzero(counts.any(axis=0))
+        seen, dimensions = np.flatnonzero(counts.any(axis=0)), self.embeddings.shape[1]
         shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
-        negative, positive = np.log(counts[:, seen] / shares[:, None] + _PRIOR_TEXTS)
-        self.embeddings[seen] = self._random.normal(0, 0.02, (len(seen), self.embeddings.shape[1]))
-        self.embeddings[seen, 0] = positive - negative
+
+        def log_odds(left_out: tuple[int, int]) -> np.ndarray:
+            negative, positive = np.log(np.maximum(counts[:, seen].T - left_out, 0) / shares + _PRIOR_TEXTS).T
+            return positive - negative
+
+        ratios, corrections = log_odds((0, 0)), np.zeros((2, *self.embeddings.shape), np.float32)
+        corrections[:, seen, seen % dimensions] = log_odds((1, 0)) - ratios, log_odds((0, 1)) - ratios
+        self.embeddings[seen] = self._random.normal(0, 0.02, (len(seen), dimensions))
+        self.embeddings[seen, seen % dimensions] = ratios
+        readers = self.filters[: min(dimensions, self._architecture.filters_per_width), 0]
+        readers[:] = readers / 10 + np.eye(*readers.shape)
+        return corrections
 
     def _thin(self, text: np.ndarray) -> np.ndarray:
         """Leave words out at random, or only the strongest cue of each text would ever be learned."""
         return text[self._random.random(len(text)) >= self._architecture.word_dropout]
 
-    def _embed(self, words: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(words[..., 0], axis=0) + self.embeddings.take(words[..., 1], axis=0)
-
     def _pool(self, inputs: np.ndarray) -> np.ndarray:
         return (inputs * self.filters).sum(axis=(-2, -1))
 
-    def _strongest_windows(self, text: np.ndarray) -> np.ndarray:
+    def _strongest_windows(self, text: np.ndarray, tables: Sequence[np.ndarray]) -> np.ndarray:
         """The words under each filter where it responds most. A window of padding alone acts as a rectifier."""
         width, filters = len(self._span), self.filters.reshape(len(self.filters), -1)
-        padding = np.full((width, 2), _PADDING)
+        padding = np.full((width, text.shape[1]), _PADDING)
         padded = np.concatenate((padding[1:], text, padding))
         best_start, best_response = np.zeros(len(filters), int), np.full(len(filters), -np.inf)
         for first in range(0, len(text) + width, _WINDOWS_AT_ONCE):
-            vectors = self._embed(padded[first : first + _WINDOWS_AT_ONCE + width - 1])
+            vectors = _embed(padded[first : first + _WINDOWS_AT_ONCE + width - 1], tables)
             count = len(vectors) - width + 1
             responses = filters @ np.hstack([vectors[step : step + count] for step in range(width)]).T
             starts = responses.argmax(axis=1)
@@ -116,3 +135,7 @@ class TextCNN:
             best_start = np.where(greatest > best_response, first + starts, best_start)
             best_response = np.maximum(greatest, best_response)
         return padded[best_start[:, None] + self._span]
+
+
+def _embed(words: np.ndarray, tables: Sequence[np.ndarray]) -> np.ndarray:
+    return sum(table.take(slots, axis=0) for table in tables for slots in np.moveaxis(words, -1, 0))

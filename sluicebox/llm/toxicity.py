@@ -15,7 +15,8 @@ from sluicebox.llm.words import ALPHANUMERIC, hash_words
 
 DEFAULT_THRESHOLD = 0.5
 _THRESHOLD_STEPS = 100
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
+_SLOTS_PER_WORD = 1 + len(_STEM_BYTES)
 
 
 def train_toxicity(
@@ -35,7 +36,7 @@ def train_toxicity(
     sample = _encoded_sample(docs, balanced_sample(labels, per_class), max_words)
     network, classes = TextCNN(architecture), sample["label"].to_numpy()
     if 0 < classes.sum() < len(classes):
-        network.fit([slots.values.to_numpy().reshape(-1, 2) for slots in sample["slots"]], classes)
+        network.fit([slots.values.to_numpy().reshape(-1, _SLOTS_PER_WORD) for slots in sample["slots"]], classes)
         network.bias -= math.log(classes.sum() / (len(classes) - classes.sum()))
     totals = dict(labels.groupBy("label").count().collect())
     network.bias += math.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 2))
@@ -89,17 +90,19 @@ def _encoded_sample(docs: DataFrame, chosen: DataFrame, max_words: int) -> pa.Ta
 
     def encode(texts: pa.Array) -> pa.Array:
         slots, bounds = _slots(texts)
-        return lists(slots.ravel(), 2 * bounds)
+        return lists(slots.ravel(), _SLOTS_PER_WORD * bounds)
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("doc_id", "label").agg(F.lower(F.max("text")).alias("text"))
     with scratch_tables(docs.sparkSession) as store:
         encoded = store(distinct.select("doc_id", "label", text_function(encode, "array<int>")("text").alias("slots")))
-        words_so_far = F.sum(F.size("slots") / 2).over(Window.orderBy(F.xxhash64("doc_id", "label"), "doc_id"))
+        shuffled = Window.orderBy(F.xxhash64("doc_id", "label"), "doc_id")
+        words_so_far = F.sum(F.size("slots") / _SLOTS_PER_WORD).over(shuffled)
         affordable = encoded.select("doc_id", words_so_far.alias("words")).where(F.col("words") <= max_words)
         return encoded.join(F.broadcast(affordable), "doc_id", "left_semi").toArrow().sort_by("doc_id")
 
 
 def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = hash_words(texts, ALPHANUMERIC)
-    return np.column_stack([words.slots(SLOT_BITS), words.stem_slots(SLOT_BITS, _STEM_BYTES)]), words.bounds
+    stems = [words.stem_slots(SLOT_BITS, stem_bytes) for stem_bytes in _STEM_BYTES]
+    return np.column_stack([words.slots(SLOT_BITS), *stems]), words.bounds

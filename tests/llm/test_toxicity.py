@@ -44,6 +44,15 @@ def test_wider_filters_learn_what_no_single_word_tells():
     assert np.mean((network.probabilities(texts[500:]) >= 0.5) == classes[500:]) >= 0.95
 
 
+def test_words_that_only_one_text_has_do_not_drown_a_cue():
+    draw = np.random.default_rng(2)
+    classes = draw.integers(0, 2, 1000)
+    cues = np.where(classes == 1, draw.integers(1, 40, 1000), draw.integers(40, 80, 1000))
+    texts, network = [np.append(draw.integers(100, 60_000, 80), cue)[:, None] for cue in cues], TextCNN()
+    network.fit(texts[:600], classes[:600])
+    assert np.mean((network.probabilities(texts[600:]) >= 0.5) == classes[600:]) >= 0.9
+
+
 def test_gradients_agree_with_finite_differences():
     draw = np.random.default_rng(1)
     texts, classes = [draw.integers(0, 30, (9, 2)) for _ in range(6)], np.array([0, 1] * 3)
