@@ -4,13 +4,17 @@ A *target* model learns from text of the wanted kind and a *background* model fr
 models with one vocabulary and one smoothing: every count is discounted by one in favour of the unigrams. So a
 bigram seen once needs no row, and a document does not look familiar merely for being in the corpus.
 
-The table of bigrams grows with the corpus and stays distributed. Only its frequent rows are broadcast, which takes
-the hot keys out of the join that looks up the others. Keys travel in arrays, one per slice of texts and shard.
+The tables of words and of bigrams grow with the corpus and stay distributed. Only their frequent rows are broadcast,
+which takes the hot keys out of the joins that look up the others. A frequent word's id is its place in the broadcast;
+any other word's is its hash, made negative.
+
+Bigrams are held as `pairs`: a matrix whose rows are the contexts' ids, the tokens' ids, and what goes with them.
+They travel in parcels, one per slice of texts and shard.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,51 +23,67 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.arrays import owners_of, run_bounds, scramble
-from sluicebox.llm.batches import Batches, lists, share, text_slices
-from sluicebox.llm.scratch import keep, scratch_tables
+from sluicebox.llm.arrays import bounds_of, run_bounds, scramble
+from sluicebox.llm.batches import Batches, share, text_slices
+from sluicebox.llm.scratch import Store, keep, scratch_tables
 from sluicebox.llm.words import NON_SPACE, hash_words
 
 _MODELS = ("target", "background")
 _UNKNOWN, _BOUNDARY, _FIRST_WORD = range(3)
-_MAX_WORDS = 1 << 20
-_ID_BITS = 21
 _SLICE_BYTES = 4 << 20
 _MIN_SHARDS = 256
 _SHARD_TOKENS = 2_000_000
-_PARTIAL_COUNTS = "shard long, keys array<long>, counts array<int>, model string"
-_BIGRAMS = "shard long, key long, target long, background long"
-_QUESTIONS = "shard long, keys array<long>, doc_ids array<long>"
+_PARCELS = "shard long, size long, cells binary, resolved boolean"
+_BIGRAMS = "shard long, context long, token long, target long, background long"
 _LOSSES = "doc_id long, n_tokens long, target double, background double"
 
+# The rows of pairs that are counted, and of pairs that are scored.
+_COUNTED = ("context", "token", *_MODELS)
+_CONTEXT, _TOKEN, _DOC_ID, _LACKS_ID, _FIRST_FACT = range(5)
+# What a scored pair picks up about its rare words, per model in the order of `_Scorer._facts`.
+_FACTS = [fact for name in _MODELS for fact in ((_CONTEXT, name), (_CONTEXT, f"{name}_total"), (_TOKEN, name))]
+
 
 class Vocabulary(NamedTuple):
-    """The hashes of the known words, and per model each id's count. Two ids come before the words'."""
+    """The hashes of the frequent words, and per model each id's count. Two ids come before the words'.
+
+    `n_tokens` is each model's count of all tokens, those of the `n_rare_words` other known words included.
+    """
 
     words: pd.Index
     counts: np.ndarray
+    n_tokens: np.ndarray
+    n_rare_words: int
 
     def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token with the one before it as one key, and the keys' bounds. A text's last token is its end."""
-        words = hash_words(texts, NON_SPACE)
-        places = self.words.get_indexer(words.hashes.view(np.int64))
-        ids = np.insert(np.where(places < 0, _UNKNOWN, places + _FIRST_WORD), words.bounds, _BOUNDARY)
-        return ids[:-1] << _ID_BITS | ids[1:], words.bounds + np.arange(len(words.bounds))
+        """Each token with the one before it as pairs, and the pairs' bounds. A text's last token is its end."""
+        hashes, bounds = _word_hashes(texts)
+        places = self.words.get_indexer(hashes)
+        ids = np.where(places < 0, hashes if self.n_rare_words else _UNKNOWN, places + _FIRST_WORD)
+        ids = np.insert(ids, bounds, _BOUNDARY)
+        return np.stack([ids[:-1], ids[1:]]), bounds + np.arange(len(bounds))
 
 
 class ModelPair(NamedTuple):
-    """Both models. `bigrams` has `shard`, `key` and a discounted count per model."""
+    """Both models. `bigrams` has `shard`, `context`, `token` and a discounted count per model.
+
+    `rare_words` has the known words that `vocabulary` lacks: `shard`, `word` and a count per model.
+    """
 
     vocabulary: Vocabulary
+    rare_words: DataFrame
     bigrams: DataFrame
     shards: int
 
 
-def fit_models(target: DataFrame, background: DataFrame, min_count: int = 2) -> ModelPair:
+def fit_models(
+    target: DataFrame, background: DataFrame, min_count: int = 2, broadcast_words: int = 1 << 20
+) -> ModelPair:
     """Count the words and bigrams in the `text` of all rows of both tables.
 
-    Words lie between ASCII white space and have A-Z in lower case. The vocabulary has the most frequent words of
-    both tables together, up to 2 ** 20 that occur at least `min_count` times. All others count as one unknown word.
+    Words lie between ASCII white space and have A-Z in lower case. The models know every word that occurs at least
+    `min_count` times in both tables together. All others count as one unknown word. At most `broadcast_words` are
+    broadcast; the scores do not depend on it.
     """
     with scratch_tables(target.sparkSession) as store:
         corpora = {"target": store(target.select("text")), "background": background.select("text")}
@@ -71,12 +91,20 @@ def fit_models(target: DataFrame, background: DataFrame, min_count: int = 2) ->
         def from_both(count: Callable[[str, Batches], Batches], schema: str) -> DataFrame:
             return DataFrame.union(*(texts.mapInArrow(partial(count, name), schema) for name, texts in corpora.items()))
 
-        words = from_both(_count_words, "word long, target long, background long")
-        vocabulary = _vocabulary(store(words.groupBy("word").agg(*_sums())), min_count)
-        shards = max(_MIN_SHARDS, int(vocabulary.counts.sum()) // _SHARD_TOKENS)
-        shared_vocabulary = share(target.sparkSession, vocabulary)
-        partial_counts = from_both(partial(_count_bigrams, shared_vocabulary, shards), _PARTIAL_COUNTS)
-        return ModelPair(vocabulary, keep(partial_counts.groupBy("shard").applyInArrow(_merge_shard, _BIGRAMS)), shards)
+        words = store(from_both(_count_words, "word long, target long, background long").groupBy("word").agg(*_sums()))
+        vocabulary, rare_words = _split_vocabulary(words, min_count, broadcast_words)
+        shards = max(_MIN_SHARDS, int(vocabulary.n_tokens.sum()) // _SHARD_TOKENS)
+        rare_words = keep(rare_words.withColumn("shard", F.pmod("word", F.lit(shards))))
+
+        count_bigrams = partial(_count_bigrams, share(target.sparkSession, vocabulary), shards)
+        counts = from_both(partial(count_bigrams, resolved=True), _PARCELS)
+        if vocabulary.n_rare_words:
+            unresolved = from_both(partial(count_bigrams, resolved=False), _PARCELS)
+            counts = counts.union(
+                _resolve(unresolved, rare_words, [], lambda pairs: _by_bigram(_merged(pairs), shards), shards, store)
+            )
+        bigrams = keep(counts.groupBy("shard").applyInArrow(_merge_shard, _BIGRAMS))
+        return ModelPair(vocabulary, rare_words, bigrams, shards)
 
 
 def cross_entropy_difference(docs: DataFrame, models: ModelPair, broadcast_bigrams: int = 1 << 22) -> DataFrame:
@@ -87,13 +115,19 @@ def cross_entropy_difference(docs: DataFrame, models: ModelPair, broadcast_bigra
     Other columns are ignored, and an empty table gives an empty result. At most `broadcast_bigrams` are broadcast;
     the scores do not depend on it.
     """
-    is_frequent = F.col("target") + F.col("background") > models.vocabulary.counts.sum() / broadcast_bigrams
+    is_frequent = F.col("target") + F.col("background") > models.vocabulary.n_tokens.sum() / broadcast_bigrams
     frequent, shards = models.bigrams.where(is_frequent).drop("shard").toArrow(), models.shards
     scorer = share(docs.sparkSession, _Scorer(models.vocabulary, _discounted_totals(models), frequent))
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    asked = texts.mapInArrow(lambda batches: scorer().ask_for_rare(batches, shards), _QUESTIONS).groupBy("shard")
-    rare = asked.cogroup(models.bigrams.where(~is_frequent).groupBy("shard"))
+    asked = texts.mapInArrow(lambda batches: scorer().ask_for_bigrams(batches, shards), _PARCELS)
+    if models.vocabulary.n_rare_words:
+        unresolved = texts.mapInArrow(lambda batches: scorer().ask_for_words(batches, shards), _PARCELS)
+        words = _rare_words_with_totals(models)
+        asked = asked.union(
+            _resolve(unresolved, words, _FACTS, lambda pairs: scorer().pass_on(pairs, shards), shards, keep)
+        )
+    rare = asked.groupBy("shard").cogroup(models.bigrams.where(~is_frequent).groupBy("shard"))
     corrections = rare.applyInArrow(lambda asked, known: scorer().correct_for_rare(asked, known), _LOSSES)
     entropies = [(F.sum(name) / F.sum("n_tokens")).alias(f"{name}_entropy") for name in _MODELS]
     return (
@@ -106,107 +140,230 @@ def cross_entropy_difference(docs: DataFrame, models: ModelPair, broadcast_bigra
 
 
 class _Scorer:
-    """The bounded part of both models. It first scores rare bigrams as unseen, and then corrects for those found."""
+    """The bounded part of both models. It first scores rare words as unknown and rare bigrams as unseen, and then
+    corrects for those found."""
 
     def __init__(self, vocabulary: Vocabulary, discounted_totals: np.ndarray, frequent: pa.Table):
         frequent = frequent.sort_by([("background", "descending")])
         self._vocabulary, self._discounted_totals = vocabulary, discounted_totals
-        self._frequent_keys = pd.Index(frequent["key"].to_numpy())
-        self._frequent_counts = [np.append(frequent[name].to_numpy(), 0) for name in _MODELS]
-        self._smoothed_sizes = (vocabulary.counts + 1).sum(axis=1)
+        self._frequent_keys, self._frequent_counts = _indexed(frequent)
+        self._smoothed_sizes = vocabulary.n_tokens + vocabulary.counts.shape[1] + vocabulary.n_rare_words
 
     def score_without_rare(self, batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            keys, bounds = self._vocabulary.bigrams(batch["text"])
-            places = self._frequent_keys.get_indexer(keys)
-            bits = [self._bits(model, keys, counts[places]) for model, counts in enumerate(self._frequent_counts)]
+            pairs, bounds = self._vocabulary.bigrams(batch["text"])
+            places = np.where(_has_hash(pairs), -1, self._frequent_keys.get_indexer(_keys(pairs)))
+            bits = [
+                self._bits(model, self._facts(model, pairs), counts[places])
+                for model, counts in enumerate(self._frequent_counts)
+            ]
             columns = [batch["doc_id"], np.diff(bounds), *(np.add.reduceat(some, bounds[:-1]) for some in bits)]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", *_MODELS])
 
-    def ask_for_rare(self, batches: Batches, shards: int) -> Batches:
+    def ask_for_bigrams(self, batches: Batches, shards: int) -> Batches:
         for batch in text_slices(batches, _SLICE_BYTES):
-            keys, bounds = self._vocabulary.bigrams(batch["text"])
-            rare = self._frequent_keys.get_indexer(keys) < 0
-            yield _by_shard(keys[rare], shards, doc_ids=batch["doc_id"].take(owners_of(bounds)[rare]))
+            pairs, bounds = self._vocabulary.bigrams(batch["text"])
+            rare = ~_has_hash(pairs) & (self._frequent_keys.get_indexer(_keys(pairs)) < 0)
+            yield _by_bigram(_questions(pairs, rare, bounds, batch["doc_id"]), shards)
+
+    def ask_for_words(self, batches: Batches, shards: int) -> Batches:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            pairs, bounds = self._vocabulary.bigrams(batch["text"])
+            yield _by_word(_questions(pairs, _has_hash(pairs), bounds, batch["doc_id"]), shards)
+
+    def pass_on(self, pairs: np.ndarray, shards: int) -> pa.RecordBatch:
+        """Once its words are resolved, a bigram may prove frequent. Any shard can score those, so they are spread."""
+        keys = _keys(pairs)
+        return _parcels(pairs, keys + np.arange(len(keys)) * (self._frequent_keys.get_indexer(keys) >= 0), shards, True)
 
     def correct_for_rare(self, asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, doc_ids = (asked[name].combine_chunks().flatten() for name in ("keys", "doc_ids"))
-        known_keys = known["key"].to_numpy()
-        places = pd.Index(known_keys).get_indexer(keys.to_numpy())
-        found = places[places >= 0]
-        changes = {"doc_id": doc_ids.filter(places >= 0), "n_tokens": np.zeros_like(found)}
-        for model, name in enumerate(_MODELS):
-            change = self._bits(model, known_keys, known[name].to_numpy()) - self._bits(model, known_keys, 0)
-            changes[name] = change[found]
+        pairs, (known_keys, known_counts) = _unpacked(asked, _FIRST_FACT + len(_FACTS)), _indexed(known)
+        places = known_keys.get_indexer(_keys(pairs))
+        may_change = (places >= 0) | (pairs[:2] <= _UNKNOWN).any(axis=0)
+        pairs, places = pairs.compress(may_change, axis=1), places[may_change]
+        frequent_places = self._frequent_keys.get_indexer(_keys(pairs))
+        is_rare = pairs[[_CONTEXT, _CONTEXT, _TOKEN]] < 0
+        changes = {"doc_id": pa.array(pairs[_DOC_ID], mask=pairs[_LACKS_ID] > 0), "n_tokens": np.zeros_like(places)}
+        for model, picked_up in enumerate(np.split(pairs[_FIRST_FACT:], len(_MODELS))):
+            assumed = self._facts(model, pairs)
+            discounted = known_counts[model][places] + self._frequent_counts[model][frequent_places]
+            bits = self._bits(model, np.where(is_rare, picked_up, assumed), discounted)
+            changes[_MODELS[model]] = bits - self._bits(model, assumed, 0)
         by_document = pa.table(changes).group_by("doc_id", use_threads=False)
         sums = by_document.aggregate([(name, "sum") for name in ("n_tokens", *_MODELS)])
         return sums.rename_columns([name.removesuffix("_sum") for name in sums.column_names])
 
-    def _bits(self, model: int, keys: np.ndarray, discounted: np.ndarray | int) -> np.ndarray:
-        context, token, counts = keys >> _ID_BITS, keys & ((1 << _ID_BITS) - 1), self._vocabulary.counts[model]
-        seen, unigram = np.maximum(counts[context], 1), (counts[token] + 1) / self._smoothed_sizes[model]
-        return np.log2(seen / (discounted + (seen - self._discounted_totals[model][context]) * unigram))
+    def _facts(self, model: int, pairs: np.ndarray) -> Sequence[np.ndarray]:
+        """The contexts' counts and discounted totals, and the tokens' counts. Rare words get the unknown word's."""
+        (context, token), counts = np.maximum(pairs[:2], _UNKNOWN), self._vocabulary.counts[model]
+        return counts[context], self._discounted_totals[model][context], counts[token]
 
+    def _bits(self, model: int, facts: Sequence[np.ndarray], discounted: np.ndarray | int) -> np.ndarray:
+        context_count, discounted_total, token_count = facts
+        seen, unigram = np.maximum(context_count, 1), (token_count + 1) / self._smoothed_sizes[model]
+        return np.log2(seen / (discounted + (seen - discounted_total) * unigram))
 
-def _sums() -> list[Column]:
-    return [F.zeroifnull(F.sum(name)).alias(name) for name in _MODELS]
 
+def _sums(suffix: str = "") -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name + suffix) for name in _MODELS]
 
-def _vocabulary(words: DataFrame, min_count: int) -> Vocabulary:
+
+def _split_vocabulary(words: DataFrame, min_count: int, broadcast_words: int) -> tuple[Vocabulary, DataFrame]:
+    """The most frequent of the known words, and all the others."""
     totals = np.array(words.agg(*_sums()).first())
     count = F.col("target") + F.col("background")
+    known = words.where(F.col("word").isNotNull() & (count >= min_count))
     # There are fewer different counts than the root of twice the number of tokens.
-    by_count = sorted(words.groupBy(count).count().collect(), reverse=True)
-    too_rare = (row[0] for row, size in zip(by_count, accumulate(row[1] for row in by_count)) if size > _MAX_WORDS)
-    is_known = F.col("word").isNotNull() & (count >= max(min_count, next(too_rare, 0) + 1))
-    known = words.where(is_known).toArrow().sort_by([("background", "descending"), ("word", "ascending")])
-    counts = np.zeros((len(_MODELS), _FIRST_WORD + len(known)), np.int64)
-    counts[:, _FIRST_WORD:] = [known[name].to_numpy() for name in _MODELS]
+    by_count = sorted(known.groupBy(count).count().collect(), reverse=True)
+    sizes = accumulate(row[1] for row in by_count)
+    is_rare = count <= next((row[0] for row, size in zip(by_count, sizes) if size > broadcast_words), 0)
+    frequent = known.where(~is_rare).toArrow().sort_by([("background", "descending"), ("word", "ascending")])
+    n_rare_words, *rare_totals = known.where(is_rare).agg(F.count("*"), *_sums()).first()
+    counts = np.zeros((len(_MODELS), _FIRST_WORD + len(frequent)), np.int64)
+    counts[:, _FIRST_WORD:] = [frequent[name].to_numpy() for name in _MODELS]
     counts[:, _BOUNDARY] = words.where("word IS NULL").agg(*_sums()).first()
-    counts[:, _UNKNOWN] = totals - counts.sum(axis=1)
-    return Vocabulary(pd.Index(known["word"].to_numpy()), counts)
+    counts[:, _UNKNOWN] = totals - rare_totals - counts.sum(axis=1)
+    return Vocabulary(pd.Index(frequent["word"].to_numpy()), counts, totals, n_rare_words), known.where(is_rare)
 
 
 def _discounted_totals(models: ModelPair) -> np.ndarray:
-    """Per model and id, the sum of the discounted counts of the bigrams that start with it."""
-    sums = models.bigrams.groupBy(F.shiftright("key", _ID_BITS).alias("id")).agg(*_sums()).toArrow()
+    """Per model and broadcast id, the sum of the discounted counts of the bigrams that start with it."""
+    sums = models.bigrams.where("context >= 0").groupBy("context").agg(*_sums()).toArrow()
     totals = np.zeros_like(models.vocabulary.counts)
-    totals[:, sums["id"].to_numpy()] = [sums[name].to_numpy() for name in _MODELS]
+    totals[:, sums["context"].to_numpy()] = [sums[name].to_numpy() for name in _MODELS]
     return totals
 
 
+def _rare_words_with_totals(models: ModelPair) -> DataFrame:
+    """The rare words, and per model the sum of the discounted counts of the bigrams that start with each."""
+    sums = models.bigrams.where("context < 0").groupBy(F.col("context").alias("word")).agg(*_sums("_total"))
+    return models.rare_words.join(sums, "word", "left").fillna(0, [f"{name}_total" for name in _MODELS])
+
+
+def _resolve(
+    unresolved: DataFrame,
+    rare_words: DataFrame,
+    facts: list[tuple[int, str]],
+    pass_on: Callable[[np.ndarray], pa.RecordBatch],
+    shards: int,
+    store: Store,
+) -> DataFrame:
+    """Look up the hashed words in parcels from `_by_word`, and hand the pairs to `pass_on`.
+
+    A word that `rare_words` lacks becomes the unknown word. The pairs gain a row for each of `facts`, a side and a
+    column of `rare_words`. Only a pair of two hashed words makes a second trip, to its context's shard.
+    """
+
+    def look_up(parcels: pa.Table, known: pa.Table, is_first_trip: bool) -> pa.Table:
+        pairs, words = _unpacked(parcels, _FIRST_FACT + len(facts)), pd.Index(known["word"].to_numpy())
+        for_token = (pairs[_TOKEN] < 0) & is_first_trip
+        goes_on = for_token & (pairs[_CONTEXT] < 0)
+        for side, here in ((_CONTEXT, np.flatnonzero(~for_token)), (_TOKEN, np.flatnonzero(for_token))):
+            places = words.get_indexer(pairs[side, here])
+            pairs[side, here[places < 0]] = _UNKNOWN
+            for row, (about, name) in enumerate(facts, _FIRST_FACT):
+                if about == side:
+                    pairs[row, here] = np.append(known[name].to_numpy(), 0)[places]
+        done, rest = pairs.compress(~goes_on, axis=1), pairs.compress(goes_on, axis=1)
+        return pa.Table.from_batches([pass_on(done), _parcels(rest, rest[_CONTEXT], shards, False)])
+
+    def trip(parcels: DataFrame, is_first_trip: bool) -> DataFrame:
+        met = parcels.groupBy("shard").cogroup(rare_words.groupBy("shard"))
+        return met.applyInArrow(lambda asked, known: look_up(asked, known, is_first_trip), _PARCELS)
+
+    first = store(trip(unresolved, True))
+    return first.where("resolved").union(trip(first.where("NOT resolved"), False))
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words' hashes, all negative, and the texts' bounds."""
+    words = hash_words(texts, NON_SPACE)
+    return words.hashes.view(np.int64) | (-1 << 63), words.bounds
+
+
+def _has_hash(pairs: np.ndarray) -> np.ndarray:
+    return (pairs[_CONTEXT] < 0) | (pairs[_TOKEN] < 0)
+
+
+def _keys(pairs: Sequence[np.ndarray]) -> np.ndarray:
+    return scramble(scramble(pairs[_CONTEXT].view(np.uint64)) + pairs[_TOKEN].view(np.uint64)).view(np.int64)
+
+
+def _indexed(bigrams: pa.Table) -> tuple[pd.Index, list[np.ndarray]]:
+    """The bigrams' keys, and per model their counts with a zero at the end for a key that is not found."""
+    keys = _keys([bigrams[name].to_numpy() for name in ("context", "token")])
+    return pd.Index(keys), [np.append(bigrams[name].to_numpy(), 0) for name in _MODELS]
+
+
+def _questions(pairs: np.ndarray, wanted: np.ndarray, bounds: np.ndarray, doc_ids: pa.Array) -> np.ndarray:
+    """The wanted pairs, each with its document's id."""
+    owners = np.stack([doc_ids.fill_null(0).to_numpy(), doc_ids.is_null().to_numpy(zero_copy_only=False)])
+    return np.vstack([pairs.compress(wanted, axis=1), owners.repeat(np.add.reduceat(wanted, bounds[:-1]), axis=1)])
+
+
 def _count_words(model: str, batches: Batches) -> Batches:
     """Counts per slice of texts. The null word stands for the end of a text."""
     for batch in text_slices(batches, _SLICE_BYTES):
-        words, counts = np.unique(hash_words(batch["text"], NON_SPACE).hashes.view(np.int64), return_counts=True)
+        words, counts = np.unique(_word_hashes(batch["text"])[0], return_counts=True)
         words, counts = pa.concat_arrays([pa.array(words), pa.nulls(1, pa.int64())]), np.append(counts, len(batch))
         yield pa.record_batch({"word": words} | {name: counts * (name == model) for name in _MODELS})
 
 
-def _count_bigrams(vocabulary: Callable[[], Vocabulary], shards: int, model: str, batches: Batches) -> Batches:
+def _count_bigrams(
+    vocabulary: Callable[[], Vocabulary], shards: int, model: str, batches: Batches, resolved: bool
+) -> Batches:
+    """Counts per slice of texts, either of the pairs whose words need no lookup or of all the others."""
     for batch in text_slices(batches, _SLICE_BYTES):
-        keys, counts = np.unique(vocabulary().bigrams(batch["text"])[0], return_counts=True)
-        rows = _by_shard(keys, shards, counts=pa.array(counts, pa.int32()))
-        yield rows.append_column("model", pa.repeat(model, len(rows)))
+        pairs = vocabulary().bigrams(batch["text"])[0]
+        pairs = pairs.compress(_has_hash(pairs) != resolved, axis=1)
+        counts = _merged([*pairs, *(np.full(pairs.shape[1], name == model) for name in _MODELS)])
+        yield _by_bigram(counts, shards) if resolved else _by_word(counts, shards)
+
+
+def _merged(pairs: Sequence[np.ndarray]) -> np.ndarray:
+    """Each different pair once, with the sums of its counts."""
+    places, keys = pd.factorize(_keys(pairs))
+    merged = np.empty((len(pairs), len(keys)), np.int64)
+    merged[_CONTEXT, places], merged[_TOKEN, places] = pairs[:2]
+    for total, counts in zip(merged[2:], pairs[2:]):
+        total[:] = np.bincount(places, counts)
+    return merged
+
+
+def _by_bigram(pairs: np.ndarray, shards: int) -> pa.RecordBatch:
+    return _parcels(pairs, _keys(pairs), shards, True)
 
 
-def _by_shard(keys: np.ndarray, shards: int, **others: pa.Array) -> pa.RecordBatch:
-    """One row per shard, with its keys and the values that go with them as arrays."""
-    shard = (scramble(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+def _by_word(pairs: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Parcels for the shard of each pair's token if that is a hash, or else of its context."""
+    return _parcels(pairs, np.where(pairs[_TOKEN] < 0, pairs[_TOKEN], pairs[_CONTEXT]), shards, False)
+
+
+def _parcels(pairs: np.ndarray, hashes: np.ndarray, shards: int, resolved: bool) -> pa.RecordBatch:
+    """One row per shard, with its pairs. Bytes of the same rank lie together, so that small numbers compress well."""
+    shard = (hashes % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     bounds = run_bounds(shard[order])
-    columns = {name: lists(values.take(order), bounds) for name, values in {"keys": keys, **others}.items()}
-    return pa.record_batch({"shard": shard[order[bounds[:-1]]].astype(np.int64)} | columns)
+    parts = (pairs.take(order[start:stop], axis=1) for start, stop in pairwise(bounds))
+    cells = pa.array([part.view(np.uint8).reshape(*part.shape, 8).mT.tobytes() for part in parts], pa.binary())
+    columns = [shard[order[bounds[:-1]]].astype(np.int64), np.diff(bounds), cells, pa.repeat(resolved, len(cells))]
+    return pa.record_batch(columns, ["shard", "size", "cells", "resolved"])
+
+
+def _unpacked(parcels: pa.Table | pa.RecordBatch, height: int) -> np.ndarray:
+    """The pairs of all parcels, filled up with zeros to `height` rows."""
+    bounds = bounds_of(parcels["size"].to_numpy())
+    pairs = np.zeros((height, bounds[-1], 8), np.uint8)
+    for (start, stop), cells in zip(pairwise(bounds), parcels["cells"]):
+        part = np.frombuffer(cells.as_buffer(), np.uint8).reshape(-1, 8, stop - start)
+        pairs[: len(part), start:stop] = part.mT
+    return pairs.view(np.int64)[..., 0]
 
 
 def _merge_shard(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, totals = np.empty(0, np.int64), [np.empty(0)] * len(_MODELS)
+    pairs = np.empty((len(_COUNTED), 0), np.int64)
     for batch in batches:
-        places, keys = pd.factorize(np.concatenate([keys, batch["keys"].flatten().to_numpy()]))
-        counts, rows = batch["counts"].flatten().to_numpy(), batch["counts"].value_parent_indices().to_numpy()
-        models = batch["model"].to_numpy(zero_copy_only=False)
-        added = [counts * (models == name)[rows] for name in _MODELS]
-        totals = [np.bincount(places, np.append(total, more)) for total, more in zip(totals, added)]
-    discounted = {name: np.maximum(total.astype(np.int64) - 1, 0) for name, total in zip(_MODELS, totals)}
-    rows = pa.record_batch({"shard": pa.repeat(shard[0], len(keys)), "key": keys} | discounted)
-    yield rows.filter(sum(discounted.values()) > 0)
+        pairs = _merged(np.hstack([pairs, _unpacked(batch, len(_COUNTED))]))
+    pairs[2:] = np.maximum(pairs[2:] - 1, 0)
+    pairs = pairs.compress(pairs[2:].any(axis=0), axis=1)
+    yield pa.record_batch({"shard": pa.repeat(shard[0], pairs.shape[1])} | dict(zip(_COUNTED, pairs)))

@@ -61,6 +61,33 @@ def test_entropies_are_exact_however_much_is_broadcast(spark, target):
             assert figures == pytest.approx([len(losses[doc_id][0]), wanted, general, wanted - general])
 
 
+@pytest.mark.parametrize(("broadcast_words", "broadcast_bigrams"), [(0, 10**9), (150, 2000)])
+def test_entropies_are_exact_for_words_that_are_not_broadcast(spark, broadcast_words, broadcast_bigrams):
+    background = TARGET + JUNK + ODD_ROWS
+    rows = [*background, (500, edited(prose("unseen", 200), 0, 50))]
+    losses = defaultdict(lambda: ([], []))
+    for side, model in enumerate(plain_models(TARGET, background)):
+        for doc_id, text in rows:
+            losses[doc_id][side].extend(-math.log2(model.probability(*pair)) for pair in model.bigrams(text))
+
+    models = fit_models(documents(spark, TARGET), documents(spark, background), broadcast_words=broadcast_words)
+    assert len(models.vocabulary.words) <= broadcast_words
+    result = cross_entropy_difference(documents(spark, rows), models, broadcast_bigrams).collect()
+    assert len(result) == len(losses)
+    for doc_id, *figures in result:
+        wanted, general = (sum(bits) / len(bits) for bits in losses[doc_id])
+        assert figures == pytest.approx([len(losses[doc_id][0]), wanted, general, wanted - general])
+
+
+def test_words_seen_twice_stay_known_among_more_than_a_million(spark):
+    texts = [" ".join(f"{number:x}" for number in range(start, start + 1000)) for start in range(0, 1_060_000, 1000)]
+    wanted, general, junk = texts[0], texts[1], texts[2].replace(" ", "$ ") + "$"
+    models = fit_models(documents(spark, [(1, wanted)] * 2), documents(spark, list(enumerate(texts[1:] * 2))))
+    docs = documents(spark, [(1, wanted), (2, junk), (3, general)])
+    scores = {row.doc_id: row.score for row in cross_entropy_difference(docs, models).collect()}
+    assert scores[1] + 10 < scores[2] < scores[3] - 10
+
+
 def test_the_smoothing_gives_a_distribution():
     for model in plain_models(TARGET, TARGET + JUNK):
         tokens = [*model.vocabulary, "unknown", "end"]
