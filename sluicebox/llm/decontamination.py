@@ -1,6 +1,6 @@
 """Find benchmark items in documents, also when reworded, by latent semantic retrieval.
 
-The benchmark is taken in blocks of bounded size. For each, a latent space is fitted to its passages and to a sample
+The benchmark is taken in blocks of bounded size. For each, a latent space is fitted to its passages and to all
 of the corpus's. Every passage of every document is then projected and compared with the items' by cosine. Around
 each hit, the longest common subsequence of words and a check for the item's answer decide.
 """
@@ -24,7 +24,6 @@ from sluicebox.llm.words import ALPHANUMERIC, Words, hash_words
 
 _LEAK_FIELDS = ["item_id", "first_word", "cosine", "lcs_share", "answer_found"]
 _LEAKS = "id long, version long, item_id long, first_word long, cosine double, lcs_share double, answer_found boolean"
-_SAMPLE_RANGE = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -32,8 +31,6 @@ class Decontamination:
     """How candidates are found, and how much of an item makes a leak."""
 
     rank: int = 128
-    # The space is fitted to about so many words of the corpus. All of it is searched.
-    sample_words: int = 500_000
     block_bytes: int = 250_000
     # The least share that can leak, times the three quarters by which two passages are sure to overlap.
     min_cosine: float = 0.3
@@ -74,8 +71,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: Decontamination) ->
         for block in _blocks(benchmark, settings.block_bytes):
             words = hash_words(pa.array([item.text for item in block], pa.string()), ALPHANUMERIC)
             statistics = corpus_statistics(texts, words)
-            sample = store(_fitting_texts(docs, statistics.n_words, block, len(words.hashes), settings.sample_words))
-            space = fit_space(sample, np.unique(words.slots(TERM_BITS)), statistics.idf, settings.rank)
+            fitting = _fitting_texts(texts, statistics.n_words, block, len(words.hashes))
+            space = fit_space(fitting, np.unique(words.slots(TERM_BITS)), statistics.idf, settings.rank)
             found.append(store(texts.mapInArrow(_Search(block, words, space, settings).run, _LEAKS)))
         leaks = F.sort_array(F.collect_set(F.struct(*_LEAK_FIELDS)))
         return keep(reduce(DataFrame.union, found).groupBy(ROW_KEY).agg(leaks.alias("leaks")))
@@ -97,14 +94,11 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
         yield block
 
 
-def _fitting_texts(docs: DataFrame, n_words: int, block: list[Row], block_words: int, sample_words: int) -> DataFrame:
-    """The block's items, and a sample of the documents that weighs as much as they do together."""
-    sample_words = max(1, min(sample_words, n_words))
-    draw = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(_SAMPLE_RANGE))
-    sample = docs.where(draw < _SAMPLE_RANGE * sample_words / max(1, n_words))
-    weighted = sample.select(F.lower("text").alias("text"), F.lit(block_words / sample_words).alias("weight"))
+def _fitting_texts(texts: DataFrame, n_words: int, block: list[Row], block_words: int) -> DataFrame:
+    """The block's items and all the documents, weighted so that neither side drowns the other."""
+    weighted = texts.select("text", F.lit(block_words / max(1, n_words)).alias("weight"))
     items = [{"text": item.text, "weight": 1.0} for item in block]
-    return weighted.union(literal_table(docs.sparkSession, items, "text string, weight double")).hint("rebalance")
+    return weighted.union(literal_table(texts.sparkSession, items, "text string, weight double"))
 
 
 class Pattern:

@@ -1,6 +1,6 @@
 """Latent semantic analysis of short passages: TF-IDF weights, a distributed randomised SVD and cosine search."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.llm.arrays import enumerate_ragged, owners_of, run_bounds, scramble
 from sluicebox.llm.batches import Batches, sum_over_tasks, text_slices
+from sluicebox.llm.scratch import releasing_shuffles
 from sluicebox.llm.words import ALPHANUMERIC, Words, hash_words
 
 # A text is cut into cells of so many words, and a passage is two neighbouring cells.
@@ -21,6 +22,8 @@ TERM_BITS = 20
 _NO_TERM = 1 << TERM_BITS
 _CELLS_AT_ONCE = 512
 _OVERSAMPLING = 16
+# A term with more places than this among the cells at hand is cheaper to sum by a dense product.
+_SPARSE_PLACES = 12
 # A handful of documents cannot show that a word is common, so there count as being this many more without it.
 _PRIOR_DOCUMENTS = 100
 # So many words in a row make a quotation. Runs this short also cover most of a reworded copy.
@@ -109,17 +112,20 @@ def fit_space(texts: DataFrame, terms: np.ndarray, idf: np.ndarray, rank: int, p
     column = np.zeros(_NO_TERM + 1, np.int32)
     column[terms] = np.arange(1, len(terms) + 1)
     column_idf, squared_idf = np.append(0, idf[terms]).astype(np.float32)[:, None], idf**2
+    weighted = texts.select("text", F.col("weight").cast("float"))
 
-    def times_gram(thin: np.ndarray) -> np.ndarray:
-        space = LatentSpace(squared_idf, column, (column_idf * thin).astype(np.float32))
-        weighted = texts.select("text", F.col("weight").cast("float"))
-        return column_idf * sum_over_tasks(weighted, partial(_scatter_projections, space), thin.shape)
+    def space_of(thin: np.ndarray) -> LatentSpace:
+        return LatentSpace(squared_idf, column, (column_idf * thin).astype(np.float32))
+
+    def over_passages(add_up: Callable[[LatentSpace, Batches], np.ndarray], thin: np.ndarray, rows: int) -> np.ndarray:
+        with releasing_shuffles(texts.sparkSession):
+            return sum_over_tasks(weighted, partial(add_up, space_of(thin)), (rows, thin.shape[1]))
 
     basis = np.random.default_rng(0).normal(size=(len(column_idf), rank + _OVERSAMPLING))
     for _ in range(power_steps):
-        basis = np.linalg.qr(times_gram(basis)).Q
-    rotation = np.linalg.eigh(basis.T @ times_gram(basis)).eigenvectors[:, -rank:]
-    return LatentSpace(squared_idf, column, (column_idf * (basis @ rotation)).astype(np.float32))
+        basis = np.linalg.qr(column_idf * over_passages(_scatter_projections, basis, len(basis))).Q
+    rotation = np.linalg.eigh(over_passages(_gram_of_projections, basis, basis.shape[1])).eigenvectors[:, -rank:]
+    return space_of(basis @ rotation)
 
 
 def _runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -145,14 +151,44 @@ def _scatter_projections(space: LatentSpace, batches: Batches) -> np.ndarray:
     """Per term, the weighted sum of the projections of the passages that have it."""
     total = np.zeros(space.coordinates.shape)
     for batch in text_slices(batches):
-        weights = batch["weight"].to_numpy()
+        weights, part = batch["weight"].to_numpy(), np.zeros_like(space.coordinates)
+        for some in passages(hash_words(batch["text"], ALPHANUMERIC)):
+            scaled = some.sums(space.coordinates, space.column)
+            scaled *= weights[some.text, None] / _lengths(some, space.squared_idf) ** 2
+            per_cell = np.zeros((len(some.cells), scaled.shape[1]), np.float32)
+            per_cell[some.first_cell] = scaled
+            per_cell[some.second_cell] += scaled
+            _add_to_terms(part, space.column[some.cells], per_cell)
+        total += part
+    return total
+
+
+def _add_to_terms(total: np.ndarray, columns: np.ndarray, per_cell: np.ndarray) -> None:
+    """Add each cell's vector to the rows of `total` that its `columns` name. Column 0 stands for no term."""
+    places = np.flatnonzero(columns)
+    entries = np.sort(columns.ravel()[places].astype(np.int64) << 32 | places // CELL_WORDS)
+    column, cell = entries >> 32, entries & 0xFFFFFFFF
+    bounds = run_bounds(column)
+    order = np.argsort(-np.diff(bounds))
+    starts, sizes = bounds[order], np.diff(bounds)[order]
+    sums, dense = per_cell.take(cell[starts], axis=0), np.count_nonzero(sizes > _SPARSE_PLACES)
+    for place in range(1, _SPARSE_PLACES):
+        longer = slice(dense, np.count_nonzero(sizes > place))
+        sums[longer] += per_cell.take(cell[starts[longer] + place], axis=0)
+    term, place = enumerate_ragged(sizes[:dense])
+    counts = np.bincount(term * len(per_cell) + cell[starts[term] + place], minlength=dense * len(per_cell))
+    sums[:dense] = counts.reshape(dense, len(per_cell)).astype(np.float32) @ per_cell
+    total[column[starts]] += sums
+
+
+def _gram_of_projections(space: LatentSpace, batches: Batches) -> np.ndarray:
+    """The weighted sum of the outer products of the passages' projections with themselves."""
+    total = np.zeros((space.coordinates.shape[1],) * 2)
+    for batch in text_slices(batches):
+        roots = np.sqrt(batch["weight"].to_numpy())
         for some in passages(hash_words(batch["text"], ALPHANUMERIC)):
-            columns = space.column[np.hstack([some.cells[some.first_cell], some.cells[some.second_cell]])]
-            present, local = np.unique(columns, return_inverse=True)
-            counts = np.zeros((len(present), len(columns)), np.float32)
-            np.add.at(counts, (local.reshape(columns.shape), np.arange(len(columns))[:, None]), 1)
-            scaled = space.project(some) * weights[some.text, None] / _lengths(some, space.squared_idf)
-            total[present] += counts @ scaled
+            scaled = space.project(some) * roots[some.text, None]
+            total += scaled.T @ scaled
     return total
 
 

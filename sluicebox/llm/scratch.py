@@ -1,7 +1,7 @@
 """Intermediate results as tables in the shared checkpoint folder, where they outlive any executor."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,12 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         Location(spark, folder).remove_temporary_folder()
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which each query's shuffle files go as soon as it has its result."""
+    return scoped_settings(spark, preferred=_RELEASE_SHUFFLES)
+
+
 def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
-    with scoped_settings(rows.sparkSession, preferred=_RELEASE_SHUFFLES):
+    with releasing_shuffles(rows.sparkSession):
         rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

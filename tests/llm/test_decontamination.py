@@ -4,10 +4,15 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from sluicebox.llm.decontamination import Decontamination, Pattern, drop_leaks, find_leaks
+from sluicebox.llm.latent import TERM_BITS, fit_space, passages
+from sluicebox.llm.words import ALPHANUMERIC, hash_words
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose
 
 ITEMS = [(number, prose(f"item{number}", 10 + number % 60)) for number in range(150)]
@@ -104,6 +109,35 @@ def test_common_words_in_an_items_order_make_no_leak(spark):
     assert found_pairs(find_leaks(documents(spark, rows), items, check_every_row)) == {(300, 1)}
 
 
+def test_cosines_in_a_large_corpus_do_not_depend_on_the_documents_ids(spark):
+    reworded = [planted(number, edited(text, number, 6))[1] for number, text in ITEMS[30:60]]
+    texts = reworded + [prose(number, 20_000) for number in range(50)]
+
+    def cosines(first_id):
+        result = find_leaks(documents(spark, list(enumerate(texts, first_id))), benchmark(spark, ITEMS))
+        return {(row.doc_id - first_id, leak.item_id): leak.cosine for row in result.collect() for leak in row.leaks}
+
+    found = cosines(0)
+    assert set(found) == {(number, 30 + number) for number in range(30)}
+    assert cosines(1000) == found
+
+
+def test_the_space_agrees_with_the_svd_of_all_passages(spark):
+    rows = [(prose(number, 5 + 7 * number), 1 / (1 + number % 3)) for number in range(60)] + [(None, 1.0)]
+    words = hash_words(pa.array([text for text, _ in rows]), ALPHANUMERIC)
+    terms = np.unique(words.slots(TERM_BITS)[:400])
+    idf = np.append(np.random.default_rng(0).uniform(1, 3, 1 << TERM_BITS), 0).astype(np.float32)
+    matrix = [
+        (passage[:, None] == terms).sum(axis=0) * idf[terms] * np.sqrt(rows[text][1] / (idf[passage] ** 2).sum())
+        for some in passages(words)
+        for text, passage in zip(some.text, np.hstack([some.cells[some.first_cell], some.cells[some.second_cell]]))
+    ]
+    expected = np.linalg.svd(matrix, full_matrices=False).Vh[:4]
+    texts = spark.createDataFrame(rows, "text string, weight double").coalesce(2)
+    fitted = fit_space(texts, terms, idf, rank=4, power_steps=6).coordinates[1:] / idf[terms, None]
+    assert np.abs(expected @ fitted[:, ::-1]) == pytest.approx(np.eye(4), abs=1e-4)
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, ITEMS[:3])).count() == 0
     assert bag(find_leaks(documents(spark, ITEMS[:3]), benchmark(spark, [])), "contaminated") == {(False,): 3}
