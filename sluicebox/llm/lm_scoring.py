@@ -8,40 +8,49 @@ The tables of words and of bigrams grow with the corpus and stay distributed. On
 which takes the hot keys out of the joins that look up the others. A frequent word's id is its place in the broadcast;
 any other word's is its hash, made negative.
 
+A bigram with a hashed word lies in that word's shard, so one trip finds both. Of two hashed words the context
+decides, and only such a pair first calls at another shard, its token's.
+
 Bigrams are held as `pairs`: a matrix whose rows are the contexts' ids, the tokens' ids, and what goes with them.
-They travel in parcels, one per slice of texts and shard.
+They travel in sorted and compressed parcels, one per slice of texts and shard.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.llm.arrays import bounds_of, run_bounds, scramble
 from sluicebox.llm.batches import Batches, share, text_slices
-from sluicebox.llm.scratch import Store, keep, scratch_tables
+from sluicebox.llm.scratch import keep, releasing_shuffles, scratch_tables
 from sluicebox.llm.words import NON_SPACE, hash_words
 
 _MODELS = ("target", "background")
 _UNKNOWN, _BOUNDARY, _FIRST_WORD = range(3)
+# Among the bigrams, a word is a token with this context.
+_NO_CONTEXT = 2**63 - 1
 _SLICE_BYTES = 4 << 20
 _MIN_SHARDS = 256
 _SHARD_TOKENS = 2_000_000
-_PARCELS = "shard long, size long, cells binary, resolved boolean"
+_HELD_CORRECTIONS = 1 << 20
+# Corrections travel as whole multiples of this fraction of a bit, which compress better than floats.
+_QUANTUM = 2.0**-32
+_PARCELS = "shard long, size long, height long, cells binary"
 _BIGRAMS = "shard long, context long, token long, target long, background long"
 _LOSSES = "doc_id long, n_tokens long, target double, background double"
 
 # The rows of pairs that are counted, and of pairs that are scored.
 _COUNTED = ("context", "token", *_MODELS)
 _CONTEXT, _TOKEN, _DOC_ID, _LACKS_ID, _FIRST_FACT = range(5)
-# What a scored pair picks up about its rare words, per model in the order of `_Scorer._facts`.
-_FACTS = [fact for name in _MODELS for fact in ((_CONTEXT, name), (_CONTEXT, f"{name}_total"), (_TOKEN, name))]
+# A scored pair of two hashed words picks up, per model, its token's count and that of the token after an unknown word.
+_SCORED_ROWS = _FIRST_FACT + 2 * len(_MODELS)
 
 
 class Vocabulary(NamedTuple):
@@ -91,20 +100,20 @@ def fit_models(
         def from_both(count: Callable[[str, Batches], Batches], schema: str) -> DataFrame:
             return DataFrame.union(*(texts.mapInArrow(partial(count, name), schema) for name, texts in corpora.items()))
 
-        words = store(from_both(_count_words, "word long, target long, background long").groupBy("word").agg(*_sums()))
-        vocabulary, rare_words = _split_vocabulary(words, min_count, broadcast_words)
-        shards = max(_MIN_SHARDS, int(vocabulary.n_tokens.sum()) // _SHARD_TOKENS)
-        rare_words = keep(rare_words.withColumn("shard", F.pmod("word", F.lit(shards))))
+        with scratch_tables(target.sparkSession) as store_briefly:
+            words = from_both(_count_words, "word long, target long, background long").groupBy("word").agg(*_sums())
+            vocabulary, rare_words = _split_vocabulary(store_briefly(words), min_count, broadcast_words)
+            shards = max(_MIN_SHARDS, int(vocabulary.n_tokens.sum()) // _SHARD_TOKENS)
+            rare_words = rare_words.withColumn("shard", F.pmod("word", F.lit(shards)))
+            rare_words = keep(rare_words.sortWithinPartitions("shard"))
 
         count_bigrams = partial(_count_bigrams, share(target.sparkSession, vocabulary), shards)
-        counts = from_both(partial(count_bigrams, resolved=True), _PARCELS)
+        counts = from_both(partial(count_bigrams, direct=True), _PARCELS)
         if vocabulary.n_rare_words:
-            unresolved = from_both(partial(count_bigrams, resolved=False), _PARCELS)
-            counts = counts.union(
-                _resolve(unresolved, rare_words, [], lambda pairs: _by_bigram(_merged(pairs), shards), shards, store)
-            )
-        bigrams = keep(counts.groupBy("shard").applyInArrow(_merge_shard, _BIGRAMS))
-        return ModelPair(vocabulary, rare_words, bigrams, shards)
+            indirect = from_both(partial(count_bigrams, direct=False), _PARCELS)
+            counts = counts.union(_meet(indirect, rare_words, partial(_resolve_counted, shards), _PARCELS))
+        merged = keep(_meet(counts, rare_words, partial(_merge_shard, shards), _BIGRAMS))
+        return ModelPair(vocabulary, rare_words, _discounted(merged, shards), shards)
 
 
 def cross_entropy_difference(docs: DataFrame, models: ModelPair, broadcast_bigrams: int = 1 << 22) -> DataFrame:
@@ -112,23 +121,32 @@ def cross_entropy_difference(docs: DataFrame, models: ModelPair, broadcast_bigra
     background's. The lower the score, the more the text is of the wanted kind.
 
     A null or empty text has one token, its end. Rows that share an id, null included, are scored as one document.
-    Other columns are ignored, and an empty table gives an empty result. At most `broadcast_bigrams` are broadcast;
-    the scores do not depend on it.
+    Other columns are ignored, and an empty table gives an empty result. At most `broadcast_bigrams` are broadcast,
+    besides those of a broadcast word with the unknown one; the scores do not depend on it.
     """
-    is_frequent = F.col("target") + F.col("background") > models.vocabulary.n_tokens.sum() / broadcast_bigrams
-    frequent, shards = models.bigrams.where(is_frequent).drop("shard").toArrow(), models.shards
-    scorer = share(docs.sparkSession, _Scorer(models.vocabulary, _discounted_totals(models), frequent))
+    is_hot = F.col("target") + F.col("background") > models.vocabulary.n_tokens.sum() / broadcast_bigrams
+    is_frequent, shards = (F.least("context", "token") >= 0) & (is_hot | _has_unknown()), models.shards
+    with releasing_shuffles(docs.sparkSession):
+        frequent, totals = models.bigrams.where(is_frequent).drop("shard").toArrow(), _discounted_totals(models)
+    scorer = share(docs.sparkSession, _Scorer(models.vocabulary, totals, frequent))
+    words = models.rare_words.withColumnRenamed("word", "token").withColumn("context", F.lit(_NO_CONTEXT))
+    known = models.bigrams.where(~is_frequent).unionByName(words)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     asked = texts.mapInArrow(lambda batches: scorer().ask_for_bigrams(batches, shards), _PARCELS)
     if models.vocabulary.n_rare_words:
-        unresolved = texts.mapInArrow(lambda batches: scorer().ask_for_words(batches, shards), _PARCELS)
-        words = _rare_words_with_totals(models)
-        asked = asked.union(
-            _resolve(unresolved, words, _FACTS, lambda pairs: scorer().pass_on(pairs, shards), shards, keep)
-        )
-    rare = asked.groupBy("shard").cogroup(models.bigrams.where(~is_frequent).groupBy("shard"))
-    corrections = rare.applyInArrow(lambda asked, known: scorer().correct_for_rare(asked, known), _LOSSES)
+        indirect = texts.mapInArrow(lambda batches: scorer().ask_for_tokens(batches, shards), _PARCELS)
+        tokens = known.where(F.col("context").isin(_NO_CONTEXT, _UNKNOWN))
+        asked = asked.union(_meet(indirect, tokens, partial(_resolve_asked, shards), _PARCELS))
+    answers = known.mapInArrow(partial(_pack_counts, shards), _PARCELS)
+    parcels = asked.withColumn("asks", F.lit(True)).union(answers.withColumn("asks", F.lit(False)))
+    corrections = (
+        parcels.repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(lambda batches: scorer().correct_for_rare(batches, shards), _PARCELS)
+        .groupBy("shard")
+        .applyInArrow(_unpack_corrections, _LOSSES)
+    )
     entropies = [(F.sum(name) / F.sum("n_tokens")).alias(f"{name}_entropy") for name in _MODELS]
     return (
         texts.mapInArrow(lambda batches: scorer().score_without_rare(batches), _LOSSES)
@@ -139,69 +157,93 @@ def cross_entropy_difference(docs: DataFrame, models: ModelPair, broadcast_bigra
     )
 
 
+class _Counts:
+    """Per model, the sum of the rows' counts by key. A key that no row has counts zero."""
+
+    def __init__(self, keys: np.ndarray, rows: pa.Table):
+        places, distinct = pd.factorize(keys)
+        self._keys = pd.Index(distinct)
+        self._sums = np.stack([np.bincount(places, rows[name].to_numpy(), len(distinct) + 1) for name in _MODELS])
+
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        return self._keys.get_indexer(keys) < 0
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return self._sums.take(self._keys.get_indexer(keys), axis=1)
+
+
 class _Scorer:
     """The bounded part of both models. It first scores rare words as unknown and rare bigrams as unseen, and then
     corrects for those found."""
 
     def __init__(self, vocabulary: Vocabulary, discounted_totals: np.ndarray, frequent: pa.Table):
-        frequent = frequent.sort_by([("background", "descending")])
         self._vocabulary, self._discounted_totals = vocabulary, discounted_totals
-        self._frequent_keys, self._frequent_counts = _indexed(frequent)
+        self._frequent = _bigram_counts(frequent.sort_by([("background", "descending")]))
         self._smoothed_sizes = vocabulary.n_tokens + vocabulary.counts.shape[1] + vocabulary.n_rare_words
 
     def score_without_rare(self, batches: Batches) -> Batches:
         for batch in text_slices(batches):
             pairs, bounds = self._vocabulary.bigrams(batch["text"])
-            places = np.where(_has_hash(pairs), -1, self._frequent_keys.get_indexer(_keys(pairs)))
-            bits = [
-                self._bits(model, self._facts(model, pairs), counts[places])
-                for model, counts in enumerate(self._frequent_counts)
-            ]
-            columns = [batch["doc_id"], np.diff(bounds), *(np.add.reduceat(some, bounds[:-1]) for some in bits)]
-            yield pa.record_batch(columns, ["doc_id", "n_tokens", *_MODELS])
+            bits = np.add.reduceat(self._bits(*self._assumed(pairs)), bounds[:-1], axis=1)
+            yield pa.record_batch([batch["doc_id"], np.diff(bounds), *bits], ["doc_id", "n_tokens", *_MODELS])
 
     def ask_for_bigrams(self, batches: Batches, shards: int) -> Batches:
         for batch in text_slices(batches, _SLICE_BYTES):
             pairs, bounds = self._vocabulary.bigrams(batch["text"])
-            rare = ~_has_hash(pairs) & (self._frequent_keys.get_indexer(_keys(pairs)) < 0)
-            yield _by_bigram(_questions(pairs, rare, bounds, batch["doc_id"]), shards)
+            pairs = _questions(pairs, _is_direct(pairs) & self._frequent.lacks(_keys(pairs)), bounds, batch["doc_id"])
+            yield _parcels(pairs, _homes(pairs), shards, _DOC_ID)
 
-    def ask_for_words(self, batches: Batches, shards: int) -> Batches:
+    def ask_for_tokens(self, batches: Batches, shards: int) -> Batches:
         for batch in text_slices(batches, _SLICE_BYTES):
             pairs, bounds = self._vocabulary.bigrams(batch["text"])
-            yield _by_word(_questions(pairs, _has_hash(pairs), bounds, batch["doc_id"]), shards)
-
-    def pass_on(self, pairs: np.ndarray, shards: int) -> pa.RecordBatch:
-        """Once its words are resolved, a bigram may prove frequent. Any shard can score those, so they are spread."""
-        keys = _keys(pairs)
-        return _parcels(pairs, keys + np.arange(len(keys)) * (self._frequent_keys.get_indexer(keys) >= 0), shards, True)
-
-    def correct_for_rare(self, asked: pa.Table, known: pa.Table) -> pa.Table:
-        pairs, (known_keys, known_counts) = _unpacked(asked, _FIRST_FACT + len(_FACTS)), _indexed(known)
-        places = known_keys.get_indexer(_keys(pairs))
-        may_change = (places >= 0) | (pairs[:2] <= _UNKNOWN).any(axis=0)
-        pairs, places = pairs.compress(may_change, axis=1), places[may_change]
-        frequent_places = self._frequent_keys.get_indexer(_keys(pairs))
-        is_rare = pairs[[_CONTEXT, _CONTEXT, _TOKEN]] < 0
-        changes = {"doc_id": pa.array(pairs[_DOC_ID], mask=pairs[_LACKS_ID] > 0), "n_tokens": np.zeros_like(places)}
-        for model, picked_up in enumerate(np.split(pairs[_FIRST_FACT:], len(_MODELS))):
-            assumed = self._facts(model, pairs)
-            discounted = known_counts[model][places] + self._frequent_counts[model][frequent_places]
-            bits = self._bits(model, np.where(is_rare, picked_up, assumed), discounted)
-            changes[_MODELS[model]] = bits - self._bits(model, assumed, 0)
-        by_document = pa.table(changes).group_by("doc_id", use_threads=False)
-        sums = by_document.aggregate([(name, "sum") for name in ("n_tokens", *_MODELS)])
-        return sums.rename_columns([name.removesuffix("_sum") for name in sums.column_names])
-
-    def _facts(self, model: int, pairs: np.ndarray) -> Sequence[np.ndarray]:
-        """The contexts' counts and discounted totals, and the tokens' counts. Rare words get the unknown word's."""
-        (context, token), counts = np.maximum(pairs[:2], _UNKNOWN), self._vocabulary.counts[model]
-        return counts[context], self._discounted_totals[model][context], counts[token]
-
-    def _bits(self, model: int, facts: Sequence[np.ndarray], discounted: np.ndarray | int) -> np.ndarray:
-        context_count, discounted_total, token_count = facts
-        seen, unigram = np.maximum(context_count, 1), (token_count + 1) / self._smoothed_sizes[model]
-        return np.log2(seen / (discounted + (seen - discounted_total) * unigram))
+            pairs = _questions(pairs, ~_is_direct(pairs), bounds, batch["doc_id"])
+            yield _parcels(pairs, pairs[_TOKEN], shards, _DOC_ID)
+
+    def correct_for_rare(self, batches: Batches, shards: int) -> Batches:
+        """Parcels of corrections, summed by document over several shards at a time."""
+        held = []
+        for parcels in _whole_shards(batches):
+            held.append(self._corrections(parcels.filter(parcels["asks"]), parcels.filter(pc.invert(parcels["asks"]))))
+            if sum(some.shape[1] for some in held) >= _HELD_CORRECTIONS:
+                yield _pack_corrections(held, shards)
+                held = []
+        if held:
+            yield _pack_corrections(held, shards)
+
+    def _corrections(self, asked: pa.Table, answers: pa.Table) -> np.ndarray:
+        """Per document, the quanta that one shard takes off each model's loss, then `_DOC_ID` and `_LACKS_ID`."""
+        pairs = _unpacked(asked, _SCORED_ROWS, _DOC_ID)
+        known = pa.table(list(_unpacked(answers, len(_COUNTED), _CONTEXT)), list(_COUNTED))
+        own, discounted = _word_counts(known).of(_leading_words(pairs)), _bigram_counts(known).of(_keys(pairs))
+        found = own.any(axis=0) | discounted.any(axis=0) | pairs[_FIRST_FACT:].any(axis=0)
+        pairs, own, discounted = (some.compress(found, axis=1) for some in (pairs, own, discounted))
+
+        picked_up, after_unknown = np.split(pairs[_FIRST_FACT:], 2)
+        token_counts = np.where(pairs[_CONTEXT] < 0, picked_up, own)
+        rare_context = (pairs[_CONTEXT] < 0) & own.any(axis=0)
+        # All the bigrams that start with a rare word lie in its shard.
+        totals = _Counts(known["context"].to_numpy(), known).of(pairs[_CONTEXT])
+        assumed = assumed_contexts, assumed_totals, assumed_tokens, _ = self._assumed(pairs)
+        bits = self._bits(
+            np.where(rare_context, own, assumed_contexts),
+            np.where(rare_context, totals, assumed_totals),
+            np.where(token_counts.any(axis=0), token_counts, assumed_tokens),
+            discounted + np.where(rare_context, 0, after_unknown),
+        )
+        saved = np.rint((self._bits(*assumed) - bits) / _QUANTUM)
+        owners, sums = _sums_by_document(pairs, saved)
+        return np.vstack([sums.astype(np.int64), owners])
+
+    def _assumed(self, pairs: np.ndarray) -> Sequence[np.ndarray]:
+        """The arguments of `_bits` as far as they are broadcast. Rare words get the unknown word's."""
+        (context, token), counts = np.maximum(pairs[:2], _UNKNOWN), self._vocabulary.counts
+        totals, discounted = self._discounted_totals.take(context, axis=1), self._frequent.of(_keys([context, token]))
+        return counts.take(context, axis=1), totals, counts.take(token, axis=1), discounted
+
+    def _bits(self, contexts: np.ndarray, totals: np.ndarray, tokens: np.ndarray, discounted: np.ndarray) -> np.ndarray:
+        """Per model, the losses from the contexts' counts and discounted totals, and the tokens' and pairs' counts."""
+        seen, unigram = np.maximum(contexts, 1), (tokens + 1) / self._smoothed_sizes[:, None]
+        return np.log2(seen / (discounted + (seen - totals) * unigram))
 
 
 def _sums(suffix: str = "") -> list[Column]:
@@ -234,45 +276,74 @@ def _discounted_totals(models: ModelPair) -> np.ndarray:
     return totals
 
 
-def _rare_words_with_totals(models: ModelPair) -> DataFrame:
-    """The rare words, and per model the sum of the discounted counts of the bigrams that start with each."""
-    sums = models.bigrams.where("context < 0").groupBy(F.col("context").alias("word")).agg(*_sums("_total"))
-    return models.rare_words.join(sums, "word", "left").fillna(0, [f"{name}_total" for name in _MODELS])
+def _has_unknown() -> Column:
+    return (F.col("context") == _UNKNOWN) | (F.col("token") == _UNKNOWN)
 
 
-def _resolve(
-    unresolved: DataFrame,
-    rare_words: DataFrame,
-    facts: list[tuple[int, str]],
-    pass_on: Callable[[np.ndarray], pa.RecordBatch],
-    shards: int,
-    store: Store,
-) -> DataFrame:
-    """Look up the hashed words in parcels from `_by_word`, and hand the pairs to `pass_on`.
+def _discounted(merged: DataFrame, shards: int) -> DataFrame:
+    """The bigrams with their discounted counts. Any shard may have counted a part of one with the unknown word."""
+    gathered = merged.where(_has_unknown()).groupBy("shard", "context", "token").agg(*_sums())
+    bigrams = merged.where(~_has_unknown()).union(keep(gathered.where(F.greatest(*_MODELS) > 1)))
+    return bigrams.withColumns({name: F.greatest(F.col(name) - 1, F.lit(0)) for name in _MODELS})
+
+
+def _meet(parcels: DataFrame, rows: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Hand `work` each shard's parcels and rows."""
+    met = parcels.groupBy("shard").cogroup(rows.groupBy("shard"))
+    return met.applyInArrow(lambda arrived, known: work(arrived, known), schema)
+
+
+def _resolve_counted(shards: int, parcels: pa.Table, words: pa.Table) -> pa.Table:
+    """At their tokens' shard, find out which tokens are unknown, and send the counts on to their contexts'."""
+    pairs = _unpacked(parcels, len(_COUNTED), _CONTEXT)
+    pairs[_TOKEN, ~np.isin(pairs[_TOKEN], words["word"].to_numpy())] = _UNKNOWN
+    pairs = _merged(pairs)
+    return pa.table(_parcels(pairs, pairs[_CONTEXT], shards, _CONTEXT))
+
+
+def _resolve_asked(shards: int, parcels: pa.Table, known: pa.Table) -> pa.Table:
+    """At their tokens' shard, pick up what is known of the tokens, and send the pairs on to their contexts'."""
+    pairs, words = _unpacked(parcels, _SCORED_ROWS, _DOC_ID), _word_counts(known)
+    tokens = pairs[_TOKEN]
+    after_unknown = _bigram_counts(known).of(_keys([np.full_like(tokens, _UNKNOWN), tokens]))
+    pairs[_FIRST_FACT:] = np.vstack([words.of(tokens), after_unknown])
+    pairs[_TOKEN, words.lacks(tokens)] = _UNKNOWN
+    return pa.table(_parcels(pairs, pairs[_CONTEXT], shards, _DOC_ID))
+
+
+def _whole_shards(batches: Batches) -> Iterator[pa.Table]:
+    """The rows of one shard after another, out of batches that are sorted by shard."""
+    runs = (batch[start:stop] for batch in batches for start, stop in pairwise(run_bounds(batch["shard"].to_numpy())))
+    for _, same_shard in groupby(runs, lambda run: run["shard"][0].as_py()):
+        yield pa.Table.from_batches(same_shard)
 
-    A word that `rare_words` lacks becomes the unknown word. The pairs gain a row for each of `facts`, a side and a
-    column of `rare_words`. Only a pair of two hashed words makes a second trip, to its context's shard.
-    """
 
-    def look_up(parcels: pa.Table, known: pa.Table, is_first_trip: bool) -> pa.Table:
-        pairs, words = _unpacked(parcels, _FIRST_FACT + len(facts)), pd.Index(known["word"].to_numpy())
-        for_token = (pairs[_TOKEN] < 0) & is_first_trip
-        goes_on = for_token & (pairs[_CONTEXT] < 0)
-        for side, here in ((_CONTEXT, np.flatnonzero(~for_token)), (_TOKEN, np.flatnonzero(for_token))):
-            places = words.get_indexer(pairs[side, here])
-            pairs[side, here[places < 0]] = _UNKNOWN
-            for row, (about, name) in enumerate(facts, _FIRST_FACT):
-                if about == side:
-                    pairs[row, here] = np.append(known[name].to_numpy(), 0)[places]
-        done, rest = pairs.compress(~goes_on, axis=1), pairs.compress(goes_on, axis=1)
-        return pa.Table.from_batches([pass_on(done), _parcels(rest, rest[_CONTEXT], shards, False)])
+def _pack_counts(shards: int, batches: Batches) -> Batches:
+    for batch in batches:
+        pairs = np.stack([batch[name].to_numpy() for name in _COUNTED])
+        yield _parcels(pairs, batch["shard"].to_numpy(), shards, _CONTEXT)
+
+
+def _sums_by_document(pairs: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows `_DOC_ID` and `_LACKS_ID` with each document once, and its sums of the rows of `values`."""
+    doc_ids = pd.arrays.IntegerArray(pairs[_DOC_ID], pairs[_LACKS_ID] > 0)
+    places, distinct = doc_ids.factorize(use_na_sentinel=False)
+    owners = np.stack([distinct.to_numpy(np.int64, na_value=0), distinct.isna()])
+    return owners, np.stack([np.bincount(places, some) for some in values])
+
+
+def _pack_corrections(held: list[np.ndarray], shards: int) -> pa.RecordBatch:
+    corrections = np.hstack(held)
+    owners, sums = _sums_by_document(corrections, corrections[:_DOC_ID])
+    hashes = scramble(owners[0].view(np.uint64)).view(np.int64)
+    return _parcels(np.vstack([sums.astype(np.int64), owners]), hashes, shards, _DOC_ID)
 
-    def trip(parcels: DataFrame, is_first_trip: bool) -> DataFrame:
-        met = parcels.groupBy("shard").cogroup(rare_words.groupBy("shard"))
-        return met.applyInArrow(lambda asked, known: look_up(asked, known, is_first_trip), _PARCELS)
 
-    first = store(trip(unresolved, True))
-    return first.where("resolved").union(trip(first.where("NOT resolved"), False))
+def _unpack_corrections(parcels: pa.Table) -> pa.Table:
+    corrections = _unpacked(parcels, _FIRST_FACT, _DOC_ID)
+    (doc_ids, lacks_id), sums = _sums_by_document(corrections, corrections[:_DOC_ID])
+    losses = [pa.array(doc_ids, mask=lacks_id > 0), np.zeros_like(doc_ids), *(sums * -_QUANTUM)]
+    return pa.table(losses, ["doc_id", "n_tokens", *_MODELS])
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -281,18 +352,32 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes.view(np.int64) | (-1 << 63), words.bounds
 
 
-def _has_hash(pairs: np.ndarray) -> np.ndarray:
-    return (pairs[_CONTEXT] < 0) | (pairs[_TOKEN] < 0)
+def _is_direct(pairs: np.ndarray) -> np.ndarray:
+    return (pairs[_CONTEXT] >= 0) | (pairs[_TOKEN] >= 0)
+
+
+def _leading_words(pairs: np.ndarray) -> np.ndarray:
+    """Each pair's context if that is a hash, or else its token."""
+    return np.where(pairs[_CONTEXT] < 0, pairs[_CONTEXT], pairs[_TOKEN])
+
+
+def _homes(pairs: np.ndarray) -> np.ndarray:
+    """The hashes that choose the bigrams' shards. A frequent word never does, as it would crowd its shard."""
+    words = _leading_words(pairs)
+    return np.where(words < 0, words, _keys(pairs))
 
 
 def _keys(pairs: Sequence[np.ndarray]) -> np.ndarray:
     return scramble(scramble(pairs[_CONTEXT].view(np.uint64)) + pairs[_TOKEN].view(np.uint64)).view(np.int64)
 
 
-def _indexed(bigrams: pa.Table) -> tuple[pd.Index, list[np.ndarray]]:
-    """The bigrams' keys, and per model their counts with a zero at the end for a key that is not found."""
-    keys = _keys([bigrams[name].to_numpy() for name in ("context", "token")])
-    return pd.Index(keys), [np.append(bigrams[name].to_numpy(), 0) for name in _MODELS]
+def _bigram_counts(bigrams: pa.Table) -> _Counts:
+    return _Counts(_keys([bigrams[name].to_numpy() for name in ("context", "token")]), bigrams)
+
+
+def _word_counts(known: pa.Table) -> _Counts:
+    words = known.filter(pc.equal(known["context"], _NO_CONTEXT))
+    return _Counts(words["token"].to_numpy(), words)
 
 
 def _questions(pairs: np.ndarray, wanted: np.ndarray, bounds: np.ndarray, doc_ids: pa.Array) -> np.ndarray:
@@ -310,14 +395,14 @@ def _count_words(model: str, batches: Batches) -> Batches:
 
 
 def _count_bigrams(
-    vocabulary: Callable[[], Vocabulary], shards: int, model: str, batches: Batches, resolved: bool
+    vocabulary: Callable[[], Vocabulary], shards: int, model: str, batches: Batches, direct: bool
 ) -> Batches:
-    """Counts per slice of texts, either of the pairs whose words need no lookup or of all the others."""
+    """Counts per slice of texts, either of the pairs with at most one hashed word or of all the others."""
     for batch in text_slices(batches, _SLICE_BYTES):
         pairs = vocabulary().bigrams(batch["text"])[0]
-        pairs = pairs.compress(_has_hash(pairs) != resolved, axis=1)
+        pairs = pairs.compress(_is_direct(pairs) == direct, axis=1)
         counts = _merged([*pairs, *(np.full(pairs.shape[1], name == model) for name in _MODELS)])
-        yield _by_bigram(counts, shards) if resolved else _by_word(counts, shards)
+        yield _parcels(counts, _homes(counts) if direct else counts[_TOKEN], shards, _CONTEXT)
 
 
 def _merged(pairs: Sequence[np.ndarray]) -> np.ndarray:
@@ -330,40 +415,44 @@ def _merged(pairs: Sequence[np.ndarray]) -> np.ndarray:
     return merged
 
 
-def _by_bigram(pairs: np.ndarray, shards: int) -> pa.RecordBatch:
-    return _parcels(pairs, _keys(pairs), shards, True)
-
-
-def _by_word(pairs: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Parcels for the shard of each pair's token if that is a hash, or else of its context."""
-    return _parcels(pairs, np.where(pairs[_TOKEN] < 0, pairs[_TOKEN], pairs[_CONTEXT]), shards, False)
-
-
-def _parcels(pairs: np.ndarray, hashes: np.ndarray, shards: int, resolved: bool) -> pa.RecordBatch:
-    """One row per shard, with its pairs. Bytes of the same rank lie together, so that small numbers compress well."""
-    shard = (hashes % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    bounds = run_bounds(shard[order])
-    parts = (pairs.take(order[start:stop], axis=1) for start, stop in pairwise(bounds))
-    cells = pa.array([part.view(np.uint8).reshape(*part.shape, 8).mT.tobytes() for part in parts], pa.binary())
-    columns = [shard[order[bounds[:-1]]].astype(np.int64), np.diff(bounds), cells, pa.repeat(resolved, len(cells))]
-    return pa.record_batch(columns, ["shard", "size", "cells", "resolved"])
+def _parcels(pairs: np.ndarray, hashes: np.ndarray, shards: int, along: int) -> pa.RecordBatch:
+    """One row per shard, with its pairs sorted by the row `along`, which is held as differences.
 
-
-def _unpacked(parcels: pa.Table | pa.RecordBatch, height: int) -> np.ndarray:
+    Hashes lie apart from small ids, and bytes of the same rank together, so that small numbers compress well.
+    """
+    kind = (pairs[_CONTEXT] < 0) * 2 + (pairs[_TOKEN] < 0)
+    lane = (hashes % shards * 4 + kind).astype(np.min_scalar_type(4 * shards))
+    order = np.argsort(pairs[along])
+    order = order[np.argsort(lane[order], kind="stable")]
+    shard, codec, cells = lane[order] // 4, pa.Codec("zstd"), []
+    bounds = run_bounds(shard)
+    for start, stop in pairwise(bounds):
+        part = pairs.take(order[start:stop], axis=1)
+        part[along, 1:] = np.diff(part[along])
+        cells.append(codec.compress(part.view(np.uint8).reshape(*part.shape, 8).mT.ravel(), asbytes=True))
+    columns = [shard[bounds[:-1]].astype(np.int64), np.diff(bounds), pa.repeat(len(pairs), len(cells))]
+    return pa.record_batch([*columns, pa.array(cells, pa.binary())], ["shard", "size", "height", "cells"])
+
+
+def _unpacked(parcels: pa.Table, height: int, along: int) -> np.ndarray:
     """The pairs of all parcels, filled up with zeros to `height` rows."""
-    bounds = bounds_of(parcels["size"].to_numpy())
-    pairs = np.zeros((height, bounds[-1], 8), np.uint8)
-    for (start, stop), cells in zip(pairwise(bounds), parcels["cells"]):
-        part = np.frombuffer(cells.as_buffer(), np.uint8).reshape(-1, 8, stop - start)
-        pairs[: len(part), start:stop] = part.mT
-    return pairs.view(np.int64)[..., 0]
-
-
-def _merge_shard(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = np.empty((len(_COUNTED), 0), np.int64)
-    for batch in batches:
-        pairs = _merged(np.hstack([pairs, _unpacked(batch, len(_COUNTED))]))
-    pairs[2:] = np.maximum(pairs[2:] - 1, 0)
-    pairs = pairs.compress(pairs[2:].any(axis=0), axis=1)
-    yield pa.record_batch({"shard": pa.repeat(shard[0], pairs.shape[1])} | dict(zip(_COUNTED, pairs)))
+    bounds, codec = bounds_of(parcels["size"].to_numpy()).tolist(), pa.Codec("zstd")
+    pairs = np.zeros((height, bounds[-1]), np.int64)
+    pair_bytes = pairs.view(np.uint8).reshape(*pairs.shape, 8)
+    for (start, stop), rows, cells in zip(pairwise(bounds), parcels["height"].to_pylist(), parcels["cells"]):
+        part = np.frombuffer(codec.decompress(cells.as_buffer(), rows * 8 * (stop - start)), np.uint8)
+        pair_bytes[:rows, start:stop] = part.reshape(rows, 8, -1).mT
+        pairs[along, start:stop] = pairs[along, start:stop].cumsum()
+    return pairs
+
+
+def _merge_shard(shards: int, parcels: pa.Table, words: pa.Table) -> pa.Table:
+    """The counts of a shard's bigrams that a model has seen twice, and of all that have the unknown word."""
+    pairs = _unpacked(parcels, len(_COUNTED), _CONTEXT)
+    leading = _leading_words(pairs)
+    hashed = np.flatnonzero(leading < 0)
+    unknown = hashed[~np.isin(leading[hashed], words["word"].to_numpy())]
+    pairs[np.where(pairs[_CONTEXT, unknown] < 0, _CONTEXT, _TOKEN), unknown] = _UNKNOWN
+    pairs = _merged(pairs)
+    pairs = pairs.compress((pairs[2:] > 1).any(axis=0) | (pairs[:2] == _UNKNOWN).any(axis=0), axis=1)
+    return pa.table({"shard": _homes(pairs) % shards} | dict(zip(_COUNTED, pairs))).sort_by("context")

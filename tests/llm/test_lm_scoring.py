@@ -3,7 +3,9 @@
 import math
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from sluicebox.llm.lm_scoring import cross_entropy_difference, fit_models
@@ -88,6 +90,19 @@ def test_words_seen_twice_stay_known_among_more_than_a_million(spark):
     assert scores[1] + 10 < scores[2] < scores[3] - 10
 
 
+def test_scoring_with_rare_words_leaves_few_bytes_of_shuffle_per_word(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    words = np.exp(np.random.default_rng(0).uniform(0, 11, (2000, 1000))).astype(int)
+    docs = documents(spark, [(number, " ".join(map(str, some))) for number, some in enumerate(words.tolist())])
+    scores = cross_entropy_difference(docs, fit_models(docs.where("doc_id < 500"), docs, broadcast_words=30_000), 2000)
+    before = shuffle_files()
+    assert len(scores.collect()) == len(words)
+    assert 0 < sum(path.stat().st_size for path in shuffle_files() - before) / words.size < 7
+
+
 def test_the_smoothing_gives_a_distribution():
     for model in plain_models(TARGET, TARGET + JUNK):
         tokens = [*model.vocabulary, "unknown", "end"]
