@@ -37,6 +37,17 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str])
     return ranked.where("_place = 1").drop("_place").dropDuplicates(list(keys))
 
 
+def with_chosen(rows: DataFrame, chosen: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the column `name`, which is true for just one row of each key that `chosen` has; null keys are equal.
+
+    A join could not tell a row from its copies. Here a chosen key is sorted ahead of its rows, and marks the next one.
+    """
+    marks = chosen.select(*keys, F.lit(True).alias("_is_mark"))
+    both = rows.withColumn("_is_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    follows_mark = F.lag("_is_mark", default=False).over(Window.partitionBy(*keys).orderBy(F.desc("_is_mark")))
+    return both.withColumn(name, follows_mark).where(~F.col("_is_mark")).drop("_is_mark")
+
+
 def cleanse(messages: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
     """The silver rows of a batch of messages: for each event id, its first valid message, parsed."""
     firsts = first_per_key(valid_events(messages, schema), EVENT_KEY, MESSAGE_ORDER)

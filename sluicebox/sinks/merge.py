@@ -1,6 +1,7 @@
 """Merges into a table. Each reads only the partitions that its rows can affect, and is safe to repeat."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +18,20 @@ def insert_if_absent(
     keys: Sequence[str],
     condition: Column | str | None = None,
     nulls_match: bool = False,
+    is_cached: bool = False,
 ) -> None:
     """Append the rows that match no stored row, creating the table if it is missing.
 
     Stored rows always win and no stored file is rewritten, so a stream that follows the table sees each row
-    once. `rows` should be unique by key. See `unmatched` for what a match is.
+    once. `rows` should be unique by key. See `unmatched` for what a match is. Set `is_cached` if `rows` come
+    straight from a cache, so that no second copy is made.
     """
     spark = rows.sparkSession
     if table.is_blank(spark):
         table.append(rows)
         return
-    with cached(rows.select(table.schema.names)) as batch:
+    hold = nullcontext if is_cached else cached
+    with hold(rows.select(table.schema.names)) as batch:
         if table.partition_by and table.partition_by[0] in keys:
             footprint = Footprint.of(batch, table.partition_by[0])
             stored, row_count = stored_within(footprint, table), footprint.row_count

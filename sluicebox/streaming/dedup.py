@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.functions.clock import micros, shift
 from sluicebox.model import ARRIVAL_ORDER, EVENT_KEY, WATERMARK_DELAY
-from sluicebox.operators.dedup import RANKS_WITHIN_BATCHES, first_arrivals, first_per_key
+from sluicebox.operators.dedup import RANKS_WITHIN_BATCHES, first_arrivals, first_per_key, with_chosen
 from sluicebox.operators.joins import unmatched
 from sluicebox.operators.lateness import is_behind
 from sluicebox.session import cached
@@ -21,23 +21,35 @@ from sluicebox.streaming.runner import BatchWriter, Run, start_batches
 from sluicebox.streaming.watermarks import running_watermark, track_watermark
 
 STATUS = "status"
+ORIGIN = "_origin"
 
 
 class Sifted(NamedTuple):
     """One micro-batch under a watermark.
 
     arrived: all its rows. `status` is null for those that claim their id, and otherwise says why they do not.
-    firsts: the first claim of each new id.
+    firsts: the first claim of each new id. A message's raw `value` may be left out.
+    others: the arrived rows without the firsts.
     """
 
     arrived: DataFrame
     firsts: DataFrame
+    others: DataFrame
     watermark: Column
 
 
 SiftedWriter = Callable[[Sifted, BatchId], None]
 
 
+def with_origin(events: DataFrame) -> DataFrame:
+    """Add `ORIGIN`, a hash of the row and of the task that read it.
+
+    Together with the order it finds a row again without comparing all of it. The task is a salt that spreads any
+    mass of copies.
+    """
+    return events.withColumn(ORIGIN, F.xxhash64(*events.columns, F.spark_partition_id()))
+
+
 def start_dedup(
     events: DataFrame, write: BatchWriter, run: Run, order: Sequence[str] = ARRIVAL_ORDER
 ) -> StreamingQuery:
@@ -63,7 +75,8 @@ def start_timely_dedup(
     def write_batch(both: DataFrame, batch: BatchId) -> None:
         with cached(both) as rows:
             arrived, new = (rows.where(F.col("_is_first") == tag).drop("_is_first") for tag in (False, True))
-            write(Sifted(arrived, new, track_watermark(_claims(arrived), delay, run, batch).current), batch)
+            watermark = track_watermark(_claims(arrived), delay, run, batch).current
+            write(Sifted(arrived, new, _others(arrived, new, order), watermark), batch)
 
     return start_batches(tagged, write_batch, run, settings=RANKS_WITHIN_BATCHES)
 
@@ -77,15 +90,18 @@ def start_bounded_dedup(
 ) -> StreamingQuery:
     """Like `start_timely_dedup`, but forget an id once the watermark is `delay` past its first row.
 
-    Memory then follows the rate of events instead of their total. Each batch puts its new ids into a *slot* in the
-    checkpoint, and a slot is used again when all its ids have expired. `dropDuplicatesWithinWatermark` does much
-    the same, but forgets one batch late unless the stream falls idle.
+    Memory then follows the rate of events instead of their total. Each batch puts the new ids that outlast it into a
+    *slot* in the checkpoint, and a slot is used again when all its ids have expired. `dropDuplicatesWithinWatermark`
+    does much the same, but forgets one batch late unless the stream falls idle.
     """
     memory_schema = events.select(*EVENT_KEY, "timestamp").schema
 
     def slot(number: int | str) -> Table:
         return Table(f"{run.checkpoint}/remembered/{number}", memory_schema)
 
+    def unexpired(ids: DataFrame, watermark: Column) -> DataFrame:
+        return ids.where(~is_behind(shift(watermark, -delay)))
+
     def write_batch(micro_batch: DataFrame, batch: BatchId) -> None:
         spark = micro_batch.sparkSession
         notes = Notes(spark, run, "slots")
@@ -93,15 +109,15 @@ def start_bounded_dedup(
         with cached(micro_batch) as rows:
             marks = track_watermark(_claims(rows), delay, run, batch)
             arrived = _with_lateness(rows, marks.current)
-            firsts = first_per_key(_claims(arrived), EVENT_KEY, order)
+            claims = _claims(arrived.drop("value") if ORIGIN in arrived.columns else arrived)
+            firsts = first_per_key(claims, EVENT_KEY, order)
             if newest_in_slot:
                 remembered = spark.read.schema(memory_schema).parquet(*(slot(used).path for used in newest_in_slot))
-                unexpired = remembered.where(~is_behind(shift(marks.current, -delay)))
-                firsts = unmatched(firsts, unexpired, EVENT_KEY, nulls_match=True)
+                firsts = unmatched(firsts, unexpired(remembered, marks.current), EVENT_KEY, nulls_match=True)
             free = next(name for name in map(str, count()) if name not in newest_in_slot)
             with cached(firsts) as new:
-                write(Sifted(arrived, new, marks.current), batch)
-                slot(free).overwrite(new)
+                write(Sifted(arrived, new, _others(arrived, new, order), marks.current), batch)
+                slot(free).overwrite(unexpired(new, marks.following))
 
         newest = marks.newest_micros or 0
         live = {used: time for used, time in newest_in_slot.items() if time > newest - 2 * micros(delay)}
@@ -115,5 +131,11 @@ def _with_lateness(events: DataFrame, watermark: Column) -> DataFrame:
     return events.withColumn(STATUS, F.coalesce(earlier, F.when(is_behind(watermark), "late")))
 
 
+def _others(arrived: DataFrame, firsts: DataFrame, order: Sequence[str]) -> DataFrame:
+    if ORIGIN not in arrived.columns:
+        return arrived.exceptAll(firsts)
+    return with_chosen(arrived, firsts, [ORIGIN, *order], "_is_first").where(~F.col("_is_first")).drop("_is_first")
+
+
 def _claims(events: DataFrame) -> DataFrame:
     return events.where(F.col(STATUS).isNull()) if STATUS in events.columns else events

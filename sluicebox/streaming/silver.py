@@ -19,7 +19,7 @@ from sluicebox.operators.quality import Rules, first_broken, is_ahead, is_valid,
 from sluicebox.sinks.merge import insert_if_absent
 from sluicebox.sources.layers import payload_schema
 from sluicebox.sources.table import BatchId, Table
-from sluicebox.streaming.dedup import STATUS, Sifted, start_bounded_dedup, start_dedup, start_timely_dedup
+from sluicebox.streaming.dedup import STATUS, Sifted, start_bounded_dedup, start_dedup, start_timely_dedup, with_origin
 from sluicebox.streaming.runner import Run
 
 
@@ -54,9 +54,8 @@ def start_cleanse(
         return start_merge(valid_events(messages, payload_schema(silver), required), silver, run, MESSAGE_ORDER)
 
     def write(sifted: Sifted, batch: BatchId) -> None:
-        _insert(sifted.firsts, silver)
-        others = sifted.arrived.exceptAll(sifted.firsts)
-        guard.aside.append_once(others.fillna({STATUS: "duplicate"}), batch)
+        _insert(sifted.firsts, silver, is_cached=guard.forget_ids)
+        guard.aside.append_once(sifted.others.fillna({STATUS: "duplicate"}), batch)
 
     for table in (silver, guard.aside):
         table.create(messages.sparkSession)
@@ -64,8 +63,9 @@ def start_cleanse(
     status = first_broken({"invalid": is_valid(required), "future": is_believable, **guard.rules})
     fields = payload_schema(silver)
     events = parse(messages, fields).select(*MESSAGE_ORDER, "value", *fields.names, status.alias(STATUS))
+    traced = with_origin(events) if guard.forget_ids else _parsed_once(events)
     start = start_bounded_dedup if guard.forget_ids else start_timely_dedup
-    return start(events if guard.forget_ids else _parsed_once(events), write, run, MESSAGE_ORDER, guard.delay)
+    return start(traced, write, run, MESSAGE_ORDER, guard.delay)
 
 
 def start_single_hop(messages: DataFrame, table: Table, run: Run, guard: Guard | None = None) -> StreamingQuery:
@@ -95,8 +95,8 @@ def start_merge(
     return start(events, lambda sifted, _batch: _insert(sifted.firsts, silver), run, order, delay)
 
 
-def _insert(events: DataFrame, silver: Table) -> None:
-    insert_if_absent(with_event_date(events), silver, SILVER_KEY, nulls_match=True)
+def _insert(events: DataFrame, silver: Table, is_cached: bool = False) -> None:
+    insert_if_absent(with_event_date(events), silver, SILVER_KEY, nulls_match=True, is_cached=is_cached)
 
 
 def _parsed_once(events: DataFrame) -> DataFrame:

@@ -212,6 +212,21 @@ def test_the_memory_of_ids_stays_level_and_a_batch_writes_only_its_own(spark, ar
     assert values_of(slots, "event_id") == ["id 3", "id 4", "id 5"]
 
 
+def test_only_ids_that_outlast_their_batch_are_remembered(spark, arrivals, run):
+    emitted = []
+
+    def write(sifted, _batch):
+        emitted.append(values_of(sifted.firsts, "event_id"))
+
+    times = {"expired": at(0), "just expired": at(40), "kept": at(40) + timedelta(microseconds=1), "newest": at(60)}
+    arrivals.add([arrival(number, 0, name, times[name]) for number, name in enumerate(times)])
+    finish(start_bounded_dedup(arrivals.stream, write, run))
+    assert values_of(spark.read.parquet(f"{run.checkpoint}/remembered/*"), "event_id") == ["kept", "newest"]
+    arrivals.add([arrival(number, 1, name, at(55)) for number, name in enumerate(times, 10)])
+    finish(start_bounded_dedup(arrivals.stream, write, run))
+    assert emitted == [list(times), ["expired", "just expired"]]
+
+
 def test_silver_remembers_nothing_but_the_ids(spark, topic, output, run):
     topic.add([message(0, payload("a", at()))])
     finish(start_cleanse(topic.stream, silver_table(output), run))
@@ -240,6 +255,23 @@ def test_a_fast_clock_is_set_aside_and_later_batches_still_reach_gold(spark, top
     assert rows_of(lake.gold.snapshot(spark), "window_start", "event_count") == {(at(m), 1): 1 for m in (20, 30, 40)}
 
 
+@pytest.mark.parametrize("forget_ids", [False, True])
+def test_copies_and_null_ids_are_each_stored_or_set_aside_with_their_bytes(spark, topic, output, run, forget_ids):
+    events, guard = silver_table(output), Guard(aside_table(f"{output}_aside"), forget_ids=forget_ids)
+    first, again = payload("a", at(0)), payload("a", at(1))
+    # The broken payloads are made up for the test. Each file is read by a task of its own.
+    topic.add([message(0, first)] * 3 + [message(1, again), message(2, b"junk"), message(3, None)])
+    topic.add([message(0, first), message(3, None), message(4, b""), message(None, payload("", at()), partition=None)])
+    finish(start_single_hop(topic.stream, events, run, guard))
+    for rows in ([], [message(0, first)] * 2):
+        topic.add(rows)
+        finish(start_single_hop(topic.stream, events, run, guard))
+    assert rows_of(events.read(spark), "event_id", "timestamp") == Counter([("a", at(0)), ("", at(0)), (None, None)])
+    aside = guard.aside.read(spark)
+    assert rows_of(aside, "offset", "value") == {(0, first): 5, (1, again): 1, (3, None): 2, (4, b""): 1}
+    assert rows_of(aside, "status") == {("duplicate",): 9}
+
+
 def test_a_guarded_job_reads_and_parses_each_message_once(spark, topic, output, run):
     topic.add([message(offset, payload(str(offset), at())) for offset in range(5)])
     query = start_cleanse(topic.stream, silver_table(output), run, Guard(aside_table(f"{output}_aside")))
