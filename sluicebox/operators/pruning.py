@@ -1,5 +1,6 @@
 """Limiting a large table to the partitions that a batch can affect."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ MAX_LISTED_PARTITIONS = 2_000
 
 @dataclass(frozen=True)
 class Footprint:
-    """How many rows a batch has, and which values of a partition column.
+    """How many rows a batch has, in all and for each value of a partition column.
 
     Listed values become a filter that skips whole folders. If there are too many to list, as when broken
     clocks scatter dates, a join gives the same rows.
@@ -19,15 +20,31 @@ class Footprint:
     rows: DataFrame
     column: str
     row_count: int
-    values: list[str | None] | None
+    sizes: dict[str | None, int] | None
+    greatest: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "Footprint":
-        sizes = rows.groupBy(column).count().select(F.col(column).cast("string"), "count")
-        listed = sizes.take(MAX_LISTED_PARTITIONS + 1)
+    def of(cls, rows: DataFrame, column: str, measure: Column | None = None) -> "Footprint":
+        """Count the rows. The same pass finds the `greatest` value of `measure`, a whole number."""
+        figures = F.count("*"), F.max(F.lit(measure).cast("long"))
+        groups = rows.groupBy(column).agg(*figures).withColumn(column, F.col(column).cast("string"))
+        listed = groups.take(MAX_LISTED_PARTITIONS + 1)
         if len(listed) > MAX_LISTED_PARTITIONS:
-            return cls(rows, column, rows.count(), None)
-        return cls(rows, column, sum(size for _, size in listed), [value for value, _ in listed])
+            row_count, greatest = rows.agg(*figures).first()
+            return cls(rows, column, row_count, None, greatest)
+        sizes = {value: size for value, size, _ in listed}
+        greatest = max((most for _, _, most in listed if most is not None), default=None)
+        return cls(rows, column, sum(sizes.values()), sizes, greatest)
+
+    @property
+    def values(self) -> list[str | None] | None:
+        """The values as text, or None if there are too many to list."""
+        return None if self.sizes is None else list(self.sizes)
+
+    def only(self, values: Iterable[str | None]) -> "Footprint":
+        """The part with some of the listed values."""
+        sizes = {value: self.sizes[value] for value in values}
+        return Footprint(self.rows, self.column, sum(sizes.values()), sizes)
 
     def restrict(self, stored: DataFrame) -> DataFrame:
         """The stored rows in the batch's partitions."""

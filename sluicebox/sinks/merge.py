@@ -6,11 +6,14 @@ from contextlib import nullcontext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.joins import narrowed_to, unmatched
+from sluicebox.operators.joins import MAX_BROADCAST_ROWS, narrowed_to, unmatched
 from sluicebox.operators.pruning import Footprint
 from sluicebox.session import cached, materialize
 from sluicebox.sources.table import Table
 
+# So many whole keys take less memory than the hashes that `narrowed_to` may broadcast.
+_FEW_KEYS = MAX_BROADCAST_ROWS // 10
+
 
 def insert_if_absent(
     rows: DataFrame,
@@ -19,12 +22,14 @@ def insert_if_absent(
     condition: Column | str | None = None,
     nulls_match: bool = False,
     is_cached: bool = False,
+    footprint: Footprint | None = None,
 ) -> None:
     """Append the rows that match no stored row, creating the table if it is missing.
 
     Stored rows always win and no stored file is rewritten, so a stream that follows the table sees each row
     once. `rows` should be unique by key. See `unmatched` for what a match is. Set `is_cached` if `rows` come
-    straight from a cache, so that no second copy is made.
+    straight from a cache, so that no second copy is made. A known `footprint` on the table's first partition column
+    saves a pass over them; it may cover further rows too.
     """
     spark = rows.sparkSession
     if table.is_blank(spark):
@@ -33,13 +38,19 @@ def insert_if_absent(
     hold = nullcontext if is_cached else cached
     with hold(rows.select(table.schema.names)) as batch:
         if table.partition_by and table.partition_by[0] in keys:
-            footprint = Footprint.of(batch, table.partition_by[0])
+            footprint = footprint or Footprint.of(batch, table.partition_by[0])
             stored, row_count = stored_within(footprint, table), footprint.row_count
+            contested, contested_count = _in_occupied_partitions(batch, footprint, table)
         else:
             stored, row_count = table.read(spark), batch.count()
-        if row_count:
-            rivals = narrowed_to(stored, batch, keys, row_count)
+            contested, contested_count = batch, row_count
+        if contested_count:
+            rivals = narrowed_to(stored, contested, keys, contested_count)
+            if keys and condition is None and contested_count <= _FEW_KEYS:
+                rivals = F.broadcast(rivals.select(*keys).distinct())
             table.append(unmatched(batch, rivals, keys, condition, nulls_match))
+        elif row_count:
+            table.append(batch)
 
 
 def upsert(rows: DataFrame, table: Table, keys: Sequence[str]) -> None:
@@ -91,3 +102,11 @@ def replace_within(rows: DataFrame, table: Table, scope: Callable[[DataFrame], D
     # A date that still has its old file got no rows.
     abandoned = before.intersect(one_file_per_date()).select(column)
     table.empty_partitions(spark, (day for (day,) in abandoned.toLocalIterator()))
+
+
+def _in_occupied_partitions(rows: DataFrame, footprint: Footprint, table: Table) -> tuple[DataFrame, int]:
+    """The rows whose partition may be stored already, and a bound on their number. No other row can have a match."""
+    if footprint.values is None:
+        return rows, footprint.row_count
+    occupied = footprint.only(table.occupied(rows.sparkSession, footprint.values))
+    return occupied.restrict(rows), occupied.row_count

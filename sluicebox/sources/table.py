@@ -107,10 +107,15 @@ class Table:
     def read_partitions(self, spark: SparkSession, values: Collection[str | None]) -> DataFrame:
         """At least the rows with these values, as text, of the first partition column. No other folder is listed."""
         location = self._checked_location(spark, strictly=True)
-        wanted = [location / f"{self.partition_by[0]}={value or _NULL_PARTITION}" for value in values]
+        wanted = [location / self._folder_name(value) for value in values]
         folders = [folder.path for folder in wanted if folder.exists()]
         return self._load(spark, folders) if folders else self._no_rows(spark)
 
+    def occupied(self, spark: SparkSession, values: Collection[str | None]) -> list[str | None]:
+        """Those of these values, as text, of the first partition column under which rows may be stored."""
+        location = Location(spark, self.path)
+        return [value for value in values if (location / self._folder_name(value)).exists()]
+
     def partition_values(self, spark: SparkSession) -> list[str | None]:
         """The stored values of the first partition column, a date or a number, as text."""
         values = [name.partition("=")[2] for name in self._checked_location(spark, strictly=True).names()]
@@ -188,6 +193,9 @@ class Table:
     def _no_rows(self, spark: SparkSession) -> DataFrame:
         return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
 
+    def _folder_name(self, value: str | None) -> str:
+        return f"{self.partition_by[0]}={value or _NULL_PARTITION}"
+
     def _data_partitions(self) -> list[str]:
         return [name for name in self.partition_by if name != BATCH_COLUMN]
 
@@ -240,6 +248,9 @@ class DeltaTable(Table):
     def read_partitions(self, spark: SparkSession, values: Collection[str | None]) -> DataFrame:
         return self.read(spark)
 
+    def occupied(self, spark: SparkSession, values: Collection[str | None]) -> list[str | None]:
+        return list(values)
+
     def partition_values(self, spark: SparkSession) -> list[str | None]:
         values = self.read(spark).select(F.col(self.partition_by[0]).cast("string")).distinct()
         return [value for (value,) in values.toLocalIterator()]

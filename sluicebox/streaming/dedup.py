@@ -14,6 +14,7 @@ from sluicebox.model import ARRIVAL_ORDER, EVENT_KEY, WATERMARK_DELAY
 from sluicebox.operators.dedup import RANKS_WITHIN_BATCHES, first_arrivals, first_per_key, with_chosen
 from sluicebox.operators.joins import unmatched
 from sluicebox.operators.lateness import is_behind
+from sluicebox.operators.pruning import Footprint
 from sluicebox.session import cached
 from sluicebox.sources.table import BatchId, Table
 from sluicebox.streaming.notes import Notes
@@ -30,12 +31,14 @@ class Sifted(NamedTuple):
     arrived: all its rows. `status` is null for those that claim their id, and otherwise says why they do not.
     firsts: the first claim of each new id. A message's raw `value` may be left out.
     others: the arrived rows without the firsts.
+    dates: the event dates of all claims, and so of the firsts, if they have been counted.
     """
 
     arrived: DataFrame
     firsts: DataFrame
     others: DataFrame
     watermark: Column
+    dates: Footprint | None = None
 
 
 SiftedWriter = Callable[[Sifted, BatchId], None]
@@ -107,7 +110,7 @@ def start_bounded_dedup(
         notes = Notes(spark, run, "slots")
         newest_in_slot = notes.before(batch.number) or {}
         with cached(micro_batch) as rows:
-            marks = track_watermark(_claims(rows), delay, run, batch)
+            marks = track_watermark(_claims(rows), delay, run, batch, by_date=True)
             arrived = _with_lateness(rows, marks.current)
             claims = _claims(arrived.drop("value") if ORIGIN in arrived.columns else arrived)
             firsts = first_per_key(claims, EVENT_KEY, order)
@@ -116,8 +119,9 @@ def start_bounded_dedup(
                 firsts = unmatched(firsts, unexpired(remembered, marks.current), EVENT_KEY, nulls_match=True)
             free = next(name for name in map(str, count()) if name not in newest_in_slot)
             with cached(firsts) as new:
-                write(Sifted(arrived, new, _others(arrived, new, order), marks.current), batch)
+                # A retry does not read the free slot. Written first, it fills the cache before branches race to do so.
                 slot(free).overwrite(unexpired(new, marks.following))
+                write(Sifted(arrived, new, _others(arrived, new, order), marks.current, marks.dates), batch)
 
         newest = marks.newest_micros or 0
         live = {used: time for used, time in newest_in_slot.items() if time > newest - 2 * micros(delay)}

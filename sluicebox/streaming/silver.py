@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluicebox.model import CLOCK_TOLERANCE, MESSAGE_ORDER, REQUIRED_FIELDS, SILVER_KEY, WATERMARK_DELAY
 from sluicebox.operators.parsing import parse, with_event_date
 from sluicebox.operators.projection import with_computed_once
+from sluicebox.operators.pruning import Footprint
 from sluicebox.operators.quality import Rules, first_broken, is_ahead, is_valid, valid_events
 from sluicebox.sinks.merge import insert_if_absent
 from sluicebox.sources.layers import payload_schema
@@ -54,7 +55,7 @@ def start_cleanse(
         return start_merge(valid_events(messages, payload_schema(silver), required), silver, run, MESSAGE_ORDER)
 
     def write(sifted: Sifted, batch: BatchId) -> None:
-        _insert(sifted.firsts, silver, is_cached=guard.forget_ids)
+        _insert(sifted.firsts, silver, sifted.dates, is_cached=guard.forget_ids)
         guard.aside.append_once(sifted.others.fillna({STATUS: "duplicate"}), batch)
 
     for table in (silver, guard.aside):
@@ -91,12 +92,17 @@ def start_merge(
     events = events.select(*order, *payload_schema(silver).names)
     if delay is None:
         return start_dedup(events, lambda firsts, _batch: _insert(firsts, silver), run, order)
+
+    def write(sifted: Sifted, _batch: BatchId) -> None:
+        _insert(sifted.firsts, silver, sifted.dates, is_cached=forget_ids)
+
     start = start_bounded_dedup if forget_ids else start_timely_dedup
-    return start(events, lambda sifted, _batch: _insert(sifted.firsts, silver), run, order, delay)
+    return start(events, write, run, order, delay)
 
 
-def _insert(events: DataFrame, silver: Table, is_cached: bool = False) -> None:
-    insert_if_absent(with_event_date(events), silver, SILVER_KEY, nulls_match=True, is_cached=is_cached)
+def _insert(events: DataFrame, silver: Table, dates: Footprint | None = None, is_cached: bool = False) -> None:
+    dated = with_event_date(events)
+    insert_if_absent(dated, silver, SILVER_KEY, nulls_match=True, is_cached=is_cached, footprint=dates)
 
 
 def _parsed_once(events: DataFrame) -> DataFrame:

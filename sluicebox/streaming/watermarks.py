@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.clock import interval, micros, shift
+from sluicebox.operators.lateness import is_behind
+from sluicebox.operators.parsing import with_event_date
+from sluicebox.operators.pruning import Footprint
 from sluicebox.sources.files import Location
 from sluicebox.sources.table import BatchId
 from sluicebox.streaming.notes import Notes
@@ -31,6 +34,7 @@ class Watermarks(NamedTuple):
     current: Column
     following: Column
     newest_micros: int | None
+    dates: Footprint | None
 
 
 def watermarked(events: DataFrame, delay: timedelta) -> DataFrame:
@@ -48,14 +52,23 @@ def clock_window(length: timedelta) -> Column:
     return F.window(CLOCK, interval(length), interval(length), interval(_CLOCK_LEAD % length))
 
 
-def track_watermark(events: DataFrame, delay: timedelta, run: Run, batch: BatchId) -> Watermarks:
-    """Account for one batch of events, and return the watermark before and after it."""
+def track_watermark(events: DataFrame, delay: timedelta, run: Run, batch: BatchId, by_date: bool = False) -> Watermarks:
+    """Account for one batch of events, and return the watermark before and after it.
+
+    With `by_date`, the same pass finds the `dates` of the events that are not late.
+    """
     notes = Notes(events.sparkSession, run, _NEWEST)
-    before, in_batch = notes.before(batch.number), events.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    before, event_time = notes.before(batch.number), F.unix_micros("timestamp")
+    current = _behind(F.lit(before), delay)
+    if by_date:
+        dates = Footprint.of(with_event_date(events.where(~is_behind(current))), "event_date", event_time)
+        in_batch = dates.greatest
+    else:
+        dates, in_batch = None, events.agg(F.max(event_time)).first()[0]
     after = max((time for time in (before, in_batch) if time is not None), default=None)
     notes.write(batch.number, after)
     _announce(events.sparkSession, run, after)
-    return Watermarks(_behind(F.lit(before), delay), _behind(F.lit(after), delay), after)
+    return Watermarks(current, _behind(F.lit(after), delay), after, dates)
 
 
 def running_watermark(spark: SparkSession, delay: timedelta, run: Run) -> Column:

@@ -97,6 +97,12 @@ def data_files(path: str | Path) -> set[Path]:
     return set(Path(path).rglob("part-*"))
 
 
+def task_metric(spark: SparkSession, name: str) -> int:
+    """The sum of a metric, such as `shuffleBytesWritten`, over all tasks that a local session has run."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    return metrics.metricRegistry().counter(name).getCount()
+
+
 class Feed:
     """A folder that a test fills file by file and a job follows."""
 

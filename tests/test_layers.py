@@ -43,10 +43,12 @@ from tests.support import (
     at,
     data_files,
     forget_last_commit,
+    frame,
     message,
     payload,
     rows_of,
     silver_row,
+    task_metric,
     values_of,
 )
 
@@ -279,6 +281,28 @@ def test_a_guarded_job_reads_and_parses_each_message_once(spark, topic, output,
     assert query.lastProgress.numInputRows == 5
 
 
+@pytest.mark.parametrize("forget_ids", [True])
+def test_one_pass_finds_a_batchs_watermark_and_dates(spark, topic, output, run, monkeypatch, forget_ids):
+    events, guard = silver_table(output), Guard(aside_table(f"{output}_aside"), forget_ids=forget_ids)
+    events.append(frame(spark, [silver_row("old", at(-1)), (None,) * 5], SILVER_SCHEMA))
+    # The broken payload is made up for the test. Only a duplicate moves the watermark past the late event.
+    batches = [
+        [payload("old", at(-2)), b"junk", payload("", at(0)), payload("a", at(1))],
+        [payload("a", at(60))],
+        [payload("late", at(50))],
+    ]
+    passes, collect = [], type(topic.stream).collect
+    monkeypatch.setattr(type(topic.stream), "collect", lambda rows: passes.append(rows) or collect(rows))
+    for number, values in enumerate(batches):
+        topic.add([message(10 * number + place, value, at(60)) for place, value in enumerate(values)])
+        finish(start_single_hop(topic.stream, events, run, guard))
+    assert rows_of(events.read(spark), "event_id", "timestamp") == Counter(
+        [("old", at(-1)), (None, None), ("", at(0)), ("a", at(1))]
+    )
+    assert rows_of(guard.aside.read(spark), "offset", "status") == Counter([(10, "duplicate"), (20, "late")])
+    assert len(passes) == len(batches)
+
+
 def test_a_fast_clock_in_silver_closes_no_window(spark, tmp_path, output, run):
     silver, gold = Feed(spark, tmp_path / "silver", SILVER_SCHEMA), gold_table(output)
     for rows in ([silver_row("a", at()), silver_row("fast", at(days=100_000))], [silver_row("b", at(1))]):

@@ -11,8 +11,9 @@ from sluicebox.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, na
 from sluicebox.operators.pruning import MAX_LISTED_PARTITIONS, Footprint
 from sluicebox.plans.catalogue import PLANS
 from sluicebox.session import scoped_settings
+from sluicebox.sinks.merge import insert_if_absent
 from sluicebox.sources.layers import silver_table
-from tests.support import at, frame, rows_of, silver_row
+from tests.support import at, frame, rows_of, silver_row, task_metric
 
 PARSING = [
     "required_fields",
@@ -97,3 +98,20 @@ def test_a_footprint_splits_a_table_exactly_however_many_dates_it_has(spark, day
     footprint, stored = Footprint.of(dates(days), "day"), dates(days + 1)
     assert rows_of(footprint.restrict(stored)) == rows_of(dates(days))
     assert rows_of(footprint.exclude(stored)) == {(at().date() + timedelta(days),): 1}
+
+
+@pytest.mark.parametrize(("days", "greatest"), [(0, None), (1, None), (3, 2), (MAX_LISTED_PARTITIONS + 9, 2008)])
+def test_a_footprint_finds_the_greatest_measure_however_many_dates_it_has(spark, days, greatest):
+    footprint = Footprint.of(spark.range(days), "id", F.nullifzero("id"))
+    assert (footprint.row_count, footprint.greatest) == (days, greatest)
+
+
+def test_a_batch_that_barely_reaches_a_stored_date_is_shuffled_only_to_be_written(spark, tmp_path):
+    silver, new = silver_table(str(tmp_path)), [silver_row(str(number), at(days=1)) for number in range(1000)]
+    silver.append(frame(spark, [silver_row("a", at())] * 2, SILVER_SCHEMA))
+    rows = frame(spark, [silver_row("a", at(5)), silver_row("b", at(5)), *new], SILVER_SCHEMA)
+    before = task_metric(spark, "shuffleRecordsWritten")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        insert_if_absent(rows, silver, SILVER_KEY)
+    assert len(new) < task_metric(spark, "shuffleRecordsWritten") - before < 1.1 * len(new)
+    assert rows_of(silver.read(spark)) == {silver_row("a", at()): 2, silver_row("b", at(5)): 1} | dict.fromkeys(new, 1)
