silver_guarded_routing: mark first messages in place

Symptom: Each batch was cached with a second copy of its first messages, those were cached once more, and the rows to set aside were worked out again by subtracting one copy from the other.
Evidence: On 1,269,209 messages the job ran 76 stages and 649 tasks, shuffled 675 MB and scanned 1,296 MB, nearly all from caches; a stored message's raw bytes were shuffled four times.
Fix: Only ids and positions go through the deduplication and return as marks on the rows. One cache then feeds the watermark, silver and the side table, and keeps raw bytes only for rows set aside.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1266 -> 812 s, shuffle 6.09 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 14.42 -> 5.79 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4531 -> 4271 s, shuffle 41.44 -> 24.16 GB, spill 0.00 -> 0.00 GB, read 86.69 -> 29.14 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 981 -> 1220 s, shuffle 6.09 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 14.42 -> 5.79 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -23,13 +23,14 @@ from sluicebox.streaming.watermarks import running_watermark, track_watermark
 
 STATUS = "status"
 ORIGIN = "_origin"
+_IS_FIRST = "_is_first"
 
 
 class Sifted(NamedTuple):
     """One micro-batch under a watermark.
 
     arrived: all its rows. `status` is null for those that claim their id, and otherwise says why they do not.
-    firsts: the first claim of each new id. A message's raw `value` may be left out.
+    firsts: the first claim of each new id. Its raw `value` may be left out, here and in `arrived`.
     others: the arrived rows without the firsts.
     dates: the event dates of all claims, and so of the firsts, if they have been counted.
     """
@@ -53,6 +54,12 @@ def with_origin(events: DataFrame) -> DataFrame:
     return events.withColumn(ORIGIN, F.xxhash64(*events.columns, F.spark_partition_id()))
 
 
+def by_origin(rows: DataFrame, run: Run) -> DataFrame:
+    """Partition rows by `ORIGIN`. Each may be joined by a mark, so there are twice as many parts as the state has."""
+    width = run.state_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(2 * width, ORIGIN)
+
+
 def start_dedup(
     events: DataFrame, write: BatchWriter, run: Run, order: Sequence[str] = ARRIVAL_ORDER
 ) -> StreamingQuery:
@@ -69,17 +76,23 @@ def start_timely_dedup(
 ) -> StreamingQuery:
     """Deduplicate for good the rows that are not late.
 
-    A row that already has a `status` claims no id and does not move the watermark.
+    A row that already has a `status` claims no id and does not move the watermark. If `write` uses the `others`, give
+    events that are partitioned `by_origin`: their firsts are marked in place and need not be subtracted.
     """
     judged = _with_lateness(events, running_watermark(events.sparkSession, delay, run))
-    firsts = first_arrivals(_claims(judged), EVENT_KEY, order)
-    tagged = judged.withColumn("_is_first", F.lit(False)).unionByName(firsts.withColumn("_is_first", F.lit(True)))
+    is_traced = ORIGIN in events.columns
+    if is_traced:
+        tagged = _with_firsts_marked(judged, order, run)
+    else:
+        firsts = first_arrivals(_claims(judged), EVENT_KEY, order)
+        tagged = judged.withColumn(_IS_FIRST, F.lit(False)).unionByName(firsts.withColumn(_IS_FIRST, F.lit(True)))
 
-    def write_batch(both: DataFrame, batch: BatchId) -> None:
-        with cached(both) as rows:
-            arrived, new = (rows.where(F.col("_is_first") == tag).drop("_is_first") for tag in (False, True))
-            watermark = track_watermark(_claims(arrived), delay, run, batch).current
-            write(Sifted(arrived, new, _others(arrived, new, order), watermark), batch)
+    def write_batch(micro_batch: DataFrame, batch: BatchId) -> None:
+        with cached(micro_batch) as rows:
+            arrived = rows if is_traced else rows.where(~F.col(_IS_FIRST)).drop(_IS_FIRST)
+            new = rows.where(_IS_FIRST).drop(_IS_FIRST)
+            marks = track_watermark(_claims(arrived), delay, run, batch, by_date=is_traced)
+            write(Sifted(arrived.drop(_IS_FIRST), new, _others(arrived, new, order), marks.current, marks.dates), batch)
 
     return start_batches(tagged, write_batch, run, settings=RANKS_WITHIN_BATCHES)
 
@@ -135,10 +148,24 @@ def _with_lateness(events: DataFrame, watermark: Column) -> DataFrame:
     return events.withColumn(STATUS, F.coalesce(earlier, F.when(is_behind(watermark), "late")))
 
 
+def _with_firsts_marked(judged: DataFrame, order: Sequence[str], run: Run) -> DataFrame:
+    """Replace a stream's `ORIGIN` by `_IS_FIRST`. Only the other rows keep a raw `value`."""
+    firsts = first_arrivals(_claims(judged).select(*EVENT_KEY, *order, ORIGIN), EVENT_KEY, order)
+    # Partitioned like the rows, the marks come to them and the rows stay where they are.
+    marked = with_chosen(judged, by_origin(firsts, run), [ORIGIN, *order], _IS_FIRST)
+    # A self-join misses the cache of a micro-batch that still has the column it is sorted by.
+    marked = marked.drop(ORIGIN)
+    if "value" not in marked.columns:
+        return marked
+    return marked.withColumn("value", F.when(~F.col(_IS_FIRST), F.col("value")))
+
+
 def _others(arrived: DataFrame, firsts: DataFrame, order: Sequence[str]) -> DataFrame:
+    if _IS_FIRST in arrived.columns:
+        return arrived.where(~F.col(_IS_FIRST)).drop(_IS_FIRST)
     if ORIGIN not in arrived.columns:
         return arrived.exceptAll(firsts)
-    return with_chosen(arrived, firsts, [ORIGIN, *order], "_is_first").where(~F.col("_is_first")).drop("_is_first")
+    return with_chosen(arrived, firsts, [ORIGIN, *order], _IS_FIRST).where(~F.col(_IS_FIRST)).drop(_IS_FIRST)
 
 
 def _claims(events: DataFrame) -> DataFrame:

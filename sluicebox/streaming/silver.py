@@ -20,7 +20,15 @@ from sluicebox.operators.quality import Rules, first_broken, is_ahead, is_valid,
 from sluicebox.sinks.merge import insert_if_absent
 from sluicebox.sources.layers import payload_schema
 from sluicebox.sources.table import BatchId, Table
-from sluicebox.streaming.dedup import STATUS, Sifted, start_bounded_dedup, start_dedup, start_timely_dedup, with_origin
+from sluicebox.streaming.dedup import (
+    STATUS,
+    Sifted,
+    by_origin,
+    start_bounded_dedup,
+    start_dedup,
+    start_timely_dedup,
+    with_origin,
+)
 from sluicebox.streaming.runner import Run
 
 
@@ -55,7 +63,7 @@ def start_cleanse(
         return start_merge(valid_events(messages, payload_schema(silver), required), silver, run, MESSAGE_ORDER)
 
     def write(sifted: Sifted, batch: BatchId) -> None:
-        _insert(sifted.firsts, silver, sifted.dates, is_cached=guard.forget_ids)
+        _insert(sifted.firsts, silver, sifted.dates, is_cached=True)
         guard.aside.append_once(sifted.others.fillna({STATUS: "duplicate"}), batch)
 
     for table in (silver, guard.aside):
@@ -64,7 +72,7 @@ def start_cleanse(
     status = first_broken({"invalid": is_valid(required), "future": is_believable, **guard.rules})
     fields = payload_schema(silver)
     events = parse(messages, fields).select(*MESSAGE_ORDER, "value", *fields.names, status.alias(STATUS))
-    traced = with_origin(events) if guard.forget_ids else _parsed_once(events)
+    traced = with_origin(events) if guard.forget_ids else _parsed_once(events, run)
     start = start_bounded_dedup if guard.forget_ids else start_timely_dedup
     return start(traced, write, run, MESSAGE_ORDER, guard.delay)
 
@@ -105,11 +113,11 @@ def _insert(events: DataFrame, silver: Table, dates: Footprint | None = None, is
     insert_if_absent(dated, silver, SILVER_KEY, nulls_match=True, is_cached=is_cached, footprint=dates)
 
 
-def _parsed_once(events: DataFrame) -> DataFrame:
+def _parsed_once(events: DataFrame, run: Run) -> DataFrame:
     """A shuffle that two branches of a plan share, which costs far less than parsing in each.
 
-    The reading task is a salt that spreads any mass of copies. The branches can only share what is the same in
-    both, so nothing of either may be moved below the shuffle.
+    It goes by origin, which spreads any mass of copies. The branches can only share what is the same in both, so
+    nothing of either may be moved below the shuffle.
     """
-    spread = events.repartition(*events.columns, F.spark_partition_id())
+    spread = by_origin(with_origin(events), run)
     return with_computed_once(spread, {name: F.col(name) for name in events.columns})

@@ -2,8 +2,10 @@
 
 import os
 import time
+from base64 import b64encode
 from collections import Counter
 from datetime import timedelta
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -281,7 +283,7 @@ def test_a_guarded_job_reads_and_parses_each_message_once(spark, topic, output,
     assert query.lastProgress.numInputRows == 5
 
 
-@pytest.mark.parametrize("forget_ids", [True])
+@pytest.mark.parametrize("forget_ids", [False, True])
 def test_one_pass_finds_a_batchs_watermark_and_dates(spark, topic, output, run, monkeypatch, forget_ids):
     events, guard = silver_table(output), Guard(aside_table(f"{output}_aside"), forget_ids=forget_ids)
     events.append(frame(spark, [silver_row("old", at(-1)), (None,) * 5], SILVER_SCHEMA))
@@ -303,6 +305,19 @@ def test_one_pass_finds_a_batchs_watermark_and_dates(spark, topic, output, run,
     assert len(passes) == len(batches)
 
 
+def test_a_guarded_job_shuffles_each_payload_once(spark, topic, output, run):
+    silver, guard = silver_table(output), Guard(aside_table(f"{output}_aside"))
+    # The padding is made up for the test. It does not compress, so shuffled payloads show in the bytes written.
+    paddings = [b64encode(Random(offset).randbytes(6000)).decode() for offset in range(200)]
+    values = [payload(str(offset % 190), at(), padding=padding) for offset, padding in enumerate(paddings)]
+    topic.add([message(offset, value) for offset, value in enumerate(values)])
+    before = task_metric(spark, "shuffleBytesWritten")
+    finish(start_cleanse(topic.stream, silver, run, guard))
+    assert 0 < task_metric(spark, "shuffleBytesWritten") - before < 1.2 * sum(map(len, values))
+    assert silver.read(spark).count() == 190
+    assert values_of(guard.aside.read(spark), "value") == sorted(values[190:])
+
+
 def test_a_fast_clock_in_silver_closes_no_window(spark, tmp_path, output, run):
     silver, gold = Feed(spark, tmp_path / "silver", SILVER_SCHEMA), gold_table(output)
     for rows in ([silver_row("a", at()), silver_row("fast", at(days=100_000))], [silver_row("b", at(1))]):
